@@ -1,0 +1,46 @@
+"""The few file operations that tables need, on whichever file system a path belongs to."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached with the session's Hadoop settings. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self._files.mkdirs(self._root)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        if not self._files.exists(self._root):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(text.encode())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"cannot create {self.path}/{new_name}: is another job writing?")
