@@ -1,0 +1,66 @@
+"""What a piece's scans say about it: the common first step of the reports and the models."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pigeonhole.functions.mail import site, status_in
+from pigeonhole.functions.times import instant
+from pigeonhole.operators.ordered import OrderedGroups, in_order, previous
+from pigeonhole.operators.skew import salted_join
+
+TRAVEL_ORDER = ("scan_datetime", "delivery_scan_id")
+
+
+def scans_until(scans: DataFrame, as_of: datetime) -> DataFrame:
+    """The scans timed at or before `as_of`; later ones come from clocks that run ahead."""
+    return scans.where(F.col("scan_datetime") <= instant(as_of))
+
+
+def earliest_scan(*statuses: str) -> Column:
+    """Aggregate: the time of the earliest scan with one of `statuses`."""
+    return F.min(F.when(status_in(*statuses), F.col("scan_datetime")))
+
+
+def with_scan_facts(pieces: DataFrame, scans: DataFrame, **facts: Column) -> DataFrame:
+    """Add aggregates of each piece's scans since its statement; null for a piece that has none.
+
+    Only the statement time travels to the scans. The piece's other columns join the finished facts.
+    """
+    statements = pieces.select("imb", "statement_gen_date").distinct()
+    summary = (
+        salted_join(scans, statements, ["imb"], "delivery_scan_id")
+        .where(F.col("scan_datetime") >= F.col("statement_gen_date"))
+        .groupBy(*statements.columns)
+        .agg(*(fact.alias(name) for name, fact in facts.items()))
+    )
+    return pieces.join(summary, statements.columns, "left")
+
+
+def journeys(scans: DataFrame) -> OrderedGroups:
+    """Each barcode's scans in the order of travel, with their `site`."""
+    return in_order(scans.withColumn("site", site()), ["imb"], TRAVEL_ORDER)
+
+
+def legs(scans: DataFrame, *carried: str) -> DataFrame:
+    """Every scan but a barcode's first, with the time and `carried` columns of the one `before`."""
+    steps = journeys(scans).with_columns(before=previous("scan_datetime", *carried))
+    return steps.rows().where(F.col("before").isNotNull())
+
+
+def moves(scans: DataFrame) -> DataFrame:
+    """The legs that lead from one site to another."""
+    return (
+        legs(scans, "site")
+        .where(F.col("before.site") != F.col("site"))
+        .select(
+            "imb",
+            F.col("before.site").alias("from_site"),
+            F.col("site").alias("to_site"),
+            F.col("before.scan_datetime").alias("departed_at"),
+            F.col("scan_datetime").alias("arrived_at"),
+        )
+    )
