@@ -1,0 +1,170 @@
+"""One function per command. Its docstring is the command's help; it may return an exit status."""
+
+from __future__ import annotations
+
+from argparse import Namespace
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pigeonhole.catalog import ready_made_queries
+from pigeonhole.cli import options
+from pigeonhole.functions.nesting import compact_json
+from pigeonhole.jobs import extract, repair
+from pigeonhole.jobs import migrate as batch
+from pigeonhole.jobs.load import Loader
+from pigeonhole.operators.convert import wire_schema
+from pigeonhole.operators.documents import documents_from_tables
+from pigeonhole.plans.mail import (
+    DOCUMENT_SCHEMA,
+    LOG_NAMES,
+    MAIL_DOCUMENT,
+    MAILPIECES,
+    request_schema,
+)
+from pigeonhole.quality import migration as quality
+from pigeonhole.sinks.tables import AppendTable, KeyedTable
+from pigeonhole.streaming import sinks
+from pigeonhole.streaming.bounded import BoundedMigration
+from pigeonhole.streaming.migration import keep_migrating, open_changelog
+
+_SHOWN_ROWS = 100
+
+
+def _print_json(rows: DataFrame, count: int) -> None:
+    for row in rows.select(compact_json(F.struct("*"))).take(count):
+        print(row[0])
+
+
+def _source_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    pieces, scans = (source.read() for source in options.sources(spark, args))
+    return documents_from_tables(pieces, scans, MAIL_DOCUMENT, args.page_size)
+
+
+def _live(args: Namespace) -> Column:
+    return options.retention(args).keeps(options.as_of(args))
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Insert requests into a source table under its constraints, and set rejects aside."""
+    table = options.TABLES[args.table]
+    loader = Loader.open(spark, table, args.folder, args.base)
+    pieces = Loader.open(spark, MAILPIECES, args.folder, args.pieces_base).table
+    loader.load(spark.read.schema(request_schema(table)).parquet(args.requests), pieces.read())
+    loader.receipts().groupBy("verdict").count().orderBy("verdict").show()
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Land a whole source table in wire types, and save its highest id as the cursor."""
+    table = options.TABLES[args.table]
+    landing = AppendTable(spark, args.landing, wire_schema(table.schema))
+    print("cursor:", extract.snapshot(options.source(spark, args, table, args.source), landing))
+
+
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Append the new rows of both source tables to their logs."""
+    interval = timedelta(seconds=args.interval)
+    extract.keep_polling(options.feeds(spark, args), interval, until=lambda: not args.follow)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Migrate both source tables into the document table in one run."""
+    batch.store(_source_documents(spark, args), options.target(spark, args), _live(args))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Keep the document table current from both logs."""
+    logs, target = options.logs(spark, args), options.target(spark, args)
+    retention = options.retention(args)
+    with options.stream_run(spark, args) as run:
+        if args.bounded or args.page_size:
+            migration = BoundedMigration(target, retention=retention, page_size=args.page_size)
+            migration.start(run, *logs)
+        else:
+            changelog = open_changelog(spark, args.changelog or f"{args.state}/changelog")
+            clock = partial(options.as_of, args)
+            keep_migrating(run, *logs, changelog, target, clock, retention=retention)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Poll both sources after an outage, and rebuild only the documents that changed."""
+    feeds, target = options.feeds(spark, args), options.target(spark, args)
+    print("rebuilt:", batch.catch_up(*feeds, target, MAIL_DOCUMENT, _live(args)).count())
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild from both logs, in a new table, the documents as they stood at the as-of time."""
+    target = options.target(spark, args)
+    if not target.is_new():
+        raise FileExistsError(f"{args.target} already holds a table")
+    documents = batch.replay(*options.logs(spark, args), MAIL_DOCUMENT, options.as_of(args))
+    batch.store(documents, target, _live(args))
+
+
+def sink(spark: SparkSession, args: Namespace) -> None:
+    """Apply a changelog of documents to the document table, replacing or inserting by key."""
+    log = options.log(spark, args.log, "document_log")
+    target = KeyedTable(spark, args.target, DOCUMENT_SCHEMA, args.key, args.target_base)
+    with options.stream_run(spark, args) as run:
+        sinks.keep_upserting(run, log, target, sinks.DOCUMENT_TRANSFORMS)
+
+
+def mirror(spark: SparkSession, args: Namespace) -> None:
+    """Keep a flat copy of one source table from its log."""
+    log = options.log(spark, args.log, LOG_NAMES[args.table])
+    keys = [options.TABLES[args.table].id_column]
+    target = KeyedTable(spark, args.target, log.payload, keys, args.target_base)
+    with options.stream_run(spark, args) as run:
+        sinks.keep_upserting(run, log, target)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove expired documents, and list the folders that the table no longer needs."""
+    target = options.target(spark, args)
+    repair.sweep(target, options.retention(args), options.as_of(args))
+    for path in target.superseded_paths():
+        print(path)
+
+
+def resync(spark: SparkSession, args: Namespace) -> None:
+    """Repair the document table from the source, with the updates and deletes that polls miss."""
+    wanted = _source_documents(spark, args).where(_live(args))
+    changes = repair.resync(wanted, options.target(spark, args))
+    changes.groupBy("action").count().orderBy("action").show()
+
+
+def validate(spark: SparkSession, args: Namespace) -> int:
+    """Compare the document table with the source. Exits with 1 unless the counts agree."""
+    pieces, scans = (source.read() for source in options.sources(spark, args))
+    target, as_of = options.examined_target(spark, args), options.as_of(args)
+    result = quality.validate(pieces, scans, target, as_of, options.retention(args))
+    result.totals.show()
+    result.outcomes.orderBy(F.desc(F.abs("difference")), "outcome").show(_SHOWN_ROWS)
+    agree = result.counts_agree()
+    print("The counts agree." if agree else "The counts differ.")
+    return 0 if agree else 1
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Print the stored document of one barcode."""
+    documents = options.examined_target(spark, args).read()
+    _print_json(documents.where(F.col("imb") == args.imb), 1)
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Follow a changelog, and print the first changes of one barcode."""
+    log = options.log(spark, args.log, "document_log")
+    with options.stream_run(spark, args) as run:
+        found = sinks.watch(run, log, F.col("imb") == args.imb, args.count)
+    _print_json(found.read().orderBy("log_offset"), args.count)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder, and show or save its result."""
+    result = ready_made_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)

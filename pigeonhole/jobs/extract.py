@@ -19,11 +19,11 @@ from pigeonhole.functions.nesting import compact_json
 from pigeonhole.functions.times import CALENDAR_MILLIS, instant, time_of_millis, utc_now
 from pigeonhole.operators.convert import to_wire, wire_schema
 from pigeonhole.operators.ordered import number_rows
-from pigeonhole.plans.mail import DEFAULT_AS_OF, MAILPIECES, SCANS
+from pigeonhole.plans.mail import DEFAULT_AS_OF, LOG_NAMES, MAILPIECES, SCANS
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.scratch import discarding_intermediates, materialize, scratch_folder
 from pigeonhole.sinks.tables import AppendTable
-from pigeonhole.sources.datasets import new_append_table, open_log, open_source
+from pigeonhole.sources.datasets import new_append_table, open_log, open_source, table_path
 from pigeonhole.sources.logs import Log
 from pigeonhole.sources.relational import IdRange, SourceTable
 
@@ -33,9 +33,16 @@ POLL_INTERVAL = timedelta(seconds=5)
 _GREATEST_SPARSE_OFFSET = 2**62
 
 
-def log_path(logs_dir: str, table: TableSpec, prefix: str = LOG_PREFIX) -> str:
-    """Where a table's log is kept: its name is the prefix followed by the table's name."""
-    return f"{logs_dir}/{prefix}{table.name}"
+def table_log(
+    spark: SparkSession,
+    logs_dir: str,
+    table: TableSpec,
+    prefix: str = LOG_PREFIX,
+    base: str | None = None,
+) -> Log:
+    """The log that a table is polled into. Its name is the prefix followed by the table's."""
+    name = f"{prefix}{table.name}"
+    return Log(spark, f"{logs_dir}/{name}", name, wire_schema(table.schema), base)
 
 
 def snapshot(source: SourceTable, landing: AppendTable) -> int | None:
@@ -148,29 +155,37 @@ def pull_by_time(
     return landing.read_since(before)
 
 
-def open_feed(
-    spark: SparkSession, data_dir: str, table: TableSpec, log_name: str
-) -> tuple[SourceTable, Log]:
+def open_feed(spark: SparkSession, data_dir: str, table: TableSpec) -> tuple[SourceTable, Log]:
     """A source table of a data folder, and a working copy of the log that it is polled into."""
-    path = log_path(scratch_folder(spark, "logs"), table)
-    return open_source(spark, data_dir, table), open_log(spark, data_dir, log_name, path)
+    base = table_path(data_dir, LOG_NAMES[table.name])
+    log = table_log(spark, scratch_folder(spark, "logs"), table, base=base)
+    return open_source(spark, data_dir, table), log
+
+
+def _first_extract(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    landing = new_append_table(spark, "landing", wire_schema(table.schema))
+    snapshot(open_source(spark, data_dir, table), landing)
+    return landing.read()
+
+
+def snapshot_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the first full extract of the mailpiece table and return what landed."""
+    return _first_extract(spark, data_dir, MAILPIECES)
 
 
 def snapshot_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first full extract of the scan table and return what landed."""
-    landing = new_append_table(spark, "landing", wire_schema(SCANS.schema))
-    snapshot(open_source(spark, data_dir, SCANS), landing)
-    return landing.read()
+    return _first_extract(spark, data_dir, SCANS)
 
 
 def poll_mailpieces_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the mailpieces that their log has not seen yet, and return the new records."""
-    return _with_ids(poll(*open_feed(spark, data_dir, MAILPIECES, "mailpiece_log")), MAILPIECES)
+    return _with_ids(poll(*open_feed(spark, data_dir, MAILPIECES)), MAILPIECES)
 
 
 def poll_scans_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the scans that their log has not seen yet, and return the new records."""
-    return _with_ids(poll(*open_feed(spark, data_dir, SCANS, "scan_log")), SCANS)
+    return _with_ids(poll(*open_feed(spark, data_dir, SCANS)), SCANS)
 
 
 def _with_ids(records: DataFrame, table: TableSpec) -> DataFrame:
@@ -178,6 +193,13 @@ def _with_ids(records: DataFrame, table: TableSpec) -> DataFrame:
     return records.select(row_id.alias(table.id_column), "log_offset", "payload")
 
 
+def pull_scans_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the next poll: the scans whose id is above everything logged. Nothing is written."""
+    cursor = logged_cursor(open_log(spark, data_dir, "scan_log"), SCANS.id_column)
+    scans = open_source(spark, data_dir, SCANS).read()
+    return scans if cursor is None else scans.where(F.col(SCANS.id_column) > cursor)
+
+
 def pull_scans_by_time(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

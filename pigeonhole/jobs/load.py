@@ -11,7 +11,7 @@ from pigeonhole.functions.rules import first_match
 from pigeonhole.functions.times import nearest_second
 from pigeonhole.operators.constraints import first_violation
 from pigeonhole.operators.ordered import number_rows
-from pigeonhole.operators.skew import salted_join
+from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import INTAKES, request_schema
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.plans.types import LONG, TEXT, struct, types_of
@@ -30,15 +30,15 @@ def decide(
     Ids continue those of `existing` without gaps, in request order. Of several valid requests
     with the same unique key the first wins. `parents` holds the values of the foreign key.
     """
-    checked = requests.withColumn("verdict", first_violation(spec))
+    checked = requests.distinct().withColumn("verdict", first_violation(spec))
     if key := spec.foreign_key:
         if parents is None:
             raise ValueError(f"loading {spec.name} needs the table that {key} refers to")
         known = parents.select(key, F.lit(True).alias("_known")).distinct()
         unknown = F.when(F.col("_known").isNull(), f"unknown_{key}")
-        checked = salted_join(checked, known, [key], "request_id", "left")
+        checked = salted_join(reusable(checked), known, [key], "request_id", "left")
         checked = checked.withColumn("verdict", F.coalesce("verdict", unknown)).drop("_known")
-    checked = materialize(checked.distinct())
+    checked = materialize(checked)
 
     accepted = checked.where(F.col("verdict").isNull())
     if key := spec.unique_key:
@@ -73,10 +73,11 @@ class Loader:
     ) -> Loader:
         """Open or create the three tables in `folder`. `base` holds rows loaded by other means."""
         judged = types_of(request_schema(spec)) | {"verdict": TEXT}
+        numbered = judged | {spec.id_column: LONG}
         return cls(
             spec,
             AppendTable(spark, f"{folder}/{spec.name}", spec.schema, base),
-            AppendTable(spark, f"{folder}/{spec.name}_ledger", struct(**judged, **{spec.id_column: LONG})),
+            AppendTable(spark, f"{folder}/{spec.name}_ledger", struct(**numbered)),
             AppendTable(spark, f"{folder}/{spec.name}_quarantine", struct(**judged)),
         )
 
@@ -109,7 +110,8 @@ class Loader:
 
 def _load(spark: SparkSession, data_dir: str, intake: str) -> DataFrame:
     spec = INTAKES[intake]
-    loader = Loader.open(spark, spec, scratch_folder(spark, "load"), table_path(data_dir, spec.name))
+    base = table_path(data_dir, spec.name)
+    loader = Loader.open(spark, spec, scratch_folder(spark, "load"), base)
     loader.load(read_table(spark, data_dir, intake), parents=read_pieces(spark, data_dir))
     return loader.receipts()
 

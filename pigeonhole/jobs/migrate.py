@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.times import instant
 from pigeonhole.jobs.extract import open_feed, poll
-from pigeonhole.operators.compact import latest_rows, latest_values
-from pigeonhole.operators.convert import millis_to_dates, stack, to_wire
-from pigeonhole.operators.nest import nest, nest_in_pages
-from pigeonhole.operators.skew import reusable
+from pigeonhole.operators.convert import stack
+from pigeonhole.operators.documents import documents_from_records, documents_from_tables
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
     DOCUMENT_SCHEMA,
@@ -38,35 +36,6 @@ from pigeonhole.sources.logs import Log
 from pigeonhole.sources.relational import SourceTable
 
 
-def one_per_key(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
-    """The parents that get a document: should a key repeat, the later row replaces the earlier."""
-    return latest_rows(parents, [spec.key], spec.parent_order) if spec.parent_order else parents
-
-
-def _dated_parents(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
-    return to_wire(one_per_key(parents, spec)).transform(millis_to_dates(*spec.dates))
-
-
-def documents_from_tables(parents: DataFrame, children: DataFrame, spec: DocumentSpec) -> DataFrame:
-    """The documents of two relational tables, in the form in which they are stored."""
-    return nest(_dated_parents(parents, spec), to_wire(children), spec, spec.child_order)
-
-
-def pages_from_tables(
-    parents: DataFrame, children: DataFrame, spec: DocumentSpec, page_size: int
-) -> DataFrame:
-    """Like `documents_from_tables`, with long lists continued over numbered pages."""
-    parents, children = _dated_parents(parents, spec), to_wire(children)
-    return nest_in_pages(parents, children, spec, spec.child_order, page_size)
-
-
-def documents_from_records(parents: DataFrame, children: DataFrame, spec: DocumentSpec) -> DataFrame:
-    """The documents of two decoded logs: the latest parent values, and children as they came."""
-    state = latest_values(parents, [spec.key], spec.parent_columns, F.col("log_offset"))
-    state = state.transform(millis_to_dates(*spec.dates))
-    return nest(state, reusable(children), spec, ["log_offset"])
-
-
 def store(documents: DataFrame, target: KeyedTable, keep: Column | None = None) -> None:
     """Replace or insert `documents` by key, and leave only rows that meet `keep` in the target."""
     if keep is None:
@@ -75,7 +44,7 @@ def store(documents: DataFrame, target: KeyedTable, keep: Column | None = None)
         target.upsert(documents.where(keep))
     else:
         target.upsert(documents, delete_when=~keep)
-        target.rewrite(keep)
+        target.rewrite(lambda rows: rows.where(keep))
 
 
 def catch_up(
@@ -128,6 +97,12 @@ def _store_anew(documents: DataFrame, keys: list[str], keep: Column | None = Non
     return target.read()
 
 
+def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the document of every mailpiece, of any age, without storing it."""
+    pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
+    return scans_as_json(documents_from_tables(pieces, scans, MAIL_DOCUMENT))
+
+
 def migrate_backfill(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -142,7 +117,7 @@ def migrate_in_pages(
 ) -> DataFrame:
     """Migrate into documents of bounded size: a long scan history continues on further pages."""
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
-    pages = pages_from_tables(pieces, scans, MAIL_DOCUMENT, page_size)
+    pages = documents_from_tables(pieces, scans, MAIL_DOCUMENT, page_size)
     return scans_as_json(_store_anew(pages, ["imb", "page"], RETENTION.keeps(as_of)))
 
 
@@ -157,8 +132,8 @@ def migrate_catch_up(
 ) -> DataFrame:
     """Restart the flow after an outage, and return the documents that had to be rebuilt."""
     rebuilt = catch_up(
-        open_feed(spark, data_dir, MAILPIECES, "mailpiece_log"),
-        open_feed(spark, data_dir, SCANS, "scan_log"),
+        open_feed(spark, data_dir, MAILPIECES),
+        open_feed(spark, data_dir, SCANS),
         new_keyed_table(spark, "documents", DOCUMENT_SCHEMA, ["imb"]),
         MAIL_DOCUMENT,
         RETENTION.keeps(as_of),

@@ -1,9 +1 @@
-WITH piece_records AS (
-    SELECT mailpiece_id AS log_offset, NULL AS appended_at, * FROM ${wire_pieces}
-    QUALIFY mailpiece_id = max(mailpiece_id) OVER (PARTITION BY imb)
-), scan_records AS (
-    SELECT delivery_scan_id AS log_offset, * FROM ${snapshot_scans}
-)
-SELECT * REPLACE (to_json(scans)::VARCHAR AS scans)
-FROM ${dated_documents}
-WHERE statement_gen_date > DATE '2025-01-31'
+FROM ${denormalize} WHERE statement_gen_date > DATE '2025-01-31'

@@ -1,6 +1,6 @@
 WITH old_pieces AS ${logged_pieces}, old_scans AS ${logged_scans},
 new_pieces AS (
-    SELECT mailpiece_id::HUGEINT + (1::HUGEINT << 64) AS log_offset, * FROM ${wire_pieces}
+    SELECT mailpiece_id::HUGEINT + (1::HUGEINT << 64) AS log_offset, * FROM ${snapshot_mailpieces}
     WHERE coalesce(mailpiece_id > (SELECT max(mailpiece_id) FROM old_pieces), true)
 ), new_scans AS (
     SELECT delivery_scan_id::HUGEINT + (1::HUGEINT << 64) AS log_offset, * FROM ${snapshot_scans}

@@ -1,5 +1,7 @@
 WITH lists AS (SELECT *, scans::JSON::JSON[] AS elements FROM ${migrate_backfill}),
-pages AS (SELECT *, unnest(range(greatest(ceil(len(elements) / 100), 1)::BIGINT)) AS page FROM lists)
+pages AS (
+    SELECT *, unnest(range(greatest(ceil(len(elements) / 100), 1)::BIGINT)) AS page FROM lists
+)
 SELECT imb, page, * EXCLUDE (imb, page, scans, elements),
     to_json(elements[page * 100 + 1 : page * 100 + 100])::VARCHAR AS scans
 FROM pages

@@ -12,6 +12,7 @@ from pigeonhole.functions.mail import BARCODE_FIELDS, address_text, barcode
 from pigeonhole.functions.rules import cohort, cohort_slot
 from pigeonhole.functions.text import digits_of
 from pigeonhole.functions.times import duration, instant, nearest_second
+from pigeonhole.operators.ordered import number_rows
 from pigeonhole.plans.mail import DEADLINES, DEFAULT_AS_OF, MAILPIECES
 from pigeonhole.reports.progress import with_scan_facts
 from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
@@ -20,12 +21,15 @@ from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
 COHORT_WEIGHTS = (50, 10, 15, 10, 10, 5)
 
 
-def fill_sla_dates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fill_sla_dates(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Give requested mailpieces the statement time and the deadlines that they lack."""
     requests = read_table(spark, data_dir, "mailpiece_intake")
     statement = F.coalesce("statement_gen_date", instant(as_of))
     times = {"statement_gen_date": statement}
-    times |= {name: F.coalesce(name, statement + duration(span)) for name, span in DEADLINES.items()}
+    for name, span in DEADLINES.items():
+        times[name] = F.coalesce(name, statement + duration(span))
     filled = sum(F.col(name).isNull().cast("int") for name in times)
     return (
         requests.select("request_id", *MAILPIECES.times)
@@ -59,7 +63,9 @@ def compose_barcode(
         serial=digits_of(F.col("mailpiece_id").cast("string")),
         routing=digits_of("zip_code"),
     )
-    own_fields = [F.substring("barcode", *BARCODE_FIELDS[n]).alias(n) for n in ("serial", "routing")]
+    own_fields = [
+        F.substring("barcode", *BARCODE_FIELDS[name]).alias(name) for name in ("serial", "routing")
+    ]
     pieces = read_pieces(spark, data_dir).withColumn("barcode", composed)
     return pieces.select("mailpiece_id", *own_fields, "barcode")
 
@@ -100,3 +106,10 @@ def expand_schedule(
             F.coalesce(F.get("counts", step - 1), F.lit(0)).alias("scans_so_far"),
         )
     )
+
+
+def number_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all mailpieces from 1 without gaps, by statement time, as for a print manifest."""
+    order = ["statement_gen_date", "mailpiece_id"]
+    pieces = read_pieces(spark, data_dir).select("imb", *order)
+    return number_rows(pieces, order, "sequence").select("sequence", "mailpiece_id", "imb")

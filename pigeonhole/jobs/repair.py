@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.jobs.migrate import documents_from_tables
 from pigeonhole.operators.compare import differences
+from pigeonhole.operators.documents import documents_from_tables
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT, RETENTION, scans_as_json
 from pigeonhole.plans.spec import Retention
 from pigeonhole.scratch import materialize
@@ -22,8 +22,8 @@ def sweep(target: KeyedTable, retention: Retention, as_of: datetime) -> None:
     The new content takes over in one step, so a stopped sweep changes nothing. The rewrite also
     folds all earlier upserts into one segment, which makes a daily sweep the table's compaction.
     """
-    swept_through = retention.last_expired_day(as_of).isoformat()
-    target.rewrite(retention.keeps(as_of), {"swept_through": swept_through})
+    properties = {"swept_through": retention.last_expired_day(as_of).isoformat()}
+    target.rewrite(lambda rows: rows.where(retention.keeps(as_of)), properties)
 
 
 def sweep_if_due(target: KeyedTable, retention: Retention, as_of: datetime) -> None:

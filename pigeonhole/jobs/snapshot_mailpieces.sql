@@ -1,4 +1,3 @@
--- The mailpieces in the types that their log carries.
 SELECT * REPLACE (
     epoch_ms(statement_gen_date) AS statement_gen_date,
     epoch_ms(print_sla_date) AS print_sla_date,

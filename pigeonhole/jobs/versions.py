@@ -1,4 +1,4 @@
-"""Histories of change, read from the logs."""
+"""The logs in batch: their records, the current state, and the history of change."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import length_of
 from pigeonhole.functions.rules import all_matches, first_match
+from pigeonhole.operators.compact import latest_values
 from pigeonhole.operators.ordered import following, in_order, latest_before, previous, sum_before
 from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import MAIL_DOCUMENT
@@ -71,6 +72,17 @@ def change_feed(versions: DataFrame, spec: DocumentSpec) -> DataFrame:
     )
 
 
+def decode_scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the scan log as typed rows, one per readable record, for ad hoc analysis."""
+    return open_log(spark, data_dir, "scan_log").usable()
+
+
+def compact_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each logged mailpiece's current state in one batch pass, without a running stream."""
+    records = open_log(spark, data_dir, "mailpiece_log").usable("imb")
+    return latest_values(records, ["imb"], MAIL_DOCUMENT.parent_columns, F.col("log_offset"))
+
+
 def mailpiece_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a table of every mailpiece's successive states in the log."""
     records = open_log(spark, data_dir, "mailpiece_log").usable("imb")

@@ -17,7 +17,7 @@ from pigeonhole.functions.numbers import or_zero
 from pigeonhole.functions.rules import first_match
 from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import hours_between, instant
-from pigeonhole.jobs.migrate import one_per_key
+from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.ordered import following
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT

@@ -23,7 +23,7 @@ from pigeonhole.functions.text import digits_of, normalized
 from pigeonhole.functions.times import day_of, hours_between, instant
 from pigeonhole.operators.skew import salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF
-from pigeonhole.reports.progress import scans_until, with_scan_facts
+from pigeonhole.reports.progress import scans_until, with_returned, with_scan_facts
 from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
 
@@ -31,7 +31,7 @@ DEFAULT_SPLIT = datetime(2025, 3, 15)
 
 # Hashing bounds the model's size however many mailers and states there are.
 _HASHED_FEATURES = 2**13
-# A customer's or an address's own return rate counts as much as the overall one at this many pieces.
+# A customer's or address's own return rate counts as much as the overall one at this many pieces.
 _PRIOR_PIECES = 5
 
 
@@ -47,8 +47,12 @@ def predict_hours(pieces: DataFrame) -> DataFrame:
         "destination": normalized("state"),
         "weekday": F.weekday(day_of("statement_gen_date")).cast("string"),
     }
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    described = pieces.withColumns(features).select("mailpiece_id", "training", "actual_hours", *features)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    described = pieces.withColumns(features).select(
+        "mailpiece_id", "training", "actual_hours", *features
+    )
     rows = hasher.transform(materialize(described))
     examples = rows.where("training AND actual_hours IS NOT NULL")
     scored = rows.where("NOT training")
@@ -64,7 +68,9 @@ def _logit(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def _with_return_history(pieces: DataFrame, keys: Sequence[str], overall: float, name: str) -> DataFrame:
+def _with_return_history(
+    pieces: DataFrame, keys: Sequence[str], overall: float, name: str
+) -> DataFrame:
     """Add how often the *other* training pieces with the same `keys` came back, in log odds."""
     history = (
         pieces.where("training")
@@ -134,7 +140,5 @@ def predict_return_risk(
     spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Predict the probability of coming back for each piece dated from `split` on."""
-    returns = read_scans(spark, data_dir).where("is_returned").select("imb", "is_returned").distinct()
-    pieces = _split_pieces(spark, data_dir, split).join(returns, "imb", "left")
-    pieces = pieces.withColumn("returned", F.col("is_returned").isNotNull())
+    pieces = with_returned(_split_pieces(spark, data_dir, split), read_scans(spark, data_dir))
     return predict_risk(pieces).select("mailpiece_id", "returned", "risk")

@@ -87,13 +87,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
     walks, still_open = _save(start, F.count_if(~F.col("ended")))
     open_before = None
     while still_open not in (0, open_before):
-        onward = walks.select(F.col("src").alias("end"), F.struct("end", "hops", "ended").alias("on"))
+        onward = walks.selectExpr("src AS end", "struct(end, hops, ended) AS onward")
         advanced = salted_join(walks.where("NOT ended"), onward, ["end"], "src", "left").selectExpr(
             "src",
             "dst",
-            "coalesce(on.end, end) AS end",
-            "hops + coalesce(on.hops, 0) AS hops",
-            "coalesce(on.ended, true) AS ended",
+            "coalesce(onward.end, end) AS end",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, true) AS ended",
         )
         open_before = still_open
         walks, still_open = _save(
@@ -129,11 +129,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each vertex and its lesser neighbours to the least of them."""
     moved = salted_join(edges, _least_neighbours(edges, "src"), ["src"], "dst")
-    return materialize(moved.selectExpr("if(dst = least, src, dst) AS src", "least AS dst").distinct())
+    moved = moved.selectExpr("if(dst = least, src, dst) AS src", "least AS dst")
+    return materialize(moved.distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every vertex that points to another has no further edge."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, points)")
-    degrees = ends.groupBy("id").agg(F.bool_or("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    unsettled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

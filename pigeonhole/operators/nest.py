@@ -15,7 +15,7 @@ from pigeonhole.functions.nesting import flag, history, latest
 from pigeonhole.functions.numbers import floor_div, or_zero
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.ordered import in_order, sum_before
-from pigeonhole.operators.skew import SLICE, salted_join, reusable, slice_hot_groups
+from pigeonhole.operators.skew import SLICE, reusable, salted_join, slice_hot_groups
 from pigeonhole.plans.spec import DocumentSpec
 
 # An aggregate of a column, given the order of the rows, that can be applied to its own results.
@@ -29,9 +29,8 @@ def greatest(name: str, _order: Column) -> Column:
 
 def child_element(spec: DocumentSpec) -> Column:
     """One element of a document's list of children."""
-    return F.struct(
-        *(flag(name).alias(name) if name in spec.child_flags else name for name in spec.child_fields)
-    )
+    flags = {name: flag(name).alias(name) for name in spec.child_flags}
+    return F.struct(*(flags.get(name, name) for name in spec.child_fields))
 
 
 def document_columns(spec: DocumentSpec) -> list[Column | str]:

@@ -96,6 +96,7 @@ DOCUMENT_SCHEMA = struct(
     **dict.fromkeys(MAILPIECES.times, DATE),
     scans=T.ArrayType(SCAN_ELEMENT),
 )
+PAGE_SCHEMA = struct(imb=TEXT, page=LONG, **types_of(DOCUMENT_SCHEMA, without=["imb"]))
 MAIL_DOCUMENT = DocumentSpec(
     key="imb",
     fields=("mailpiece_id", "cust_id", "name", "address", *MAILPIECES.times),
@@ -109,7 +110,8 @@ MAIL_DOCUMENT = DocumentSpec(
     child_order=("delivery_scan_id",),
 )
 
-# The fields that the payloads of each log declare.
+# The log of each source table, and the fields that the payloads of each log declare.
+LOG_NAMES = {MAILPIECES.name: "mailpiece_log", SCANS.name: "scan_log"}
 PAYLOADS = {
     "mailpiece_log": wire_schema(MAILPIECES.schema),
     "scan_log": wire_schema(SCANS.schema),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.rules import first_match
-from pigeonhole.jobs.migrate import one_per_key
-from pigeonhole.operators.compact import latest_rows, latest_values
+from pigeonhole.jobs.versions import compact_mailpieces
+from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import to_wire
+from pigeonhole.operators.documents import one_per_key
 from pigeonhole.plans.mail import MAIL_DOCUMENT, SCANS
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.scratch import materialize
@@ -51,8 +52,7 @@ def detect_source_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, field by field, where the source's mailpieces differ from their state in the log."""
     columns = MAIL_DOCUMENT.parent_columns
     pieces = to_wire(one_per_key(read_pieces(spark, data_dir), MAIL_DOCUMENT))
-    records = open_log(spark, data_dir, "mailpiece_log").usable("imb")
-    state = latest_values(records, ["imb"], columns, F.col("log_offset"))
+    state = compact_mailpieces(spark, data_dir)
     source, logged = F.col("source"), F.col("logged")
     pairs = [
         F.struct(

@@ -13,6 +13,8 @@ WITH limits (column_name, most) AS (
 )
 SELECT table_name, request_id, column_name,
     if(starts_with(column_name, 'is_'), 'bad_flag', 'too_long') AS problem, found::INTEGER AS found
-FROM (FROM measures UNPIVOT (found FOR column_name IN (COLUMNS(* EXCLUDE (table_name, request_id)))))
+FROM (
+    FROM measures UNPIVOT (found FOR column_name IN (COLUMNS(* EXCLUDE (table_name, request_id))))
+)
 JOIN limits USING (column_name)
 WHERE found NOT BETWEEN 0 AND most

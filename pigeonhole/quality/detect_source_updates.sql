@@ -1,5 +1,5 @@
 WITH source AS (
-    SELECT COLUMNS(*)::VARCHAR FROM ${wire_pieces} p
+    SELECT COLUMNS(*)::VARCHAR FROM ${snapshot_mailpieces} p
     QUALIFY p.mailpiece_id = max(p.mailpiece_id) OVER (PARTITION BY imb)
 ), logged AS (
     SELECT COLUMNS(*)::VARCHAR FROM ${stream_compact_mailpieces}

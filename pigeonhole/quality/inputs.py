@@ -10,6 +10,7 @@ from pigeonhole.functions.rules import any_of, first_match
 from pigeonhole.functions.text import digits_of, normalized
 from pigeonhole.operators.constraints import domain_violations, null_counts
 from pigeonhole.operators.convert import stack_named
+from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import DETOURS, INTAKES
 from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
 
@@ -59,7 +60,7 @@ def classify_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each scan's status from its flags, and name the first way its columns disagree."""
     status = F.col("delivery_status")
     prefixes = {f"{detour.kind}_": F.col(detour.flag) for detour in DETOURS}
-    stages = ("DELIVERED", "IN_TRANSIT")
+    known = [prefix + stage for prefix in ("", *prefixes) for stage in ("DELIVERED", "IN_TRANSIT")]
     derived = F.concat(
         first_match(prefixes, default=""),
         first_match({"DELIVERED": status.endswith("DELIVERED")}, default="IN_TRANSIT"),
@@ -67,7 +68,7 @@ def classify_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     flags_and_dates = [(F.col(d.flag), F.col(d.start_date).isNotNull()) for d in DETOURS]
     finding = first_match(
         {
-            "unknown_status": ~status.isin(*(p + stage for p in ("", *prefixes) for stage in stages)),
+            "unknown_status": ~status.isin(known),
             "flag_mismatch": status != F.col("derived_status"),
             "missing_start_date": any_of(flagged & ~dated for flagged, dated in flags_and_dates),
             "stray_start_date": any_of(~flagged & dated for flagged, dated in flags_and_dates),
@@ -91,3 +92,18 @@ def unscanned_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(scanned, "imb", "left_anti")
         .select("mailpiece_id", "imb", "cust_id", "statement_gen_date", "print_sla_date")
     )
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source's scans that match no mailpiece exactly, and so will be in no document.
+
+    A database's own check may ignore trailing spaces; `matches_if_trimmed` marks these cases.
+    """
+    barcodes = read_pieces(spark, data_dir).select("imb").distinct()
+    scans = read_scans(spark, data_dir).select("delivery_scan_id", "imb")
+    orphans = salted_join(scans, barcodes, ["imb"], "delivery_scan_id", "left_anti")
+    orphans = reusable(orphans.withColumn("trimmed", F.rtrim("imb")))
+    trimmed = barcodes.selectExpr("rtrim(imb) AS trimmed", "true AS found").distinct()
+    return salted_join(orphans, trimmed, ["trimmed"], "delivery_scan_id", "left").select(
+        *scans.columns, F.col("found").isNotNull().alias("matches_if_trimmed")
+    )

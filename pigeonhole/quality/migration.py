@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,14 +16,23 @@ from pigeonhole.functions.numbers import or_zero, share_of_total
 from pigeonhole.functions.rules import all_matches
 from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import day_of
-from pigeonhole.jobs.migrate import one_per_key
 from pigeonhole.jobs.reshape import flat_parent_columns
 from pigeonhole.operators.convert import stack_named, to_wire
+from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.nest import child_element
 from pigeonhole.operators.ordered import top_per_group
-from pigeonhole.plans.mail import DEFAULT_AS_OF, DOCUMENT_SCHEMA, MAIL_DOCUMENT, RETENTION
+from pigeonhole.plans.mail import DEFAULT_AS_OF, DOCUMENT_SCHEMA, MAIL_DOCUMENT, PAYLOADS, RETENTION
+from pigeonhole.plans.spec import Retention
 from pigeonhole.scratch import materialize
-from pigeonhole.sources.datasets import read_documents, read_pieces, read_scans, table_path
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sources.datasets import (
+    copy_of_documents,
+    open_log,
+    read_documents,
+    read_pieces,
+    read_scans,
+    read_table,
+)
 
 
 def _leaf_types(kind: T.DataType, path: str = "") -> dict[str, str]:
@@ -51,18 +60,21 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(counts, "table_name")
 
 
-def compare_outcomes(
-    pieces: DataFrame, scans: DataFrame, documents: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Counts and shares of the live pieces per final outcome, in the source and in the target."""
-    live = RETENTION.keeps(as_of)
+def piece_outcomes(pieces: DataFrame, scans: DataFrame) -> DataFrame:
+    """The `outcome` of each source piece, from its scan with the highest id."""
     last_scans = scans.groupBy("imb").agg(
-        F.max_by("delivery_status", "delivery_scan_id").alias("status"), F.lit(True).alias("scanned")
+        F.max_by(F.struct("delivery_status"), "delivery_scan_id").alias("last")
     )
+    found = outcome(F.col("last").isNotNull(), F.col("last.delivery_status"))
+    return pieces.join(last_scans, "imb", "left").select(found.alias("outcome"))
+
+
+def compare_outcomes(
+    pieces: DataFrame, scans: DataFrame, documents: DataFrame, live: Column
+) -> DataFrame:
+    """Counts and shares of the `live` pieces per final outcome, in the source and the target."""
     sides = {
-        "source": pieces.where(live)
-        .join(last_scans, "imb", "left")
-        .select(outcome(F.col("scanned"), F.col("status")).alias("outcome")),
+        "source": piece_outcomes(pieces.where(live), scans),
         "target": documents.where(live).select(document_outcome().alias("outcome")),
     }
     counts = materialize(
@@ -95,22 +107,40 @@ class Validation:
 
 
 def validate(
-    pieces: DataFrame, scans: DataFrame, documents: DataFrame, as_of: datetime
+    pieces: DataFrame,
+    scans: DataFrame,
+    target: KeyedTable,
+    as_of: datetime,
+    retention: Retention = RETENTION,
 ) -> Validation:
     """Compare a document table with its source. Raises if it lacks the document's structure."""
-    if problems := schema_problems(documents.schema, DOCUMENT_SCHEMA):
+    if problems := schema_problems(target.written_schema(), DOCUMENT_SCHEMA):
         raise TypeError("the target does not hold mail documents: " + "; ".join(problems))
+    documents = target.read()
     totals = row_counts({"mailpieces": pieces, "delivery_scans": scans, "documents": documents})
-    return Validation(totals, compare_outcomes(pieces, scans, documents, as_of))
+    return Validation(totals, compare_outcomes(pieces, scans, documents, retention.keeps(as_of)))
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows at every hop of the flow: the source tables, the logs and the target."""
+    names = ("mailpieces", "delivery_scans", "stored_documents")
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return row_counts(tables | {name: open_log(spark, data_dir, name).read() for name in PAYLOADS})
+
+
+def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the number and share of all source pieces, of any age, per final outcome."""
+    outcomes = piece_outcomes(read_pieces(spark, data_dir), read_scans(spark, data_dir))
+    counts = materialize(outcomes.groupBy("outcome").agg(F.count("*").alias("pieces")))
+    return counts.withColumn("share", share_of_total(counts, "pieces"))
 
 
 def validate_migration(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Check the target's structure, then compare its pieces per final outcome with the source."""
-    as_written = spark.read.parquet(table_path(data_dir, "stored_documents"))
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
-    return validate(pieces, scans, as_written, as_of).outcomes
+    return validate(pieces, scans, copy_of_documents(spark, data_dir), as_of).outcomes
 
 
 def reconcile_counts(
@@ -156,10 +186,11 @@ def document_findings(documents: DataFrame, pieces: DataFrame, scans: DataFrame)
         length_of("scans").alias("stored_scans"),
         ids.eqNullSafe(F.sort_array(ids)).alias("in_id_order"),
     )
+    elements = documents.select("imb", F.explode("scans").alias("scan"))
     matched = (
         to_wire(scans)
         .select("imb", child_element(spec).alias("scan"))
-        .join(documents.select("imb", F.explode("scans").alias("scan")), ["imb", "scan"], "left_semi")
+        .join(elements, ["imb", "scan"], "left_semi")
         .groupBy("imb")
         .agg(F.count("*").alias("matched_scans"))
     )

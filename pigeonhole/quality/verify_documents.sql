@@ -1,14 +1,9 @@
-WITH piece_records AS (
-    SELECT mailpiece_id AS log_offset, NULL AS appended_at, * FROM ${wire_pieces}
-    QUALIFY mailpiece_id = max(mailpiece_id) OVER (PARTITION BY imb)
-), scan_records AS (
-    SELECT delivery_scan_id AS log_offset, * FROM ${snapshot_scans}
-), sides AS (
+WITH sides AS (
     SELECT imb, to_json(d) AS has, to_json(e) AS wants,
         coalesce([to_json(scan)::VARCHAR FOR scan IN d.scans], []) AS has_scans,
         coalesce([to_json(scan)::VARCHAR FOR scan IN e.scans], []) AS wants_scans
     FROM (SELECT *, address.* FROM stored_documents) d
-    JOIN (SELECT *, address.* FROM ${dated_documents}) e USING (imb)
+    JOIN (SELECT *, address.* FROM ${source_documents}) e USING (imb)
 ), findings AS (
     SELECT imb,
         [field FOR field IN ['address_line_1', 'address_line_2', 'city', 'cust_id',

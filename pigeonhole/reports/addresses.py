@@ -17,17 +17,15 @@ from pigeonhole.sources.datasets import read_pieces, read_scans
 
 def undeliverable_addresses(spark: SparkSession, data_dir: str, min_returns: int = 2) -> DataFrame:
     """Build a suppression list of the addresses from which mail has repeatedly come back."""
-    returns = read_scans(spark, data_dir).where("is_returned").select("imb", "is_returned").distinct()
-    returned_statement = F.when(F.col("is_returned"), F.col("statement_gen_date"))
+    returned_statement = F.when(F.col("returned"), F.col("statement_gen_date"))
     return (
-        read_pieces(spark, data_dir)
-        .join(returns, "imb", "left")
+        with_returned(read_pieces(spark, data_dir), read_scans(spark, data_dir))
         .groupBy(*address_key())
         .agg(
             F.count("*").alias("pieces"),
-            F.count("is_returned").alias("returned_pieces"),
+            F.count_if("returned").alias("returned_pieces"),
             F.count_distinct("cust_id").alias("customers"),
-            (F.count("is_returned") / F.count("*")).alias("return_rate"),
+            (F.count_if("returned") / F.count("*")).alias("return_rate"),
             F.max(returned_statement).alias("last_returned_statement"),
         )
         .where(F.col("returned_pieces") >= min_returns)
@@ -48,6 +46,7 @@ def address_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     split = F.transform(F.split("forwarded_address", ","), lambda part: F.trim(part))
     parts, count = F.col("parts"), F.size("parts")
+    middle = F.array_join(F.slice(parts, 2, count - 4), ", ")
     return (
         latest_rows(per_piece, ["cust_id"], "delivery_scan_id")
         .withColumn("parts", split)
@@ -55,7 +54,7 @@ def address_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(
             {
                 "address_line_1": F.element_at(parts, 1),
-                "address_line_2": F.when(count > 4, F.array_join(F.slice(parts, 2, count - 4), ", ")),
+                "address_line_2": F.when(count > 4, middle),
                 "city": F.element_at(parts, -3),
                 "state": F.element_at(parts, -2),
                 "zip_code": F.element_at(parts, -1),
@@ -90,7 +89,8 @@ def mailed_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
         recipient,
         ["time", "delivery_scan_id", "mailpiece_id"],
     )
-    from_another_piece = F.when(F.col("latest.mailpiece_id") != F.col("mailpiece_id"), F.col("latest"))
+    latest = F.col("latest")
+    from_another_piece = F.when(latest["mailpiece_id"] != F.col("mailpiece_id"), latest)
     displaced = F.when(F.col("warning").isNotNull(), from_another_piece)
     return (
         timeline.with_columns(latest=latest_before(F.col("warning")))
@@ -150,4 +150,5 @@ def link_customers_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("cust_id", F.coalesce("component", "cust_id").alias("group_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return salted_join(members, sizes, ["group_id"], "cust_id").select(*members.columns, "group_size")
+    sized = salted_join(members, sizes, ["group_id"], "cust_id")
+    return sized.select("cust_id", "group_id", "group_size")

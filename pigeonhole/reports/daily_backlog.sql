@@ -6,7 +6,8 @@ WITH pieces AS (
         DATE '2025-01-01' + unnest(range(120))::INTEGER AS day
     FROM mailpieces m
 )
-SELECT state, day, count(*) FILTER (opens = day) AS opened, count(*) FILTER (closes = day) AS closed,
+SELECT state, day, count(*) FILTER (opens = day) AS opened,
+    count(*) FILTER (closes = day) AS closed,
     count(*) FILTER (opens <= day AND coalesce(closes > day, true)) AS backlog
 FROM pieces
 GROUP BY ALL

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import DELIVERED_STATUSES, FINAL_STATUSES, barcode_field, status_in
-from pigeonhole.functions.rules import first_match
 from pigeonhole.functions.numbers import floor_div
+from pigeonhole.functions.rules import first_match
 from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import (
     MICROS_PER_HOUR,
@@ -96,7 +96,9 @@ def delivery_sla_report(
     return report.select("level", *report.drop("level").columns)
 
 
-def overdue_pieces(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def overdue_pieces(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """List the pieces past their deadline that have arrived nowhere, and where they were seen."""
     last_scan = F.struct(
         F.col("scan_datetime").alias("last_scan_at"),
@@ -172,7 +174,8 @@ def detour_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for detour in DETOURS
     ]
-    hours = F.when(F.col("started_at") <= F.col("ended_at"), hours_between("started_at", "ended_at"))
+    start, end = F.col("started_at"), F.col("ended_at")
+    hours = F.when(start <= end, hours_between(start, end))
     return (
         read_scans(spark, data_dir)
         .groupBy("imb")

@@ -78,7 +78,8 @@ def approx_heavy_barcodes(spark: SparkSession, data_dir: str, share: float = 0.0
     counted, so the counts are exact and no other barcode is shuffled.
     """
     barcodes = read_scans(spark, data_dir).select("imb")
-    candidates = barcodes.freqItems(["imb"], share / 2).select(F.explode("imb_freqItems").alias("imb"))
+    sketch = barcodes.freqItems(["imb"], share / 2)
+    candidates = sketch.select(F.explode("imb_freqItems").alias("imb"))
     return (
         barcodes.join(F.broadcast(candidates), "imb", "left_semi")
         .groupBy("imb")

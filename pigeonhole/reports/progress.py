@@ -40,6 +40,12 @@ def with_scan_facts(pieces: DataFrame, scans: DataFrame, **facts: Column) -> Dat
     return pieces.join(summary, statements.columns, "left")
 
 
+def with_returned(pieces: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add `returned`: whether any scan of the piece, at any time, shows it on its way back."""
+    returns = scans.where("is_returned").select("imb", F.lit(True).alias("returned")).distinct()
+    return pieces.join(returns, "imb", "left").fillna({"returned": False})
+
+
 def journeys(scans: DataFrame) -> OrderedGroups:
     """Each barcode's scans in the order of travel, with their `site`."""
     return in_order(scans.withColumn("site", site()), ["imb"], TRAVEL_ORDER)

@@ -99,7 +99,8 @@ def site_slow_handovers(spark: SparkSession, data_dir: str, percent: int = 99) -
     slowest = (
         rank_values(waits, ["site"], F.col("wait_seconds"))
         .where(F.col("below") * 100 >= F.col("total") * percent)
-        .selectExpr("site", "value AS wait_seconds", "below AS shorter_waits", "total AS site_waits")
+        .select("site", "value", "below", "total")
+        .toDF("site", "wait_seconds", "shorter_waits", "site_waits")
     )
     flagged = salted_join(waits, slowest, ["site", "wait_seconds"], "delivery_scan_id")
     return flagged.select(*waits.columns, "shorter_waits", "site_waits")

@@ -24,7 +24,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("pigeonhole").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("pigeonhole").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -23,11 +23,12 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
+    def visible_names(self) -> list[str]:
+        """The names of the entries that Spark does not treat as hidden."""
         if not self._files.exists(self._root):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -39,8 +40,7 @@ class Folder:
         with closing(self._files.create(self._child(name), False)) as stream:
             stream.write(text.encode())
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is still free."""
+    def rename(self, name: str, new_name: str) -> bool:
+        """Give an entry a new name, and say whether that name was still free."""
         target = self._child(new_name)
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
-            raise FileExistsError(f"cannot create {self.path}/{new_name}: is another job writing?")
+        return not self._files.exists(target) and self._files.rename(self._child(name), target)

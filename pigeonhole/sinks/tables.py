@@ -24,10 +24,18 @@ from pigeonhole.operators.convert import Transform, stack
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
 from pigeonhole.sinks.folder import Folder
 
-_SEGMENT_NAME = re.compile(r"(\d{10})-(\d{10})")
+_SEGMENT_NAME = re.compile(r"\d{10}-\d{10}")
 _PROPERTIES_FILE = "_properties.json"
 _SEGMENTS_PER_MERGE = 16
 
+# What a keyed table stores with each row. Rows of one key rank by epoch, which is the number of
+# the last write without versions, and then by version.
+_BOOKKEEPING = {"_epoch": LONG, "_version": LONG, "_deleted": BOOLEAN}
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at the same time, and this one lost."""
+
 
 class Step(NamedTuple):
     """A numbered write of some writer. A table skips a step that it has already applied."""
@@ -44,24 +52,32 @@ class Segment(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of the segment's folder."""
         return f"{self.first:010d}-{self.last:010d}"
 
 
+def is_table_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is one of these tables or could become one, as opposed to other data."""
+    return all(map(_SEGMENT_NAME.fullmatch, Folder(spark, path).visible_names()))
+
+
 class _Table:
     """A folder of segments, created by the first write.
 
-    `base` names existing Parquet data that the table starts from. It is only ever read, so a
-    working copy of a large table costs nothing. Give the same base whenever the table is opened.
+    `base` names existing Parquet data that a new table starts from. It is only ever read, so a
+    working copy of a large table costs nothing. The first write makes the table remember it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType, base: str | None = None
     ) -> None:
+        if not is_table_folder(spark, path):
+            raise ValueError(f"{path} holds other data; give it as the base of a new table")
         self.spark = spark
         self.schema = schema
-        self.base = base
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.base = self.properties().get("base", base and str(base))
 
     def last_write(self) -> int:
         """The number of the newest write; 0 before the first."""
@@ -73,7 +89,10 @@ class _Table:
 
     def properties(self) -> dict[str, Any]:
         """The values that writers have saved together with their rows."""
-        return self._properties_of(self._segments())
+        segments = self._segments()
+        if not segments:
+            return {}
+        return json.loads(self._folder.read_text(f"{segments[-1].name}/{_PROPERTIES_FILE}"))
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether this step, or a later one of the same writer, is already in the table."""
@@ -84,8 +103,7 @@ class _Table:
         return self._paths(sorted({*self._all_segments()} - {*self._segments()}))
 
     def _all_segments(self) -> list[Segment]:
-        matches = filter(None, map(_SEGMENT_NAME.fullmatch, self._folder.names()))
-        return [Segment(*map(int, match.groups())) for match in matches]
+        return [Segment(*map(int, name.split("-"))) for name in self._folder.visible_names()]
 
     def _segments(self) -> list[Segment]:
         """The segments that make up the table now, oldest first."""
@@ -95,24 +113,25 @@ class _Table:
                 current.append(segment)
         return current
 
-    def _properties_of(self, segments: Sequence[Segment]) -> dict[str, Any]:
-        if not segments:
-            return {}
-        return json.loads(self._folder.read_text(f"{segments[-1].name}/{_PROPERTIES_FILE}"))
-
     def _paths(self, segments: Sequence[Segment]) -> list[str]:
-        return [f"{self.path}/{segment.name}" for segment in segments]
+        return [f"{self.path}/{s.name}" if s.last else self.base for s in segments]
 
-    def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not paths:
+    def _with_base(self) -> list[Segment]:
+        """The current segments, after the base unless one of them has absorbed it."""
+        segments = self._segments()
+        absorbed = any(segment.first == 0 for segment in segments)
+        return [Segment(0, 0), *segments] if self.base and not absorbed else segments
+
+    def _scan(self, segments: Sequence[Segment], schema: T.StructType) -> DataFrame:
+        if not segments:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable()]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._paths(segments))
 
     def _check_types(self, rows: DataFrame) -> None:
-        given, declared = rows.select(*self.schema.names).schema, self.schema
-        if given.simpleString() != declared.simpleString():
-            raise TypeError(f"{self.path} holds {declared.simpleString()}: {given.simpleString()}")
+        given = rows.select(*self.schema.names).schema.simpleString()
+        if given != self.schema.simpleString():
+            raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {given}")
 
     def _publish(
         self,
@@ -121,13 +140,15 @@ class _Table:
         step: Step | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        saved = {**self.properties(), **(properties or {})}
+        last_write = self.last_write()
+        saved = {**self.properties(), **(properties or {}), "base": self.base}
         if step is not None:
             saved[f"step:{step.writer}"] = step.number
         hidden = f"_writing-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{hidden}")
         self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
-        self._folder.rename(hidden, segment.name)
+        if self.last_write() != last_write or not self._folder.rename(hidden, segment.name):
+            raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
 
 
 class AppendTable(_Table):
@@ -140,19 +161,19 @@ class AppendTable(_Table):
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Add all of `rows` and save `properties`, or do neither."""
-        if not self.has_applied(step):
-            self._check_types(rows)
-            number = self.last_write() + 1
-            self._publish(rows.select(*self.schema.names), Segment(number, number), step, properties)
+        if self.has_applied(step):
+            return
+        self._check_types(rows)
+        number = self.last_write() + 1
+        self._publish(rows.select(*self.schema.names), Segment(number, number), step, properties)
 
     def read(self) -> DataFrame:
         """All rows, as of now. Later writes do not change the returned frame."""
-        base = [self.base] if self.base else []
-        return self._scan(base + self._paths(self._segments()), self.schema)
+        return self._scan(self._with_base(), self.schema)
 
     def read_since(self, write: int) -> DataFrame:
         """The rows that were appended after write number `write`."""
-        return self._scan(self._paths([s for s in self._segments() if s.last > write]), self.schema)
+        return self._scan([s for s in self._segments() if s.last > write], self.schema)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """All rows from the start of the table, and then those of every later write."""
@@ -181,7 +202,9 @@ class KeyedTable(_Table):
     ) -> None:
         super().__init__(spark, path, schema, base)
         self.keys = list(keys)
-        self._stored = struct(**types_of(schema), _epoch=LONG, _version=LONG, _deleted=BOOLEAN)
+        if (written := self.properties().get("keys", self.keys)) != self.keys:
+            raise ValueError(f"{path} is keyed by {written}, not by {self.keys}")
+        self._stored = struct(**types_of(schema), **_BOOKKEEPING)
 
     def upsert(
         self,
@@ -200,24 +223,33 @@ class KeyedTable(_Table):
         """
         if self.has_applied(step):
             return
+        self._check_types(rows)
         number = self.last_write() + 1
         epoch = number if version is None else self.properties().get("epoch", 0)
-        stored = self._to_stored(rows, epoch, version, delete_when)
+        stored = rows.select(
+            *self.schema.names,
+            F.lit(epoch).cast("long").alias("_epoch"),
+            F.lit(version).cast("long").alias("_version"),
+            F.lit(delete_when).cast("boolean").alias("_deleted"),
+        )
         if version is not None:
             stored = latest_rows(stored, self.keys, "_version")
-        self._store(stored, Segment(number, number), step, {**(properties or {}), "epoch": epoch})
+        saved = {**(properties or {}), "epoch": epoch, "keys": self.keys}
+        self._publish(self._sorted(stored), Segment(number, number), step, saved)
+        self._merge_recent(number)
 
     def rewrite(
-        self, keep: Column | None = None, properties: Mapping[str, Any] | None = None
+        self, keep: Transform | None = None, properties: Mapping[str, Any] | None = None
     ) -> None:
-        """Write the table anew as one segment, without deleted rows and those that fail `keep`."""
-        rows = self._live(self._sources())
-        rows = rows if keep is None else rows.where(keep)
-        self._store(rows, Segment(0, self.last_write() + 1), None, properties)
+        """Write the table anew as one segment, with only the rows that pass the filter `keep`."""
+        number = self.last_write() + 1
+        rows = _without_deleted(self._newest(self._with_base()))
+        rows = rows if keep is None else keep(rows)
+        self._publish(self._sorted(rows), Segment(0, number), None, properties)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._live(self._sources()).select(*self.schema.names)
+        return _without_deleted(self._newest(self._with_base())).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all key columns.
@@ -225,64 +257,50 @@ class KeyedTable(_Table):
         `within`, a condition on key columns, lets the scan skip files. Both filters apply before
         versions are compared, so only the matching rows are regrouped.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return _match(rows if within is None else rows.where(within), wanted, "left_semi")
-
-        return self._live(self._sources(), narrow).select(*self.schema.names)
-
-    def _sources(self) -> list[str]:
-        segments = self._segments()
-        absorbed = segments and segments[0].first == 0
-        return ([self.base] if self.base and not absorbed else []) + self._paths(segments)
-
-    def _live(self, paths: Sequence[str], narrow: Transform | None = None) -> DataFrame:
-        return self._newest(paths, narrow).where(~F.col("_deleted").eqNullSafe(True))
-
-    def _newest(self, paths: Sequence[str], narrow: Transform | None = None) -> DataFrame:
-        """The winning stored row of each key in `paths`, deletions included."""
-        precedence = F.struct("_epoch", "_version")
-        if narrow or len(paths) < 2:
-            rows = self._scan(paths, self._stored)
-            rows = narrow(rows) if narrow else rows
-            return rows if len(paths) < 2 else latest_rows(rows, self.keys, precedence)
+        segments = self._with_base()
+        rows = self._scan(segments, self._stored)
+        rows = _match(rows if within is None else rows.where(within), wanted, "left_semi")
+        rows = self._winners(rows) if len(segments) > 1 else rows
+        return _without_deleted(rows).select(*self.schema.names)
+
+    def written_schema(self) -> T.StructType:
+        """The columns and types that the table's files really have."""
+        files = self.spark.read.option("mergeSchema", True).parquet(*self._paths(self._with_base()))
+        return files.drop(*_BOOKKEEPING).schema
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.keys, F.struct("_epoch", "_version"))
+
+    def _newest(self, segments: Sequence[Segment]) -> DataFrame:
+        """The winning stored row of each key in the table's last `segments`, deletions included."""
+        oldest = self._scan(segments[:1], self._stored)
+        if len(segments) < 2:
+            return oldest
         # The oldest segment is usually most of the table; its untouched rows are not regrouped.
-        oldest, newer = self._scan(paths[:1], self._stored), self._scan(paths[1:], self._stored)
+        newer = self._scan(segments[1:], self._stored)
         touched = newer.select(*self.keys)
-        overrides = paths[0] == self.base or self.properties().get("epoch") == self._segments()[-1].first
-        if len(paths) > 2 or not overrides:
+        overrides = segments[0].last == 0 or segments[1].first == self.properties().get("epoch")
+        if len(segments) > 2 or not overrides:
             rivals = _match(oldest.where(F.col("_version").isNotNull()), touched, "left_semi")
-            newer = latest_rows(newer.unionByName(rivals), self.keys, precedence)
+            newer = self._winners(newer.unionByName(rivals))
         return _match(oldest, touched, "left_anti").unionByName(newer)
 
-    def _to_stored(
-        self, rows: DataFrame, epoch: int, version: Column | None, deleted: Column | None
-    ) -> DataFrame:
-        self._check_types(rows)
-        return rows.select(
-            *self.schema.names,
-            F.lit(epoch).cast("long").alias("_epoch"),
-            F.lit(version).cast("long").alias("_version"),
-            F.lit(deleted).cast("boolean").alias("_deleted"),
-        )
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let Parquet's statistics answer a lookup by key from a few pages."""
+        return rows.sortWithinPartitions(*self.keys)
 
-    def _store(
-        self,
-        rows: DataFrame,
-        segment: Segment,
-        step: Step | None,
-        properties: Mapping[str, Any] | None,
-    ) -> None:
-        # Sorted files let Parquet's statistics answer a lookup by key from a few pages.
-        self._publish(rows.sortWithinPartitions(*self.keys), segment, step, properties)
+    def _merge_recent(self, number: int) -> None:
         span = 1
-        while segment.last % (span * _SEGMENTS_PER_MERGE) == 0:
+        while number % (span * _SEGMENTS_PER_MERGE) == 0:
             span *= _SEGMENTS_PER_MERGE
-        recent = [s for s in self._segments() if s.first > segment.last - span]
+        recent = [segment for segment in self._segments() if segment.first > number - span]
         if len(recent) > 1:
-            merged = self._newest(self._paths(recent)).hint("rebalance", *self.keys)
-            merged = merged.sortWithinPartitions(*self.keys)
-            self._publish(merged, Segment(recent[0].first, segment.last))
+            merged = self._newest(recent).hint("rebalance", *self.keys)
+            self._publish(self._sorted(merged), Segment(recent[0].first, number))
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_deleted").eqNullSafe(True))
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -57,10 +57,10 @@ def open_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> SourceTa
     return SourceTable(spark, spec, table_path(data_dir, spec.name))
 
 
-def open_log(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> Log:
-    """A working copy of a log. What is appended goes to `path`, by default a new scratch folder."""
-    path = path or scratch_folder(spark, name)
-    return Log(spark, path, name, mail.PAYLOADS[name], base=table_path(data_dir, name))
+def open_log(spark: SparkSession, data_dir: str, name: str) -> Log:
+    """A working copy of a log."""
+    path, base = scratch_folder(spark, name), table_path(data_dir, name)
+    return Log(spark, path, name, mail.PAYLOADS[name], base)
 
 
 def open_source_logs(spark: SparkSession, data_dir: str) -> tuple[Log, Log]:

@@ -50,11 +50,10 @@ class Log(AppendTable):
 
     def next_offset(self) -> int:
         """An offset above all in the log. Only the newest write that holds records is read."""
-        for path in reversed([self.base, *self._paths(self._segments())]):
-            if path is not None:
-                highest = self._scan([path], self.schema).agg(F.max("log_offset")).first()[0]
-                if highest is not None:
-                    return highest + 1
+        for segment in reversed(self._with_base()):
+            highest = self._scan([segment], self.schema).agg(F.max("log_offset")).first()[0]
+            if highest is not None:
+                return highest + 1
         return 0
 
 

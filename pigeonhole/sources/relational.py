@@ -66,7 +66,8 @@ class SourceTable:
                 upperBound=ids.high,
                 numPartitions=self.connections,
             )
-            rows = rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in self.spec.schema))
+            declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spec.schema]
+            rows = rows.select(*declared)
         else:
             rows = self._files()
         return rows.where(F.col(self.spec.id_column).between(*ids))

@@ -3,146 +3,125 @@
 A key is forgotten when its document expires, or when its children have waited too long for their
 parent. Time is the clock of the logs, so a replay forgets like the original run. The price is that
 a key which comes back starts afresh; `streaming.migration` remembers everything instead.
+
+The state is a table with one row per record. Spark's aggregates can only forget by a time that is
+part of their key, and a Python state function would hold each key's whole history in one process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pigeonhole.functions.times import MILLIS_PER_DAY, date_of_millis, epoch_millis
-from pigeonhole.jobs.migrate import documents_from_records
+from pigeonhole.functions.nesting import latest
+from pigeonhole.functions.times import date_of_millis, duration, instant
+from pigeonhole.jobs.repair import sweep_if_due
 from pigeonhole.operators.convert import stack
+from pigeonhole.operators.documents import documents_from_records
+from pigeonhole.operators.skew import salted_join
 from pigeonhole.plans.mail import DOCUMENT_SCHEMA, MAIL_DOCUMENT, RETENTION, scans_as_json
 from pigeonhole.plans.spec import DocumentSpec, Retention
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable, Step
 from pigeonhole.sources.datasets import open_source_logs
 from pigeonhole.sources.logs import LogSource
+from pigeonhole.streaming.incremental import advance_clock
 from pigeonhole.streaming.run import StreamRun
 
-_MILLISECOND = timedelta(milliseconds=1)
-_STATE = "parents array<string>, children array<string>, expiry array<bigint>, give_up_at bigint"
-_HELD = "parents array<string>, children array<string>, forgotten boolean"
-
 
 @dataclass(frozen=True)
-class Forgetting:
-    """When state is dropped.
+class BoundedMigration:
+    """Keeps `target` current and expires it, holding only the records of live keys.
 
     Attributes:
-        retention: When a document, and with it the state of its key, expires.
-        patience: How long after the first child of a key its parent may still arrive.
-        slack: How far the clock stays behind the newest record of the slower log.
+        patience: How far the parent log may advance past a key's first child before the key's
+            children are given up on. They then move to a table of abandoned records.
+        page_size: If set, documents are stored in pages of this many children, and `target` is
+            keyed by the spec's key and `page`. Then no row grows with a key's history either.
     """
 
+    target: KeyedTable
+    spec: DocumentSpec = MAIL_DOCUMENT
     retention: Retention = RETENTION
     patience: timedelta = timedelta(days=14)
-    slack: timedelta = timedelta(hours=1)
-
-
-def _holder() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state function. It is local so that executors need not have this package installed."""
-
-    def hold(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        """Keep a key's records as opaque text, set its timer, and emit all that it holds."""
-        parents, children, expiry, give_up_at = state.getOption or ([], [], [], None)
-        for batch in batches:
-            columns = (batch[name].tolist() for name in ("log_offset", "is_parent", "due", "record"))
-            for offset, is_parent, due, record in zip(*columns):
-                (parents if is_parent else children).append(record)
-                if not is_parent:
-                    give_up_at = min(give_up_at or due, due)
-                elif due:
-                    expiry = max(expiry, [offset, due])
-        # A document without a date never expires, so its key gets no timer.
-        forget_at = (expiry[1] if expiry else None) if parents else give_up_at
-        forgotten = forget_at is not None and forget_at < state.getCurrentWatermarkMs()
-        if forgotten:
-            state.remove()
-        else:
-            state.update((parents, children, expiry, give_up_at))
-            if forget_at is not None:
-                state.setTimeoutTimestamp(forget_at)
-        yield pd.DataFrame({"parents": [parents], "children": [children], "forgotten": [forgotten]})
-
-    return hold
-
-
-def _events(records: DataFrame, key: str, is_parent: bool, due) -> DataFrame:
-    """Records in the form that `hold` takes. A timer must be positive, which frees 0 for none."""
-    return records.select(
-        "log_offset",
-        F.lit(is_parent).alias("is_parent"),
-        F.when(due.isNull(), 0).otherwise(F.greatest(due, F.lit(1))).alias("due"),
-        F.to_json(F.struct(*records.drop("appended_at").columns)).alias("record"),
+    page_size: int | None = None
+
+    def start(
+        self, run: StreamRun, parent_log: LogSource, child_log: LogSource
+    ) -> tuple[KeyedTable, KeyedTable]:
+        """Start the migration. Returns the tables of held and of abandoned records."""
+        records = stack(
+            [
+                _enclosed(run, parent_log, self.spec.key, "parent"),
+                _enclosed(run, child_log, self.spec.child_key, "child"),
+            ]
+        )
+        held, abandoned = (
+            run.table(name, records.schema, ["key", "side", "log_offset"])
+            for name in ("held_records", "abandoned_records")
+        )
+
+        def apply(batch: DataFrame, step: Step) -> None:
+            new, saved = materialize(batch), held.properties()
+            clock = advance_clock(saved.get("clock"), new)
+            parent_clock = advance_clock(saved.get("parent_clock"), new.where("side = 'parent'"))
+            clocks = {"clock": clock.isoformat(), "parent_clock": parent_clock.isoformat()}
+            held.upsert(new, step=step, properties=clocks)
+            self._rebuild(held.lookup(new.select("key").distinct()), clock, step)
+            if saved.get("forgotten_on") != clock.date().isoformat():
+                sweep_if_due(self.target, self.retention, clock)
+                self._forget(held, abandoned, clock, parent_clock)
+
+        run.each_batch("migrate_bounded", records, apply)
+        return held, abandoned
+
+    def _rebuild(self, records: DataFrame, clock: datetime, step: Step) -> None:
+        parents, children = (
+            records.where(F.col("side") == side).select("log_offset", f"{side}.*")
+            for side in ("parent", "child")
+        )
+        documents = documents_from_records(parents, children, self.spec, self.page_size)
+        self.target.upsert(documents, delete_when=~self.retention.keeps(clock), step=step)
+
+    def _forget(
+        self, held: KeyedTable, abandoned: KeyedTable, clock: datetime, parent_clock: datetime
+    ) -> None:
+        date_column = self.retention.date_column
+        date = date_of_millis(latest(f"parent.{date_column}", F.col("log_offset")))
+        waited_too_long = F.min("appended_at") + duration(self.patience) < instant(parent_clock)
+        finished = materialize(
+            held.read()
+            .groupBy("key")
+            .agg(
+                date.alias(date_column),
+                (F.bool_and(F.col("side") == "child") & waited_too_long).alias("given_up"),
+            )
+            .where(F.col("given_up") | ~self.retention.keeps(clock))
+        )
+        abandoned.upsert(held.lookup(finished.where("given_up").select("key")))
+        held.rewrite(
+            lambda rows: salted_join(rows, finished, ["key"], "log_offset", "left_anti"),
+            {"forgotten_on": clock.date().isoformat()},
+        )
+
+
+def _enclosed(run: StreamRun, log: LogSource, key: str, side: str) -> DataFrame:
+    """A log's usable records, with their fields in a struct that is named after their side."""
+    return run.screened(log, [key]).select(
         F.col(key).alias("key"),
+        F.lit(side).alias("side"),
+        "log_offset",
+        "appended_at",
+        F.struct(*log.payload.names).alias(side),
     )
 
 
-def _clock(run: StreamRun, log: LogSource, slack: timedelta) -> DataFrame:
-    """A stream without rows that advances the watermark with the log.
-
-    Spark drops rows that are behind the watermark. The records themselves carry no event time, so
-    the watermark only fires timers and no record is ever too late.
-    """
-    times = run.records(log).select(F.timestamp_millis(epoch_millis("appended_at")).alias("clock"))
-    return times.withWatermark("clock", f"{slack // _MILLISECOND} milliseconds").where("clock IS NULL")
-
-
-def keep_migrating_bounded(
-    run: StreamRun,
-    parent_log: LogSource,
-    child_log: LogSource,
-    target: KeyedTable,
-    spec: DocumentSpec = MAIL_DOCUMENT,
-    forgetting: Forgetting = Forgetting(),
-) -> KeyedTable:
-    """Keep `target` current and expire it. Returns the table of children that were given up on."""
-    parents, children = run.screened(parent_log, [spec.key]), run.screened(child_log, [spec.child_key])
-    retention = forgetting.retention
-    midnight = F.unix_date(date_of_millis(retention.date_column)).cast("long") * MILLIS_PER_DAY
-    give_up_at = epoch_millis("appended_at") + forgetting.patience // _MILLISECOND
-    events = [
-        _events(parents, spec.key, True, midnight + retention.period // _MILLISECOND),
-        _events(children, spec.child_key, False, give_up_at),
-    ]
-    held = (
-        stack([*(_clock(run, log, forgetting.slack) for log in (parent_log, child_log)), *events])
-        .groupBy("key")
-        .applyInPandasWithState(_holder(), _HELD, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    schemas = {
-        "parents": parents.drop("appended_at").schema,
-        "children": children.drop("appended_at").schema,
-    }
-    abandoned = run.table("abandoned_children", schemas["children"], ["log_offset"])
-
-    def unpack(keys: DataFrame, side: str) -> DataFrame:
-        texts = keys.select(F.explode(side).alias("text"))
-        return texts.select(F.inline(F.array(F.from_json("text", schemas[side]))))
-
-    def apply(batch: DataFrame, step: Step) -> None:
-        keys = materialize(batch)
-        live, forgotten = keys.where("NOT forgotten"), keys.where("forgotten")
-        documents = documents_from_records(unpack(live, "parents"), unpack(live, "children"), spec)
-        expired = unpack(forgotten, "parents").select(spec.key, F.lit(True).alias("expired"))
-        target.upsert(stack([documents, expired.distinct()]), delete_when=F.col("expired"), step=step)
-        abandoned.upsert(unpack(forgotten.where(F.size("parents") == 0), "children"), step=step)
-
-    run.each_batch("migrate_bounded", held, apply)
-    return abandoned
-
-
 def stream_migrate_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate both logs with bounded state; return the documents that are live at their end."""
     with StreamRun(spark) as run:
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
-        keep_migrating_bounded(run, *open_source_logs(spark, data_dir), target)
+        BoundedMigration(target).start(run, *open_source_logs(spark, data_dir))
     return scans_as_json(target.read())

@@ -6,6 +6,8 @@ whichever record it meets first. These jobs therefore compare each batch with a
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ from pigeonhole.operators.compact import latest_rows
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable, Step
 
+CLOCK_START = datetime(1970, 1, 1)
+
+
+def saved_clock(saved: str | None) -> datetime:
+    """The clock that a table's properties hold as text, or its start if they hold none."""
+    return datetime.fromisoformat(saved) if saved else CLOCK_START
+
+
+def advance_clock(saved: str | None, records: DataFrame) -> datetime:
+    """The clock of the logs: the latest `appended_at` so far. It never runs backward."""
+    return max(saved_clock(saved), records.agg(F.max("appended_at")).first()[0] or CLOCK_START)
+
 
 def earliest_first() -> Column:
     """A version under which the record with the lowest offset wins."""

@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import compact_json
 from pigeonhole.functions.times import instant, utc_now
+from pigeonhole.jobs.extract import poll, table_log
 from pigeonhole.jobs.repair import sweep_if_due
 from pigeonhole.jobs.reshape import summarize_scans
 from pigeonhole.operators.compact import latest_rows, latest_values
 from pigeonhole.operators.convert import millis_to_dates
 from pigeonhole.operators.nest import nest_streams
-from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT, PAYLOADS, RETENTION, scans_as_json
+from pigeonhole.plans.mail import (
+    DEFAULT_AS_OF,
+    DOCUMENT_SCHEMA,
+    MAIL_DOCUMENT,
+    MAILPIECES,
+    PAYLOADS,
+    RETENTION,
+    SCANS,
+    scans_as_json,
+)
 from pigeonhole.plans.spec import DocumentSpec, Retention
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable, Step
 from pigeonhole.sources import payloads
-from pigeonhole.sources.datasets import copy_of_documents, open_log, open_source_logs
+from pigeonhole.sources.datasets import copy_of_documents, open_log, open_source, open_source_logs
 from pigeonhole.sources.logs import Log, LogSource
 from pigeonhole.streaming.run import StreamRun
 
@@ -59,7 +69,9 @@ def keep_table(run: StreamRun, name: str, changes: DataFrame, key: str) -> Keyed
     return table
 
 
-def keep_compacted(run: StreamRun, log: LogSource, spec: DocumentSpec = MAIL_DOCUMENT) -> KeyedTable:
+def keep_compacted(
+    run: StreamRun, log: LogSource, spec: DocumentSpec = MAIL_DOCUMENT
+) -> KeyedTable:
     """Keep a table of the last non-null value of every parent field."""
     records = run.screened(log, [spec.key])
     state = latest_values(records, [spec.key], spec.parent_columns, F.col("log_offset"))
@@ -89,16 +101,15 @@ def keep_publishing(
     spec: DocumentSpec = MAIL_DOCUMENT,
 ) -> None:
     """Publish a key's whole document to the changelog whenever either side changes."""
-    documents = changed_documents(run, parent_log, child_log, spec)
-    run.each_batch("publish", documents, lambda batch, step: _publish_once(batch, changelog, spec, step))
 
+    def apply(batch: DataFrame, step: Step) -> None:
+        if changelog.has_applied(step):
+            # Spark saves the aggregate's state only if the batch is computed.
+            batch.write.save(format="noop", mode="append")
+        else:
+            publish(batch, changelog, spec.key, step)
 
-def _publish_once(batch: DataFrame, changelog: Log, spec: DocumentSpec, step: Step) -> None:
-    if changelog.has_applied(step):
-        # Spark saves the aggregate's state only if the batch is computed.
-        batch.write.save(format="noop", mode="append")
-    else:
-        publish(batch, changelog, spec.key, step)
+    run.each_batch("publish", changed_documents(run, parent_log, child_log, spec), apply)
 
 
 def keep_migrating(
@@ -147,7 +158,8 @@ def stream_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_publishing(run, *open_source_logs(spark, data_dir), changelog)
     last_versions = latest_rows(changelog.read(), ["imb_key"], "log_offset")
-    return scans_as_json(payloads.decode(last_versions, changelog.payload).select("imb_key", "record.*"))
+    decoded = payloads.decode(last_versions, changelog.payload)
+    return scans_as_json(decoded.select("imb_key", "record.*"))
 
 
 def migrate_continuous(
@@ -159,3 +171,18 @@ def migrate_continuous(
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_migrating(run, *open_source_logs(spark, data_dir), changelog, target, lambda: as_of)
     return scans_as_json(target.read())
+
+
+def migrate_end_to_end(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Start the whole flow from nothing: poll both tables into new logs and stream them on."""
+    with StreamRun(spark) as run:
+        logs = []
+        for table in (MAILPIECES, SCANS):
+            logs.append(table_log(spark, f"{run.state_dir}/logs", table))
+            poll(open_source(spark, data_dir, table), logs[-1])
+        target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
+        changelog = open_changelog(spark, f"{run.state_dir}/changelog")
+        keep_migrating(run, *logs, changelog, target, lambda: as_of)
+    return scans_as_json(target.read())

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import ADDRESS_FIELDS, FINAL_STATUSES, outcome, status_in
 from pigeonhole.functions.nesting import flag, latest
 from pigeonhole.functions.numbers import floor_div, share_of_total
 from pigeonhole.functions.times import instant, time_of_millis
-from pigeonhole.jobs.migrate import one_per_key
 from pigeonhole.operators.convert import stack
+from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct, types_of
@@ -21,7 +19,13 @@ from pigeonhole.sinks.tables import KeyedTable, Step
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log, open_source_logs, read_pieces
 from pigeonhole.sources.logs import LogSource
-from pigeonhole.streaming.incremental import add_counts, earliest_first, first_arrivals
+from pigeonhole.streaming.incremental import (
+    add_counts,
+    advance_clock,
+    earliest_first,
+    first_arrivals,
+    saved_clock,
+)
 from pigeonhole.streaming.run import StreamRun
 
 
@@ -60,9 +64,8 @@ def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: DataFrame)
     returns = (
         run.usable(scan_log, "imb")
         .where(flag("is_returned"))
-        .select(
-            "imb", "log_offset", time_of_millis("scan_datetime").alias("returned_at"), "scan_zipcode"
-        )
+        .withColumn("returned_at", time_of_millis("scan_datetime"))
+        .select("imb", "log_offset", "returned_at", "scan_zipcode")
     )
     schema = struct(**types_of(returns.schema), cust_id=LONG, name=TEXT, address=ADDRESS)
     notices = run.table("return_notices", schema, ["imb"])
@@ -86,7 +89,7 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
     They are rows of a table and not a list in a barcode's state, which a busy barcode would burst.
     """
 
-    def logged(name: str):
+    def logged(name: str) -> Column:
         stamped = F.struct("log_offset", F.col(name).alias("millis"))
         return F.when(F.col(name).isNotNull(), stamped)
 
@@ -98,7 +101,9 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
     )
     windows = run.table("print_windows", pieces.schema, ["imb"])
     sightings = run.table("sightings", scans.schema, ["imb", "scan_datetime"])
-    schema = struct(imb=TEXT, confirmed_at=TIME, scan_offset=LONG, scan_zipcode=TEXT, seconds_to_spare=LONG)
+    schema = struct(
+        imb=TEXT, confirmed_at=TIME, scan_offset=LONG, scan_zipcode=TEXT, seconds_to_spare=LONG
+    )
     confirmations = run.table("confirmations", schema, ["imb"])
 
     def confirm(batch: DataFrame, step: Step) -> None:
@@ -111,9 +116,8 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
             .agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
         )
         windows.upsert(touched, step=step)
-        confirmations.upsert(
-            _confirming_scans(touched, sightings), delete_when=F.col("scan_offset").isNull(), step=step
-        )
+        confirmed = _confirming_scans(touched, sightings)
+        confirmations.upsert(confirmed, delete_when=F.col("scan_offset").isNull(), step=step)
 
     run.each_batch("confirmations", stack([pieces, scans]), confirm)
     return confirmations
@@ -149,20 +153,21 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
         records = payloads.decode(run.records(log), log.payload)
         return records.select("log_offset", "appended_at", "record.*")
 
+    scans = with_send_time(scan_log).withColumn("is_scan", F.lit(True))
     offset = F.col("log_offset")
     # Unusable records gather under the null barcode, where they only advance the clock.
     changes = (
-        stack([with_send_time(piece_log), with_send_time(scan_log).withColumn("is_scan", F.lit(True))])
+        stack([with_send_time(piece_log), scans])
         .groupBy("imb")
         .agg(
             latest("cust_id", offset).alias("cust_id"),
             time_of_millis(latest("delivery_sla_date", offset)).alias("delivery_sla_date"),
             F.count("is_scan").alias("scan_records"),
             F.count_if(status_in(*FINAL_STATUSES)).alias("arrivals"),
-            F.max("appended_at").alias("clock"),
+            F.max("appended_at").alias("appended_at"),
         )
     )
-    schema = changes.drop("arrivals", "clock").schema
+    schema = changes.drop("arrivals", "appended_at").schema
     awaited = run.table("awaited_pieces", schema, ["imb"])
     alerts = run.table("overdue_alerts", schema, ["imb"])
     deadline = F.col("delivery_sla_date")
@@ -170,8 +175,8 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
 
     def update_alerts(batch: DataFrame, step: Step) -> None:
         changed = materialize(batch)
-        before = datetime.fromisoformat(alerts.properties().get("clock", datetime.min.isoformat()))
-        clock = max(before, changed.agg(F.max("clock")).first()[0] or before)
+        saved = alerts.properties().get("clock")
+        before, clock = saved_clock(saved), advance_clock(saved, changed)
         pieces = changed.where(F.col("imb").isNotNull())
         fallen_due = (
             awaited.read()
@@ -185,7 +190,7 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
             step=step,
             properties={"clock": clock.isoformat()},
         )
-        if datetime.min < before and before.date() < clock.date():
+        if saved and before.date() < clock.date():
             # Shedding the settled pieces daily keeps the table as small as the mail under way.
             awaited.rewrite()
 

@@ -27,8 +27,8 @@ def keep_upserting(
     A record replaces the whole row, nulls included. Records without a key are quarantined.
     """
     rows = apply_transforms(run.screened(log, target.keys).drop("appended_at"), transforms)
-    offset = F.col("log_offset")
-    run.each_batch(f"upsert-{log.name}", rows, lambda batch, _: target.upsert(batch, version=offset))
+    name, offset = f"upsert-{log.name}", F.col("log_offset")
+    run.each_batch(name, rows, lambda batch, _: target.upsert(batch, version=offset))
 
 
 def keep_mirror(run: StreamRun, log: LogSource, id_column: str) -> KeyedTable:
@@ -46,7 +46,8 @@ def keep_distinct_scans(run: StreamRun, scan_log: LogSource) -> KeyedTable:
     unidentified = F.when(F.col(SCANS.id_column).isNull(), F.col("log_offset"))
     scans = run.usable(scan_log, "imb").drop("appended_at").withColumn("unidentified", unidentified)
     table = run.table("distinct_scans", scans.schema, [SCANS.id_column, "unidentified"])
-    run.each_batch("distinct_scans", scans, lambda batch, _: table.upsert(batch, version=earliest_first()))
+    version = earliest_first()
+    run.each_batch("distinct_scans", scans, lambda batch, _: table.upsert(batch, version=version))
     return table
 
 

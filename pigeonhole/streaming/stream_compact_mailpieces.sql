@@ -1,2 +1 @@
-WITH piece_records AS ${logged_pieces}
-FROM ${piece_states}
+FROM ${compact_mailpieces}

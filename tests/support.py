@@ -46,7 +46,7 @@ def _same_value(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns and equal rows in any order, with fractions equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, f"got {actual.column_names}"
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, left, right)), f"got {left}, expected {right}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
