@@ -12,6 +12,7 @@ from pigeonhole.operators.convert import stack
 from pigeonhole.operators.graph import connected_components, follow_chains
 from pigeonhole.operators.ordered import in_order, latest_before
 from pigeonhole.operators.skew import reusable, salted_join
+from pigeonhole.reports.progress import with_returned
 from pigeonhole.sources.datasets import read_pieces, read_scans
 
 

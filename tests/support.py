@@ -1,14 +1,20 @@
-"""Helpers for comparing results, and for finding the queries and the shared test tables."""
+"""Helpers for comparing results, and for finding the shared test tables."""
 
 from __future__ import annotations
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from pigeonhole.definitions import sql_definition
 
 
 def shared_tables(scale: str) -> str:
@@ -25,6 +31,25 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(data_dir: str, name: str) -> pa.Table:
+    """What the SQL definition of a query gives for a data folder."""
+    return duckdb_over(data_dir).sql(sql_definition(name)).to_arrow_table()
+
+
+def frame(spark: SparkSession, schema: T.StructType | str, rows: list) -> DataFrame:
+    """A DataFrame of rows that are given as tuples or as dictionaries."""
+    schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of each operator."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as sorted single values if one column is named."""
     found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
