@@ -19,7 +19,8 @@ from pigeonhole.plans.mail import (
 )
 from pigeonhole.plans.spec import Retention, TableSpec
 from pigeonhole.scratch import scratch_folder
-from pigeonhole.sinks.tables import KeyedTable, is_table_folder
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import is_table_folder
 from pigeonhole.sources.logs import Log
 from pigeonhole.sources.relational import SourceTable
 from pigeonhole.streaming.run import StreamRun

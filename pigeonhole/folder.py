@@ -1,4 +1,4 @@
-"""The few file operations that tables need, on whichever file system a path belongs to."""
+"""The few file operations that jobs need, on whichever file system a path belongs to."""
 
 from __future__ import annotations
 
@@ -19,10 +19,18 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, like a disk or NFS share."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._child(name))
+
     def visible_names(self) -> list[str]:
         """The names of the entries that Spark does not treat as hidden."""
         if not self._files.exists(self._root):
@@ -42,5 +50,4 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> bool:
         """Give an entry a new name, and say whether that name was still free."""
-        target = self._child(new_name)
-        return not self._files.exists(target) and self._files.rename(self._child(name), target)
+        return not self.has(new_name) and self._files.rename(*map(self._child, (name, new_name)))

@@ -16,7 +16,8 @@ from pigeonhole.plans.mail import INTAKES, request_schema
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.plans.types import LONG, TEXT, struct, types_of
 from pigeonhole.scratch import materialize, scratch_folder
-from pigeonhole.sinks.tables import AppendTable, Step
+from pigeonhole.sinks.tables import AppendTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources.datasets import read_pieces, read_table, table_path
 
 INSERTED = "inserted"

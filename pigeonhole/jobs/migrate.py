@@ -84,7 +84,7 @@ def replay(parent_log: Log, child_log: Log, spec: DocumentSpec, moment: datetime
     """The documents that the records appended up to `moment` produce, before retention."""
 
     def until_then(log: Log, key: str) -> DataFrame:
-        records = log.read().where(F.col("appended_at") <= instant(moment))
+        records = log.records().where(F.col("appended_at") <= instant(moment))
         return payloads.usable(records, log.payload, [key])
 
     parents, children = until_then(parent_log, spec.key), until_then(child_log, spec.child_key)

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregates. Edges have the columns `src` and `dst`.
 
-Every iteration ends in the shared folder, so plans stay short and a lost executor costs at most
-one iteration. No vertex ever gathers its neighbours: messages are combined before the shuffle.
+Progress is written to the shared folder every few steps, so plans stay short and a lost executor
+costs little. No vertex ever gathers its neighbours: messages are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pigeonhole.operators.skew import salted_join
 from pigeonhole.scratch import materialize
 
+_STEPS_PER_SAVE = 5
+
 
 def _save(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
     """Materialize `rows`, and take the one number about them that steers the next iteration."""
@@ -24,59 +26,71 @@ def page_rank(
 ) -> DataFrame:
     """The `score` of each vertex `id`, passed along the edges in proportion to their `weight`.
 
-    A vertex without outgoing edges spreads its score over all vertices, so scores sum to 1.
+    What damping takes away, and the score of a vertex without outgoing edges, is spread evenly
+    over all vertices. It gathers in a pool, the vertex with a null id, which passes it on as all
+    vertices together would. So no iteration needs a total, and each is one join and one aggregate.
     """
-    edges = materialize(edges)
-    outflow = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("outflow"))
-    vertices = materialize(vertices.join(outflow, "id", "left"))
+    vertices, edges = materialize(vertices), materialize(edges)
     count = max(vertices.count(), 1)
-    stranded_score = F.sum(F.when(F.col("outflow").isNull(), F.col("score")))
+    shares = materialize(_shares_with_pool(vertices, edges, count))
+    pool = vertices.limit(1).select(F.nullif("id", "id").alias("id"))
 
-    scores, stranded = _save(vertices.withColumn("score", F.lit(1 / count)), stranded_score)
-    for _ in range(iterations):
-        sent = edges.join(scores.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.expr("score * weight / outflow AS received")
-        )
-        received = F.coalesce(F.sum("received"), F.lit(0.0)) + stranded / count
-        scores, stranded = _save(
-            vertices.unionByName(sent, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(
-                F.max("outflow").alias("outflow"),
-                ((1 - damping) / count + damping * received).alias("score"),
-            ),
-            stranded_score,
+    held = pool.withColumn("score", F.lit(1.0))
+    for iteration in range(1, iterations + 1):
+        sent = held.join(shares, F.col("id").eqNullSafe(F.col("src"))).select(
+            F.col("dst").alias("id"), (damping * F.col("score") * F.col("share")).alias("score")
         )
-    return scores.select("id", "score")
+        sent = sent.unionByName(pool.withColumn("score", F.lit(1 - damping)))
+        held = sent.groupBy("id").agg(F.sum("score").alias("score"))
+        if iteration % _STEPS_PER_SAVE == 0 or iteration == iterations:
+            held = materialize(held)
+    pooled = held.where(F.col("id").isNull()).select("score").scalar()
+    score = F.coalesce("score", F.lit(0.0)) + pooled / count
+    return vertices.join(held, "id", "left").select("id", score.alias("score"))
+
+
+def _shares_with_pool(vertices: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """The `share` of its score that each vertex, and the pool, passes along each edge."""
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    along_edges = salted_join(edges, outflow, ["src"], "dst").selectExpr(
+        "src", "dst", "weight / outflow AS share"
+    )
+    stranded = vertices.selectExpr("id AS src", "1D AS share").join(outflow, "src", "left_anti")
+    shares = along_edges.unionByName(stranded, allowMissingColumns=True)
+    from_pool = shares.groupBy("dst").agg((F.sum("share") / count).alias("share"))
+    return shares.unionByName(from_pool, allowMissingColumns=True)
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each reachable vertex `id` with its least total `cost`, and the fewest `hops` at that cost.
 
-    Edge costs are integers that are not negative. Only vertices that have just improved send.
+    Edge costs are integers that are not negative.
     """
     edges = materialize(edges.select("src", "dst", F.col("cost").alias("toll")))
-    improvements = F.count_if("improved")
-    start = origins.selectExpr("id", "0L AS cost", "0 AS hops", "true AS improved")
-    best, improved = _save(start.distinct(), improvements)
+    best = origins.selectExpr("id", "0L AS cost", "0 AS hops", "true AS improved").distinct()
+    improved = True
     while improved:
-        offers = (
-            best.where("improved")
-            .join(edges, F.col("id") == F.col("src"))
-            .selectExpr("dst AS id", "cost + toll AS cost", "hops + 1 AS hops", "improved")
-        )
-        # False sorts first, so an offer that only equals the known path is no improvement.
-        best, improved = _save(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("id")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-            .select("id", "path.*"),
-            improvements,
-        )
+        for _ in range(_STEPS_PER_SAVE):
+            best = _extend_paths(best, edges)
+        best, improved = _save(best, F.count_if("improved"))
     return best.drop("improved")
 
 
+def _extend_paths(best: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend the paths that have just improved by one edge, and keep the best to each vertex."""
+    known = "struct(id, cost, hops, false AS improved)"
+    offered = "struct(dst AS id, cost + toll AS cost, hops + 1 AS hops, true AS improved)"
+    # False sorts first, so an offer that only equals the known path is no improvement.
+    return (
+        best.join(edges, F.expr("improved AND id = src"), "left")
+        .selectExpr(f"inline(array({known}, {offered}))")
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
+        .select("id", "path.*")
+    )
+
+
 def follow_chains(links: DataFrame) -> DataFrame:
     """Add to each link the `end` of its chain and the `hops` to it; both null if it never ends.
 

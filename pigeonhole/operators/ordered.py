@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pigeonhole.operators.skew import SLICE, slice_hot_groups
+from pigeonhole.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -137,9 +138,23 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number a whole table consecutively in `order`, without sorting it in one task."""
-    counted = in_order(rows, [], order).with_columns(**{name: sum_before(F.lit(1))}).rows()
-    return counted.withColumn(name, F.col(name) + start)
+    """Number a whole table consecutively in `order`, without sorting it in one task.
+
+    Each task counts through one range of the order. The counts are written down, so that a retry
+    cannot change them, and then shifted by the size of the ranges before.
+    """
+    counted = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    # One row per shuffle partition, however many rows the table has.
+    ranges = counted.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
+    before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
+    shifts = ranges.select("_range", (before + start - F.col("lowest")).alias("_shift"))
+    return counted.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
+    )
 
 
 def top_per_group(

@@ -53,19 +53,16 @@ class _HotKeys:
     most_cuts: int
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows.withColumn(_CUTS, self.cuts.scalar())
         return rows.join(F.broadcast(self.cuts), self.keys, "left").select(*rows.columns, _CUTS)
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _HotKeys | None:
-    if keys and is_small(rows):
+    if is_small(rows):
         return None
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    # Without keys the table is one group, which is cut however small it is.
-    slice_rows = max(rows.count() // slices, _min_slice_rows(spark) if keys else 1)
+    slice_rows = max(rows.count() // slices, _min_slice_rows(spark))
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = materialize(
         rows.select(*keys, F.struct(*order).alias(_CUTS))

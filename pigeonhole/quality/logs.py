@@ -24,8 +24,6 @@ UNIQUE_KEYS = {"mailpiece_log": ("mailpiece_id", "imb"), "scan_log": ("delivery_
 def schema_drift(log: Log) -> DataFrame:
     """The top-level fields that a log's JSON objects lack or have in excess, with counts."""
     declared, found = F.lit(log.payload.names), F.col("found")
-    # Nearly all records have the declared names in order; only the rest are parsed strictly.
-    deviant = log.read().withColumn("found", F.json_object_keys("payload")).where(found != declared)
     problems = F.create_map(
         F.lit("missing"),
         F.array_except(declared, found),
@@ -33,8 +31,9 @@ def schema_drift(log: Log) -> DataFrame:
         F.array_except(found, declared),
     )
     return (
-        payloads.decode(deviant, struct())
+        payloads.decode(payloads.irregular(log.read(), log.payload), struct())
         .where(F.col("record").isNotNull())
+        .withColumn("found", F.json_object_keys("payload"))
         .select("log_offset", F.explode(problems).alias("problem", "fields"))
         .withColumn("field", F.explode("fields"))
         .groupBy("field", "problem")
@@ -80,7 +79,7 @@ def log_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the logged scans that were unusable, repeated, out of order or early."""
     log = open_log(spark, data_dir, "scan_log")
     records = materialize(
-        payloads.decode(log.read(), log.payload).select(
+        payloads.decode(log.records(), log.payload).select(
             "log_offset",
             "appended_at",
             day_of("appended_at").alias("day"),

@@ -33,13 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pigeonhole/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, as a Parquet table whose size and columns Spark can plan with."""
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new folder. Nobody is given its path before it is complete, so it needs no marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, as a Parquet table whose size and columns Spark can plan with.
+
+    The table is read in the session of `rows`, unless another one is given.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "rows")
     if (made := _intermediates.get()) is not None:
         made.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

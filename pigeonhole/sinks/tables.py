@@ -1,18 +1,9 @@
-"""Parquet tables that a job can change safely while others read them.
-
-Plain Parquet has no transactions and no MERGE. So each write goes to a hidden folder, together
-with the table's properties (a cursor, the last batch applied), and one rename publishes both as
-the next numbered segment. A stopped write leaves nothing that readers see. Files are never changed
-or removed. A table has one writer at a time, and its file system must rename folders atomically.
-"""
+"""The two kinds of Parquet table that jobs write: one that grows, and one with a row per key."""
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
 from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,136 +13,16 @@ from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import Transform, stack
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
-from pigeonhole.sinks.folder import Folder
+from pigeonhole.sinks.writes import Step, Table
 
-_SEGMENT_NAME = re.compile(r"\d{10}-\d{10}")
-_PROPERTIES_FILE = "_properties.json"
-_SEGMENTS_PER_MERGE = 16
+_WRITES_PER_FOLD = 16
 
 # What a keyed table stores with each row. Rows of one key rank by epoch, which is the number of
 # the last write without versions, and then by version.
 _BOOKKEEPING = {"_epoch": LONG, "_version": LONG, "_deleted": BOOLEAN}
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Two jobs wrote to one table at the same time, and this one lost."""
-
-
-class Step(NamedTuple):
-    """A numbered write of some writer. A table skips a step that it has already applied."""
-
-    writer: str
-    number: int
-
-
-class Segment(NamedTuple):
-    """The rows of the writes `first` to `last`. Write 0 stands for the table's base."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        """The name of the segment's folder."""
-        return f"{self.first:010d}-{self.last:010d}"
-
-
-def is_table_folder(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is one of these tables or could become one, as opposed to other data."""
-    return all(map(_SEGMENT_NAME.fullmatch, Folder(spark, path).visible_names()))
-
-
-class _Table:
-    """A folder of segments, created by the first write.
-
-    `base` names existing Parquet data that a new table starts from. It is only ever read, so a
-    working copy of a large table costs nothing. The first write makes the table remember it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, base: str | None = None
-    ) -> None:
-        if not is_table_folder(spark, path):
-            raise ValueError(f"{path} holds other data; give it as the base of a new table")
-        self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self.base = self.properties().get("base", base and str(base))
-
-    def last_write(self) -> int:
-        """The number of the newest write; 0 before the first."""
-        return max((segment.last for segment in self._all_segments()), default=0)
-
-    def is_new(self) -> bool:
-        """Whether the table has neither a base nor a write."""
-        return self.base is None and self.last_write() == 0
-
-    def properties(self) -> dict[str, Any]:
-        """The values that writers have saved together with their rows."""
-        segments = self._segments()
-        if not segments:
-            return {}
-        return json.loads(self._folder.read_text(f"{segments[-1].name}/{_PROPERTIES_FILE}"))
-
-    def has_applied(self, step: Step | None) -> bool:
-        """Whether this step, or a later one of the same writer, is already in the table."""
-        return step is not None and self.properties().get(f"step:{step.writer}", -1) >= step.number
-
-    def superseded_paths(self) -> list[str]:
-        """Segments that newer ones have absorbed, for the storage owner to remove when idle."""
-        return self._paths(sorted({*self._all_segments()} - {*self._segments()}))
-
-    def _all_segments(self) -> list[Segment]:
-        return [Segment(*map(int, name.split("-"))) for name in self._folder.visible_names()]
-
-    def _segments(self) -> list[Segment]:
-        """The segments that make up the table now, oldest first."""
-        current: list[Segment] = []
-        for segment in sorted(self._all_segments(), key=lambda s: (s.first, -s.last)):
-            if not current or segment.first > current[-1].last:
-                current.append(segment)
-        return current
-
-    def _paths(self, segments: Sequence[Segment]) -> list[str]:
-        return [f"{self.path}/{s.name}" if s.last else self.base for s in segments]
-
-    def _with_base(self) -> list[Segment]:
-        """The current segments, after the base unless one of them has absorbed it."""
-        segments = self._segments()
-        absorbed = any(segment.first == 0 for segment in segments)
-        return [Segment(0, 0), *segments] if self.base and not absorbed else segments
-
-    def _scan(self, segments: Sequence[Segment], schema: T.StructType) -> DataFrame:
-        if not segments:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable()]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*self._paths(segments))
-
-    def _check_types(self, rows: DataFrame) -> None:
-        given = rows.select(*self.schema.names).schema.simpleString()
-        if given != self.schema.simpleString():
-            raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {given}")
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        segment: Segment,
-        step: Step | None = None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> None:
-        last_write = self.last_write()
-        saved = {**self.properties(), **(properties or {}), "base": self.base}
-        if step is not None:
-            saved[f"step:{step.writer}"] = step.number
-        hidden = f"_writing-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{hidden}")
-        self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
-        if self.last_write() != last_write or not self._folder.rename(hidden, segment.name):
-            raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
-
-
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that only grows, and that a stream can follow."""
 
     def append(
@@ -164,16 +35,16 @@ class AppendTable(_Table):
         if self.has_applied(step):
             return
         self._check_types(rows)
-        number = self.last_write() + 1
-        self._publish(rows.select(*self.schema.names), Segment(number, number), step, properties)
+        rows = rows.select(*self.schema.names)
+        self._publish(rows, self.last_write() + 1, step, properties or {})
 
     def read(self) -> DataFrame:
         """All rows, as of now. Later writes do not change the returned frame."""
-        return self._scan(self._with_base(), self.schema)
+        return self._scan(self._writes(), self.schema)
 
     def read_since(self, write: int) -> DataFrame:
         """The rows that were appended after write number `write`."""
-        return self._scan([s for s in self._segments() if s.last > write], self.schema)
+        return self._scan(range(write + 1, self.last_write() + 1), self.schema)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """All rows from the start of the table, and then those of every later write."""
@@ -183,13 +54,16 @@ class AppendTable(_Table):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return stack(reader.parquet(path) for path in (self.base, self.path) if path)
 
+    def _writes(self) -> range:
+        return range(0 if self.base else 1, self.last_write() + 1)
+
 
-class KeyedTable(_Table):
+class KeyedTable(Table):
     """A table with one row per key, in which a write replaces, inserts or deletes whole rows.
 
-    A write stores only its own rows, so it costs the same however large the table is. Readers
-    take the newest row of each key. Every 16 segments of a size are merged into one, which keeps
-    their number logarithmic in the number of writes.
+    Plain Parquet has no MERGE, so the table is a snapshot followed by sets of changes. An upsert
+    writes only its own rows and costs the same however large the table is; `read` lays the changes
+    over the snapshot, and `rewrite` makes the result the next snapshot.
     """
 
     def __init__(
@@ -224,32 +98,31 @@ class KeyedTable(_Table):
         if self.has_applied(step):
             return
         self._check_types(rows)
-        number = self.last_write() + 1
-        epoch = number if version is None else self.properties().get("epoch", 0)
+        epoch = self.last_write() + 1 if version is None else self.properties().get("epoch", 0)
         stored = rows.select(
             *self.schema.names,
             F.lit(epoch).cast("long").alias("_epoch"),
             F.lit(version).cast("long").alias("_version"),
             F.lit(delete_when).cast("boolean").alias("_deleted"),
         )
+        saved = {**(properties or {}), "epoch": epoch}
         if version is not None:
             stored = latest_rows(stored, self.keys, "_version")
-        saved = {**(properties or {}), "epoch": epoch, "keys": self.keys}
-        self._publish(self._sorted(stored), Segment(number, number), step, saved)
-        self._merge_recent(number)
+            saved["versioned"] = True
+        self._add_part(stored, after=self._parts(), folds=0, step=step, properties=saved)
+        self._fold_changes()
 
     def rewrite(
         self, keep: Transform | None = None, properties: Mapping[str, Any] | None = None
     ) -> None:
-        """Write the table anew as one segment, with only the rows that pass the filter `keep`."""
-        number = self.last_write() + 1
-        rows = _without_deleted(self._newest(self._with_base()))
+        """Write a new snapshot, with only the rows that pass the filter `keep`."""
+        rows = _without_deleted(self._newest(self._writes()))
         rows = rows if keep is None else keep(rows)
-        self._publish(self._sorted(rows), Segment(0, number), None, properties)
+        self._add_part(rows, after=[], folds=None, properties=properties)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return _without_deleted(self._newest(self._with_base())).select(*self.schema.names)
+        return _without_deleted(self._newest(self._writes())).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all key columns.
@@ -257,47 +130,69 @@ class KeyedTable(_Table):
         `within`, a condition on key columns, lets the scan skip files. Both filters apply before
         versions are compared, so only the matching rows are regrouped.
         """
-        segments = self._with_base()
-        rows = self._scan(segments, self._stored)
+        writes = self._writes()
+        rows = self._scan(writes, self._stored)
         rows = _match(rows if within is None else rows.where(within), wanted, "left_semi")
-        rows = self._winners(rows) if len(segments) > 1 else rows
+        rows = self._winners(rows) if len(writes) > 1 else rows
         return _without_deleted(rows).select(*self.schema.names)
 
     def written_schema(self) -> T.StructType:
         """The columns and types that the table's files really have."""
-        files = self.spark.read.option("mergeSchema", True).parquet(*self._paths(self._with_base()))
+        files = self.spark.read.option("mergeSchema", True).parquet(*self._paths(self._writes()))
         return files.drop(*_BOOKKEEPING).schema
 
+    def superseded_paths(self) -> list[str]:
+        """The writes that later ones have absorbed, for the storage owner to remove when idle."""
+        return self._paths(sorted({*self._listed_writes()} - {*self._writes()}))
+
+    def _parts(self) -> list[tuple[int, int | None]]:
+        """The writes that make up the table, oldest first, each with how often it was folded."""
+        return self.properties().get("parts", [(0, None)] if self.base else [])
+
+    def _writes(self) -> list[int]:
+        return [write for write, _ in self._parts()]
+
+    def _add_part(
+        self,
+        rows: DataFrame,
+        after: Sequence[tuple[int, int | None]],
+        folds: int | None,
+        step: Step | None = None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
+        write = self.last_write() + 1
+        # What comes first is the snapshot, which is never folded.
+        parts = [*after, (write, folds if after else None)]
+        saved = {**(properties or {}), "keys": self.keys, "parts": parts}
+        # Sorted files let Parquet's statistics answer a lookup by key from a few pages.
+        self._publish(rows.sortWithinPartitions(*self.keys), write, step, saved)
+
+    def _fold_changes(self) -> None:
+        """Combine every 16 sets of changes of a size, so that a stream leaves few of them."""
+        while len(parts := self._parts()) > _WRITES_PER_FOLD:
+            writes, folds = zip(*parts[-_WRITES_PER_FOLD:])
+            if folds[0] != folds[-1]:
+                return
+            folded = self._newest(writes).hint("rebalance", *self.keys)
+            self._add_part(folded, after=parts[:-_WRITES_PER_FOLD], folds=folds[0] + 1)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, F.struct("_epoch", "_version"))
 
-    def _newest(self, segments: Sequence[Segment]) -> DataFrame:
-        """The winning stored row of each key in the table's last `segments`, deletions included."""
-        oldest = self._scan(segments[:1], self._stored)
-        if len(segments) < 2:
+    def _newest(self, writes: Sequence[int]) -> DataFrame:
+        """The winning stored row of each key in `writes`, deletions included."""
+        oldest = self._scan(writes[:1], self._stored)
+        if len(writes) < 2:
             return oldest
-        # The oldest segment is usually most of the table; its untouched rows are not regrouped.
-        newer = self._scan(segments[1:], self._stored)
+        # The oldest write is usually most of the table; its untouched rows are not regrouped.
+        newer = self._scan(writes[1:], self._stored)
         touched = newer.select(*self.keys)
-        overrides = segments[0].last == 0 or segments[1].first == self.properties().get("epoch")
-        if len(segments) > 2 or not overrides:
-            rivals = _match(oldest.where(F.col("_version").isNotNull()), touched, "left_semi")
-            newer = self._winners(newer.unionByName(rivals))
+        if writes[0] > 0 and self.properties().get("versioned"):
+            newer = self._winners(newer.unionByName(_match(oldest, touched, "left_semi")))
+        elif len(writes) > 2:
+            newer = self._winners(newer)
         return _match(oldest, touched, "left_anti").unionByName(newer)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        """Sorted files let Parquet's statistics answer a lookup by key from a few pages."""
-        return rows.sortWithinPartitions(*self.keys)
-
-    def _merge_recent(self, number: int) -> None:
-        span = 1
-        while number % (span * _SEGMENTS_PER_MERGE) == 0:
-            span *= _SEGMENTS_PER_MERGE
-        recent = [segment for segment in self._segments() if segment.first > number - span]
-        if len(recent) > 1:
-            merged = self._newest(recent).hint("rebalance", *self.keys)
-            self._publish(self._sorted(merged), Segment(recent[0].first, number))
-
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted").eqNullSafe(True))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pigeonhole.operators.skew import is_small
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct
 from pigeonhole.sinks.tables import AppendTable
 from pigeonhole.sources import payloads
@@ -44,18 +45,32 @@ class Log(AppendTable):
         self.payload = payload
         self.key_column = key_column
 
+    def records(self) -> DataFrame:
+        """All records, for a job that is going to parse them."""
+        return self._on_all_cores(self.read())
+
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """All records from the start of the log, and then those of every later write."""
+        return self._on_all_cores(super().read_stream(max_files_per_batch))
+
     def usable(self, *keys: str) -> DataFrame:
         """The decoded records that are readable and have a value for each of `keys`."""
-        return payloads.usable(self.read(), self.payload, keys)
+        return payloads.usable(self.records(), self.payload, keys)
 
     def next_offset(self) -> int:
         """An offset above all in the log. Only the newest write that holds records is read."""
-        for segment in reversed(self._with_base()):
-            highest = self._scan([segment], self.schema).agg(F.max("log_offset")).first()[0]
+        for write in reversed(self._writes()):
+            highest = self._scan([write], self.schema).agg(F.max("log_offset")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0
 
+    def _on_all_cores(self, records: DataFrame) -> DataFrame:
+        """Parsing costs ten times as much as reading, and Spark gives a small file to one task."""
+        if not is_small(self.read()):
+            return records
+        return records.repartition(self.spark.sparkContext.defaultParallelism, "log_offset")
+
 
 @dataclass(frozen=True)
 class TopicLog:
@@ -68,7 +83,7 @@ class TopicLog:
     spark: SparkSession
     name: str
     payload: T.StructType
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     format: str = "kafka"
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ has a key. Field names are case-sensitive, and undeclared fields are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pigeonhole.functions.rules import any_of, first_match
-from pigeonhole.plans.types import BOOLEAN, TEXT, struct
+from pigeonhole.plans.types import BOOLEAN, INT, LONG, TEXT, struct
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,6 +23,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# JSON values that certainly fit each type: text without escapes, and integers that cannot overflow.
+_PLAIN_VALUES = {
+    TEXT: r'"[^"\\\x00-\x1F]{0,100000}+"',
+    LONG: "0|-?[1-9][0-9]{0,17}+",
+    INT: "0|-?[1-9][0-9]{0,8}+",
+    BOOLEAN: "true|false",
+}
+_NOTHING = "(?!)"
+
 
 def decode(records: DataFrame, schema: T.StructType, name: str = "record") -> DataFrame:
     """Add column `name`: the payload as a struct of `schema`, or null if it is not readable."""
@@ -45,10 +55,33 @@ def usable(records: DataFrame, schema: T.StructType, keys: Sequence[str] = ()) -
     return rows.where(~any_of(F.col(key).isNull() for key in keys))
 
 
+def _plain_pattern(kind: T.DataType, keys: Sequence[str] = ()) -> str:
+    if isinstance(kind, T.StructType):
+        fields = (
+            f'"{re.escape(f.name)}":(?:{_plain_pattern(f.dataType)}'
+            + (")" if f.name in keys else "|null)")
+            for f in kind
+        )
+        return r"\{" + ",".join(fields) + r"\}"
+    if isinstance(kind, T.ArrayType):
+        element = f"(?:{_plain_pattern(kind.elementType)})"
+        return rf"\[(?:{element}(?:,{element})*+)?\]"
+    return _PLAIN_VALUES.get(kind, _NOTHING)
+
+
+def irregular(records: DataFrame, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
+    """The records that are not laid out as a poll writes them, which includes every unusable one.
+
+    Recognizing that layout costs a third of parsing, so searches for faults begin with this filter.
+    """
+    plain = F.col("payload").rlike(rf"\A{_plain_pattern(schema, keys)}\z")
+    return records.where(~plain.eqNullSafe(True))
+
+
 def rejected(records: DataFrame, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
     """The records that `usable` leaves out, as `log_offset`, `reason` and `payload`."""
     record = F.col("record")
-    unusable = decode(records, schema).where(
+    unusable = decode(irregular(records, schema, keys), schema).where(
         record.isNull() | any_of(record[key].isNull() for key in keys)
     )
     reason = first_match(

@@ -25,7 +25,8 @@ from pigeonhole.operators.skew import salted_join
 from pigeonhole.plans.mail import DOCUMENT_SCHEMA, MAIL_DOCUMENT, RETENTION, scans_as_json
 from pigeonhole.plans.spec import DocumentSpec, Retention
 from pigeonhole.scratch import materialize
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources.datasets import open_source_logs
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.incremental import advance_clock
@@ -64,8 +65,8 @@ class BoundedMigration:
             for name in ("held_records", "abandoned_records")
         )
 
-        def apply(batch: DataFrame, step: Step) -> None:
-            new, saved = materialize(batch), held.properties()
+        def apply(new: DataFrame, step: Step) -> None:
+            saved = held.properties()
             clock = advance_clock(saved.get("clock"), new)
             parent_clock = advance_clock(saved.get("parent_clock"), new.where("side = 'parent'"))
             clocks = {"clock": clock.isoformat(), "parent_clock": parent_clock.isoformat()}
@@ -75,7 +76,7 @@ class BoundedMigration:
                 sweep_if_due(self.target, self.retention, clock)
                 self._forget(held, abandoned, clock, parent_clock)
 
-        run.each_batch("migrate_bounded", records, apply)
+        run.each_batch("migrate_bounded", records, apply, reused=True)
         return held, abandoned
 
     def _rebuild(self, records: DataFrame, clock: datetime, step: Step) -> None:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.scratch import materialize
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 
 CLOCK_START = datetime(1970, 1, 1)
 

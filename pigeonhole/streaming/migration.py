@@ -31,8 +31,8 @@ from pigeonhole.plans.mail import (
     scans_as_json,
 )
 from pigeonhole.plans.spec import DocumentSpec, Retention
-from pigeonhole.scratch import materialize
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import copy_of_documents, open_log, open_source, open_source_logs
 from pigeonhole.sources.logs import Log, LogSource
@@ -127,15 +127,14 @@ def keep_migrating(
     Only the target expires. A document whose new version is already too old is deleted there.
     """
 
-    def apply(batch: DataFrame, step: Step) -> None:
-        documents = materialize(batch)
+    def apply(documents: DataFrame, step: Step) -> None:
         publish(documents, changelog, spec.key, step)
         dated = documents.transform(millis_to_dates(*spec.dates))
         target.upsert(dated, delete_when=~retention.keeps(clock()), step=step)
 
-    documents = changed_documents(run, parent_log, child_log, spec)
+    changes = changed_documents(run, parent_log, child_log, spec)
     run.between_batches(lambda: sweep_if_due(target, retention, clock()))
-    run.each_batch("migrate", documents, apply)
+    run.each_batch("migrate", changes, apply, reused=True)
 
 
 def stream_compact_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct, types_of
 from pigeonhole.scratch import materialize
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log, open_source_logs, read_pieces
 from pigeonhole.sources.logs import LogSource
@@ -47,15 +48,14 @@ def keep_outcome_counts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
     outcomes = run.table("piece_outcomes", changes.schema, ["imb"])
     counts = run.table("outcome_counts", struct(outcome=TEXT, pieces=LONG), ["outcome"])
 
-    def move_pieces(batch: DataFrame, step: Step) -> None:
-        now = materialize(batch)
+    def move_pieces(now: DataFrame, step: Step) -> None:
         before = outcomes.lookup(now.select("imb"))
         moves = stack([now.withColumn("pieces", F.lit(1)), before.withColumn("pieces", F.lit(-1))])
         # Counts go first: a batch that comes again must still find the former outcomes.
         add_counts(moves, counts, step)
         outcomes.upsert(now, step=step)
 
-    run.each_batch("outcome_counts", changes, move_pieces)
+    run.each_batch("outcome_counts", changes, move_pieces, reused=True)
     return counts
 
 
@@ -106,8 +106,7 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
     )
     confirmations = run.table("confirmations", schema, ["imb"])
 
-    def confirm(batch: DataFrame, step: Step) -> None:
-        events = materialize(batch)
+    def confirm(events: DataFrame, step: Step) -> None:
         new_scans = events.where(F.col("scan_datetime").isNotNull())
         sightings.upsert(new_scans, version=earliest_first(), step=step)
         touched = materialize(
@@ -119,7 +118,7 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
         confirmed = _confirming_scans(touched, sightings)
         confirmations.upsert(confirmed, delete_when=F.col("scan_offset").isNull(), step=step)
 
-    run.each_batch("confirmations", stack([pieces, scans]), confirm)
+    run.each_batch("confirmations", stack([pieces, scans]), confirm, reused=True)
     return confirmations
 
 
@@ -173,8 +172,7 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
     deadline = F.col("delivery_sla_date")
     settled = deadline.isNull() | (F.col("arrivals") > 0)
 
-    def update_alerts(batch: DataFrame, step: Step) -> None:
-        changed = materialize(batch)
+    def update_alerts(changed: DataFrame, step: Step) -> None:
         saved = alerts.properties().get("clock")
         before, clock = saved_clock(saved), advance_clock(saved, changed)
         pieces = changed.where(F.col("imb").isNotNull())
@@ -194,7 +192,7 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
             # Shedding the settled pieces daily keeps the table as small as the mail under way.
             awaited.rewrite()
 
-    run.each_batch("overdue_alerts", changes, update_alerts)
+    run.each_batch("overdue_alerts", changes, update_alerts, reused=True)
     return alerts
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -10,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pigeonhole.scratch import discarding_intermediates, scratch_folder
+from pigeonhole.folder import Folder
+from pigeonhole.scratch import discarding_intermediates, materialize, scratch_folder
 from pigeonhole.session import default_settings
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
 from pigeonhole.sources.logs import LogSource
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Step], None]
 
 # State lives on the executors' disks and only its changes go to the checkpoint with each batch.
@@ -25,6 +31,13 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted folder, Spark's default way to commit a checkpoint file starts several processes.
+MOUNTED_STATE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _CHECK_SECONDS = 0.2
 
@@ -78,18 +91,23 @@ class StreamRun:
         """A table that belongs to the job, kept beside the checkpoints that describe it."""
         return KeyedTable(self.spark, f"{self.state_dir}/tables/{name}", schema, keys)
 
-    def each_batch(self, name: str, changes: DataFrame, handler: BatchHandler) -> None:
+    def each_batch(
+        self, name: str, changes: DataFrame, handler: BatchHandler, *, reused: bool = False
+    ) -> None:
         """Call `handler` with each batch of new or changed rows.
 
         After a failure a batch comes again with the same step, which lets tables skip it. A
-        handler that reads its batch more than once, or may not read it at all, materializes it.
+        `reused` batch is computed beforehand, so the handler may read it often or not at all.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids restart with a new checkpoint, and so does the id of the query.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            started = time.monotonic()
             with self._writing, discarding_intermediates(self.spark):
-                handler(batch, Step(query_id or name, batch_id))
+                rows = materialize(batch, self.spark) if reused else batch
+                handler(rows, Step(query_id or name, batch_id))
+            logger.info("%s: batch %d took %.1f s", name, batch_id, time.monotonic() - started)
 
         self._start(name, changes.writeStream.outputMode("update").foreachBatch(handle))
 
@@ -133,7 +151,8 @@ class StreamRun:
             pause = self.interval // timedelta(milliseconds=1)
             writer = writer.trigger(processingTime=f"{pause} milliseconds")
         writer = writer.option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
-        with default_settings(self.spark, STATE_SETTINGS):
+        mounted = MOUNTED_STATE_SETTINGS if Folder(self.spark, self.state_dir).is_mounted() else {}
+        with default_settings(self.spark, STATE_SETTINGS | mounted):
             self._queries.append(writer.start())
 
     def _quarantine_path(self, log: LogSource) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pigeonhole.operators.convert import Transform, apply_transforms, millis_to_dates
 from pigeonhole.plans.mail import DEFAULT_BARCODE, MAIL_DOCUMENT, MAILPIECES, SCANS, scans_as_json
 from pigeonhole.sinks.external import Target
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources.datasets import copy_of_documents, open_log
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.incremental import earliest_first

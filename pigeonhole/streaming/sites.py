@@ -14,7 +14,8 @@ from pigeonhole.operators.compare import differences
 from pigeonhole.operators.sessions import merge_spans, spans_of
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct
 from pigeonhole.scratch import materialize
-from pigeonhole.sinks.tables import KeyedTable, Step
+from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step
 from pigeonhole.sources.datasets import open_log
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.incremental import add_counts, first_arrivals
