@@ -51,3 +51,7 @@ class Folder:
     def rename(self, name: str, new_name: str) -> bool:
         """Give an entry a new name, and say whether that name was still free."""
         return not self.has(new_name) and self._files.rename(*map(self._child, (name, new_name)))
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself in this run."""
+        self._files.delete(self._child(name), True)

@@ -7,8 +7,9 @@ commit late are found by `quality.capture` and repaired by `jobs.repair`.
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -27,6 +28,11 @@ from pigeonhole.sources.datasets import new_append_table, open_log, open_source,
 from pigeonhole.sources.logs import Log
 from pigeonhole.sources.relational import IdRange, SourceTable
 
+logger = logging.getLogger(__name__)
+
+# A source table and the log that it is polled into.
+Feed = tuple[SourceTable, Log]
+
 LOG_PREFIX = "source-"
 POLL_INTERVAL = timedelta(seconds=5)
 
@@ -58,9 +64,10 @@ def snapshot(source: SourceTable, landing: AppendTable) -> int | None:
     return ids.high
 
 
-def logged_cursor(log: Log, id_column: str) -> int | None:
-    """The highest id among a log's readable records, for a log that has no saved cursor."""
-    return log.usable().agg(F.max(id_column)).first()[0]
+def current_cursor(log: Log, id_column: str) -> int | None:
+    """The cursor that a log has saved or, without one, the highest id of its readable records."""
+    saved = log.properties()
+    return saved["cursor"] if "cursor" in saved else log.usable().agg(F.max(id_column)).first()[0]
 
 
 def as_records(rows: DataFrame, id_column: str, ids: IdRange, first_offset: int) -> DataFrame:
@@ -80,31 +87,35 @@ def as_records(rows: DataFrame, id_column: str, ids: IdRange, first_offset: int)
 def poll(source: SourceTable, log: Log) -> DataFrame:
     """Append the source rows above the log's cursor, and return the appended records."""
     id_column = source.spec.id_column
-    before, saved = log.last_write(), log.properties()
-    cursor = saved["cursor"] if "cursor" in saved else logged_cursor(log, id_column)
+    before, cursor = log.last_write(), current_cursor(log, id_column)
     ids = source.ids_above(cursor)
     if ids is not None:
         records = as_records(source.read_range(ids), id_column, ids, log.next_offset())
         log.append(records, properties={"cursor": ids.high})
-    elif "cursor" not in saved:
+        logger.info("polled ids %d to %d into %s", *ids, log.name)
+    elif "cursor" not in log.properties():
         # Keep the recovered cursor, or every idle poll would decode the log again.
         log.append(log.read().limit(0), properties={"cursor": cursor})
     return log.read_since(before)
 
 
+def poll_all(feeds: Iterable[Feed]) -> None:
+    """Poll each source into its log once."""
+    for source, log in feeds:
+        with discarding_intermediates(source.spark):
+            poll(source, log)
+
+
 def keep_polling(
-    feeds: Sequence[tuple[SourceTable, Log]],
+    feeds: Sequence[Feed],
     interval: timedelta = POLL_INTERVAL,
     until: Callable[[], bool] = lambda: False,
 ) -> None:
     """Poll each source into its log, pausing for `interval` in between, until told to stop."""
-    while True:
-        for source, log in feeds:
-            with discarding_intermediates(source.spark):
-                poll(source, log)
-        if until():
-            return
+    poll_all(feeds)
+    while not until():
         time.sleep(interval.total_seconds())
+        poll_all(feeds)
 
 
 class TimeCursor(NamedTuple):
@@ -155,7 +166,7 @@ def pull_by_time(
     return landing.read_since(before)
 
 
-def open_feed(spark: SparkSession, data_dir: str, table: TableSpec) -> tuple[SourceTable, Log]:
+def open_feed(spark: SparkSession, data_dir: str, table: TableSpec) -> Feed:
     """A source table of a data folder, and a working copy of the log that it is polled into."""
     base = table_path(data_dir, LOG_NAMES[table.name])
     log = table_log(spark, scratch_folder(spark, "logs"), table, base=base)
@@ -195,7 +206,7 @@ def _with_ids(records: DataFrame, table: TableSpec) -> DataFrame:
 
 def pull_scans_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the next poll: the scans whose id is above everything logged. Nothing is written."""
-    cursor = logged_cursor(open_log(spark, data_dir, "scan_log"), SCANS.id_column)
+    cursor = current_cursor(open_log(spark, data_dir, "scan_log"), SCANS.id_column)
     scans = open_source(spark, data_dir, SCANS).read()
     return scans if cursor is None else scans.where(F.col(SCANS.id_column) > cursor)
 

@@ -86,7 +86,8 @@ class Loader:
         """Decide the requests that the ledger has not seen, and carry the decisions out."""
         if self.ledger.last_write():
             self._carry_out()
-            requests = materialize(requests.join(self.ledger.read(), "request_id", "left_anti"))
+            unseen = requests.distinct().join(self.ledger.read(), "request_id", "left_anti")
+            requests = materialize(unseen)
         self.ledger.append(decide(requests, self.spec, self.table.read(), parents))
         self._carry_out()
 
@@ -102,7 +103,7 @@ class Loader:
     def receipts(self) -> DataFrame:
         """Each request's verdict and, if it was inserted, its id and its times as stored."""
         inserted = F.col("verdict") == INSERTED
-        key = self.spec.unique_key or self.spec.foreign_key
+        key = self.spec.business_key
         times = [F.when(inserted, nearest_second(name)).alias(name) for name in self.spec.times]
         return self.ledger.read().select(
             "request_id", *([key] if key else []), "verdict", self.spec.id_column, *times

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.times import instant
-from pigeonhole.jobs.extract import open_feed, poll
+from pigeonhole.jobs.extract import Feed, open_feed, poll_all
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import documents_from_records, documents_from_tables
 from pigeonhole.plans.mail import (
@@ -33,7 +33,6 @@ from pigeonhole.sources.datasets import (
     read_table,
 )
 from pigeonhole.sources.logs import Log
-from pigeonhole.sources.relational import SourceTable
 
 
 def store(documents: DataFrame, target: KeyedTable, keep: Column | None = None) -> None:
@@ -48,19 +47,14 @@ def store(documents: DataFrame, target: KeyedTable, keep: Column | None = None)
 
 
 def catch_up(
-    parents: tuple[SourceTable, Log],
-    children: tuple[SourceTable, Log],
-    target: KeyedTable,
-    spec: DocumentSpec,
-    keep: Column,
+    parents: Feed, children: Feed, target: KeyedTable, spec: DocumentSpec, keep: Column
 ) -> DataFrame:
     """Poll both sources, rebuild the documents that the new rows touch, and return the live ones.
 
     The target remembers, with each write, how far it has followed each log. A run that stopped
     after polling therefore leaves its records to the next one, and a finished run leaves nothing.
     """
-    for source, log in (parents, children):
-        poll(source, log)
+    poll_all([parents, children])
     logs = [(parents[1], spec.key), (children[1], spec.child_key)]
     followed = target.properties().get("followed", {})
     reached = {log.name: log.last_write() for log, _ in logs}

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import length_of
 from pigeonhole.functions.rules import all_matches, first_match
-from pigeonhole.operators.compact import latest_values
+from pigeonhole.operators.compact import latest_rows, latest_values
 from pigeonhole.operators.ordered import following, in_order, latest_before, previous, sum_before
 from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import MAIL_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
-from pigeonhole.sources.datasets import open_log, save_as_table
+from pigeonhole.scratch import scratch_folder
+from pigeonhole.sources import payloads
+from pigeonhole.sources.datasets import open_changelog, open_log, save_as_table
+from pigeonhole.sources.logs import Log
 
 
 def state_history(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -72,6 +75,19 @@ def change_feed(versions: DataFrame, spec: DocumentSpec) -> DataFrame:
     )
 
 
+def compact_log(log: Log, key: str, compacted: Log) -> None:
+    """Fill a new keyed log with the last usable record of each key, under its old offset."""
+    if not compacted.is_new():
+        raise FileExistsError(f"{compacted.path} already holds a log")
+    keyed = (
+        payloads.decode(log.records(), log.payload)
+        .withColumn(compacted.key_column, F.col("record")[key].cast("string"))
+        .where(F.col(compacted.key_column).isNotNull())
+        .select(*compacted.schema.names)
+    )
+    compacted.append(latest_rows(keyed, [compacted.key_column], "log_offset"))
+
+
 def decode_scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the scan log as typed rows, one per readable record, for ad hoc analysis."""
     return open_log(spark, data_dir, "scan_log").usable()
@@ -93,3 +109,10 @@ def mailpiece_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the changelog of whole documents into a feed that says what each version altered."""
     return change_feed(open_log(spark, data_dir, "document_log").usable("imb"), MAIL_DOCUMENT)
+
+
+def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the changelog to each document's last version, from which a new sink starts faster."""
+    compacted = open_changelog(spark, scratch_folder(spark, "changelog"))
+    compact_log(open_log(spark, data_dir, "document_log"), "imb", compacted)
+    return compacted.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators.compact import latest_rows, latest_values
 from pigeonhole.operators.convert import millis_to_dates, to_wire
-from pigeonhole.operators.nest import nest, nest_in_pages
+from pigeonhole.operators.nest import nest, nest_in_pages, parent_fields
 from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.spec import DocumentSpec
 
@@ -19,6 +19,12 @@ def one_per_key(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
     return latest_rows(parents, [spec.key], spec.parent_order) if spec.parent_order else parents
 
 
+def document_heads(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
+    """The documents of a parent table without their lists of children."""
+    dated = to_wire(one_per_key(parents, spec)).transform(millis_to_dates(*spec.dates))
+    return dated.select(spec.key, *parent_fields(spec))
+
+
 def _as_stored(
     parents: DataFrame,
     children: DataFrame,

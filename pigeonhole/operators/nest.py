@@ -33,13 +33,17 @@ def child_element(spec: DocumentSpec) -> Column:
     return F.struct(*(flags.get(name, name) for name in spec.child_fields))
 
 
-def document_columns(spec: DocumentSpec) -> list[Column | str]:
-    """A document's fields, from flat parent columns and the finished list of children."""
-    fields = [
+def parent_fields(spec: DocumentSpec) -> list[Column | str]:
+    """The fields that a document takes from its parent, with flat columns folded into groups."""
+    return [
         F.struct(*spec.groups[name]).alias(name) if name in spec.groups else name
         for name in spec.fields
     ]
-    return [spec.key, *fields, spec.children]
+
+
+def document_columns(spec: DocumentSpec) -> list[Column | str]:
+    """A document's fields, from flat parent columns and the finished list of children."""
+    return [spec.key, *parent_fields(spec), spec.children]
 
 
 def roll_up(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
@@ -28,6 +29,11 @@ class TableSpec:
     unique_key: str | None = None
     foreign_key: str | None = None
 
+    @property
+    def business_key(self) -> str | None:
+        """The column by which a row finds its document."""
+        return self.unique_key or self.foreign_key
+
     @property
     def values(self) -> list[str]:
         """All columns but the id."""
@@ -83,6 +89,17 @@ class DocumentSpec:
         if unknown:
             raise ValueError(f"not fields of the document: {', '.join(sorted(unknown))}")
 
+    @classmethod
+    def from_toml(cls, text: str) -> DocumentSpec:
+        """A spec from a TOML document whose keys are the attributes above."""
+
+        def frozen(value):
+            if isinstance(value, dict):
+                return {name: frozen(member) for name, member in value.items()}
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**frozen(tomllib.loads(text)))
+
     @property
     def parent_columns(self) -> list[str]:
         """The flat parent columns that a document holds, without its key."""

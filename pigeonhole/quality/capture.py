@@ -1,20 +1,54 @@
-"""What polling by id cannot see: rows that it missed, and rows changed or deleted afterwards."""
+"""How far polling has come, and what it cannot see: missed rows, later changes and deletes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.rules import first_match
+from pigeonhole.jobs.extract import Feed, open_feed
 from pigeonhole.jobs.versions import compact_mailpieces
 from pigeonhole.operators.compact import latest_rows
-from pigeonhole.operators.convert import to_wire
+from pigeonhole.operators.convert import stack_named, to_wire
 from pigeonhole.operators.documents import one_per_key
-from pigeonhole.plans.mail import MAIL_DOCUMENT, SCANS
+from pigeonhole.plans.mail import MAIL_DOCUMENT, MAILPIECES, SCANS
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.scratch import materialize
+from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log, read_pieces, read_scans
 from pigeonhole.sources.logs import Log
+from pigeonhole.sources.relational import SourceTable
+
+
+def _feed_status(source: SourceTable, log: Log) -> DataFrame:
+    row_id, record = source.spec.id_column, F.col("record")
+    in_log = F.struct(
+        F.max(record[row_id]).alias("cursor"),
+        F.count("*").alias("log_records"),
+        F.count_if(record[source.spec.business_key or row_id].isNull()).alias("unusable_records"),
+        F.max("appended_at").alias("last_appended_at"),
+    )
+    logged = materialize(payloads.decode(log.records(), log.payload).agg(in_log.alias("log")))
+    sent = F.count_if(F.col(row_id) <= F.col("cursor"))
+    return (
+        source.read()
+        .withColumn("cursor", logged.select("log.cursor").scalar())
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.max(row_id).alias("highest_id"),
+            (F.count("*") - sent).alias("pending_rows"),
+        )
+        .withColumn("log", logged.scalar())
+        .select("source_rows", "highest_id", "pending_rows", "log.*")
+    )
+
+
+def polling_status(feeds: Iterable[Feed]) -> DataFrame:
+    """One row per source table: its size, what its log holds, and what is still to be polled."""
+    statuses = {source.spec.name: _feed_status(source, log) for source, log in feeds}
+    return stack_named(statuses, "table_name")
 
 
 def capture_gaps(rows: DataFrame, log: Log, table: TableSpec) -> DataFrame:
@@ -41,6 +75,11 @@ def capture_gaps(rows: DataFrame, log: Log, table: TableSpec) -> DataFrame:
     )
 
 
+def flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for both source tables how far polling has come, and when it last sent a record."""
+    return polling_status(open_feed(spark, data_dir, table) for table in (MAILPIECES, SCANS))
+
+
 def audit_scan_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the scans that polling missed, has yet to send, or sent before a change or delete."""
     gaps = capture_gaps(read_scans(spark, data_dir), open_log(spark, data_dir, "scan_log"), SCANS)

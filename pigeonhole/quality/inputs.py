@@ -11,7 +11,7 @@ from pigeonhole.functions.text import digits_of, normalized
 from pigeonhole.operators.constraints import domain_violations, null_counts
 from pigeonhole.operators.convert import stack_named
 from pigeonhole.operators.skew import reusable, salted_join
-from pigeonhole.plans.mail import DETOURS, INTAKES
+from pigeonhole.plans.mail import DETOURS, INTAKES, MAILPIECES, SCANS
 from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
 
 
@@ -107,3 +107,29 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(orphans, trimmed, ["trimmed"], "delivery_scan_id", "left").select(
         *scans.columns, F.col("found").isNotNull().alias("matches_if_trimmed")
     )
+
+
+def profile_source_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per text column the values that are likely to be matched or shown differently later.
+
+    A relational database may ignore outer spaces and accents in comparisons; documents do not.
+    """
+    text, length = F.col("text"), F.length("text")
+    cells = {
+        table.name: read_table(spark, data_dir, table.name).unpivot(
+            [], list(table.max_lengths), "column_name", "text"
+        )
+        for table in (MAILPIECES, SCANS)
+    }
+    return (
+        stack_named(cells, "table_name")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count(text).alias("filled"),
+            F.count_if(F.trim(text) == "").alias("blank"),
+            F.count_if(F.trim(text) != text).alias("padded"),
+            F.count_if(text.rlike(r"[\x00-\x1F]")).alias("with_controls"),
+            F.count_if(F.octet_length(text) > length).alias("beyond_ascii"),
+            F.max(length).alias("longest"),
+        )
+    )

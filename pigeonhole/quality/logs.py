@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.functions.rules import all_matches
 from pigeonhole.functions.times import day_of, epoch_millis
 from pigeonhole.operators.constraints import repeated_keys
 from pigeonhole.operators.convert import stack, stack_named
 from pigeonhole.operators.ordered import in_order, max_before
 from pigeonhole.operators.skew import reusable, salted_join
-from pigeonhole.plans.mail import PAYLOADS
-from pigeonhole.plans.types import struct
+from pigeonhole.plans.mail import LOG_NAMES, PAYLOADS
+from pigeonhole.plans.types import TEXT, struct
 from pigeonhole.scratch import materialize
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log, save_as_table
@@ -21,6 +22,15 @@ from pigeonhole.sources.logs import Log
 UNIQUE_KEYS = {"mailpiece_log": ("mailpiece_id", "imb"), "scan_log": ("delivery_scan_id",)}
 
 
+def _extent() -> list[Column]:
+    """Aggregates: how many records a finding affects, and where in the log they lie."""
+    return [
+        F.count("*").alias("records"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    ]
+
+
 def schema_drift(log: Log) -> DataFrame:
     """The top-level fields that a log's JSON objects lack or have in excess, with counts."""
     declared, found = F.lit(log.payload.names), F.col("found")
@@ -37,11 +47,23 @@ def schema_drift(log: Log) -> DataFrame:
         .select("log_offset", F.explode(problems).alias("problem", "fields"))
         .withColumn("field", F.explode("fields"))
         .groupBy("field", "problem")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-        )
+        .agg(*_extent())
+    )
+
+
+def type_drift(log: Log) -> DataFrame:
+    """The top-level fields whose values make records unreadable, each with the last such value."""
+    records = payloads.rejected(log.read(), log.payload).where(F.col("reason") == "wrong_type")
+    blamed = {}
+    for field in (f for f in log.payload if f.dataType != TEXT):
+        alone = f"_only_{field.name}"
+        records = payloads.decode(records, struct(**{field.name: field.dataType}), alone)
+        blamed[field.name] = F.col(alone).isNull()
+    value = F.expr("get_json_object(payload, concat('$.', field))")
+    return (
+        records.withColumn("field", F.explode(all_matches(blamed)))
+        .groupBy("field")
+        .agg(*_extent(), F.max_by(value, "log_offset").alias("last_value"))
     )
 
 
@@ -58,6 +80,12 @@ def check_schema_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(drift, "log_name")
 
 
+def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the fields of the source logs that arrive in a wrong type, to get the producer fixed."""
+    drift = {name: type_drift(open_log(spark, data_dir, name)) for name in LOG_NAMES.values()}
+    return stack_named(drift, "log_name")
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that were logged more than once; more than one version means a conflict."""
     logs = {open_log(spark, data_dir, name): keys for name, keys in UNIQUE_KEYS.items()}

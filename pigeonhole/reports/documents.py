@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import FINAL_STATUSES, document_outcome
-from pigeonhole.functions.nesting import length_of
-from pigeonhole.functions.numbers import share_of_total
+from pigeonhole.functions.nesting import compact_json, length_of
+from pigeonhole.functions.numbers import or_zero, share_of_total
 from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import day_of, instant
-from pigeonhole.plans.mail import DEFAULT_AS_OF, DEFAULT_BARCODE, RETENTION, scans_as_json
+from pigeonhole.operators.convert import to_wire
+from pigeonhole.operators.documents import document_heads
+from pigeonhole.operators.nest import child_element
+from pigeonhole.plans.mail import (
+    DEFAULT_AS_OF,
+    DEFAULT_BARCODE,
+    MAIL_DOCUMENT,
+    RETENTION,
+    scans_as_json,
+)
 from pigeonhole.sources.datasets import open_log, read_documents, read_pieces, read_scans
 
 
@@ -87,3 +96,31 @@ def approx_heavy_barcodes(spark: SparkSession, data_dir: str, share: float = 0.0
         .withColumn("total_scans", barcodes.agg(F.count("*")).scalar())
         .where(F.col("approx_scans") / F.col("total_scans") >= share)
     )
+
+
+def document_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the source's documents by their size as JSON, to plan storage and choose a page size.
+
+    Sizes are added up scan by scan, so this also measures documents that are too large to build.
+    """
+    element_and_comma = F.octet_length(compact_json(child_element(MAIL_DOCUMENT))) + 1
+    lists = (
+        to_wire(read_scans(spark, data_dir))
+        .groupBy("imb")
+        .agg(F.count("*").alias("scans"), (F.sum(element_and_comma) + 1).alias("list_bytes"))
+    )
+    without_scans = F.octet_length(compact_json(F.struct("*", F.lit(None).alias("scans"))))
+    size = F.col("without_scans") + F.coalesce(F.col("list_bytes") - len("null"), F.lit(0))
+    return (
+        document_heads(read_pieces(spark, data_dir), MAIL_DOCUMENT)
+        .select("imb", without_scans.alias("without_scans"))
+        .join(lists, "imb", "left")
+        .withColumn("bytes", size)
+        .groupBy(F.expr("shiftleft(1L, length(bin(bytes - 1)))").alias("up_to_bytes"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max(or_zero("scans")).alias("most_scans"),
+            F.max_by("imb", F.struct("bytes", "imb")).alias("largest_imb"),
+        )
+    )

@@ -10,6 +10,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pigeonhole.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
@@ -63,5 +65,6 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _intermediates.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in made:
+            parent, _, name = path.rpartition("/")
+            Folder(spark, parent).remove(name)

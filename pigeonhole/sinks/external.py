@@ -1,4 +1,8 @@
-"""A document store, or any other store that Spark has a connector for, as a sink's target."""
+"""Targets that do the replacing themselves: a document store, or a table format with MERGE.
+
+Each batch is reduced to one row per key, so parallel tasks never race for a document. These
+targets keep no versions, so the batches themselves must come in the order of the log.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
 
 
@@ -20,13 +26,13 @@ class Target(Protocol):
         """Replace or insert `rows` by key; of several for one key, the highest `version`."""
 
 
+def _newest(rows: DataFrame, keys: Sequence[str], version: Column | None) -> DataFrame:
+    return rows if version is None else latest_rows(rows, keys, version).drop(version)
+
+
 @dataclass(frozen=True)
 class ConnectorTarget:
-    """Writes through a connector whose `options` make it replace rows by `keys`.
-
-    Each batch is reduced to one row per key, so parallel tasks never race for a document. The
-    store keeps no versions, so the batches themselves must come in the order of the log.
-    """
+    """Writes through a Spark connector whose `options` make it replace rows by `keys`."""
 
     format: str
     keys: Sequence[str]
@@ -34,7 +40,19 @@ class ConnectorTarget:
 
     def upsert(self, rows: DataFrame, *, version: Column | None = None) -> None:
         """Hand the newest row of each key to the connector."""
-        newest = rows
-        if version is not None:
-            newest = latest_rows(rows, self.keys, version).drop(version)
-        newest.write.save(format=self.format, mode="append", **self.options)
+        writer = _newest(rows, self.keys, version).write
+        writer.format(self.format).options(**self.options).save(mode="append")
+
+
+@dataclass(frozen=True)
+class CatalogTarget:
+    """An existing catalog table in a format that supports MERGE INTO."""
+
+    name: str
+    keys: Sequence[str]
+
+    def upsert(self, rows: DataFrame, *, version: Column | None = None) -> None:
+        """Merge the newest row of each key into the table."""
+        same_key = all_of(F.col(f"new.{key}") == F.col(f"{self.name}.{key}") for key in self.keys)
+        merge = _newest(rows, self.keys, version).alias("new").mergeInto(self.name, same_key)
+        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()

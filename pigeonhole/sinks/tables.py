@@ -13,7 +13,7 @@ from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import Transform, stack
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
-from pigeonhole.sinks.writes import Step, Table
+from pigeonhole.sinks.writes import Step, Table, is_table_folder
 
 _WRITES_PER_FOLD = 16
 
@@ -145,6 +145,10 @@ class KeyedTable(Table):
         """The writes that later ones have absorbed, for the storage owner to remove when idle."""
         return self._paths(sorted({*self._listed_writes()} - {*self._writes()}))
 
+    def discard_superseded(self) -> None:
+        """Remove the superseded writes that this object made. Only for tables without readers."""
+        self._discard_own_writes(keep=self._writes())
+
     def _parts(self) -> list[tuple[int, int | None]]:
         """The writes that make up the table, oldest first, each with how often it was folded."""
         return self.properties().get("parts", [(0, None)] if self.base else [])
@@ -194,6 +198,24 @@ class KeyedTable(Table):
         return _match(oldest, touched, "left_anti").unionByName(newer)
 
 
+def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
+    """A table that some job has written, with the schema and the keys that it saved."""
+    saved = Table(spark, path, struct()).properties()
+    if not saved:
+        raise FileNotFoundError(f"there is no table at {path}")
+    schema = T.StructType.fromJson(saved["schema"])
+    if "keys" in saved:
+        return KeyedTable(spark, path, schema, saved["keys"])
+    return AppendTable(spark, path, schema)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that some job has written, or those of plain Parquet."""
+    if is_table_folder(spark, path):
+        return open_table(spark, path).read()
+    return spark.read.parquet(str(path))
+
+
 def _without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted").eqNullSafe(True))
 

@@ -2,8 +2,8 @@
 
 A job writes its rows to a hidden folder, adds what it must remember (a cursor, the last batch
 applied) as a small JSON file, and publishes both with one rename, as `write=N`. A stopped write
-leaves nothing that readers see, and published files are never changed or removed. A table has one
-writer at a time, and its file system must rename folders atomically.
+leaves nothing that readers see, and published files are never changed. A table has one writer at a
+time, and its file system must rename folders atomically.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,7 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._last_write = max(self._listed_writes(), default=0)
+        self._own_writes: set[int] = set()
         self.base = self.properties().get("base", base and str(base))
 
     def last_write(self) -> int:
@@ -109,7 +110,8 @@ class Table:
     def _publish(
         self, rows: DataFrame, write: int, step: Step | None, properties: Mapping[str, Any]
     ) -> None:
-        saved = {**self.properties(), **properties, "base": self.base}
+        saved = {**self.properties(), **properties}
+        saved |= {"base": self.base, "schema": self.schema.toNullable().jsonValue()}
         if step is not None:
             saved[f"step:{step.writer}"] = step.number
         hidden = f"_writing-{uuid.uuid4().hex}"
@@ -117,4 +119,10 @@ class Table:
         self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
         if not self._folder.rename(hidden, _name(write)):
             raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
+        self._own_writes.add(write)
         logger.info("published %s/%s", self.path, _name(write))
+
+    def _discard_own_writes(self, keep: Collection[int]) -> None:
+        for write in self._own_writes - {*keep}:
+            self._folder.remove(_name(write))
+        self._own_writes &= {*keep}

@@ -68,6 +68,11 @@ def open_source_logs(spark: SparkSession, data_dir: str) -> tuple[Log, Log]:
     return open_log(spark, data_dir, "mailpiece_log"), open_log(spark, data_dir, "scan_log")
 
 
+def open_changelog(spark: SparkSession, path: str) -> Log:
+    """The log of mail document versions at `path`, each keyed by its barcode."""
+    return Log(spark, path, "document_log", mail.PAYLOADS["document_log"], key_column="imb_key")
+
+
 def copy_of_documents(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A working copy of the stored documents."""
     path, base = scratch_folder(spark, "documents"), table_path(data_dir, "stored_documents")

@@ -107,6 +107,7 @@ class BoundedMigration:
             lambda rows: salted_join(rows, finished, ["key"], "log_offset", "left_anti"),
             {"forgotten_on": clock.date().isoformat()},
         )
+        held.discard_superseded()
 
 
 def _enclosed(run: StreamRun, log: LogSource, key: str, side: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import compact_json
 from pigeonhole.functions.times import instant, utc_now
-from pigeonhole.jobs.extract import poll, table_log
+from pigeonhole.jobs.extract import poll_all, table_log
 from pigeonhole.jobs.repair import sweep_if_due
 from pigeonhole.jobs.reshape import summarize_scans
 from pigeonhole.operators.compact import latest_rows, latest_values
@@ -25,7 +25,6 @@ from pigeonhole.plans.mail import (
     DOCUMENT_SCHEMA,
     MAIL_DOCUMENT,
     MAILPIECES,
-    PAYLOADS,
     RETENTION,
     SCANS,
     scans_as_json,
@@ -34,7 +33,13 @@ from pigeonhole.plans.spec import DocumentSpec, Retention
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
-from pigeonhole.sources.datasets import copy_of_documents, open_log, open_source, open_source_logs
+from pigeonhole.sources.datasets import (
+    copy_of_documents,
+    open_changelog,
+    open_log,
+    open_source,
+    open_source_logs,
+)
 from pigeonhole.sources.logs import Log, LogSource
 from pigeonhole.streaming.run import StreamRun
 
@@ -42,11 +47,6 @@ _ROW_BITS = 33
 _MAX_PARTITIONS = 2**20
 
 
-def open_changelog(spark: SparkSession, path: str) -> Log:
-    """The log of mail document versions, each keyed by its barcode."""
-    return Log(spark, path, "document_log", PAYLOADS["document_log"], key_column="imb_key")
-
-
 def publish(documents: DataFrame, changelog: Log, key: str, step: Step) -> None:
     """Append one version of each document, after everything that the changelog holds."""
     # A batch has one version per key, so its offsets need only differ. Interleaving the row
@@ -62,26 +62,19 @@ def publish(documents: DataFrame, changelog: Log, key: str, step: Step) -> None:
     changelog.append(records, step)
 
 
-def keep_table(run: StreamRun, name: str, changes: DataFrame, key: str) -> KeyedTable:
-    """Keep the result of a streaming aggregate in a table, writing only the keys that change."""
-    table = run.table(name, changes.schema, [key])
-    run.each_batch(name, changes, lambda batch, _: table.upsert(batch))
-    return table
-
-
 def keep_compacted(
     run: StreamRun, log: LogSource, spec: DocumentSpec = MAIL_DOCUMENT
 ) -> KeyedTable:
     """Keep a table of the last non-null value of every parent field."""
     records = run.screened(log, [spec.key])
     state = latest_values(records, [spec.key], spec.parent_columns, F.col("log_offset"))
-    return keep_table(run, "compacted", state, spec.key)
+    return run.keep_table("compacted", state, [spec.key])
 
 
 def keep_scan_summaries(run: StreamRun, scan_log: LogSource) -> KeyedTable:
     """Keep a table of each barcode's latest status, detours and whole scan history."""
     summaries = summarize_scans(run.screened(scan_log, ["imb"]), "log_offset")
-    return keep_table(run, "scan_summaries", summaries, "imb")
+    return run.keep_table("scan_summaries", summaries, ["imb"])
 
 
 def changed_documents(
@@ -176,11 +169,10 @@ def migrate_end_to_end(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Start the whole flow from nothing: poll both tables into new logs and stream them on."""
+    sources = [open_source(spark, data_dir, table) for table in (MAILPIECES, SCANS)]
     with StreamRun(spark) as run:
-        logs = []
-        for table in (MAILPIECES, SCANS):
-            logs.append(table_log(spark, f"{run.state_dir}/logs", table))
-            poll(open_source(spark, data_dir, table), logs[-1])
+        logs = [table_log(spark, f"{run.state_dir}/logs", source.spec) for source in sources]
+        run.between_batches(lambda: poll_all(zip(sources, logs)))
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_migrating(run, *logs, changelog, target, lambda: as_of)

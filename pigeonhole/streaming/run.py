@@ -111,6 +111,12 @@ class StreamRun:
 
         self._start(name, changes.writeStream.outputMode("update").foreachBatch(handle))
 
+    def keep_table(self, name: str, changes: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """Keep the result of a streaming aggregate in a table, writing only keys that change."""
+        table = self.table(name, changes.schema, keys)
+        self.each_batch(name, changes, lambda batch, _: table.upsert(batch))
+        return table
+
     def between_batches(self, chore: Callable[[], None]) -> None:
         """Do `chore` now and, in an endless run, again and again even while the logs are idle."""
         with self._writing:
