@@ -1 +1 @@
-"""The command line, which runs the mail migration on sources and targets that the user names."""
+"""The command line, which runs the jobs on sources and targets that the user names."""

@@ -1,101 +1,51 @@
-"""The parser that ties commands to their options."""
+"""The entry point, which gathers the commands into one parser."""
 
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+import logging
+from argparse import ArgumentParser
+from collections.abc import Callable, Iterator, Sequence
 
-from pigeonhole.catalog import ready_made_queries
-from pigeonhole.cli import commands
-from pigeonhole.cli.options import (
-    TABLES,
-    add_feeds,
-    add_follow,
-    add_logs,
-    add_pages,
-    add_retention,
-    add_source,
-    add_sources,
-    add_stream,
-    add_target,
-    key_value,
-)
+from pigeonhole.cli import checking, extracting, migrating, streaming
+from pigeonhole.cli.options import Options, option, settings
 from pigeonhole.scratch import discarding_intermediates
 from pigeonhole.session import build_session
 
+SESSION = (
+    option("--master", help="for example local[8]; leave it out under spark-submit")
+    + settings("--conf", "a setting of the Spark session")
+    + option("--quiet", action="store_true", help="do not log each poll, batch and write")
+)
 
-def build_parser() -> ArgumentParser:
-    """All commands with their options."""
-    parser = ArgumentParser(prog="pigeonhole", description="Migrate mail tracking data on Spark.")
-    parser.add_argument("--master", help="for example local[8]; leave it out under spark-submit")
-    parser.add_argument("--conf", type=key_value, action="append", default=[], metavar="KEY=VALUE")
-    choices = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
-        sub = choices.add_parser(
-            name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
-        )
-        for add_options in option_groups:
-            add_options(sub)
-        sub.set_defaults(run=run)
-        return sub
-
-    sub = command(commands.load)
-    sub.add_argument("--table", choices=TABLES, required=True)
-    sub.add_argument("--requests", required=True, help="Parquet of insert requests")
-    sub.add_argument("--folder", required=True, help="holds the tables, ledgers and quarantines")
-    sub.add_argument("--base", help="Parquet of the rows that the table starts with")
-    sub.add_argument("--pieces-base", help="Parquet of the mailpieces that scans may refer to")
-
-    command(commands.snapshot, add_source).add_argument("--landing", required=True)
-    command(commands.poll, add_feeds, add_follow)
-    command(commands.backfill, add_sources, add_target, add_pages, add_retention)
-
-    sub = command(commands.migrate, add_logs, add_target, add_pages, add_retention, add_stream)
-    sub.add_argument("--changelog", help="where versions go; by default, into the state folder")
-    sub.add_argument(
-        "--bounded",
-        action="store_true",
-        help="forget expired barcodes, by the clock of the logs; implied by --page-size",
-    )
-
-    command(commands.catch_up, add_feeds, add_target, add_retention)
-    command(commands.replay, add_logs, add_target, add_retention)
 
-    sub = command(commands.sink, add_target, add_stream)
-    sub.add_argument("--log", required=True, help="the changelog")
-    sub.add_argument("--key", nargs="+", default=["imb"], help="the fields to match by")
+def _commands() -> Iterator[Callable]:
+    for module in (extracting, migrating, streaming, checking):
+        yield from (member for member in vars(module).values() if hasattr(member, "options"))
 
-    sub = command(commands.mirror, add_target, add_stream)
-    sub.add_argument("--table", choices=TABLES, required=True)
-    sub.add_argument("--log", required=True)
 
-    command(commands.expire, add_target, add_pages, add_retention)
-    command(commands.resync, add_sources, add_target, add_pages, add_retention)
-    command(commands.validate, add_sources, add_target, add_retention)
-    command(commands.lookup, add_target).add_argument("imb")
+def _add(parser: ArgumentParser, options: Options) -> ArgumentParser:
+    for name, details in options:
+        parser.add_argument(name, **details)
+    return parser
 
-    sub = command(commands.watch, add_stream)
-    sub.add_argument("imb")
-    sub.add_argument("--log", required=True, help="the changelog")
-    sub.add_argument("--count", type=int, default=1)
 
-    queries = ready_made_queries()
-    sub = command(commands.query)
-    sub.add_argument("name", choices=queries, metavar="NAME")
-    sub.add_argument("--data", required=True, help="folder that holds each table as NAME.parquet")
-    sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    sub.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
-    summaries = (f"{name}\n    {inspect.getdoc(q).splitlines()[0]}" for name, q in queries.items())
-    sub.epilog = "\n".join(summaries)
+def build_parser() -> ArgumentParser:
+    """All commands with their options. A command's help is the docstring of its function."""
+    parser = ArgumentParser(prog="pigeonhole", description="Migrate mail tracking data on Spark.")
+    choices = _add(parser, SESSION).add_subparsers(required=True, metavar="COMMAND")
+    for run in _commands():
+        summary = inspect.getdoc(run)
+        sub = choices.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        _add(sub, run.options).set_defaults(run=run)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pigeonhole").setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = build_session(args.master, dict(args.conf))
     with discarding_intermediates(spark):
         return args.run(spark, args) or 0

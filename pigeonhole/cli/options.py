@@ -1,164 +1,101 @@
-"""Groups of options that several commands share, and the objects that they describe."""
+"""Groups of options that several commands share, and the decorator that attaches them."""
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
-from datetime import datetime, timedelta
+import os
+from argparse import ArgumentTypeError
+from collections.abc import Callable
+from datetime import datetime
+from itertools import chain
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pigeonhole.jobs.extract import LOG_PREFIX, POLL_INTERVAL
+from pigeonhole.plans.mail import RETENTION, TABLES
 
-from pigeonhole.functions.times import utc_now
-from pigeonhole.jobs.extract import LOG_PREFIX, POLL_INTERVAL, table_log
-from pigeonhole.plans.mail import (
-    DOCUMENT_SCHEMA,
-    MAILPIECES,
-    PAGE_SCHEMA,
-    PAYLOADS,
-    RETENTION,
-    SCANS,
-)
-from pigeonhole.plans.spec import Retention, TableSpec
-from pigeonhole.scratch import scratch_folder
-from pigeonhole.sinks.tables import KeyedTable
-from pigeonhole.sinks.writes import is_table_folder
-from pigeonhole.sources.logs import Log
-from pigeonhole.sources.relational import SourceTable
-from pigeonhole.streaming.run import StreamRun
-
-TABLES = {table.name: table for table in (MAILPIECES, SCANS)}
-
-
-def key_value(text: str) -> tuple[str, str]:
-    """Parse `KEY=VALUE`."""
-    key, value = text.split("=", 1)
-    return key, value
-
-
-def add_source_kind(parser: ArgumentParser) -> None:
-    """How source tables are read."""
-    parser.add_argument("--source-kind", default="parquet", help="jdbc, or a Spark file format")
-    parser.add_argument(
-        "--source-option", type=key_value, action="append", default=[], metavar="KEY=VALUE"
-    )
-
-
-def add_source(parser: ArgumentParser) -> None:
-    """One source table."""
-    parser.add_argument("--table", choices=TABLES, required=True)
-    parser.add_argument("--source", required=True, help="path or JDBC URL of the table")
-    add_source_kind(parser)
+# The arguments of some calls of `ArgumentParser.add_argument`.
+Options = list[tuple[str, dict[str, Any]]]
 
+_FROM_ENVIRONMENT = "env:"
 
-def add_sources(parser: ArgumentParser) -> None:
-    """Both source tables."""
-    parser.add_argument("--pieces", required=True, help="path or JDBC URL of the mailpieces")
-    parser.add_argument("--scans", required=True, help="path or JDBC URL of the delivery scans")
-    add_source_kind(parser)
 
+def option(name: str, **settings: Any) -> Options:
+    """A group of one option. Groups combine with `+`."""
+    return [(name, settings)]
 
-def add_feeds(parser: ArgumentParser) -> None:
-    """Both source tables, and the folder of the logs that they are polled into."""
-    add_sources(parser)
-    parser.add_argument("--logs", required=True, help="folder that holds one log per table")
-    parser.add_argument("--prefix", default=LOG_PREFIX, help="put before a table's name")
 
+def command(*groups: Options) -> Callable[[Callable], Callable]:
+    """Make a function of `(spark, args)` a command. It may return an exit status."""
 
-def add_logs(parser: ArgumentParser) -> None:
-    """Both logs, for reading."""
-    parser.add_argument("--piece-log", required=True, help="a polled log, or plain Parquet")
-    parser.add_argument("--scan-log", required=True, help="a polled log, or plain Parquet")
+    def attach(run: Callable) -> Callable:
+        run.options = list(chain(*groups))
+        return run
 
+    return attach
 
-def add_target(parser: ArgumentParser) -> None:
-    """The table that a command writes or examines."""
-    parser.add_argument("--target", required=True, help="folder of the table")
-    parser.add_argument("--target-base", help="existing Parquet that a new target starts from")
 
-
-def add_pages(parser: ArgumentParser) -> None:
-    """Whether the target holds documents in pages."""
-    parser.add_argument("--page-size", type=int, help="continue longer scan lists on more pages")
-
-
-def add_retention(parser: ArgumentParser) -> None:
-    """When documents expire."""
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC; by default, now")
-    parser.add_argument("--retention-days", type=int, default=RETENTION.period.days)
-
-
-def add_follow(parser: ArgumentParser) -> None:
-    """Whether a command runs once or for ever."""
-    parser.add_argument("--follow", action="store_true", help="keep running until interrupted")
-    parser.add_argument(
-        "--interval", type=float, default=POLL_INTERVAL.total_seconds(), help="pause in seconds"
+def key_value(text: str) -> tuple[str, str]:
+    """Parse `KEY=VALUE`. The value `env:NAME` keeps a secret off the command line."""
+    key, value = text.split("=", 1)
+    if not value.startswith(_FROM_ENVIRONMENT):
+        return key, value
+    variable = value.removeprefix(_FROM_ENVIRONMENT)
+    if variable not in os.environ:
+        raise ArgumentTypeError(f"the environment variable {variable} is not set")
+    return key, os.environ[variable]
+
+
+def settings(name: str, purpose: str) -> Options:
+    """An option that takes `KEY=VALUE` and may be repeated."""
+    summary = f"{purpose}; a VALUE of env:NAME is read from the environment"
+    return option(
+        name, type=key_value, action="append", default=[], metavar="KEY=VALUE", help=summary
     )
 
 
-def add_stream(parser: ArgumentParser) -> None:
-    """The state and pace of a streaming job."""
-    parser.add_argument("--state", required=True, help="folder for checkpoints and the quarantine")
-    parser.add_argument("--max-files-per-batch", type=int)
-    add_follow(parser)
-
-
-def source(spark: SparkSession, args: Namespace, table: TableSpec, location: str) -> SourceTable:
-    """A source table of the given kind."""
-    return SourceTable(spark, table, location, args.source_kind, dict(args.source_option))
-
-
-def sources(spark: SparkSession, args: Namespace) -> list[SourceTable]:
-    """The mailpieces and the scans."""
-    return [source(spark, args, MAILPIECES, args.pieces), source(spark, args, SCANS, args.scans)]
-
-
-def feeds(spark: SparkSession, args: Namespace) -> list[tuple[SourceTable, Log]]:
-    """Each source table with its log."""
-    return [(s, table_log(spark, args.logs, s.spec, args.prefix)) for s in sources(spark, args)]
-
-
-def _for_reading(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """The folder and the base under which a table, or plain Parquet, can be read."""
-    return (path, None) if is_table_folder(spark, path) else (scratch_folder(spark, "view"), path)
-
-
-def log(spark: SparkSession, path: str, name: str) -> Log:
-    """A log that is only read."""
-    folder, base = _for_reading(spark, path)
-    return Log(spark, folder, name, PAYLOADS[name], base)
-
-
-def logs(spark: SparkSession, args: Namespace) -> tuple[Log, Log]:
-    """The mailpiece log and the scan log."""
-    return log(spark, args.piece_log, "mailpiece_log"), log(spark, args.scan_log, "scan_log")
-
-
-def target(spark: SparkSession, args: Namespace) -> KeyedTable:
-    """The document table that a command writes."""
-    if getattr(args, "page_size", None):
-        return KeyedTable(spark, args.target, PAGE_SCHEMA, ["imb", "page"], args.target_base)
-    return KeyedTable(spark, args.target, DOCUMENT_SCHEMA, ["imb"], args.target_base)
-
-
-def examined_target(spark: SparkSession, args: Namespace) -> KeyedTable:
-    """The document table that a command only reads."""
-    folder, base = _for_reading(spark, args.target)
-    table = KeyedTable(spark, folder, DOCUMENT_SCHEMA, ["imb"], base or args.target_base)
-    if table.is_new():
-        raise FileNotFoundError(f"there is no table at {args.target}")
-    return table
-
-
-def as_of(args: Namespace) -> datetime:
-    """The given time, or else the wall clock."""
-    return args.as_of or utc_now()
+TABLE = option("--table", choices=TABLES, required=True)
+AS_OF = option("--as-of", type=datetime.fromisoformat, help="a UTC time; by default, now")
+EXPIRY = AS_OF + option("--retention-days", type=int, default=RETENTION.period.days)
+PAGES = option("--page-size", type=int, help="continue longer lists on further pages")
+ROWS = option("--rows", type=int, default=20, help="how many rows to show")
 
+SOURCE_KIND = (
+    option("--source-kind", default="parquet", help="jdbc, folder, or a Spark file format")
+    + settings("--source-option", "an option of Spark's reader")
+    + option("--connections", type=int, default=8, help="how many id ranges to fetch at once")
+)
+SOURCE = TABLE + option("--source", required=True, help="its path or JDBC URL") + SOURCE_KIND
+SOURCES = (
+    option("--pieces", required=True, help="path or JDBC URL of the mailpieces")
+    + option("--scans", required=True, help="path or JDBC URL of the delivery scans")
+    + SOURCE_KIND
+)
+FEEDS = (
+    SOURCES
+    + option("--logs", required=True, help="folder that holds one log per table")
+    + option("--prefix", default=LOG_PREFIX, help="put before a table's name to name its log")
+    + option("--piece-log-base", help="existing Parquet that a new mailpiece log continues")
+    + option("--scan-log-base", help="existing Parquet that a new scan log continues")
+)
 
-def retention(args: Namespace) -> Retention:
-    """The retention of mail documents, with the given period."""
-    return Retention(RETENTION.date_column, timedelta(days=args.retention_days))
+LOG = option("--log", required=True, help="a log's folder, plain Parquet or a topic")
+LOGS = option("--piece-log", required=True) + option("--scan-log", required=True)
+BROKER = settings("--broker-option", "read logs as topics, with this option of Spark's connector")
 
+TARGET = option("--target", required=True, help="folder of the table") + option(
+    "--target-base", help="existing Parquet that a new target starts from"
+)
+ANY_TARGET = (
+    TARGET
+    + option("--target-kind", default="folder", help="folder, catalog, or a connector's format")
+    + settings("--target-option", "an option of the connector")
+)
 
-def stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
-    """A run that follows its logs, or ends at their end."""
-    interval = timedelta(seconds=args.interval) if args.follow else None
-    return StreamRun(spark, args.state, interval, args.max_files_per_batch)
+FOLLOW = option("--follow", action="store_true", help="keep running until interrupted") + option(
+    "--interval", type=float, default=POLL_INTERVAL.total_seconds(), help="pause in seconds"
+)
+STREAM = (
+    option("--state", required=True, help="folder for checkpoints and the quarantine")
+    + option("--max-files-per-batch", type=int, help="work off a backlog in several batches")
+    + FOLLOW
+)
+CHANGELOG = option("--changelog", help="where versions go; by default, into the state folder")

@@ -23,6 +23,7 @@ from pigeonhole.plans.mail import (
 from pigeonhole.plans.orders import ORDER_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.scratch import materialize
+from pigeonhole.sinks.external import Target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import (
@@ -35,11 +36,14 @@ from pigeonhole.sources.datasets import (
 from pigeonhole.sources.logs import Log
 
 
-def store(documents: DataFrame, target: KeyedTable, keep: Column | None = None) -> None:
-    """Replace or insert `documents` by key, and leave only rows that meet `keep` in the target."""
+def store(documents: DataFrame, target: Target, keep: Column | None = None) -> None:
+    """Replace or insert `documents` by key, and leave only rows that meet `keep` in the target.
+
+    An external target is sent only those rows, and is trusted to expire its own.
+    """
     if keep is None:
         target.upsert(documents)
-    elif target.is_new():
+    elif not isinstance(target, KeyedTable) or target.is_new():
         target.upsert(documents.where(keep))
     else:
         target.upsert(documents, delete_when=~keep)

@@ -73,9 +73,10 @@ def open_changelog(spark: SparkSession, path: str) -> Log:
     return Log(spark, path, "document_log", mail.PAYLOADS["document_log"], key_column="imb_key")
 
 
-def copy_of_documents(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """A working copy of the stored documents."""
-    path, base = scratch_folder(spark, "documents"), table_path(data_dir, "stored_documents")
+def copy_of_documents(spark: SparkSession, data_dir: str, within: str | None = None) -> KeyedTable:
+    """A working copy of the stored documents: a new one, or the one in the folder `within`."""
+    path = f"{within}/documents" if within else scratch_folder(spark, "documents")
+    base = table_path(data_dir, "stored_documents")
     return KeyedTable(spark, path, mail.DOCUMENT_SCHEMA, ["imb"], base)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.plans.spec import TableSpec
+from pigeonhole.sinks.tables import open_table
 
 
 class IdRange(NamedTuple):
@@ -24,7 +25,8 @@ class SourceTable:
     """Where the rows of a declared table are.
 
     Attributes:
-        kind: `jdbc`, or one of Spark's file formats such as `parquet`, `orc`, `json` or `csv`.
+        kind: `jdbc`, `folder` for a table that `jobs.load` fills, or one of Spark's file formats
+            such as `parquet`, `orc`, `json` or `csv`.
         location: The connection URL or the path.
         options: Further reader options, such as `user`, or `dbtable` for another table name.
         connections: How many id ranges are fetched from a database at once.
@@ -77,6 +79,8 @@ class SourceTable:
         return self.options.get("dbtable", self.spec.name)
 
     def _files(self) -> DataFrame:
+        if self.kind == "folder":
+            return open_table(self.spark, self.location).read()
         return self.spark.read.load(self.location, self.kind, self.spec.schema, **self.options)
 
     def _database(self, relation: str) -> DataFrameReader:

@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current from the logs."""
+"""Structured Streaming jobs that keep tables current from the logs.
+
+A `keep_*` function starts a job within a `StreamRun`. The ready-made queries run one to the end of
+a data folder's logs; given the `state_dir` of an earlier call, they read only what is new since.
+"""

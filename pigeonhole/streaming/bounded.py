@@ -121,9 +121,11 @@ def _enclosed(run: StreamRun, log: LogSource, key: str, side: str) -> DataFrame:
     )
 
 
-def stream_migrate_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_migrate_bounded_state(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Migrate both logs with bounded state; return the documents that are live at their end."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
         BoundedMigration(target).start(run, *open_source_logs(spark, data_dir))
     return scans_as_json(target.read())

@@ -130,23 +130,29 @@ def keep_migrating(
     run.each_batch("migrate", changes, apply, reused=True)
 
 
-def stream_compact_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_compact_mailpieces(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the mailpiece log into a table of the latest values per barcode, and return it."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         table = keep_compacted(run, open_log(spark, data_dir, "mailpiece_log"))
     return table.read()
 
 
-def stream_rollup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rollup_scans(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the scan log into a table of summaries and histories per barcode, and return it."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         table = keep_scan_summaries(run, open_log(spark, data_dir, "scan_log"))
     return scans_as_json(table.read())
 
 
-def stream_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_denormalize(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Join both logs into a changelog of documents, and return the last version of each."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_publishing(run, *open_source_logs(spark, data_dir), changelog)
     last_versions = latest_rows(changelog.read(), ["imb_key"], "log_offset")
@@ -155,22 +161,28 @@ def stream_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_continuous(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Bring a copy of the stored documents up to date from both logs, and return it."""
-    target = copy_of_documents(spark, data_dir)
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
+        target = copy_of_documents(spark, data_dir, run.state_dir)
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_migrating(run, *open_source_logs(spark, data_dir), changelog, target, lambda: as_of)
     return scans_as_json(target.read())
 
 
 def migrate_end_to_end(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Start the whole flow from nothing: poll both tables into new logs and stream them on."""
     sources = [open_source(spark, data_dir, table) for table in (MAILPIECES, SCANS)]
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         logs = [table_log(spark, f"{run.state_dir}/logs", source.spec) for source in sources]
         run.between_batches(lambda: poll_all(zip(sources, logs)))
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])

@@ -12,13 +12,13 @@ from pigeonhole.functions.times import instant, time_of_millis
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.skew import reusable, salted_join
-from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT
+from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT, MAILPIECES
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct, types_of
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
-from pigeonhole.sources.datasets import open_log, open_source_logs, read_pieces
+from pigeonhole.sources.datasets import open_log, open_source, open_source_logs
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.incremental import (
     add_counts,
@@ -59,8 +59,11 @@ def keep_outcome_counts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
     return counts
 
 
-def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: DataFrame) -> KeyedTable:
-    """Keep a table with one notice per returned barcode, addressed from `pieces` where known."""
+def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: SourceTable) -> KeyedTable:
+    """Keep a table with one notice per returned barcode, addressed from `pieces` where known.
+
+    Each batch reads `pieces` anew, so a long run also knows the pieces inserted since its start.
+    """
     returns = (
         run.usable(scan_log, "imb")
         .where(flag("is_returned"))
@@ -69,14 +72,12 @@ def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: DataFrame)
     )
     schema = struct(**types_of(returns.schema), cust_id=LONG, name=TEXT, address=ADDRESS)
     notices = run.table("return_notices", schema, ["imb"])
-    recipients = pieces.select(
-        "imb", "mailpiece_id", "cust_id", "name", F.struct(*ADDRESS_FIELDS).alias("address")
-    )
+    recipient = "imb", "mailpiece_id", "cust_id", "name", F.struct(*ADDRESS_FIELDS).alias("address")
 
     def raise_notices(batch: DataFrame, step: Step) -> None:
         new = materialize(first_arrivals(batch, notices).drop("displaced"))
-        addressed = one_per_key(recipients.join(new, "imb", "left_semi"), MAIL_DOCUMENT)
-        notices.upsert(new.join(addressed, "imb", "left"), step=step)
+        returned = pieces.read().select(*recipient).join(new, "imb", "left_semi")
+        notices.upsert(new.join(one_per_key(returned, MAIL_DOCUMENT), "imb", "left"), step=step)
 
     run.each_batch("return_notices", returns, raise_notices)
     return notices
@@ -196,31 +197,39 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
     return alerts
 
 
-def stream_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream both logs into counts of pieces per latest status; return them with their shares."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         table = keep_outcome_counts(run, *open_source_logs(spark, data_dir))
     counts = table.read()
     return counts.withColumn("share", share_of_total(counts, "pieces"))
 
 
-def stream_return_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_return_notices(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Raise one notice per returned piece from the scan log, and return all notices."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         scan_log = open_log(spark, data_dir, "scan_log")
-        notices = keep_return_notices(run, scan_log, read_pieces(spark, data_dir))
+        notices = keep_return_notices(run, scan_log, open_source(spark, data_dir, MAILPIECES))
     return notices.read()
 
 
-def stream_first_scan_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_scan_confirmations(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Confirm from both logs which pieces entered the mail by their print deadline."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         confirmations = keep_confirmations(run, *open_source_logs(spark, data_dir))
     return confirmations.read()
 
 
-def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_alerts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Follow both logs, and return the overdue alerts that are open at their end."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         alerts = keep_overdue_alerts(run, *open_source_logs(spark, data_dir))
     return alerts.read()

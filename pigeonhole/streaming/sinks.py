@@ -68,31 +68,39 @@ def watch(run: StreamRun, log: LogSource, condition: Column, count: int) -> Keye
     return found
 
 
-def sink_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_upsert_documents(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Apply the changelog of documents to a copy of the stored ones, and return that copy."""
-    target = copy_of_documents(spark, data_dir)
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
+        target = copy_of_documents(spark, data_dir, run.state_dir)
         keep_upserting(run, open_log(spark, data_dir, "document_log"), target, DOCUMENT_TRANSFORMS)
     return scans_as_json(target.read())
 
 
-def sink_mirror_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_mirror_mailpieces(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the mailpiece log into a flat copy of its table, and return that copy."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         mirror = keep_mirror(run, open_log(spark, data_dir, "mailpiece_log"), MAILPIECES.id_column)
     return mirror.read()
 
 
-def sink_mirror_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_mirror_scans(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the scan log into a flat copy of its table, and return that copy."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         mirror = keep_mirror(run, open_log(spark, data_dir, "scan_log"), SCANS.id_column)
     return mirror.read()
 
 
-def stream_dedup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_scans(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Turn the at-least-once scan log into a typed table that holds each scan once."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         table = keep_distinct_scans(run, open_log(spark, data_dir, "scan_log"))
     return table.read().drop("unidentified")
 

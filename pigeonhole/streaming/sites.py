@@ -92,15 +92,19 @@ def keep_sessions(run: StreamRun, scan_log: LogSource, gap: timedelta = SESSION_
     return sessions
 
 
-def stream_site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_hourly(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the scan log into hourly counts per site, and return them."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         hours = keep_hourly_counts(run, open_log(spark, data_dir, "scan_log"))
     return hours.read()
 
 
-def stream_site_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_sessions(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the scan log into each site's sessions of continuous scanning, and return them."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         sessions = keep_sessions(run, open_log(spark, data_dir, "scan_log"))
     return sessions.read().withColumnsRenamed({"first": "first_scan_at", "last": "last_scan_at"})

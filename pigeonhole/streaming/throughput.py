@@ -52,8 +52,10 @@ def keep_throughput(
     return run.keep_table("throughput", hours, ["log_name", "hour_start"])
 
 
-def stream_log_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_throughput(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Follow both source logs, and return what each carried per hour."""
-    with StreamRun(spark) as run:
+    with StreamRun(spark, state_dir) as run:
         hours = keep_throughput(run, open_source_logs(spark, data_dir), "imb")
     return hours.read()

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pigeonhole.operators.skew import SLICE_ROWS_SETTING
+from pigeonhole.scratch import SHARED_FOLDER_SETTING
 from pigeonhole.session import build_session
+from pigeonhole.sinks.writes import Table
 from tests.sample_data import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
-    session = build_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/New_York"},
-    )
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        SHARED_FOLDER_SETTING: str(folder / "shared"),
+    }
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -28,6 +35,36 @@ def tiny_slices(spark):
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Run a job again and again, stopping it right after its first write to each table."""
+    publish = Table._publish
+
+    def run(job):
+        written = set()
+
+        def publish_and_crash(table, *arguments):
+            publish(table, *arguments)
+            if table.path not in written:
+                written.add(table.path)
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_publish", publish_and_crash)
+            while True:
+                crashes = len(written)
+                try:
+                    result = job()
+                except (InterruptedError, StreamingQueryException):
+                    if len(written) == crashes:
+                        raise
+                else:
+                    assert written, "the job wrote nothing, so it was never stopped"
+                    return result
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A data folder of small tables that are mostly odd rows."""

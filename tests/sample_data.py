@@ -102,13 +102,20 @@ def record(log_offset: int, payload: dict | str | None, appended_at: datetime =
     return {"log_offset": log_offset, "appended_at": appended_at, "payload": text}
 
 
+def write_rows(path: Path, name: str, rows: list[dict]) -> None:
+    """Write rows of the table or log `name` as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    schema = LOG_SCHEMA if name in PAYLOADS else to_arrow_schema(SCHEMAS[name])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    schemas = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}
-    for name, schema in (schemas | dict.fromkeys(PAYLOADS, LOG_SCHEMA)).items():
-        rows = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(rows, folder / f"{name}.parquet")
+    """Add rows to a data folder, each table in a new file. Tables that never get any are empty."""
+    for name in (*SCHEMAS, *PAYLOADS):
+        table = folder / f"{name}.parquet"
+        if name in tables or not table.exists():
+            number = len(list(table.glob("*.parquet")))
+            write_rows(table / f"part-{number}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -220,11 +227,11 @@ def _awkward_log(chance: random.Random, rows: list[dict]) -> list[dict]:
 def _awkward_documents(
     chance: random.Random, pieces: list[dict], scans: list[dict], stored: bool
 ) -> list[dict]:
+    changes = [{"name": "B"}, {"address": None}, {"statement_gen_date": None}, {"scans": [None]}]
     documents = []
     for parent in pieces:
         own = [row for row in scans if row["imb"] == parent["imb"]]
         children = chance.choice([own, own, own, own[::-1], own[:2], own + own[:1], [], None])
-        changes = [{"name": "B"}, {"address": None}, {"statement_gen_date": None}, {"scans": [None]}]
         documents.append(document(parent, children, stored) | chance.choice([{}] * 8 + changes))
     return documents
 
@@ -246,7 +253,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     scans = _awkward_scans(chance, pieces)
     gone = [piece(5_000 + n, f"gone-{n}", time) for n, time in enumerate(_STATEMENT_TIMES)]
     new_pieces = [row | {"imb": f"new-{chance.randrange(20)}"} for row in pieces]
-    line_values = {"l_linenumber": [None, 1, 2], "l_partkey": [None, 5], "l_shipdate": [None, START]}
+    times = [None, START]
+    line_values = {"l_linenumber": [None, 1, 2], "l_partkey": [None, 5], "l_shipdate": times}
     tables = {
         "mailpieces": pieces,
         "delivery_scans": scans,
@@ -262,7 +270,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "scan_intake": _awkward_requests(
             chance, scans[:60], [{"is_returned": -1}, {"imb": "?"}, {"scan_zipcode": "1" * 12}]
         ),
-        "orders": [{"o_orderkey": n, "o_orderdate": chance.choice([None, START])} for n in range(5)],
+        "orders": [{"o_orderkey": n, "o_orderdate": chance.choice(times)} for n in range(5)],
         "lineitem": [
             {"l_orderkey": chance.choice([1, 1, 2, 3, 9])}
             | {name: chance.choice(choices) for name, choices in line_values.items()}
