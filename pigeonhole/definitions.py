@@ -17,7 +17,11 @@ def defined_names() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def with_parts(statement: str) -> str:
+    """`statement` with each `${part}` replaced by that part as a subquery."""
+    return _INCLUDE.sub(lambda part: f"(\n{sql_definition(part[1])})", statement)
+
+
 def sql_definition(name: str) -> str:
-    """The statement for `name`, with each `${part}` replaced by that part as a subquery."""
-    text = defined_names()[name].read_text()
-    return _INCLUDE.sub(lambda part: f"(\n{sql_definition(part[1])})", text)
+    """The whole statement for `name`."""
+    return with_parts(defined_names()[name].read_text())

@@ -68,6 +68,11 @@ def outcome(scanned: Column, status: Column) -> Column:
     return F.when(scanned, F.coalesce(status, F.lit("NO_STATUS"))).otherwise("NO_SCANS")
 
 
+def document_statuses() -> Column:
+    """The status of each of a document's scans. Naming the field spares reading the others."""
+    return F.col("scans.delivery_status")
+
+
 def document_outcome() -> Column:
     """The outcome of a document, from the scan that arrived last."""
-    return outcome(length_of("scans") > 0, last_element("scans")["delivery_status"])
+    return outcome(length_of(document_statuses()) > 0, last_element(document_statuses()))

@@ -1,21 +1,21 @@
 """Scores for journeys that look missorted or lost.
 
-Normal behaviour is learned from all scan histories: where mail for a region goes next from each
-site, and how long each site takes to hand it on. Every sign of trouble is then measured as surprise,
-the negative logarithm of its probability, so that different signs can be compared and added.
+Normal behaviour is learned from all scan histories: where each site sends its mail, which sites
+serve each destination, and how long each site takes. Every sign of trouble is then measured as
+surprise, the negative logarithm of its probability, so that signs can be compared and added.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.mail import FINAL_STATUSES, status_in
+from pigeonhole.functions.mail import FINAL_STATUSES, status_in, zip5
 from pigeonhole.functions.numbers import or_zero
 from pigeonhole.functions.rules import first_match
-from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import hours_between, instant
 from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.ordered import following
@@ -25,52 +25,83 @@ from pigeonhole.reports.progress import journeys, scans_until
 from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
 
-# A sign this surprising occurs in about one normal step in a thousand.
-NOTABLE_SURPRISE = 7.0
+SIGNS = ("route", "loop", "delay", "silence")
+# A sign is worth naming if a normal step shows it less than once in a hundred times.
+NOTABLE_SURPRISE = math.log(100)
+
 # Every journey starts at the mailer, at its statement time, before any scan.
 _MAILER = "START"
+# A way that no other piece has taken counts as much as this fraction of a piece.
+_NEW_WAY = 0.02
 # A site's own timing counts as much as the network's once it has handed on this many pieces.
 _PRIOR_WAITS = 20
 _LEAST_SPREAD = 0.1
 
 
 def _stops(pieces: DataFrame, scans: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per stop of a journey: where the piece went next, and how long it took or has waited."""
-    pieces = one_per_key(pieces, MAIL_DOCUMENT).select(
-        "imb", "statement_gen_date", normalized("state").alias("region")
-    )
+    """One row per stop of a journey: where the piece went next, and how long it waited there."""
+    pieces = pieces.select("imb", "mailpiece_id", "statement_gen_date", "zip_code")
+    pieces = one_per_key(pieces, MAIL_DOCUMENT).drop("mailpiece_id")
     starts = pieces.withColumns(
         {"scan_datetime": F.col("statement_gen_date"), "scan_zipcode": F.lit(_MAILER)}
     )
+    sightings = scans.select(
+        "imb",
+        "delivery_scan_id",
+        "scan_datetime",
+        "scan_zipcode",
+        F.expr("is_returned OR is_forwarded AS detour"),
+        status_in(*FINAL_STATUSES).alias("arrived"),
+    )
     seen = (
-        salted_join(scans, pieces, ["imb"], "delivery_scan_id")
+        salted_join(sightings, pieces, ["imb"], "delivery_scan_id")
         .where("scan_datetime >= statement_gen_date")
         .unionByName(starts, allowMissingColumns=True)
     )
-    detour = F.coalesce(F.col("is_returned") | F.col("is_forwarded"), F.lit(False))
     waited = hours_between("scan_datetime", F.coalesce("next.scan_datetime", instant(as_of)))
     return (
         journeys(reusable(scans_until(seen, as_of)))
-        .with_columns(next=following("site", "scan_datetime", detour.alias("detour")))
+        .with_columns(next=following("site", "scan_datetime", "detour"))
         .rows()
         .select(
             "imb",
             F.xxhash64("imb", "delivery_scan_id").alias("stop"),
+            zip5("zip_code").alias("destination"),
             "site",
-            "region",
             F.col("next.site").alias("next_site"),
-            ((F.col("next.site") != F.col("site")) & ~F.col("next.detour")).alias("moved_on"),
-            status_in(*FINAL_STATUSES).alias("arrived"),
+            F.expr("next.site <> site AND NOT next.detour AS moved_on"),
+            "arrived",
             F.log1p(waited).alias("log_wait"),
         )
     )
 
 
-def _route_surprises(stops: DataFrame) -> DataFrame:
-    """How unlikely each next site is for a region's mail, whichever site it comes from."""
-    arrivals = stops.where("moved_on").groupBy("region", "next_site").agg(F.count("*").alias("moves"))
-    usual = F.sum("moves").over(Window.partitionBy("next_site"))
-    return arrivals.select("region", "next_site", F.log(usual / F.col("moves")).alias("route"))
+def _with_surprise(moves: DataFrame, company: str) -> DataFrame:
+    """Add how rarely the *other* pieces with the same value of `company` enter the next site.
+
+    So a piece cannot make its own mistake look normal, and one without company is not blamed.
+    """
+    others = F.count_distinct("imb") - 1
+    everywhere = moves.groupBy(company).agg(others.alias("others"))
+    there = moves.groupBy(company, "next_site").agg(others.alias("alike"))
+    surprise = F.log((F.col("others") + _NEW_WAY) / (F.col("alike") + _NEW_WAY))
+    ways = there.join(everywhere, company).select(
+        company, "next_site", surprise.alias(f"for_{company}")
+    )
+    return salted_join(moves, ways, [company, "next_site"], "imb")
+
+
+def _route_signs(stops: DataFrame) -> DataFrame:
+    """Per barcode, its `revisits` to sites and its most surprising move, as `route`.
+
+    A move is normal if it is usual for the site that makes it or for the piece's destination.
+    """
+    moves = stops.where("moved_on").groupBy("imb", "destination", "site", "next_site").count()
+    for company in ("site", "destination"):
+        moves = _with_surprise(materialize(moves), company)
+    astray = F.expr("if(next_site = destination, 0, least(for_site, for_destination))")
+    revisits = F.sum("count") - F.count_distinct("next_site")
+    return moves.groupBy("imb").agg(F.max(astray).alias("route"), revisits.alias("revisits"))
 
 
 def _timings(stops: DataFrame) -> DataFrame:
@@ -87,31 +118,33 @@ def _timings(stops: DataFrame) -> DataFrame:
     return stops.groupBy("site").agg(typical.alias("typical"), F.sqrt(variance).alias("spread"))
 
 
-def score_journeys(pieces: DataFrame, scans: DataFrame, as_of: datetime) -> DataFrame:
-    """Each piece's surprises, their sum as `score`, and the greatest notable one as `reason`."""
-    stops = materialize(_stops(pieces, scans, as_of))
+def _timing_signs(stops: DataFrame) -> DataFrame:
+    """Per barcode, its worst `delay` on the way and, unless it has arrived, its `silence` since."""
     excess = F.greatest((F.col("log_wait") - F.col("typical")) / F.col("spread"), F.lit(0.0))
     slowness, last_stop = excess * excess / 2, F.col("next_site").isNull()
-    judged = salted_join(stops, _timings(stops), ["site"], "stop")
-    judged = salted_join(reusable(judged), _route_surprises(stops), ["region", "next_site"], "stop", "left")
-    entered = F.when(F.col("moved_on"), F.col("next_site"))
-    per_barcode = materialize(
-        judged.groupBy("imb").agg(
+    return (
+        salted_join(stops, _timings(stops), ["site"], "stop")
+        .groupBy("imb")
+        .agg(
             (F.count("*") - 1).alias("scans"),
-            F.max(F.when(F.col("moved_on"), F.col("route"))).alias("route"),
-            (F.count(entered) - F.count_distinct(entered)).alias("revisits"),
             F.max(F.when(~last_stop, slowness)).alias("delay"),
             F.when(F.count_if("arrived") == 0, F.max(F.when(last_stop, slowness))).alias("silence"),
         )
     )
+
+
+def score_journeys(pieces: DataFrame, scans: DataFrame, as_of: datetime) -> DataFrame:
+    """Each piece's surprises, their sum as `score`, and the greatest notable one as `reason`."""
+    stops = materialize(_stops(pieces, scans, as_of))
+    signs = materialize(_timing_signs(stops).join(_route_signs(stops), "imb", "left"))
     # Each return to a site is as surprising as it is rare for a journey to have one.
-    loop_rarity = F.log((F.count("*") + 2) / (F.count_if(F.col("revisits") > 0) + 1))
-    per_barcode = per_barcode.withColumn("loop", F.col("revisits") * per_barcode.agg(loop_rarity).scalar())
+    rarity = signs.agg(F.log((F.count("*") + 2) / (F.count_if(F.col("revisits") > 0) + 1)))
+    signs = signs.withColumn("loop", F.col("revisits") * rarity.first()[0])
 
-    surprises = {sign: F.round(or_zero(sign), 4) for sign in ("route", "loop", "delay", "silence")}
+    surprises = {sign: F.round(or_zero(sign), 4) for sign in SIGNS}
     strongest = F.greatest(*surprises.values(), F.lit(NOTABLE_SURPRISE))
     reason = first_match({sign: value == strongest for sign, value in surprises.items()}, "normal")
-    return pieces.join(per_barcode, "imb", "left").select(
+    return pieces.join(signs, "imb", "left").select(
         "mailpiece_id",
         "imb",
         or_zero("scans").alias("scans"),

@@ -53,7 +53,7 @@ def _target_checksums(documents: DataFrame, live: Column) -> DataFrame:
     ids, nothing = F.col("scans.delivery_scan_id"), F.lit(0).cast("long")
     summary = {
         "scan_count": F.array_size("scans"),
-        "scan_digest": F.reduce("scans", nothing, lambda seen, scan: seen.bitwiseXOR(_digest(scan))),
+        "scan_digest": F.reduce("scans", nothing, lambda mix, scan: mix.bitwiseXOR(_digest(scan))),
         "in_order": ids.eqNullSafe(F.sort_array(ids)),
     }
     return _per_day(documents.where(live).withColumns(summary), "target")

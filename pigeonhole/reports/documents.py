@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.mail import FINAL_STATUSES, document_outcome
+from pigeonhole.functions.mail import FINAL_STATUSES, document_outcome, document_statuses
 from pigeonhole.functions.nesting import compact_json, length_of
 from pigeonhole.functions.numbers import or_zero, share_of_total
 from pigeonhole.functions.text import normalized
@@ -46,7 +46,7 @@ def log_head(
 
 def history_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per final outcome how many documents there are and how long their histories get."""
-    length = length_of("scans")
+    length = length_of(document_statuses())
     documents = read_documents(spark, data_dir)
     profile = documents.groupBy(document_outcome().alias("outcome")).agg(
         F.count("*").alias("documents"),
@@ -64,13 +64,13 @@ def expiry_forecast(
     """Show what retention will remove on each day; overdue documents count on the as-of day."""
     dated = F.col(RETENTION.date_column)
     expiry = F.greatest(F.date_add(dated, RETENTION.period.days), day_of(instant(as_of)))
-    arrived = F.exists("scans.delivery_status", lambda s: normalized(s).isin(*FINAL_STATUSES))
+    arrived = F.exists(document_statuses(), lambda s: normalized(s).isin(*FINAL_STATUSES))
     daily = (
         read_documents(spark, data_dir)
         .groupBy(F.when(dated.isNotNull(), expiry).alias("expiry_date"))
         .agg(
             F.count("*").alias("documents"),
-            F.sum(length_of("scans")).alias("scans"),
+            F.sum(length_of(document_statuses())).alias("scans"),
             F.count_if(~arrived.eqNullSafe(True)).alias("undelivered"),
         )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pigeonhole.definitions import sql_definition
+from pigeonhole.definitions import sql_definition, with_parts
 
 
 def shared_tables(scale: str) -> str:
@@ -31,9 +31,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement, which may use definitions as `${name}`."""
+    return duckdb_over(data_dir).sql(with_parts(statement)).to_arrow_table()
+
+
 def defined_rows(data_dir: str, name: str) -> pa.Table:
     """What the SQL definition of a query gives for a data folder."""
-    return duckdb_over(data_dir).sql(sql_definition(name)).to_arrow_table()
+    return sql_rows(data_dir, sql_definition(name))
 
 
 def frame(spark: SparkSession, schema: T.StructType | str, rows: list) -> DataFrame:
