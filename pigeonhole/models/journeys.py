@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import FINAL_STATUSES, status_in, zip5
@@ -26,11 +26,12 @@ from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
 
 SIGNS = ("route", "loop", "delay", "silence")
-# A sign is worth naming if a normal step shows it less than once in a hundred times.
-NOTABLE_SURPRISE = math.log(100)
+# A sign is worth naming if a normal step shows it less than once in a thousand times.
+NOTABLE_SURPRISE = math.log(1_000)
 
 # Every journey starts at the mailer, at its statement time, before any scan.
 _MAILER = "START"
+_WAY = ("destination", "site", "next_site")
 # A way that no other piece has taken counts as much as this fraction of a piece.
 _NEW_WAY = 0.02
 # A site's own timing counts as much as the network's once it has handed on this many pieces.
@@ -76,32 +77,42 @@ def _stops(pieces: DataFrame, scans: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _with_surprise(moves: DataFrame, company: str) -> DataFrame:
-    """Add how rarely the *other* pieces with the same value of `company` enter the next site.
+def _way_surprises(moves: DataFrame) -> DataFrame:
+    """How unlikely it is that a site sends a destination's mail to each next site, as `route`.
 
-    So a piece cannot make its own mistake look normal, and one without company is not blamed.
+    Only the *other* pieces count, so that none can make its own mistake look normal. Where they
+    are few, a way is plausible if the site often uses it or if it often serves the destination.
     """
-    others = F.count_distinct("imb") - 1
-    everywhere = moves.groupBy(company).agg(others.alias("others"))
-    there = moves.groupBy(company, "next_site").agg(others.alias("alike"))
-    surprise = F.log((F.col("others") + _NEW_WAY) / (F.col("alike") + _NEW_WAY))
-    ways = there.join(everywhere, company).select(
-        company, "next_site", surprise.alias(f"for_{company}")
+
+    def among_others(part: Column, whole: Column, prior: Column | float, weight: float) -> Column:
+        return (part - 1 + prior * weight) / (F.greatest(whole, part) - 1 + weight)
+
+    def pieces_per(*keys: str) -> Column:
+        return F.sum("pieces").over(Window.partitionBy(*keys))
+
+    # The network bounds these tables and their windows, however much mail there is.
+    ways = materialize(moves.groupBy(*_WAY).agg(F.count("*").alias("pieces")))
+    pieces = F.col("pieces")
+    of_site = among_others(pieces, pieces_per("site"), 1.0, _NEW_WAY).alias("of_site")
+    lanes = ways.groupBy("site", "next_site").agg(F.sum(pieces).alias("pieces"))
+    mailed = F.sum(F.when(F.col("site") == _MAILER, pieces)).over(Window.partitionBy("destination"))
+    of_destination = among_others(pieces_per("destination", "next_site"), mailed, 1.0, _NEW_WAY)
+    plausible = F.greatest("of_site", of_destination, F.expr("double(next_site = destination)"))
+    chance = among_others(pieces, pieces_per("destination", "site"), plausible, 1.0)
+    return ways.join(lanes.select("site", "next_site", of_site), ["site", "next_site"]).select(
+        *_WAY, F.log(1 / chance).alias("route")
     )
-    return salted_join(moves, ways, [company, "next_site"], "imb")
 
 
 def _route_signs(stops: DataFrame) -> DataFrame:
-    """Per barcode, its `revisits` to sites and its most surprising move, as `route`.
-
-    A move is normal if it is usual for the site that makes it or for the piece's destination.
-    """
-    moves = stops.where("moved_on").groupBy("imb", "destination", "site", "next_site").count()
-    for company in ("site", "destination"):
-        moves = _with_surprise(materialize(moves), company)
-    astray = F.expr("if(next_site = destination, 0, least(for_site, for_destination))")
+    """Per barcode, its `revisits` to sites and its most surprising move, as `route`."""
+    moves = materialize(stops.where("moved_on").groupBy("imb", *_WAY).count())
     revisits = F.sum("count") - F.count_distinct("next_site")
-    return moves.groupBy("imb").agg(F.max(astray).alias("route"), revisits.alias("revisits"))
+    return (
+        salted_join(moves, _way_surprises(moves), _WAY, "imb")
+        .groupBy("imb")
+        .agg(F.max("route").alias("route"), revisits.alias("revisits"))
+    )
 
 
 def _timings(stops: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class WeekdayModel:
         """`forecast_scans` per `site` and `weekday`, from `scans` per `site` and `day`."""
         weight = F.pow(0.5, F.datediff(F.lit(self.last_day), "day") / self.half_life_days)
         on_weekday = [F.when(F.weekday("day") == n, F.col("scans") * weight) for n in WEEKDAYS]
-        week = F.array(*(F.sum(scans.otherwise(0.0)) for scans in on_weekday)).alias("week")
+        week = F.array(*(F.nvl(F.sum(scans), F.lit(0.0)) for scans in on_weekday)).alias("week")
         training = daily.where(F.col("day").between(self.first_day, self.last_day))
 
         exposures = self._exposures()

@@ -144,7 +144,7 @@ def test_planted_journeys_score_highest_for_the_right_reason(spark, tmp_path):
     }
     pieces, scans = [], []
     for imb, (route, waits) in (planted | ordinary).items():
-        pieces.append(piece(len(pieces), imb, state="WE" if imb.startswith("WEST") else "EA"))
+        pieces.append(piece(len(pieces), imb, zip_code="WEST" if "WEST" in imb else "EAST"))
         for site, time in zip(route, np.cumsum(waits).tolist()):
             scans.append(scan(len(scans), imb, hours(time), scan_zipcode=site))
         if imb != "silence":
