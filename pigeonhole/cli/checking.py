@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,7 @@ def _print_json(rows: DataFrame, count: int) -> None:
 
 @command(FEEDS)
 def status(spark: SparkSession, args: Namespace) -> None:
-    """Show how far each source table has been polled, and how many records are unusable."""
+    """Show how far each source table has been polled, and how many rows are pending."""
     polling_status(opening.feeds(spark, args)).show(truncate=False)
 
 
@@ -49,7 +48,8 @@ def validate(spark: SparkSession, args: Namespace) -> int:
     pieces, scans = opening.source_rows(spark, args)
     target, as_of = opening.examined_documents(spark, args), opening.as_of(args)
     result = migration.validate(pieces, scans, target, as_of, opening.retention(args))
-    result.totals.show()
+    for name, count in result.totals.items():
+        print(f"{name}: {count} rows")
     result.outcomes.orderBy(F.desc(F.abs("difference")), "outcome").show(args.rows)
     agree = result.counts_agree()
     print("The counts agree." if agree else "The counts differ.")
@@ -89,7 +89,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("name", choices=ready_made_queries(), metavar="NAME", help="see the queries command"),
+    option("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"),
     option("--data", required=True, help="folder that holds each table as NAME.parquet"),
     option("--output", help="a new folder for the whole result, as Parquet"),
     ROWS,
@@ -101,10 +101,3 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
     else:
         result.show(args.rows)
-
-
-@command()
-def queries(_spark: SparkSession, _args: Namespace) -> None:
-    """List the ready-made queries with their purposes."""
-    for name, function in ready_made_queries().items():
-        print(f"{name}\n    {inspect.getdoc(function).splitlines()[0]}")

@@ -25,6 +25,7 @@ from pigeonhole.cli.options import (
     option,
 )
 from pigeonhole.jobs.extract import poll_all
+from pigeonhole.operators.convert import Transform, set_field
 from pigeonhole.plans.mail import DOCUMENT_SCHEMA, LOG_NAMES, MAILPIECES, TABLES
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming import migration, pieces, sinks, sites
@@ -38,6 +39,14 @@ BOUNDED = PAGES + option(
     help="forget expired barcodes, by the clock of the logs; implied by --page-size",
 )
 
+SET = option(
+    "--set",
+    action="append",
+    default=[],
+    metavar="FIELD=SQL",
+    help="change a field of each record before it is written; may be repeated",
+)
+
 # How to start each live table, given the run, the mailpiece log and the scan log.
 LIVE_TABLES = {
     "mailpieces": lambda run, piece_log, _: migration.keep_compacted(run, piece_log),
@@ -52,6 +61,10 @@ LIVE_TABLES = {
 }
 
 
+def _transforms(args: Namespace) -> list[Transform]:
+    return [set_field(*assignment.split("=", 1)) for assignment in args.set]
+
+
 def _start_migration(run: StreamRun, args: Namespace, logs: list[LogSource]) -> None:
     target, retention = opening.documents(run.spark, args), opening.retention(args)
     if args.bounded or args.page_size:
@@ -89,6 +102,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     BROKER,
     ANY_TARGET,
     option("--key", nargs="+", default=["imb"], help="the fields to match by"),
+    SET,
     STREAM,
 )
 def sink(spark: SparkSession, args: Namespace) -> None:
@@ -96,16 +110,16 @@ def sink(spark: SparkSession, args: Namespace) -> None:
     log = opening.log(spark, args, args.log, "document_log")
     target = opening.any_target(spark, args, DOCUMENT_SCHEMA, args.key)
     with opening.stream_run(spark, args) as run:
-        sinks.keep_upserting(run, log, target, sinks.DOCUMENT_TRANSFORMS)
+        sinks.keep_upserting(run, log, target, [*sinks.DOCUMENT_TRANSFORMS, *_transforms(args)])
 
 
-@command(TABLE, LOG, BROKER, ANY_TARGET, STREAM)
+@command(TABLE, LOG, BROKER, ANY_TARGET, SET, STREAM)
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Keep a flat copy of one source table from its log."""
     log = opening.log(spark, args, args.log, LOG_NAMES[args.table])
     target = opening.any_target(spark, args, log.payload, [TABLES[args.table].id_column])
     with opening.stream_run(spark, args) as run:
-        sinks.keep_upserting(run, log, target)
+        sinks.keep_upserting(run, log, target, _transforms(args))
 
 
 @command(option("names", nargs="+", choices=LIVE_TABLES), LOGS, BROKER, STREAM)

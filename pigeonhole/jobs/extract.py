@@ -207,8 +207,7 @@ def _with_ids(records: DataFrame, table: TableSpec) -> DataFrame:
 def pull_scans_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the next poll: the scans whose id is above everything logged. Nothing is written."""
     cursor = current_cursor(open_log(spark, data_dir, "scan_log"), SCANS.id_column)
-    scans = open_source(spark, data_dir, SCANS).read()
-    return scans if cursor is None else scans.where(F.col(SCANS.id_column) > cursor)
+    return open_source(spark, data_dir, SCANS).read_above(cursor)
 
 
 def pull_scans_by_time(

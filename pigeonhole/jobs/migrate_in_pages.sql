@@ -1,7 +1,8 @@
-WITH lists AS (SELECT *, scans::JSON::JSON[] AS elements FROM ${migrate_backfill}),
+WITH documents AS (FROM ${source_documents} WHERE statement_gen_date > DATE '2025-01-31'),
 pages AS (
-    SELECT *, unnest(range(greatest(ceil(len(elements) / 100), 1)::BIGINT)) AS page FROM lists
+    SELECT imb, (place - 1) // 100 AS page, to_json(list(scan ORDER BY place))::VARCHAR AS scans
+    FROM (SELECT imb, generate_subscripts(scans, 1) AS place, unnest(scans) AS scan FROM documents)
+    GROUP BY imb, page
 )
-SELECT imb, page, * EXCLUDE (imb, page, scans, elements),
-    to_json(elements[page * 100 + 1 : page * 100 + 100])::VARCHAR AS scans
-FROM pages
+SELECT imb, coalesce(page, 0) AS page, documents.* EXCLUDE (imb, scans), pages.scans
+FROM documents LEFT JOIN pages USING (imb)

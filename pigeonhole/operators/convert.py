@@ -41,6 +41,11 @@ def millis_to_dates(*names: str) -> Transform:
     return lambda rows: rows.withColumns({name: date_of_millis(name) for name in names})
 
 
+def set_field(name: str, expression: str) -> Transform:
+    """A transform that gives a column the value of a SQL expression."""
+    return lambda rows: rows.withColumn(name, F.expr(expression))
+
+
 def apply_transforms(rows: DataFrame, transforms: Iterable[Transform]) -> DataFrame:
     """Apply record transforms in order, each to the result of the one before."""
     return reduce(lambda result, transform: transform(result), transforms, rows)

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pigeonhole.operators.skew import SLICE, slice_hot_groups
 from pigeonhole.scratch import materialize
 
+# Spark sorts fast while the first eight bytes tell rows apart. Keys such as barcodes all begin
+# alike, so a hash of the key leads the sort.
+_HASH = "_hash"
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -96,7 +100,7 @@ class OrderedGroups:
     def with_columns(self, **folds: Fold) -> OrderedGroups:
         """Add a column for each fold."""
         sliced = SLICE in self._rows.columns
-        part = [*self._keys, SLICE] if sliced else self._keys
+        part = [_HASH, *self._keys, *([SLICE] if sliced else [])]
         window = Window.partitionBy(*part).orderBy(*self._order)
         rows = self._rows.withColumns(
             {name: fold.over(fold.value, window) for name, fold in folds.items()}
@@ -116,7 +120,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(SLICE)
+        return self._rows.drop(_HASH, SLICE)
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """For each range of a hot group, what the group's other ranges contribute."""
@@ -125,16 +129,17 @@ class OrderedGroups:
         carried = [fold.over(F.col(name), ranges).alias(name) for name, fold in folds.items()]
         return (
             self._rows.where(F.col(SLICE).isNotNull())
-            .groupBy(*self._keys, SLICE)
+            .groupBy(_HASH, *self._keys, SLICE)
             .agg(*(fold.summary(fold.value, position).alias(name) for name, fold in folds.items()))
-            .select(*self._keys, SLICE, F.struct(*carried).alias("_carried"))
+            .select(_HASH, *self._keys, SLICE, F.struct(*carried).alias("_carried"))
         )
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group `rows` by `keys`, in rising `order`, which must tell the rows of a group apart."""
     sliced = slice_hot_groups(rows, keys, order)
-    return OrderedGroups(rows if sliced is None else sliced, keys, order)
+    rows, part = (rows, keys) if sliced is None else (sliced, [*keys, SLICE])
+    return OrderedGroups(rows.withColumn(_HASH, F.xxhash64(*part)), keys, order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

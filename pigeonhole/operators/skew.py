@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pigeonhole.scratch import materialize
 
 SLICE = "_slice"
+MERGE_GROUP = "_merge_group"
 SLICE_ROWS_SETTING = "spark.pigeonhole.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -26,6 +27,7 @@ _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
 _BYTES_PER_ROW = 160
+_MERGE_GROUPS = 256
 
 
 def _min_slice_rows(spark: SparkSession) -> int:
@@ -44,6 +46,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def in_merge_groups(rows: DataFrame) -> DataFrame:
+    """Add `MERGE_GROUP`, by which the sketches of all input tasks are first merged in parallel.
+
+    A sketch is far larger than a count, so one task cannot take one from each of a million others.
+    """
+    return rows.withColumn(MERGE_GROUP, F.spark_partition_id() % _MERGE_GROUPS)
+
+
 @dataclass(frozen=True)
 class _HotKeys:
     """Each hot key with the sorted positions at which its rows are cut."""

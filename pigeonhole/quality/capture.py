@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.rules import first_match
-from pigeonhole.jobs.extract import Feed, open_feed
+from pigeonhole.jobs.extract import Feed, current_cursor, open_feed
 from pigeonhole.jobs.versions import compact_mailpieces
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import stack_named, to_wire
@@ -16,37 +16,27 @@ from pigeonhole.operators.documents import one_per_key
 from pigeonhole.plans.mail import MAIL_DOCUMENT, MAILPIECES, SCANS
 from pigeonhole.plans.spec import TableSpec
 from pigeonhole.scratch import materialize
-from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log, read_pieces, read_scans
 from pigeonhole.sources.logs import Log
 from pigeonhole.sources.relational import SourceTable
 
 
 def _feed_status(source: SourceTable, log: Log) -> DataFrame:
-    row_id, record = source.spec.id_column, F.col("record")
-    in_log = F.struct(
-        F.max(record[row_id]).alias("cursor"),
+    row_id, cursor = source.spec.id_column, current_cursor(log, source.spec.id_column)
+    pending = source.read_above(cursor).agg(F.count(row_id))
+    return log.read().agg(
+        F.lit(cursor).cast("long").alias("cursor"),
+        pending.scalar().alias("pending_rows"),
         F.count("*").alias("log_records"),
-        F.count_if(record[source.spec.business_key or row_id].isNull()).alias("unusable_records"),
         F.max("appended_at").alias("last_appended_at"),
     )
-    logged = materialize(payloads.decode(log.records(), log.payload).agg(in_log.alias("log")))
-    sent = F.count_if(F.col(row_id) <= F.col("cursor"))
-    return (
-        source.read()
-        .withColumn("cursor", logged.select("log.cursor").scalar())
-        .agg(
-            F.count("*").alias("source_rows"),
-            F.max(row_id).alias("highest_id"),
-            (F.count("*") - sent).alias("pending_rows"),
-        )
-        .withColumn("log", logged.scalar())
-        .select("source_rows", "highest_id", "pending_rows", "log.*")
-    )
 
 
 def polling_status(feeds: Iterable[Feed]) -> DataFrame:
-    """One row per source table: its size, what its log holds, and what is still to be polled."""
+    """Per source table, what is still to be polled and what its log holds.
+
+    Once a log has saved its cursor, this reads only the new ids and one column of the log.
+    """
     statuses = {source.spec.name: _feed_status(source, log) for source, log in feeds}
     return stack_named(statuses, "table_name")
 

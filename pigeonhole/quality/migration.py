@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -34,6 +35,8 @@ from pigeonhole.sources.datasets import (
     read_table,
 )
 
+logger = logging.getLogger(__name__)
+
 
 def _leaf_types(kind: T.DataType, path: str = "") -> dict[str, str]:
     if isinstance(kind, T.ArrayType):
@@ -98,7 +101,7 @@ def compare_outcomes(
 class Validation:
     """The result of `validate`: total rows per table, and the comparison per outcome."""
 
-    totals: DataFrame
+    totals: Mapping[str, int]
     outcomes: DataFrame
 
     def counts_agree(self) -> bool:
@@ -117,7 +120,9 @@ def validate(
     if problems := schema_problems(target.written_schema(), DOCUMENT_SCHEMA):
         raise TypeError("the target does not hold mail documents: " + "; ".join(problems))
     documents = target.read()
-    totals = row_counts({"mailpieces": pieces, "delivery_scans": scans, "documents": documents})
+    tables = {"mailpieces": pieces, "delivery_scans": scans, "documents": documents}
+    totals = dict(row_counts(tables).collect())
+    logger.info("total rows: %s", totals)
     return Validation(totals, compare_outcomes(pieces, scans, documents, retention.keeps(as_of)))
 
 

@@ -14,6 +14,7 @@ from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import day_of, instant
 from pigeonhole.operators.convert import to_wire
 from pigeonhole.operators.documents import document_heads
+from pigeonhole.operators.frequent import heavy_keys
 from pigeonhole.operators.nest import child_element
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
@@ -83,19 +84,10 @@ def expiry_forecast(
 def approx_heavy_barcodes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the barcodes that hold at least `share` of all scans and would make huge documents.
 
-    A frequent-items sketch names at most 2/`share` candidates and misses none. Only those are
-    counted, so the counts are exact and no other barcode is shuffled.
+    Sketches name the candidates. Only those are counted, so the counts are exact.
     """
-    barcodes = read_scans(spark, data_dir).select("imb")
-    sketch = barcodes.freqItems(["imb"], share / 2)
-    candidates = sketch.select(F.explode("imb_freqItems").alias("imb"))
-    return (
-        barcodes.join(F.broadcast(candidates), "imb", "left_semi")
-        .groupBy("imb")
-        .agg(F.count("*").alias("approx_scans"))
-        .withColumn("total_scans", barcodes.agg(F.count("*")).scalar())
-        .where(F.col("approx_scans") / F.col("total_scans") >= share)
-    )
+    found = heavy_keys(read_scans(spark, data_dir), "imb", share)
+    return found.withColumnsRenamed({"rows": "approx_scans", "total": "total_scans"})
 
 
 def document_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:

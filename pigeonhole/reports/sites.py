@@ -12,7 +12,7 @@ from pigeonhole.functions.times import day_of, instant, seconds_between
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.ordered import in_order, previous, top_per_group
 from pigeonhole.operators.quantiles import rank_values
-from pigeonhole.operators.skew import reusable, salted_join
+from pigeonhole.operators.skew import MERGE_GROUP, in_merge_groups, reusable, salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF, DEFAULT_PERIOD_START
 from pigeonhole.reports.progress import TRAVEL_ORDER, legs
 from pigeonhole.sources.datasets import read_scans
@@ -115,8 +115,8 @@ def approx_pieces_per_site(spark: SparkSession, data_dir: str, precision: int =
     month = F.trunc(day_of("scan_datetime"), "month")
     period = F.regexp_replace(F.col("month").cast("string"), "-01$", "")
     return (
-        read_scans(spark, data_dir)
-        .groupBy(site().alias("site"), month.alias("month"))
+        in_merge_groups(read_scans(spark, data_dir).select("imb", "scan_zipcode", "scan_datetime"))
+        .groupBy(site().alias("site"), month.alias("month"), MERGE_GROUP)
         .agg(
             F.count("*").alias("scans"),
             F.theta_sketch_agg(F.xxhash64("imb"), precision).alias("sketch"),

@@ -41,9 +41,15 @@ class SourceTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared types. Filters on them are pushed to the source."""
-        if self.kind != "jdbc":
-            return self._files()
-        return self.read_range(self.ids_above(None) or IdRange(0, 0))
+        return self.read_above(None)
+
+    def read_above(self, cursor: int | None) -> DataFrame:
+        """The rows whose id is above `cursor`, or all rows without one."""
+        if self.kind == "jdbc":
+            rows = self.read_range(self.ids_above(cursor) or IdRange(0, 0))
+        else:
+            rows = self._files()
+        return rows if cursor is None else rows.where(F.col(self.spec.id_column) > cursor)
 
     def ids_above(self, cursor: int | None) -> IdRange | None:
         """The range of the ids above `cursor`, or of all ids without one; None if it is empty."""
@@ -53,9 +59,7 @@ class SourceTable:
             bounds = f"MIN({id_column}) AS low_id, MAX({id_column}) AS high_id"
             found = self._database(f"(SELECT {bounds} FROM {self._table}{newer}) ids").load()
         else:
-            rows = self._files()
-            rows = rows if cursor is None else rows.where(F.col(id_column) > cursor)
-            found = rows.agg(F.min(id_column), F.max(id_column))
+            found = self.read_above(cursor).agg(F.min(id_column), F.max(id_column))
         low, high = found.first()
         return None if low is None else IdRange(int(low), int(high))
 

@@ -13,7 +13,7 @@ from pigeonhole.cli.main import build_parser, main
 from pigeonhole.plans.mail import scans_as_json
 from pigeonhole.sinks.tables import read_rows
 from tests.sample_data import piece, request, scan, write_tables
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, values
 
 ROOT = Path(__file__).parents[1]
 
@@ -110,7 +110,7 @@ def test_polled_logs_feed_a_changelog_and_a_separate_sink(spark, run, tmp_path):
     feeds = f"{SOURCES} --logs {{out}} --prefix db-"
     run(f"poll {feeds}")
     assert "db-delivery_scans: 0 resent, 0 mended" in run(f"recover {feeds}")
-    assert "|delivery_scans|450|3000003143|0|" in run(f"status {feeds}").replace(" ", "")
+    assert "|delivery_scans|3000003143|0|450|" in run(f"status {feeds}").replace(" ", "")
     logs = "--piece-log {out}/db-mailpieces --scan-log {out}/db-delivery_scans"
     run(f"publish {logs} --state {{out}}/a")
     run("sink --log {out}/a/changelog --target {out}/documents --state {out}/b")
@@ -139,10 +139,15 @@ def test_a_missing_table_is_an_error_and_not_an_empty_one(run):
             run(line)
 
 
-def test_all_queries_are_listed_and_documented(run):
-    names, guide = list(ready_made_queries()), (ROOT / "docs" / "queries.md").read_text()
-    assert run("queries").splitlines()[::2] == names
-    assert [name for name in names if f"| `{name}` |" not in guide] == []
+def test_a_sink_sets_fields_in_the_order_given(spark, run, tmp_path):
+    line = "mirror --table mailpieces --log {data}/mailpiece_log.parquet --state {out}/state"
+    run(line + " --target {out}/mirror --set name='hidden' --set city=upper(name)")
+    assert set(values(read_rows(spark, tmp_path / "mirror"), "city")) == {"HIDDEN"}
+
+
+def test_all_queries_are_documented():
+    guide = (ROOT / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in guide] == []
 
 
 def test_a_secret_is_read_from_the_environment(monkeypatch):

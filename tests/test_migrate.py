@@ -82,8 +82,7 @@ def test_a_backfill_stores_the_last_90_days_and_can_be_repeated(spark, mailing,
         assert_same_rows(target.read(), frame(spark, DOCUMENT_SCHEMA, DOCUMENTS[:89]))
     result = validate(*mailing, target, DEFAULT_AS_OF)
     assert result.counts_agree()
-    totals = dict(values(result.totals))
-    assert totals == {"mailpieces": 100, "delivery_scans": 600, "documents": 89}
+    assert result.totals == {"mailpieces": 100, "delivery_scans": 600, "documents": 89}
     assert document_findings(target.read(), *mailing).isEmpty()
 
 
