@@ -33,7 +33,8 @@ def page_rank(
     vertices, edges = materialize(vertices), materialize(edges)
     count = max(vertices.count(), 1)
     shares = materialize(_shares_with_pool(vertices, edges, count))
-    pool = vertices.limit(1).select(F.nullif("id", "id").alias("id"))
+    null_id = F.lit(None).cast(vertices.schema["id"].dataType)
+    pool = vertices.sparkSession.range(1, numPartitions=1).select(null_id.alias("id"))
 
     held = pool.withColumn("score", F.lit(1.0))
     for iteration in range(1, iterations + 1):
