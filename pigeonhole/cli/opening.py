@@ -24,8 +24,8 @@ from pigeonhole.streaming.run import StreamRun
 
 def source(spark: SparkSession, args: Namespace, table: TableSpec, location: str) -> SourceTable:
     """A source table of the given kind."""
-    options = dict(args.source_option)
-    return SourceTable(spark, table, location, args.source_kind, options, args.connections)
+    kind, options = args.source_kind, dict(args.source_option)
+    return SourceTable(spark, table, location, kind, options, args.connections, args.ids_per_write)
 
 
 def sources(spark: SparkSession, args: Namespace) -> list[SourceTable]:

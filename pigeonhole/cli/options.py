@@ -62,6 +62,7 @@ SOURCE_KIND = (
     option("--source-kind", default="parquet", help="jdbc, folder, or a Spark file format")
     + settings("--source-option", "an option of Spark's reader")
     + option("--connections", type=int, default=8, help="how many id ranges to fetch at once")
+    + option("--ids-per-write", type=int, help="land a long extract in parts that survive a stop")
 )
 SOURCE = TABLE + option("--source", required=True, help="its path or JDBC URL") + SOURCE_KIND
 SOURCES = (

@@ -57,11 +57,10 @@ def snapshot(source: SourceTable, landing: AppendTable) -> int | None:
     A later call on the same landing table adds only the rows above that cursor.
     """
     cursor = landing.properties().get("cursor")
-    ids = source.ids_above(cursor)
-    if ids is None:
-        return cursor
-    landing.append(to_wire(source.read_range(ids)), properties={"cursor": ids.high})
-    return ids.high
+    for ids in source.ranges_above(cursor):
+        cursor = ids.high
+        landing.append(to_wire(source.read_range(ids)), properties={"cursor": cursor})
+    return cursor
 
 
 def current_cursor(log: Log, id_column: str) -> int | None:
@@ -88,12 +87,11 @@ def poll(source: SourceTable, log: Log) -> DataFrame:
     """Append the source rows above the log's cursor, and return the appended records."""
     id_column = source.spec.id_column
     before, cursor = log.last_write(), current_cursor(log, id_column)
-    ids = source.ids_above(cursor)
-    if ids is not None:
+    for ids in source.ranges_above(cursor):
         records = as_records(source.read_range(ids), id_column, ids, log.next_offset())
         log.append(records, properties={"cursor": ids.high})
         logger.info("polled ids %d to %d into %s", *ids, log.name)
-    elif "cursor" not in log.properties():
+    if "cursor" not in log.properties():
         # Keep the recovered cursor, or every idle poll would decode the log again.
         log.append(log.read().limit(0), properties={"cursor": cursor})
     return log.read_since(before)
@@ -185,12 +183,20 @@ def snapshot_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the first full extract of the scan table and return what landed."""
+    """Take the first full extract of the scan table and return what landed.
+
+    Times land as epoch milliseconds and flags as 0 or 1. The highest id is saved with the rows, so
+    that later extracts carry on from it.
+    """
     return _first_extract(spark, data_dir, SCANS)
 
 
 def poll_mailpieces_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the mailpieces that their log has not seen yet, and return the new records."""
+    """Append the mailpieces that their log has not seen yet, and return the new records.
+
+    A row is new if its id is above every id that the log holds. Older rows are never sent, even if
+    they have changed since or are missing from the log.
+    """
     return _with_ids(poll(*open_feed(spark, data_dir, MAILPIECES)), MAILPIECES)
 
 
@@ -213,7 +219,11 @@ def pull_scans_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_scans_by_time(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Pull the scans that come after everything logged, by scan time and then id."""
+    """Pull the scans that come after everything logged, by scan time and then id.
+
+    Scans from `as_of` on are left for a later pull. A scan that is inserted with a time before the
+    cursor is never seen, which is why polling by id is the default.
+    """
     log = open_log(spark, data_dir, "scan_log")
     start = logged_time_cursor(log, "scan_datetime", SCANS.id_column, as_of)
     landing = new_append_table(spark, "landing", SCANS.schema)

@@ -119,10 +119,18 @@ def _load(spark: SparkSession, data_dir: str, intake: str) -> DataFrame:
 
 
 def load_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the requested mailpieces whose values are valid and whose barcode is still free."""
+    """Insert the requested mailpieces whose values are valid and whose barcode is still free.
+
+    Returns a receipt per request, whose verdict is `inserted`, `missing_value`, `too_long` or
+    `duplicate_imb`. Rejected requests are quarantined and use up no id.
+    """
     return _load(spark, data_dir, "mailpiece_intake")
 
 
 def load_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the requested scans whose values are valid and whose mailpiece exists."""
+    """Insert the requested scans whose values are valid and whose mailpiece exists.
+
+    Returns a receipt per request, whose verdict is `inserted`, `missing_value`, `too_long`,
+    `bad_flag` or `unknown_imb`. Equal scans are all inserted, since scanners do read twice.
+    """
     return _load(spark, data_dir, "scan_intake")

@@ -96,7 +96,11 @@ def _store_anew(documents: DataFrame, keys: list[str], keep: Column | None = Non
 
 
 def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the document of every mailpiece, of any age, without storing it."""
+    """Build the document of every mailpiece, of any age, without storing it.
+
+    The address becomes a sub-document and the three times become dates. Scans are listed by id,
+    with their times in epoch milliseconds.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     return scans_as_json(documents_from_tables(pieces, scans, MAIL_DOCUMENT))
 
@@ -104,7 +108,11 @@ def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_backfill(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Migrate both source tables into a new table of live documents, and return that table."""
+    """Migrate both source tables into a new table of live documents, and return that table.
+
+    This is the way to start: it gives in one batch what the stream would give over the whole
+    history. Pieces whose retention has run out at `as_of` are left out, and stay in the source.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     documents = documents_from_tables(pieces, scans, MAIL_DOCUMENT)
     return scans_as_json(_store_anew(documents, ["imb"], RETENTION.keeps(as_of)))
@@ -113,7 +121,11 @@ def migrate_backfill(
 def migrate_in_pages(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, page_size: int = 100
 ) -> DataFrame:
-    """Migrate into documents of bounded size: a long scan history continues on further pages."""
+    """Migrate into documents of bounded size: a long scan history continues on further pages.
+
+    Every page repeats the piece's own fields. Nearly all pieces have only page 0, which is then the
+    same document that `migrate_backfill` gives.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     pages = documents_from_tables(pieces, scans, MAIL_DOCUMENT, page_size)
     return scans_as_json(_store_anew(pages, ["imb", "page"], RETENTION.keeps(as_of)))
@@ -128,7 +140,11 @@ def migrate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_catch_up(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Restart the flow after an outage, and return the documents that had to be rebuilt."""
+    """Restart the flow after an outage, and return the documents that had to be rebuilt.
+
+    Both sources are polled into their logs. Each barcode that got a new row is then rebuilt from
+    all its records, old and new; no other document is touched.
+    """
     rebuilt = catch_up(
         open_feed(spark, data_dir, MAILPIECES),
         open_feed(spark, data_dir, SCANS),
@@ -142,6 +158,10 @@ def migrate_catch_up(
 def documents_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 10)
 ) -> DataFrame:
-    """Rebuild the document table as it stood at a past instant, for recovery or audit."""
+    """Rebuild the document table as it stood at a past instant, for recovery or audit.
+
+    What counts is when a record was sent, not the times in it. Retention applies as of that instant
+    too, so the result never changes as the logs grow.
+    """
     documents = replay(*open_source_logs(spark, data_dir), MAIL_DOCUMENT, as_of)
     return scans_as_json(_store_anew(documents, ["imb"], RETENTION.keeps(as_of)))

@@ -14,8 +14,8 @@ from pigeonhole.functions.text import digits_of
 from pigeonhole.functions.times import duration, instant, nearest_second
 from pigeonhole.operators.ordered import number_rows
 from pigeonhole.plans.mail import DEADLINES, DEFAULT_AS_OF, MAILPIECES
-from pigeonhole.reports.progress import with_scan_facts
 from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
+from pigeonhole.tracking import with_scan_facts
 
 # The size of each cohort, in slots out of their sum.
 COHORT_WEIGHTS = (50, 10, 15, 10, 10, 5)
@@ -24,7 +24,11 @@ COHORT_WEIGHTS = (50, 10, 15, 10, 10, 5)
 def fill_sla_dates(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give requested mailpieces the statement time and the deadlines that they lack."""
+    """Give requested mailpieces the statement time and the deadlines that they lack.
+
+    A missing statement time is `as_of`, and missing deadlines follow it by 2 and 7 days. Given
+    values are only brought to whole seconds. `filled_values` says how many were missing.
+    """
     requests = read_table(spark, data_dir, "mailpiece_intake")
     statement = F.coalesce("statement_gen_date", instant(as_of))
     times = {"statement_gen_date": statement}
@@ -73,7 +77,10 @@ def compose_barcode(
 def assign_cohort(
     spark: SparkSession, data_dir: str, weights: Sequence[int] = COHORT_WEIGHTS
 ) -> DataFrame:
-    """Split all mailpieces into stable weighted cohorts, for instance to migrate them in waves."""
+    """Split all mailpieces into stable weighted cohorts, for instance to migrate them in waves.
+
+    The id modulo the sum of the weights decides, so a piece stays in its cohort as others arrive.
+    """
     return (
         read_pieces(spark, data_dir)
         .select("mailpiece_id", "imb", cohort_slot("mailpiece_id", weights).alias("slot"))

@@ -48,7 +48,11 @@ def sink_expire(
     as_of: datetime = DEFAULT_AS_OF,
     retention: Retention = RETENTION,
 ) -> DataFrame:
-    """Remove the stored documents whose retention has run out, and return what remains."""
+    """Remove the stored documents whose retention has run out, and return what remains.
+
+    Only the statement date counts, however recent a document's scans are, and a document without
+    one stays for ever. The others are kept exactly as they were.
+    """
     target = copy_of_documents(spark, data_dir)
     sweep(target, retention, as_of)
     return scans_as_json(target.read())
@@ -57,7 +61,11 @@ def sink_expire(
 def resync_documents(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Carry over the missed rows, updates and deletes that polling never sees; return them."""
+    """Carry over the missed rows, updates and deletes that polling never sees; return them.
+
+    Each returned row is an `insert`, `replace` or `delete` with the document that the source calls
+    for. Expired documents are deleted too, and those that are already right are not rewritten.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     wanted = documents_from_tables(pieces, scans, MAIL_DOCUMENT).where(RETENTION.keeps(as_of))
     return scans_as_json(resync(wanted, copy_of_documents(spark, data_dir)))

@@ -10,10 +10,9 @@ from pigeonhole.functions.nesting import last_element, latest
 from pigeonhole.functions.numbers import or_zero
 from pigeonhole.functions.times import day_of, time_of_millis
 from pigeonhole.operators.convert import to_wire
-from pigeonhole.operators.nest import child_element, greatest, roll_up
+from pigeonhole.operators.nest import child_element, flat_parent_columns, greatest, roll_up, unnest
 from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import MAIL_DOCUMENT, SCANS, scans_as_json
-from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.sources.datasets import read_documents, read_pieces, read_scans, save_as_table
 
 SCAN_SUMMARIES = {
@@ -31,20 +30,6 @@ def summarize_scans(scans: DataFrame, order: str) -> DataFrame:
     return roll_up(scans, "imb", [order], child_element(MAIL_DOCUMENT), "scans", SCAN_SUMMARIES)
 
 
-def flat_parent_columns(spec: DocumentSpec) -> list[str]:
-    """A document's key and parent columns, with its sub-documents unfolded."""
-    return [spec.key, *(f"{name}.*" if name in spec.groups else name for name in spec.fields)]
-
-
-def unnest(documents: DataFrame, spec: DocumentSpec) -> DataFrame:
-    """One row per child, at `position` 1 and up; a document without any gives one at position 0."""
-    key, *fields = flat_parent_columns(spec)
-    position = F.coalesce(F.col("_index") + 1, F.lit(0))
-    return documents.select(
-        key, *spec.fields, F.posexplode_outer(spec.children).alias("_index", "_child")
-    ).select(key, position.alias("position"), *fields, "_child.*")
-
-
 def with_latest_scan(documents: DataFrame) -> DataFrame:
     """Add the status and time of the scan that arrived last, which need not be the latest."""
     last = last_element("scans")
@@ -54,12 +39,19 @@ def with_latest_scan(documents: DataFrame) -> DataFrame:
 
 
 def rollup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the scan table per barcode: latest status, detours and the whole history."""
+    """Summarize the scan table per barcode: latest status, detours and the whole history.
+
+    The status and the forwarding address are the last that were given, by id. A flag is 1 if any
+    scan has it. Barcodes without a mailpiece are included.
+    """
     return scans_as_json(summarize_scans(to_wire(read_scans(spark, data_dir)), SCANS.id_column))
 
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored document the status and time of its last scan as top-level fields."""
+    """Give every stored document the status and time of its last scan as top-level fields.
+
+    Readers then need not open the list. Both fields are null for a document without scans.
+    """
     return scans_as_json(with_latest_scan(read_documents(spark, data_dir)))
 
 
@@ -77,7 +69,11 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one document per customer: the current address and a summary of every mailpiece."""
+    """Build one document per customer: the current address and a summary of every mailpiece.
+
+    Name and address are those on the customer's newest piece. Pieces of any age are listed by id,
+    each with its number of scans and its last status.
+    """
     progress = (
         read_scans(spark, data_dir)
         .groupBy("imb")

@@ -2,79 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.nesting import length_of
-from pigeonhole.functions.rules import all_matches, first_match
+from pigeonhole.operators.changes import change_feed, state_history
 from pigeonhole.operators.compact import latest_rows, latest_values
-from pigeonhole.operators.ordered import following, in_order, latest_before, previous, sum_before
-from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import MAIL_DOCUMENT
-from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.scratch import scratch_folder
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_changelog, open_log, save_as_table
 from pigeonhole.sources.logs import Log
 
 
-def state_history(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each key's successive states, with the range of offsets in which each was valid.
-
-    A state holds the last non-null value of every column. Records that change nothing are skipped.
-    """
-    before = {f"_before_{name}": latest_before(F.col(name)) for name in columns}
-    state = [F.coalesce(name, earlier).alias(name) for name, earlier in zip(columns, before)]
-    changed = F.col("_earlier").isNull() | (F.struct(*state) != F.struct(*before))
-    return (
-        in_order(reusable(records), [key], ["log_offset"])
-        .with_columns(_earlier=previous("log_offset"), **before)
-        .where(changed)
-        .with_columns(_older=sum_before(F.lit(1)), _next=following("log_offset"))
-        .rows()
-        .select(
-            key,
-            (F.col("_older") + 1).cast("int").alias("version"),
-            F.col("log_offset").alias("from_offset"),
-            F.col("_next.log_offset").alias("to_offset"),
-            *state,
-        )
-    )
-
-
-def change_feed(versions: DataFrame, spec: DocumentSpec) -> DataFrame:
-    """What each whole-document version altered, compared with the one before it."""
-    fields = [*spec.fields, spec.children]
-    old = F.col("_old")
-    changed = all_matches({name: ~F.col(name).eqNullSafe(old[name]) for name in fields})
-    old_length, new_length = length_of(old[spec.children]), length_of(spec.children)
-    keeps_start = (old_length == 0) | (F.slice(spec.children, 1, old_length) == old[spec.children])
-    only_children = F.col("changed_fields") == F.array(F.lit(spec.children))
-    change = first_match(
-        {
-            "first": old.isNull(),
-            "repeat": F.size("changed_fields") == 0,
-            f"{spec.children}_appended": only_children & (new_length > old_length) & keeps_start,
-        },
-        default="revised",
-    )
-    return (
-        in_order(reusable(versions), [spec.key], ["log_offset"])
-        .with_columns(_old=previous(*fields))
-        .rows()
-        .withColumn("changed_fields", F.when(old.isNull(), F.array()).otherwise(changed))
-        .select(
-            "log_offset",
-            spec.key,
-            change.alias("change"),
-            "changed_fields",
-            (new_length - old_length).alias(f"{spec.children}_added"),
-        )
-    )
-
-
 def compact_log(log: Log, key: str, compacted: Log) -> None:
     """Fill a new keyed log with the last usable record of each key, under its old offset."""
     if not compacted.is_new():
@@ -100,14 +39,22 @@ def compact_mailpieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mailpiece_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return a table of every mailpiece's successive states in the log."""
+    """Write and return a table of every mailpiece's successive states in the log.
+
+    A version holds from `from_offset` up to `to_offset`, which is null for the current one. This
+    answers what was known about a piece at any point of the log.
+    """
     records = open_log(spark, data_dir, "mailpiece_log").usable("imb")
     states = state_history(records, "imb", MAIL_DOCUMENT.parent_columns)
     return save_as_table(states, "mailpiece_history")
 
 
 def changelog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the changelog of whole documents into a feed that says what each version altered."""
+    """Turn the changelog of whole documents into a feed that says what each version altered.
+
+    A version is the `first` of its barcode, a `repeat`, has only `scans_appended`, or is `revised`.
+    Consumers can then skip the versions that do not concern them.
+    """
     return change_feed(open_log(spark, data_dir, "document_log").usable("imb"), MAIL_DOCUMENT)
 
 

@@ -21,9 +21,9 @@ from pigeonhole.operators.documents import one_per_key
 from pigeonhole.operators.ordered import following
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT
-from pigeonhole.reports.progress import journeys, scans_until
 from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
+from pigeonhole.tracking import journeys, scans_until
 
 SIGNS = ("route", "loop", "delay", "silence")
 # A sign is worth naming if a normal step shows it less than once in a thousand times.
@@ -168,5 +168,9 @@ def score_journeys(pieces: DataFrame, scans: DataFrame, as_of: datetime) -> Data
 def score_unusual_journeys(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Score every mailpiece by how far its route and timing are from normal, and say why."""
+    """Score every mailpiece by how far its route and timing are from normal, and say why.
+
+    The `reason` is an unlikely `route`, a `loop`, a `delay` on the way, or `silence` since the last
+    scan, which is how lost mail shows. It is `normal` if nothing stands out.
+    """
     return score_journeys(read_pieces(spark, data_dir), read_scans(spark, data_dir), as_of)

@@ -23,9 +23,9 @@ from pigeonhole.functions.text import digits_of, normalized
 from pigeonhole.functions.times import day_of, hours_between, instant
 from pigeonhole.operators.skew import salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF
-from pigeonhole.reports.progress import scans_until, with_returned, with_scan_facts
 from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
+from pigeonhole.tracking import scans_until, with_returned, with_scan_facts
 
 DEFAULT_SPLIT = datetime(2025, 3, 15)
 
@@ -129,7 +129,10 @@ def predict_delivery_time(
     split: datetime = DEFAULT_SPLIT,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Predict the hours from statement to delivery for each piece dated from `split` on."""
+    """Predict the hours from statement to delivery for each piece dated from `split` on.
+
+    `actual_hours` stands beside the prediction for judging it, and is null until a piece arrives.
+    """
     deliveries = scans_until(read_scans(spark, data_dir), as_of).where(status_in("DELIVERED"))
     hours = F.min(hours_between("statement_gen_date", "scan_datetime"))
     pieces = with_scan_facts(_split_pieces(spark, data_dir, split), deliveries, actual_hours=hours)
@@ -139,6 +142,9 @@ def predict_delivery_time(
 def predict_return_risk(
     spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Predict the probability of coming back for each piece dated from `split` on."""
+    """Predict the probability of coming back for each piece dated from `split` on.
+
+    Risky addresses can then be checked before printing. `returned` says what really happened.
+    """
     pieces = with_returned(_split_pieces(spark, data_dir, split), read_scans(spark, data_dir))
     return predict_risk(pieces).select("mailpiece_id", "returned", "risk")

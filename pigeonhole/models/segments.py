@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import DELIVERED_STATUSES, zip5
-from pigeonhole.reports.progress import earliest_scan
 from pigeonhole.scratch import materialize
 from pigeonhole.sources.datasets import read_pieces, read_scans
+from pigeonhole.tracking import earliest_scan
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
@@ -28,7 +28,10 @@ def cluster(rows: DataFrame, columns: Sequence[str], segments: int, seed: int =
 
 
 def segment_destinations(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Cluster the destination ZIP codes by their shares of returned, forwarded and timely mail."""
+    """Cluster the destination ZIP codes by their shares of returned, forwarded and timely mail.
+
+    Areas in one segment have like problems and can be treated alike. Its number means nothing.
+    """
     fates = (
         read_scans(spark, data_dir)
         .groupBy("imb")

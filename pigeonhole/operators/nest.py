@@ -1,4 +1,4 @@
-"""Nest child rows under their parents, in batch and on streams.
+"""Nest child rows under their parents, in batch and on streams, and take them apart again.
 
 Inputs are in wire types (see `convert.to_wire`), whether they come from tables or from logs.
 Children are reduced to one row per key before they meet their parent, so the join is one to one.
@@ -145,3 +145,17 @@ def nest_streams(
         .withColumn(spec.children, F.when(F.size(found) > 0, found))
         .select(*document_columns(spec))
     )
+
+
+def flat_parent_columns(spec: DocumentSpec) -> list[str]:
+    """A document's key and parent columns, with its sub-documents unfolded."""
+    return [spec.key, *(f"{name}.*" if name in spec.groups else name for name in spec.fields)]
+
+
+def unnest(documents: DataFrame, spec: DocumentSpec) -> DataFrame:
+    """One row per child, at `position` 1 and up; a document without any gives one at position 0."""
+    key, *fields = flat_parent_columns(spec)
+    position = F.coalesce(F.col("_index") + 1, F.lit(0))
+    return documents.select(
+        key, *spec.fields, F.posexplode_outer(spec.children).alias("_index", "_child")
+    ).select(key, position.alias("position"), *fields, "_child.*")

@@ -71,14 +71,22 @@ def flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_scan_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the scans that polling missed, has yet to send, or sent before a change or delete."""
+    """Find the scans that polling missed, has yet to send, or sent before a change or delete.
+
+    Each id on which the source and its last record disagree is `missed`, `pending`, `changed` or
+    `deleted`. Only pending ones will be put right by polling itself.
+    """
     gaps = capture_gaps(read_scans(spark, data_dir), open_log(spark, data_dir, "scan_log"), SCANS)
     imb = F.coalesce("source.imb", "logged.imb")
     return gaps.select("delivery_scan_id", imb.alias("imb"), "finding")
 
 
 def detect_source_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, field by field, where the source's mailpieces differ from their state in the log."""
+    """List, field by field, where the source's mailpieces differ from their state in the log.
+
+    These are the updates that polling by id has not seen. Both values are shown as text, and
+    barcodes that only one side has are left to `reconcile_counts`.
+    """
     columns = MAIL_DOCUMENT.parent_columns
     pieces = to_wire(one_per_key(read_pieces(spark, data_dir), MAIL_DOCUMENT))
     state = compact_mailpieces(spark, data_dir)

@@ -16,7 +16,10 @@ from pigeonhole.sources.datasets import read_pieces, read_scans, read_table
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in each required column of the insert requests."""
+    """Count the nulls in each required column of the insert requests.
+
+    Every required column gets a row, so a clean batch shows zeros. Empty text is not null.
+    """
     counts = {
         name: null_counts(read_table(spark, data_dir, name), table.required)
         for name, table in INTAKES.items()
@@ -25,7 +28,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested values that are too long for their column or are no valid flag."""
+    """List the requested values that are too long for their column or are no valid flag.
+
+    A load stops at a request's first fault. This names every one, so the sender can fix them all.
+    """
     violations = {
         name: domain_violations(read_table(spark, data_dir, name), table, "request_id")
         for name, table in INTAKES.items()
@@ -34,7 +40,11 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every barcode into its fields, and check its form and its routing code."""
+    """Split every barcode into its fields, and check its form and its routing code.
+
+    The verdict is `not_digits`, `bad_length`, `no_routing`, `routing_mismatch` if the barcode would
+    send the piece to another ZIP code than its address, or `ok`. The first two have no fields.
+    """
     length = F.length("imb")
     malformed = first_match(
         {"not_digits": F.col("imb").rlike("[^0-9]"), "bad_length": ~length.isin(*BARCODE_LENGTHS)}
@@ -57,7 +67,11 @@ def check_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each scan's status from its flags, and name the first way its columns disagree."""
+    """Derive each scan's status from its flags, and name the first way its columns disagree.
+
+    A scan tells of a detour in its status, its flags, its start dates and its forwarding address.
+    Reports rely on different ones, so contradictions explain why they disagree.
+    """
     status = F.col("delivery_status")
     prefixes = {f"{detour.kind}_": F.col(detour.flag) for detour in DETOURS}
     known = [prefix + stage for prefix in ("", *prefixes) for stage in ("DELIVERED", "IN_TRANSIT")]

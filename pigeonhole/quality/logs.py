@@ -68,14 +68,22 @@ def type_drift(log: Log) -> DataFrame:
 
 
 def quarantine_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the unusable records of all logs to a table, each with its reason, and return it."""
+    """Write the unusable records of all logs to a table, each with its reason, and return it.
+
+    The reason is `no_payload`, `not_an_object`, `wrong_type` or `null_key`. Payloads are kept as
+    they came, so that they can be mended.
+    """
     logs = [open_log(spark, data_dir, name) for name in PAYLOADS]
     rejects = {log.name: payloads.rejected(log.read(), log.payload, ["imb"]) for log in logs}
     return save_as_table(stack_named(rejects, "log_name"), "quarantine")
 
 
 def check_schema_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the field names in each log with the declared ones."""
+    """Compare the field names in each log with the declared ones.
+
+    Decoding turns a missing field into null and ignores an unexpected one, so a renamed field would
+    otherwise go unnoticed.
+    """
     drift = {name: schema_drift(open_log(spark, data_dir, name)) for name in PAYLOADS}
     return stack_named(drift, "log_name")
 
@@ -87,7 +95,10 @@ def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that were logged more than once; more than one version means a conflict."""
+    """Find keys that were logged more than once; more than one version means a conflict.
+
+    Records are compared after decoding, so a redelivery in another layout is still one version.
+    """
     logs = {open_log(spark, data_dir, name): keys for name, keys in UNIQUE_KEYS.items()}
     return stack(
         repeated_keys(log.usable(), keys, log.payload.names, "log_offset")
@@ -104,7 +115,11 @@ def orphan_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the logged scans that were unusable, repeated, out of order or early."""
+    """Count per day the logged scans that were unusable, repeated, out of order or early.
+
+    A record is `redelivered` if its id came before, `out_of_order` if a later scan of its barcode
+    did, and `before_piece` if it was sent ahead of its mailpiece. It can be all three.
+    """
     log = open_log(spark, data_dir, "scan_log")
     records = materialize(
         payloads.decode(log.records(), log.payload).select(

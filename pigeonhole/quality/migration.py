@@ -17,10 +17,9 @@ from pigeonhole.functions.numbers import or_zero, share_of_total
 from pigeonhole.functions.rules import all_matches
 from pigeonhole.functions.text import normalized
 from pigeonhole.functions.times import day_of
-from pigeonhole.jobs.reshape import flat_parent_columns
 from pigeonhole.operators.convert import stack_named, to_wire
 from pigeonhole.operators.documents import one_per_key
-from pigeonhole.operators.nest import child_element
+from pigeonhole.operators.nest import child_element, flat_parent_columns
 from pigeonhole.operators.ordered import top_per_group
 from pigeonhole.plans.mail import DEFAULT_AS_OF, DOCUMENT_SCHEMA, MAIL_DOCUMENT, PAYLOADS, RETENTION
 from pigeonhole.plans.spec import Retention
@@ -143,7 +142,11 @@ def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_migration(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Check the target's structure, then compare its pieces per final outcome with the source."""
+    """Check the target's structure, then compare its pieces per final outcome with the source.
+
+    A piece's outcome is the status of its last scan. Expired pieces are left out on both sides, so
+    every `difference` is 0 after a complete migration.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     return validate(pieces, scans, copy_of_documents(spark, data_dir), as_of).outcomes
 
@@ -151,7 +154,11 @@ def validate_migration(
 def reconcile_counts(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Explain the gap between source rows and stored documents, allowing for expiry."""
+    """Explain the gap between source rows and stored documents, allowing for expiry.
+
+    A barcode is `matched`, `missing` from the target, rightly absent because it has `expired`,
+    `extra` in the target, or `unswept` if the target still holds it past its retention.
+    """
     live = RETENTION.keeps(as_of)
     in_source = read_pieces(spark, data_dir).select("imb", "mailpiece_id", live.alias("piece_live"))
     in_target = read_documents(spark, data_dir).select("imb", live.alias("document_live"))
@@ -220,13 +227,21 @@ def document_findings(documents: DataFrame, pieces: DataFrame, scans: DataFrame)
 
 
 def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every stored document's fields and nested scans against the source tables."""
+    """Check every stored document's fields and nested scans against the source tables.
+
+    Returns the documents with wrong fields, with missing or extra scans, or with the right scans in
+    the wrong order. An altered scan is both missing and extra.
+    """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
     return document_findings(read_documents(spark, data_dir), pieces, scans)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, per_outcome: int = 20) -> DataFrame:
-    """Draw a repeatable sample of documents from every outcome, weighted back to the whole."""
+    """Draw a repeatable sample of documents from every outcome, weighted back to the whole.
+
+    The smallest hashes of the barcode are drawn, so every run checks the same documents by eye, and
+    rare outcomes are seen as well as common ones.
+    """
     documents = read_documents(spark, data_dir).select(
         "imb", normalized(document_outcome()).alias("outcome"), F.sha2("imb", 256).alias("ticket")
     )

@@ -12,12 +12,16 @@ from pigeonhole.operators.convert import stack
 from pigeonhole.operators.graph import connected_components, follow_chains
 from pigeonhole.operators.ordered import in_order, latest_before
 from pigeonhole.operators.skew import reusable, salted_join
-from pigeonhole.reports.progress import with_returned
 from pigeonhole.sources.datasets import read_pieces, read_scans
+from pigeonhole.tracking import with_returned
 
 
 def undeliverable_addresses(spark: SparkSession, data_dir: str, min_returns: int = 2) -> DataFrame:
-    """Build a suppression list of the addresses from which mail has repeatedly come back."""
+    """Build a suppression list of the addresses from which mail has repeatedly come back.
+
+    Addresses compare by their two lines and five-digit ZIP code, ignoring case and outer spaces. A
+    piece counts once, however many scans show it coming back.
+    """
     returned_statement = F.when(F.col("returned"), F.col("statement_gen_date"))
     return (
         with_returned(read_pieces(spark, data_dir), read_scans(spark, data_dir))
@@ -34,7 +38,11 @@ def undeliverable_addresses(spark: SparkSession, data_dir: str, min_returns: int
 
 
 def address_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each forwarded customer's newest forwarding address, split into address fields."""
+    """Give each forwarded customer's newest forwarding address, split into address fields.
+
+    The text is split at its commas and read from both ends, since only the second line is optional.
+    With fewer than four parts the fields stay null, for someone to look at.
+    """
     forwardings = (
         read_scans(spark, data_dir)
         .where(F.col("forwarded_address").isNotNull())
@@ -111,7 +119,11 @@ def mailed_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_forwarding_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow forwarding from address to address, to find where mail should finally go."""
+    """Follow forwarding from address to address, to find where mail should finally go.
+
+    Each address keeps its newest forwarding to another one. A chain that runs in a circle is marked
+    `endless` and has no final address.
+    """
     targets = (
         read_scans(spark, data_dir)
         .withColumn("dst", normalized("forwarded_address"))

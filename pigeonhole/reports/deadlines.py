@@ -1,4 +1,8 @@
-"""How the mail does against its print and delivery deadlines."""
+"""How the mail does against its print and delivery deadlines.
+
+Scans timed before their piece's statement or after the as-of time come from wrong clocks, or from
+the future of a past report, and are not held for or against a piece.
+"""
 
 from __future__ import annotations
 
@@ -20,8 +24,8 @@ from pigeonhole.functions.times import (
 )
 from pigeonhole.operators.quantiles import percentile, rank_values
 from pigeonhole.plans.mail import DEFAULT_AS_OF, DETOURS
-from pigeonhole.reports.progress import TRAVEL_ORDER, earliest_scan, scans_until, with_scan_facts
 from pigeonhole.sources.datasets import read_pieces, read_scans
+from pigeonhole.tracking import TRAVEL_ORDER, earliest_scan, scans_until, with_scan_facts
 
 
 def _pieces_at(spark: SparkSession, data_dir: str, as_of: datetime, **facts: Column) -> DataFrame:
@@ -38,7 +42,11 @@ def _count_each(*standings: str) -> list[Column]:
 def print_sla_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Report per statement day and mailer how many pieces entered the mail by their deadline."""
+    """Report per statement day and mailer how many pieces entered the mail by their deadline.
+
+    A piece enters the mail with its first scan. Without one it is `overdue` or, until the deadline,
+    `pending`; pending pieces do not count against the rate.
+    """
     entered, deadline = F.col("entered_at"), F.col("print_sla_date")
     standings = {
         "on_time": entered <= deadline,
@@ -60,7 +68,11 @@ def print_sla_report(
 def delivery_sla_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Report delivery against the deadline by state and week, with subtotals and a total."""
+    """Report delivery against the deadline by state and week, with subtotals and a total.
+
+    A piece that reached its recipient, forwarded or not, is `on_time` or `late`. Any other has been
+    `returned`, is `overdue` or is still `pending`. Weeks are named by their Monday.
+    """
     pieces = _pieces_at(
         spark,
         data_dir,
@@ -99,7 +111,10 @@ def delivery_sla_report(
 def overdue_pieces(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the pieces past their deadline that have arrived nowhere, and where they were seen."""
+    """List the pieces past their deadline that have arrived nowhere, and where they were seen.
+
+    This is the work list for tracing lost mail, so a piece that is back at its sender is not on it.
+    """
     last_scan = F.struct(
         F.col("scan_datetime").alias("last_scan_at"),
         F.col("scan_zipcode").alias("last_zipcode"),
@@ -122,7 +137,10 @@ def overdue_pieces(
 def transit_time_percentiles(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give exact percentiles of the hours from first scan to delivery, per service and state."""
+    """Give exact percentiles of the hours from first scan to delivery, per service and state.
+
+    Starting at the first scan leaves printing out, so this measures the carrier alone.
+    """
     transit = hours_between(F.min("scan_datetime"), earliest_scan(*DELIVERED_STATUSES))
     pieces = _pieces_at(spark, data_dir, as_of, hours=transit)
     pieces = pieces.withColumn("service_type", barcode_field("service_type"))
@@ -142,7 +160,11 @@ def daily_backlog(
     first_day: date = date(2025, 1, 1),
     last_day: date = date(2025, 4, 30),
 ) -> DataFrame:
-    """Track per state and day how many pieces were created, finished and still under way."""
+    """Track per state and day how many pieces were created, finished and still under way.
+
+    A piece is finished when it arrives anywhere. Quiet days have a row too, and the backlog
+    includes what was under way before `first_day`.
+    """
     pieces = read_pieces(spark, data_dir).withColumn("state", normalized("state"))
     arrivals = read_scans(spark, data_dir).where(status_in(*FINAL_STATUSES))
     events = (
@@ -164,7 +186,11 @@ def daily_backlog(
 
 
 def detour_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each return or forwarding takes from its start to its delivery."""
+    """Measure how long each return or forwarding takes from its start to its delivery.
+
+    A barcode can have one of each kind. `hours` is null while the detour lasts, and where a wrong
+    clock puts its end before its start.
+    """
     detours = [
         F.struct(
             F.lit(detour.kind).alias("kind"),

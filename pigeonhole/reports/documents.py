@@ -62,7 +62,11 @@ def history_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Show what retention will remove on each day; overdue documents count on the as-of day."""
+    """Show what retention will remove on each day; overdue documents count on the as-of day.
+
+    `undelivered` documents would be lost to tracing with their piece still under way. `remaining`
+    is the size of the table after that day if nothing is added.
+    """
     dated = F.col(RETENTION.date_column)
     expiry = F.greatest(F.date_add(dated, RETENTION.period.days), day_of(instant(as_of)))
     arrived = F.exists(document_statuses(), lambda s: normalized(s).isin(*FINAL_STATUSES))

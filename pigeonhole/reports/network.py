@@ -12,14 +12,18 @@ from pigeonhole.operators.graph import page_rank, shortest_paths
 from pigeonhole.operators.ordered import previous, top_per_group
 from pigeonhole.operators.quantiles import lower_median, percentile, rank_values
 from pigeonhole.operators.skew import reusable
-from pigeonhole.reports.progress import TRAVEL_ORDER, journeys, legs, moves
 from pigeonhole.sources.datasets import read_scans
+from pigeonhole.tracking import TRAVEL_ORDER, journeys, legs, moves
 
 LANE = ["from_site", "to_site"]
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how pieces pass from one delivery status to the next, and how long each step takes."""
+    """Count how pieces pass from one delivery status to the next, and how long each step takes.
+
+    A step is two successive scans of a barcode by scan time. `share` is among the steps that leave
+    the same status.
+    """
     same_start = Window.partitionBy("from_status")
     return (
         legs(read_scans(spark, data_dir), "delivery_status")
@@ -37,7 +41,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the volume and the exact travel time percentiles of each pair of successive sites."""
+    """Give the volume and the exact travel time percentiles of each pair of successive sites.
+
+    Lanes have a direction. A looping piece adds to `moves` each time, but to `pieces` once.
+    """
     travelled = reusable(moves(read_scans(spark, data_dir)))
     volumes = travelled.groupBy(*LANE).agg(
         F.count("*").alias("moves"), F.count_distinct("imb").alias("pieces")
@@ -51,7 +58,11 @@ def site_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def looping_pieces(spark: SparkSession, data_dir: str, min_visits: int = 3) -> DataFrame:
-    """Detect pieces that keep coming back to a site. Returns and forwardings rightly do."""
+    """Detect pieces that keep coming back to a site. Returns and forwardings rightly do.
+
+    Successive scans at one site are one visit. Each piece is reported with its most visited site,
+    and with the time at which it came there for the `min_visits`th time.
+    """
     direct = read_scans(spark, data_dir).where("NOT is_returned AND NOT is_forwarded")
     visits = reusable(
         journeys(direct)
@@ -83,7 +94,11 @@ def looping_pieces(spark: SparkSession, data_dir: str, min_visits: int = 3) -> D
 def rank_sites(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Rank the sites by PageRank, with each lane weighted by its number of moves."""
+    """Rank the sites by PageRank, with each lane weighted by its number of moves.
+
+    A site scores high if much mail reaches it from other important sites, so the ranking shows
+    whose outage would be felt most. Scores sum to 1.
+    """
     scans = read_scans(spark, data_dir)
     sites = scans.select(site().alias("id")).distinct()
     lanes = moves(scans).groupBy(*LANE).count().toDF("src", "dst", "weight")
@@ -91,7 +106,11 @@ def rank_sites(
 
 
 def fastest_paths_from_hub(spark: SparkSession, data_dir: str, hub: str = "47310") -> DataFrame:
-    """Find the shortest travel time from the hub to every site, at each lane's median time."""
+    """Find the shortest travel time from the hub to every site, at each lane's median time.
+
+    It is what good routing could achieve, to hold real transit times against. Sites that no lane
+    leads to are left out.
+    """
     scans = read_scans(spark, data_dir)
     lanes = (
         rank_values(moves(scans), LANE, seconds_between("departed_at", "arrived_at"))

@@ -14,8 +14,8 @@ from pigeonhole.operators.ordered import in_order, previous, top_per_group
 from pigeonhole.operators.quantiles import rank_values
 from pigeonhole.operators.skew import MERGE_GROUP, in_merge_groups, reusable, salted_join
 from pigeonhole.plans.mail import DEFAULT_AS_OF, DEFAULT_PERIOD_START
-from pigeonhole.reports.progress import TRAVEL_ORDER, legs
 from pigeonhole.sources.datasets import read_scans
+from pigeonhole.tracking import TRAVEL_ORDER, legs
 
 WEEK = 7
 
@@ -71,7 +71,10 @@ def site_quiet_gaps(
     end: datetime = DEFAULT_AS_OF,
     count: int = 3,
 ) -> DataFrame:
-    """Find each site's longest silences between two scans, to spot scanner outages."""
+    """Find each site's longest silences between two scans, to spot scanner outages.
+
+    Only scans from `start` up to `end` count, which keeps wrong clocks from making up long gaps.
+    """
     time = F.col("scan_datetime")
     scans = read_scans(spark, data_dir).where((time >= instant(start)) & (time < instant(end)))
     gaps = (
@@ -87,7 +90,11 @@ def site_quiet_gaps(
 
 
 def site_slow_handovers(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
-    """Flag the scans after which a piece waited longer than `percent` of the waits at that site."""
+    """Flag the scans after which a piece waited longer than `percent` of the waits at that site.
+
+    A wait lasts until the piece's next scan. Each site is held to its own standard, so a site with
+    too few waits to have one flags nothing.
+    """
     waits = reusable(
         legs(read_scans(spark, data_dir), "delivery_scan_id", "site").select(
             "before.delivery_scan_id",

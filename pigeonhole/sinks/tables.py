@@ -105,6 +105,10 @@ class KeyedTable(Table):
             F.lit(version).cast("long").alias("_version"),
             F.lit(delete_when).cast("boolean").alias("_deleted"),
         )
+        if delete_when is not None:
+            # Of a deleted row only the key is written, so that expired data never reaches a file.
+            content = [name for name in self.schema.names if name not in self.keys]
+            stored = stored.withColumns({name: F.when(_is_kept(), F.col(name)) for name in content})
         saved = {**(properties or {}), "epoch": epoch}
         if version is not None:
             stored = latest_rows(stored, self.keys, "_version")
@@ -116,13 +120,13 @@ class KeyedTable(Table):
         self, keep: Transform | None = None, properties: Mapping[str, Any] | None = None
     ) -> None:
         """Write a new snapshot, with only the rows that pass the filter `keep`."""
-        rows = _without_deleted(self._newest(self._writes()))
+        rows = self._newest(self._writes()).where(_is_kept())
         rows = rows if keep is None else keep(rows)
         self._add_part(rows, after=[], folds=None, properties=properties)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return _without_deleted(self._newest(self._writes())).select(*self.schema.names)
+        return self._newest(self._writes()).where(_is_kept()).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all key columns.
@@ -134,7 +138,7 @@ class KeyedTable(Table):
         rows = self._scan(writes, self._stored)
         rows = _match(rows if within is None else rows.where(within), wanted, "left_semi")
         rows = self._winners(rows) if len(writes) > 1 else rows
-        return _without_deleted(rows).select(*self.schema.names)
+        return rows.where(_is_kept()).select(*self.schema.names)
 
     def written_schema(self) -> T.StructType:
         """The columns and types that the table's files really have."""
@@ -216,8 +220,8 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
-def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_deleted").eqNullSafe(True))
+def _is_kept() -> Column:
+    return ~F.col("_deleted").eqNullSafe(True)
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

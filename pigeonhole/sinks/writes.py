@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pigeonhole.folder import Folder
+from pigeonhole.plans.types import types_of
 from pigeonhole.scratch import write_parquet
 
 logger = logging.getLogger(__name__)
@@ -107,9 +108,17 @@ class Table:
         if given != self.schema.simpleString():
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {given}")
 
+    def _check_evolution(self) -> None:
+        """A table may gain columns, which are null in older files, but must keep its own."""
+        written = T.StructType.fromJson(self.properties().get("schema", {"fields": []}))
+        declared = types_of(self.schema.toNullable())
+        if changed := [f.name for f in written if declared.get(f.name) != f.dataType]:
+            raise TypeError(f"{self.path} cannot drop or retype {', '.join(changed)}")
+
     def _publish(
         self, rows: DataFrame, write: int, step: Step | None, properties: Mapping[str, Any]
     ) -> None:
+        self._check_evolution()
         saved = {**self.properties(), **properties}
         saved |= {"base": self.base, "schema": self.schema.toNullable().jsonValue()}
         if step is not None:

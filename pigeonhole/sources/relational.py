@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ class SourceTable:
         location: The connection URL or the path.
         options: Further reader options, such as `user`, or `dbtable` for another table name.
         connections: How many id ranges are fetched from a database at once.
+        ids_per_write: If set, a long extract lands in parts that span at most this many ids, and
+            one that is stopped resumes after the last finished part.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class SourceTable:
     kind: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    ids_per_write: int | None = None
 
     def read(self) -> DataFrame:
         """All rows, in the declared types. Filters on them are pushed to the source."""
@@ -46,22 +49,21 @@ class SourceTable:
     def read_above(self, cursor: int | None) -> DataFrame:
         """The rows whose id is above `cursor`, or all rows without one."""
         if self.kind == "jdbc":
-            rows = self.read_range(self.ids_above(cursor) or IdRange(0, 0))
+            rows = self.read_range(self._ids_above(cursor) or IdRange(0, 0))
         else:
             rows = self._files()
         return rows if cursor is None else rows.where(F.col(self.spec.id_column) > cursor)
 
-    def ids_above(self, cursor: int | None) -> IdRange | None:
-        """The range of the ids above `cursor`, or of all ids without one; None if it is empty."""
-        id_column = self.spec.id_column
-        if self.kind == "jdbc":
-            newer = "" if cursor is None else f" WHERE {id_column} > {cursor:d}"
-            bounds = f"MIN({id_column}) AS low_id, MAX({id_column}) AS high_id"
-            found = self._database(f"(SELECT {bounds} FROM {self._table}{newer}) ids").load()
-        else:
-            found = self.read_above(cursor).agg(F.min(id_column), F.max(id_column))
-        low, high = found.first()
-        return None if low is None else IdRange(int(low), int(high))
+    def ranges_above(self, cursor: int | None) -> Iterator[IdRange]:
+        """Successive ranges that cover the ids now above `cursor`. Gaps in between are skipped."""
+        ids = self._ids_above(cursor)
+        while ids and self.ids_per_write and ids.high - ids.low >= self.ids_per_write:
+            part = IdRange(ids.low, ids.low + self.ids_per_write - 1)
+            yield part
+            rest = self._ids_above(part.high)
+            ids = IdRange(rest.low, ids.high) if rest and rest.low <= ids.high else None
+        if ids:
+            yield ids
 
     def read_range(self, ids: IdRange) -> DataFrame:
         """The rows in a fixed range of ids, so that a retried task sees no newer inserts."""
@@ -78,6 +80,18 @@ class SourceTable:
             rows = self._files()
         return rows.where(F.col(self.spec.id_column).between(*ids))
 
+    def _ids_above(self, cursor: int | None) -> IdRange | None:
+        """The range of the ids above `cursor`, or of all ids without one; None if it is empty."""
+        id_column = self.spec.id_column
+        if self.kind == "jdbc":
+            newer = "" if cursor is None else f" WHERE {id_column} > {cursor:d}"
+            bounds = f"MIN({id_column}) AS low_id, MAX({id_column}) AS high_id"
+            found = self._database(f"(SELECT {bounds} FROM {self._table}{newer}) ids").load()
+        else:
+            found = self.read_above(cursor).agg(F.min(id_column), F.max(id_column))
+        low, high = found.first()
+        return None if low is None else IdRange(int(low), int(high))
+
     @property
     def _table(self) -> str:
         return self.options.get("dbtable", self.spec.name)

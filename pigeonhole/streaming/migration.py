@@ -133,7 +133,10 @@ def keep_migrating(
 def stream_compact_mailpieces(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream the mailpiece log into a table of the latest values per barcode, and return it."""
+    """Stream the mailpiece log into a table of the latest values per barcode, and return it.
+
+    Each field keeps its last value that was not null, so a partial record never erases anything.
+    """
     with StreamRun(spark, state_dir) as run:
         table = keep_compacted(run, open_log(spark, data_dir, "mailpiece_log"))
     return table.read()
@@ -142,7 +145,10 @@ def stream_compact_mailpieces(
 def stream_rollup_scans(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream the scan log into a table of summaries and histories per barcode, and return it."""
+    """Stream the scan log into a table of summaries and histories per barcode, and return it.
+
+    The result is that of `rollup_scans` in the order of the log, with redelivered scans kept.
+    """
     with StreamRun(spark, state_dir) as run:
         table = keep_scan_summaries(run, open_log(spark, data_dir, "scan_log"))
     return scans_as_json(table.read())
@@ -151,7 +157,11 @@ def stream_rollup_scans(
 def stream_denormalize(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Join both logs into a changelog of documents, and return the last version of each."""
+    """Join both logs into a changelog of documents, and return the last version of each.
+
+    A barcode is published once its piece has arrived, and again with every later record. Times stay
+    epoch milliseconds and nothing expires; both are left to the sink.
+    """
     with StreamRun(spark, state_dir) as run:
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_publishing(run, *open_source_logs(spark, data_dir), changelog)
@@ -166,7 +176,11 @@ def migrate_continuous(
     as_of: datetime = DEFAULT_AS_OF,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Bring a copy of the stored documents up to date from both logs, and return it."""
+    """Bring a copy of the stored documents up to date from both logs, and return it.
+
+    A logged barcode's document replaces the stored one whole. Other stored documents stay until
+    they expire. Every version also goes to a changelog in the state folder.
+    """
     with StreamRun(spark, state_dir) as run:
         target = copy_of_documents(spark, data_dir, run.state_dir)
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")

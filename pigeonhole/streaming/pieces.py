@@ -201,7 +201,11 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
 def stream_outcome_counts(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream both logs into counts of pieces per latest status; return them with their shares."""
+    """Stream both logs into counts of pieces per latest status; return them with their shares.
+
+    Statuses count as they are written. A piece without scans is under `NO_SCANS`, and scans count
+    only once their piece has arrived.
+    """
     with StreamRun(spark, state_dir) as run:
         table = keep_outcome_counts(run, *open_source_logs(spark, data_dir))
     counts = table.read()
@@ -211,7 +215,11 @@ def stream_outcome_counts(
 def stream_return_notices(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Raise one notice per returned piece from the scan log, and return all notices."""
+    """Raise one notice per returned piece from the scan log, and return all notices.
+
+    A notice describes the first scan that shows the piece on its way back, and names the recipient
+    so that the address can be corrected. It is raised even if the source does not know the piece.
+    """
     with StreamRun(spark, state_dir) as run:
         scan_log = open_log(spark, data_dir, "scan_log")
         notices = keep_return_notices(run, scan_log, open_source(spark, data_dir, MAILPIECES))
@@ -221,7 +229,11 @@ def stream_return_notices(
 def stream_first_scan_confirmations(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Confirm from both logs which pieces entered the mail by their print deadline."""
+    """Confirm from both logs which pieces entered the mail by their print deadline.
+
+    The proof is a piece's earliest scan from its statement time to that deadline. A corrected piece
+    can move or withdraw its confirmation, however much later the correction comes.
+    """
     with StreamRun(spark, state_dir) as run:
         confirmations = keep_confirmations(run, *open_source_logs(spark, data_dir))
     return confirmations.read()
@@ -230,7 +242,11 @@ def stream_first_scan_confirmations(
 def stream_overdue_alerts(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Follow both logs, and return the overdue alerts that are open at their end."""
+    """Follow both logs, and return the overdue alerts that are open at their end.
+
+    An alert closes when the piece arrives anywhere, even back at the sender, or when its deadline
+    is postponed.
+    """
     with StreamRun(spark, state_dir) as run:
         alerts = keep_overdue_alerts(run, *open_source_logs(spark, data_dir))
     return alerts.read()

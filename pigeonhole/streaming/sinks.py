@@ -71,7 +71,11 @@ def watch(run: StreamRun, log: LogSource, condition: Column, count: int) -> Keye
 def sink_upsert_documents(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Apply the changelog of documents to a copy of the stored ones, and return that copy."""
+    """Apply the changelog of documents to a copy of the stored ones, and return that copy.
+
+    The last version of each barcode replaces the stored document, with its three times turned into
+    dates. The sink deletes nothing; that is left to `sink_expire`.
+    """
     with StreamRun(spark, state_dir) as run:
         target = copy_of_documents(spark, data_dir, run.state_dir)
         keep_upserting(run, open_log(spark, data_dir, "document_log"), target, DOCUMENT_TRANSFORMS)
@@ -81,7 +85,10 @@ def sink_upsert_documents(
 def sink_mirror_mailpieces(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream the mailpiece log into a flat copy of its table, and return that copy."""
+    """Stream the mailpiece log into a flat copy of its table, and return that copy.
+
+    Each id has its last record, whole and in wire types. Mirrors never expire.
+    """
     with StreamRun(spark, state_dir) as run:
         mirror = keep_mirror(run, open_log(spark, data_dir, "mailpiece_log"), MAILPIECES.id_column)
     return mirror.read()
@@ -99,7 +106,10 @@ def sink_mirror_scans(
 def stream_dedup_scans(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Turn the at-least-once scan log into a typed table that holds each scan once."""
+    """Turn the at-least-once scan log into a typed table that holds each scan once.
+
+    The first record of an id wins, even if a later one differs. Records without an id are all kept.
+    """
     with StreamRun(spark, state_dir) as run:
         table = keep_distinct_scans(run, open_log(spark, data_dir, "scan_log"))
     return table.read().drop("unidentified")

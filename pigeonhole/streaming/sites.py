@@ -95,7 +95,10 @@ def keep_sessions(run: StreamRun, scan_log: LogSource, gap: timedelta = SESSION_
 def stream_site_hourly(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream the scan log into hourly counts per site, and return them."""
+    """Stream the scan log into hourly counts per site, and return them.
+
+    Hours go by the scanner's clock. A redelivered scan is not counted again.
+    """
     with StreamRun(spark, state_dir) as run:
         hours = keep_hourly_counts(run, open_log(spark, data_dir, "scan_log"))
     return hours.read()
@@ -104,7 +107,10 @@ def stream_site_hourly(
 def stream_site_sessions(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Stream the scan log into each site's sessions of continuous scanning, and return them."""
+    """Stream the scan log into each site's sessions of continuous scanning, and return them.
+
+    A pause of more than half an hour ends a session, so sessions show when a site was at work.
+    """
     with StreamRun(spark, state_dir) as run:
         sessions = keep_sessions(run, open_log(spark, data_dir, "scan_log"))
     return sessions.read().withColumnsRenamed({"first": "first_scan_at", "last": "last_scan_at"})

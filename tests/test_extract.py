@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -81,6 +82,13 @@ def test_polls_resume_and_never_look_below_their_cursor(scan_table, scan_log, de
     assert scan_log().path.endswith("/source-delivery_scans")
 
 
+def test_a_long_poll_lands_in_parts_and_skips_gaps(scan_table, scan_log, despite_crashes):
+    ids = [1, 2, 3, 4, 10**12, 10**12 + 2, 10**15]
+    source = replace(scan_table(*(scan(row_id, "a") for row_id in ids)), ids_per_write=3)
+    assert despite_crashes(lambda: extract.poll(source, scan_log())).count() == 4
+    assert (logged_ids(scan_log()), scan_log().last_write()) == (ids, 4)
+
+
 def test_offsets_rise_even_if_ids_span_all_64_bits(scan_table, scan_log):
     ids = [-(2**63), 0, 2**63 - 1]
     extract.poll(scan_table(*(scan(row_id, "a") for row_id in ids)), scan_log())

@@ -84,6 +84,15 @@ def test_tables_refuse_what_does_not_belong_in_them(spark, keyed, rows, tmp_path
         AppendTable(spark, tmp_path, SCHEMA)
 
 
+def test_a_table_can_gain_a_column_but_not_lose_it(spark, keyed, rows):
+    keyed.upsert(rows(a=1))
+    wider = KeyedTable(spark, keyed.path, struct(key=TEXT, value=LONG, note=TEXT), ["key"])
+    wider.upsert(rows(b=2).withColumn("note", F.lit("new")))
+    assert values(wider.read()) == [("a", 1, None), ("b", 2, "new")]
+    with pytest.raises(TypeError, match="cannot drop or retype note"):
+        keyed.rewrite()
+
+
 def test_an_upsert_replaces_inserts_and_deletes_whole_rows(keyed, rows):
     keyed.upsert(rows(a=1, b=2, c=3))
     before = keyed.read()
@@ -91,6 +100,7 @@ def test_an_upsert_replaces_inserts_and_deletes_whole_rows(keyed, rows):
     assert values(keyed.read()) == [("a", None), ("c", 3), ("d", 4)]
     assert values(keyed.lookup(rows(a=0, b=0, x=0).select("key"))) == [("a", None)]
     assert values(before, "value") == [1, 2, 3]
+    assert -1 not in values(keyed.spark.read.parquet(keyed.path), "value")
 
 
 def test_versions_decide_until_a_write_without_them_overrides(spark, keyed, rows):
