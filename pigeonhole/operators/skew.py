@@ -34,11 +34,21 @@ def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads would fit in one slice, by Spark's own size estimates."""
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` reads. A source that does not know its size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= _min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads would fit in one slice."""
+    return _input_bytes(rows) <= _min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is small, and its input within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return is_small(rows) and _input_bytes(rows) <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -70,8 +80,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slices = min(spark._jconf.numShufflePartitions() * _SLICES_PER_PARTITION, _MAX_SLICES)
     slice_rows = max(rows.count() // slices, _min_slice_rows(spark))
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = materialize(
@@ -114,11 +123,14 @@ def salted_join(
 ) -> DataFrame:
     """Join many `rows` per key to the few of `lookup`, without sending a hot key to one task.
 
-    A hot key's rows are salted by the hash of `spread_by`, an id, so a retried task salts them
-    the same way. Only the `lookup` rows of hot keys are repeated, once per salt.
+    A `lookup` that is known to be small is broadcast. Otherwise a hot key's rows are salted by the
+    hash of `spread_by`, an id, so a retried task salts them the same way, and only the `lookup`
+    rows of hot keys are repeated, once per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = _find_hot_keys(rows, keys, [spread_by])
     if hot is None:
         return rows.join(lookup, list(keys), how)

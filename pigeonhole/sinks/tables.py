@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import Transform, stack
+from pigeonhole.operators.skew import salted_join
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
 from pigeonhole.sinks.writes import Step, Table, is_table_folder
 
@@ -136,7 +137,11 @@ class KeyedTable(Table):
         """
         writes = self._writes()
         rows = self._scan(writes, self._stored)
-        rows = _match(rows if within is None else rows.where(within), wanted, "left_semi")
+        rows = rows if within is None else rows.where(within)
+        if unmatched := [key for key in self.keys if key not in wanted.columns]:
+            rows = salted_join(rows, wanted, wanted.columns, unmatched[-1], "left_semi")
+        else:
+            rows = _match(rows, wanted, "left_semi")
         rows = self._winners(rows) if len(writes) > 1 else rows
         return rows.where(_is_kept()).select(*self.schema.names)
 

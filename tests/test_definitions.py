@@ -16,6 +16,7 @@ SPREADING = [
     "migrate_backfill",
     "migrate_in_pages",
     "migrate_orders",
+    "migrate_catch_up",
     "rollup_scans",
     "customer_documents",
     "load_scans",

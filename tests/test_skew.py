@@ -11,7 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import latest
+from pigeonhole.functions.rules import first_match
 from pigeonhole.operators import ordered
+from pigeonhole.operators.frequent import heavy_keys
 from pigeonhole.operators.nest import roll_up
 from pigeonhole.operators.quantiles import lower_median, percentile, rank_values
 from pigeonhole.operators.sessions import merge_spans, spans_of
@@ -19,7 +21,7 @@ from pigeonhole.operators.skew import SLICE, salted_join, slice_hot_groups
 from pigeonhole.scratch import materialize
 from pigeonhole.session import default_settings
 from tests.sample_data import hours
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, plan_of, values
 
 ROWS = 3_000
 
@@ -98,6 +100,22 @@ def test_a_salted_join_sends_a_hot_key_to_every_task(spark, skewed, tiny_slices)
         assert joined.select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
+    lookup = skewed.select("key").distinct()
+    assert "BroadcastHashJoin" in plan_of(salted_join(skewed, lookup, ["key"], "place"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "Broadcast" not in plan_of(salted_join(skewed, lookup, ["key"], "place"))
+
+
+def test_heavy_keys_are_found_among_more_keys_than_the_sketches_hold(spark):
+    keys = {"spread": "id % 100 = 0", "bunched": "id < 2021", "nearly": "id > 197980"}
+    key = first_match({name: F.expr(rule) for name, rule in keys.items()})
+    rows = spark.range(200_000, numPartitions=5)
+    rows = rows.select(F.coalesce(key, F.col("id").cast("string")).alias("key"))
+    expected = [("bunched", 2_000, 200_000), ("spread", 2_000, 200_000)]
+    assert values(heavy_keys(rows, "key", 0.01)) == expected
+
+
 def test_salting_refuses_joins_that_it_would_change(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["key"], "place", "full")
