@@ -17,12 +17,14 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         SHARED_FOLDER_SETTING: str(folder / "shared"),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

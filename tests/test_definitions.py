@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from pigeonhole.catalog import ready_made_queries
 from pigeonhole.definitions import defined_names
+from pigeonhole.operators.skew import SLICE_ROWS_SETTING
 from tests.support import assert_same_rows, defined_rows, shared_tables
 
 QUERIES = ready_made_queries()
@@ -37,32 +41,48 @@ SPREADING = [
     "stream_first_scan_confirmations",
 ]
 
+CASES = [
+    *((name, "shared") for name in DEFINED),
+    *((name, "awkward") for name in DEFINED),
+    *((name, "hot") for name in SPREADING),
+]
 
-def check(spark, data_dir: str, name: str) -> None:
-    expected = defined_rows(data_dir, name)
-    assert expected.num_rows, "the tables should give this query something to return"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir) -> dict[str, str]:
+    shared_dir = shared_tables("sf0.01")
+    return {"shared": shared_dir, "awkward": awkward_dir, "hot": awkward_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_shared_tables(spark, name):
-    check(spark, shared_tables("sf0.01"), name)
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected cases side by side, since a query on small tables mostly waits."""
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+    def run(name: str, tables: str) -> pa.Table:
+        session = spark.newSession()
+        if tables == "hot":
+            session.conf.set(SLICE_ROWS_SETTING, "3")
+        return QUERIES[name](session, folders[tables]).toArrow()
 
+    # PySpark cannot start its very first stream from two threads at once.
+    run("stream_watch_key", "empty")
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", SPREADING)
-def test_with_hot_keys_spread_over_tasks(spark, awkward_dir, tiny_slices, name):
-    check(spark, awkward_dir, name)
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_a_query_gives_the_defined_rows(results, folders, name, tables):
+    expected = defined_rows(folders[tables], name)
+    assert expected.num_rows, "the tables should give this query something to return"
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in QUERIES])
+def test_a_query_copes_without_rows(results, folders, name, tables):
+    result = results[name, tables].result()
     if name in DEFINED:
-        assert_same_rows(result, defined_rows(empty_dir, name))
+        assert_same_rows(result, defined_rows(folders[tables], name))
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0
