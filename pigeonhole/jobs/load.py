@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.rules import first_match
 from pigeonhole.functions.times import nearest_second
 from pigeonhole.operators.constraints import first_violation
+from pigeonhole.operators.convert import stack
 from pigeonhole.operators.ordered import number_rows
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import INTAKES, request_schema
@@ -23,36 +23,51 @@ from pigeonhole.sources.datasets import read_pieces, read_table, table_path
 INSERTED = "inserted"
 
 
+def _reject_unless(checked: DataFrame, marker: str, verdict: str) -> DataFrame:
+    """Give `verdict` to the requests without one so far whose column `marker` is null."""
+    failed = F.when(F.col(marker).isNull(), verdict)
+    return checked.withColumn("verdict", F.coalesce("verdict", failed)).drop(marker)
+
+
+def _check_foreign_key(checked: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    known = parents.select(key, F.lit(True).alias("_known")).distinct()
+    joined = salted_join(checked, known, [key], "request_id", "left")
+    return _reject_unless(joined, "_known", f"unknown_{key}")
+
+
+def _check_unique_key(checked: DataFrame, key: str, existing: DataFrame) -> DataFrame:
+    first_claims = (
+        checked.where(F.col("verdict").isNull())
+        .groupBy(key)
+        .agg(F.min("request_id").alias("request_id"))
+        .join(existing, key, "left_anti")
+        .select("request_id", F.lit(True).alias("_first"))
+    )
+    joined = checked.join(first_claims, "request_id", "left")
+    return _reject_unless(joined, "_first", f"duplicate_{key}")
+
+
 def decide(
     requests: DataFrame, spec: TableSpec, existing: DataFrame, parents: DataFrame | None = None
 ) -> DataFrame:
     """Add to each distinct request its `verdict` and, if that is to insert it, its new id.
 
-    Ids continue those of `existing` without gaps, in request order. Of several valid requests
-    with the same unique key the first wins. `parents` holds the values of the foreign key.
+    Ids continue those of `existing` without gaps, in request order, and rows come sorted by them so
+    that a poll skips older files. Of several valid requests with the same unique key the first
+    wins. `parents` holds the values of the foreign key.
     """
     checked = requests.distinct().withColumn("verdict", first_violation(spec))
-    if key := spec.foreign_key:
+    if spec.foreign_key:
         if parents is None:
-            raise ValueError(f"loading {spec.name} needs the table that {key} refers to")
-        known = parents.select(key, F.lit(True).alias("_known")).distinct()
-        unknown = F.when(F.col("_known").isNull(), f"unknown_{key}")
-        checked = salted_join(reusable(checked), known, [key], "request_id", "left")
-        checked = checked.withColumn("verdict", F.coalesce("verdict", unknown)).drop("_known")
-    checked = materialize(checked)
-
-    accepted = checked.where(F.col("verdict").isNull())
-    if key := spec.unique_key:
-        earliest = accepted.groupBy(key).agg(F.min("request_id").alias("request_id"))
-        accepted = materialize(earliest.join(existing, key, "left_anti"))
-    highest = existing.agg(F.max(spec.id_column)).first()[0] or 0
-    ids = number_rows(accepted.select("request_id"), ["request_id"], spec.id_column, highest + 1)
+            raise ValueError(f"{spec.name} needs the table that {spec.foreign_key} refers to")
+        checked = _check_foreign_key(reusable(checked), spec.foreign_key, parents)
+    if spec.unique_key:
+        checked = _check_unique_key(reusable(checked), spec.unique_key, existing)
+    checked, accepted = materialize(checked), F.col("verdict").isNull()
 
-    numbered = F.col(spec.id_column).isNotNull()
-    outcome = first_match({INSERTED: numbered}, default=f"duplicate_{spec.unique_key}")
-    return checked.join(ids, "request_id", "left").withColumn(
-        "verdict", F.coalesce("verdict", outcome)
-    )
+    highest = existing.agg(F.max(spec.id_column)).first()[0] or 0
+    inserted = number_rows(checked.where(accepted), ["request_id"], spec.id_column, highest + 1)
+    return stack([inserted.withColumn("verdict", F.lit(INSERTED)), checked.where(~accepted)])
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ processed, and results are the same whatever the sample holds.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 SLICE = "_slice"
 MERGE_GROUP = "_merge_group"
 SLICE_ROWS_SETTING = "spark.pigeonhole.minSliceRows"
@@ -92,7 +95,10 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         .agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
     )
     most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
-    return _HotKeys(list(keys), cuts, most_cuts) if most_cuts else None
+    if not most_cuts:
+        return None
+    logger.info("the hottest %s holds about %d rows", ", ".join(keys), most_cuts * slice_rows)
+    return _HotKeys(list(keys), cuts, most_cuts)
 
 
 def slice_hot_groups(

@@ -45,9 +45,11 @@ def capture_gaps(rows: DataFrame, log: Log, table: TableSpec) -> DataFrame:
     """Each id on which a table and its log disagree, with the `finding` and both versions."""
     row_id, source, logged = F.col(table.id_column), F.col("source"), F.col("logged")
     values = F.struct(*table.values)
-    records = log.usable(table.id_column).select(row_id, "log_offset", values.alias("logged"))
-    versions = materialize(latest_rows(records, [table.id_column], "log_offset").drop("log_offset"))
-    cursor = versions.agg(F.max(row_id)).scalar()
+    records = materialize(
+        log.usable(table.id_column).select(row_id, "log_offset", values.alias("logged"))
+    )
+    versions = latest_rows(records, [table.id_column], "log_offset").drop("log_offset")
+    cursor = records.agg(F.max(row_id)).scalar()
     finding = first_match(
         {
             "missed": logged.isNull() & (row_id <= cursor),

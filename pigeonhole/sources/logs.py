@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pigeonhole.functions.times import time_of_millis
 from pigeonhole.operators.skew import is_small
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct
 from pigeonhole.sinks.tables import AppendTable
@@ -89,9 +90,8 @@ class TopicLog:
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The topic from its earliest offset. Batches are sized by the connector's `options`."""
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
-        sent = F.convert_timezone(None, F.lit("UTC"), "timestamp")
         return self.spark.readStream.load(format=self.format, **options).select(
             F.col("offset").alias("log_offset"),
-            sent.alias("appended_at"),
+            time_of_millis(F.unix_millis("timestamp")).alias("appended_at"),
             F.col("value").cast("string").alias("payload"),
         )
