@@ -11,7 +11,7 @@ from pigeonhole.functions.times import instant
 from pigeonhole.jobs.extract import Feed, open_feed, poll_all
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import documents_from_records, documents_from_tables
-from pigeonhole.operators.skew import can_broadcast, reusable, salted_join
+from pigeonhole.operators.matching import groups_with_keys
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
     DOCUMENT_SCHEMA,
@@ -51,12 +51,6 @@ def store(documents: DataFrame, target: Target, keep: Column | None = None) -> N
         target.rewrite(lambda rows: rows.where(keep))
 
 
-def _records_of(keys: DataFrame, log: Log, key: str) -> DataFrame:
-    """All records of some keys. Unless these are few, the log is decoded into a table first."""
-    records = log.usable(key) if can_broadcast(keys) else reusable(log.usable(key))
-    return salted_join(records, keys.toDF(key), [key], "log_offset", "left_semi")
-
-
 def catch_up(
     parents: Feed, children: Feed, target: KeyedTable, spec: DocumentSpec, keep: Column
 ) -> DataFrame:
@@ -77,7 +71,9 @@ def catch_up(
         return payloads.usable(records, log.payload, [key]).select(F.col(key).alias(spec.key))
 
     touched = materialize(stack(new_keys(log, key) for log, key in logs).distinct())
-    parent_records, child_records = (_records_of(touched, log, key) for log, key in logs)
+    parent_records, child_records = (
+        groups_with_keys(log.usable(key), touched.toDF(key), "log_offset") for log, key in logs
+    )
     rebuilt = materialize(documents_from_records(parent_records, child_records, spec))
     target.upsert(rebuilt, delete_when=~keep, properties={"followed": reached})
     return rebuilt.where(keep)

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import Transform, stack
-from pigeonhole.operators.skew import salted_join
+from pigeonhole.operators.matching import groups_with_keys, with_keys, without_keys
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
 from pigeonhole.sinks.writes import Step, Table, is_table_folder
 
@@ -139,9 +138,9 @@ class KeyedTable(Table):
         rows = self._scan(writes, self._stored)
         rows = rows if within is None else rows.where(within)
         if unmatched := [key for key in self.keys if key not in wanted.columns]:
-            rows = salted_join(rows, wanted, wanted.columns, unmatched[-1], "left_semi")
+            rows = groups_with_keys(rows, wanted, spread_by=unmatched[-1])
         else:
-            rows = _match(rows, wanted, "left_semi")
+            rows = with_keys(rows, wanted)
         rows = self._winners(rows) if len(writes) > 1 else rows
         return rows.where(_is_kept()).select(*self.schema.names)
 
@@ -201,10 +200,10 @@ class KeyedTable(Table):
         newer = self._scan(writes[1:], self._stored)
         touched = newer.select(*self.keys)
         if writes[0] > 0 and self.properties().get("versioned"):
-            newer = self._winners(newer.unionByName(_match(oldest, touched, "left_semi")))
+            newer = self._winners(newer.unionByName(with_keys(oldest, touched)))
         elif len(writes) > 2:
             newer = self._winners(newer)
-        return _match(oldest, touched, "left_anti").unionByName(newer)
+        return without_keys(oldest, touched).unionByName(newer)
 
 
 def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
@@ -227,10 +226,3 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def _is_kept() -> Column:
     return ~F.col("_deleted").eqNullSafe(True)
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the columns of `keys`, in which null matches null."""
-    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
-    return rows.join(renamed, same, how)

@@ -11,6 +11,7 @@ from pigeonhole.functions.numbers import floor_div, share_of_total
 from pigeonhole.functions.times import instant, time_of_millis
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import one_per_key
+from pigeonhole.operators.matching import with_keys
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT, MAILPIECES
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct, types_of
@@ -77,7 +78,7 @@ def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: SourceTable
 
     def raise_notices(batch: DataFrame, step: Step) -> None:
         new = materialize(first_arrivals(batch, notices).drop("displaced"))
-        returned = pieces.read().select(*recipient).join(new, "imb", "left_semi")
+        returned = with_keys(pieces.read().select(*recipient), new.select("imb"))
         notices.upsert(new.join(one_per_key(returned, MAIL_DOCUMENT), "imb", "left"), step=step)
 
     run.each_batch("return_notices", returns, raise_notices)

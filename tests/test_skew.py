@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import latest
 from pigeonhole.functions.rules import first_match
-from pigeonhole.operators import ordered
+from pigeonhole.operators import matching, ordered
 from pigeonhole.operators.frequent import heavy_keys
 from pigeonhole.operators.nest import roll_up
 from pigeonhole.operators.quantiles import lower_median, percentile, rank_values
@@ -116,6 +116,15 @@ def test_heavy_keys_are_found_among_more_keys_than_the_sketches_hold(spark):
     assert values(heavy_keys(rows, "key", 0.01)) == expected
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, ROWS), (2**21, ROWS / 10)])
+def test_a_bitmap_of_any_size_loses_no_match(skewed, tiny_slices, monkeypatch, words, most_rows):
+    monkeypatch.setattr(matching, "_BITMAP_WORDS", words)
+    chosen = "key IS NULL OR value < 10"
+    wanted = skewed.where(chosen).select("key", "place")
+    assert matching.likely_matches(skewed, wanted).count() <= most_rows
+    assert_same_rows(matching.with_keys(skewed, wanted), skewed.where(chosen))
+
+
 def test_salting_refuses_joins_that_it_would_change(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["key"], "place", "full")

@@ -51,13 +51,15 @@ def resume(spark, tmp_path):
 
 @pytest.mark.parametrize("name", RESUMABLE)
 def test_shuffled_batches_with_crashes_give_the_defined_rows(
-    resume, despite_crashes, awkward_dir, name
+    request, resume, despite_crashes, awkward_dir, name
 ):
     query, tables = ready_made_queries()[name], awkward_tables()
     first, second, third = ({log: tables[log][n::3] for log in PAYLOADS} for n in range(3))
     resume(query, **tables | first)
     unsent = iter([second])
     despite_crashes(lambda: resume(query, **next(unsent, {})))
+    # The last batch takes the route of large tables, without broadcasts and with hot keys.
+    request.getfixturevalue("tiny_slices")
     assert_same_rows(resume(query, **third), defined_rows(awkward_dir, name))
 
 
