@@ -69,7 +69,7 @@ def checksum(spark: SparkSession, args: Namespace) -> int:
 @command(option("imb"), EXAMINED, option("--page", type=int, default=0))
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Print the stored document of one barcode, or one page of it."""
-    found = read_rows(spark, args.target).where(F.col("imb") == args.imb)
+    found = read_rows(spark, args.target, within=F.col("imb") == args.imb)
     _print_json(found.where(F.col("page") == args.page) if "page" in found.columns else found, 1)
 
 

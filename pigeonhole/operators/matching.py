@@ -15,17 +15,18 @@ from pigeonhole.operators.skew import can_broadcast, reusable, salted_join
 _BITMAP_WORDS = 2**21
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All matching rows and a few others, by a broadcast bitmap of the wanted keys' hashes.
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that probably match and those that certainly do not, without a shuffle.
 
-    The bitmap has a fixed greatest size. More keys only make it less selective.
+    A bitmap of the wanted keys' hashes is broadcast. It has a fixed greatest size, and more keys
+    only make it less selective.
     """
     digest = F.xxhash64(*wanted.columns)
     word = F.shiftright(digest, 6).bitwiseAND(_BITMAP_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def _join_on_keys(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -38,16 +39,21 @@ def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The matching rows of a table that has few per key. Null matches null."""
     if can_broadcast(wanted):
         return _join_on_keys(rows, F.broadcast(wanted), "left_semi")
-    return _join_on_keys(likely_matches(rows, wanted), wanted, "left_semi")
+    likely, _ = sift(rows, wanted)
+    return _join_on_keys(likely, wanted, "left_semi")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _join_on_keys(rows, unwanted, "left_anti")
+    if can_broadcast(unwanted):
+        return _join_on_keys(rows, F.broadcast(unwanted), "left_anti")
+    likely, others = sift(rows, unwanted)
+    return others.unionByName(_join_on_keys(likely, unwanted, "left_anti"))
 
 
 def groups_with_keys(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
     """The matching rows of a table in which a key may be hot. Null matches nothing."""
     if not can_broadcast(wanted):
-        rows = reusable(likely_matches(rows, wanted))
+        likely, _ = sift(rows, wanted)
+        rows = reusable(likely)
     return salted_join(rows, wanted, wanted.columns, spread_by, "left_semi")

@@ -128,7 +128,7 @@ class KeyedTable(Table):
         """The current rows. Later writes do not change the returned frame."""
         return self._newest(self._writes()).where(_is_kept()).select(*self.schema.names)
 
-    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all key columns.
 
         `within`, a condition on key columns, lets the scan skip files. Both filters apply before
@@ -136,12 +136,13 @@ class KeyedTable(Table):
         """
         writes = self._writes()
         rows = self._scan(writes, self._stored)
-        rows = rows if within is None else rows.where(within)
-        if unmatched := [key for key in self.keys if key not in wanted.columns]:
-            rows = groups_with_keys(rows, wanted, spread_by=unmatched[-1])
-        else:
-            rows = with_keys(rows, wanted)
-        rows = self._winners(rows) if len(writes) > 1 else rows
+        if within is not None:
+            rows = rows.where(within)
+        if wanted is not None and writes:
+            rest = [key for key in self.keys if key not in wanted.columns]
+            rows = groups_with_keys(rows, wanted, rest[-1]) if rest else with_keys(rows, wanted)
+        if len(writes) > 1:
+            rows = self._winners(rows)
         return rows.where(_is_kept()).select(*self.schema.names)
 
     def written_schema(self) -> T.StructType:
@@ -196,7 +197,7 @@ class KeyedTable(Table):
         oldest = self._scan(writes[:1], self._stored)
         if len(writes) < 2:
             return oldest
-        # The oldest write is usually most of the table; its untouched rows are not regrouped.
+        # The oldest write is usually most of the table; its untouched rows only pass through.
         newer = self._scan(writes[1:], self._stored)
         touched = newer.select(*self.keys)
         if writes[0] > 0 and self.properties().get("versioned"):
@@ -217,11 +218,16 @@ def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
     return AppendTable(spark, path, schema)
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that some job has written, or those of plain Parquet."""
-    if is_table_folder(spark, path):
-        return open_table(spark, path).read()
-    return spark.read.parquet(str(path))
+def read_rows(spark: SparkSession, path: str, within: Column | None = None) -> DataFrame:
+    """The current rows of a table that some job has written, or those of plain Parquet.
+
+    `within`, a condition on key columns, finds a few rows without reading the whole table.
+    """
+    table = open_table(spark, path) if is_table_folder(spark, path) else None
+    if within is not None and isinstance(table, KeyedTable):
+        return table.lookup(within=within)
+    rows = table.read() if table else spark.read.parquet(str(path))
+    return rows if within is None else rows.where(within)
 
 
 def _is_kept() -> Column:

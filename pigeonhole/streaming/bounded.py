@@ -70,8 +70,9 @@ class BoundedMigration:
             clock = advance_clock(saved.get("clock"), new)
             parent_clock = advance_clock(saved.get("parent_clock"), new.where("side = 'parent'"))
             clocks = {"clock": clock.isoformat(), "parent_clock": parent_clock.isoformat()}
+            # The target goes first: once the batch is held, a repeat would find its records twice.
+            self._rebuild(stack([new, held.lookup(new.select("key").distinct())]), clock, step)
             held.upsert(new, step=step, properties=clocks)
-            self._rebuild(held.lookup(new.select("key").distinct()), clock, step)
             if saved.get("forgotten_on") != clock.date().isoformat():
                 sweep_if_due(self.target, self.retention, clock)
                 self._forget(held, abandoned, clock, parent_clock)

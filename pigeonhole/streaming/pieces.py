@@ -110,28 +110,28 @@ def keep_confirmations(run: StreamRun, piece_log: LogSource, scan_log: LogSource
     confirmations = run.table("confirmations", schema, ["imb"])
 
     def confirm(events: DataFrame, step: Step) -> None:
-        new_scans = events.where(F.col("scan_datetime").isNotNull())
-        sightings.upsert(new_scans, version=earliest_first(), step=step)
+        new_scans = events.where(F.col("scan_datetime").isNotNull()).select(*scans.columns)
         touched = materialize(
             stack([events, windows.lookup(events.select("imb").distinct())])
             .groupBy("imb")
             .agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
         )
-        windows.upsert(touched, step=step)
-        confirmed = _confirming_scans(touched, sightings)
+        period = touched.agg(F.min("opens.millis"), F.max("closes.millis")).first()
+        earlier = sightings.lookup(touched.select("imb"), F.col("scan_datetime").between(*period))
+        confirmed = _confirming_scans(touched, stack([new_scans, reusable(earlier)]))
         confirmations.upsert(confirmed, delete_when=F.col("scan_offset").isNull(), step=step)
+        windows.upsert(touched, step=step)
+        sightings.upsert(new_scans, version=earliest_first(), step=step)
 
     run.each_batch("confirmations", stack([pieces, scans]), confirm, reused=True)
     return confirmations
 
 
-def _confirming_scans(windows: DataFrame, sightings: KeyedTable) -> DataFrame:
+def _confirming_scans(windows: DataFrame, scans: DataFrame) -> DataFrame:
     """A confirmation for each of `windows`, with null columns where no scan lies inside it."""
     time, opens, closes = F.col("scan_datetime"), F.col("opens.millis"), F.col("closes.millis")
-    earliest, last = windows.agg(F.min(opens), F.max(closes)).first()
-    candidates = reusable(sightings.lookup(windows.select("imb"), time.between(earliest, last)))
     first_inside = (
-        salted_join(candidates, windows, ["imb"], "log_offset")
+        salted_join(scans, windows, ["imb"], "log_offset")
         .where(time.between(opens, closes))
         .groupBy("imb")
         .agg(F.min(F.struct(time, "log_offset", "scan_zipcode")).alias("scan"))

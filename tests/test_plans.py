@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pigeonhole.catalog import ready_made_queries
 from pigeonhole.jobs.migrate import replay
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT
 from pigeonhole.session import default_settings
+from pigeonhole.sinks.tables import read_rows
 from pigeonhole.sources.datasets import copy_of_documents, open_source_logs, read_documents
 from tests.support import plan_of
 
@@ -79,6 +81,6 @@ def test_a_key_reaches_every_scan_of_a_table_with_changes(spark, awkward_dir):
     target = copy_of_documents(spark, awkward_dir)
     for _ in range(2):
         target.upsert(read_documents(spark, awkward_dir))
-    lookup = plan_of(target.read().where("imb = 'abc'"))
+    lookup = plan_of(read_rows(spark, target.path, within=F.col("imb") == "abc"))
     pushed = re.findall("PushedFilters: .*", lookup)
     assert pushed and all("(imb,abc)" in filters for filters in pushed)

@@ -121,8 +121,9 @@ def test_a_bitmap_of_any_size_loses_no_match(skewed, tiny_slices, monkeypatch, w
     monkeypatch.setattr(matching, "_BITMAP_WORDS", words)
     chosen = "key IS NULL OR value < 10"
     wanted = skewed.where(chosen).select("key", "place")
-    assert matching.likely_matches(skewed, wanted).count() <= most_rows
+    assert matching.sift(skewed, wanted)[0].count() <= most_rows
     assert_same_rows(matching.with_keys(skewed, wanted), skewed.where(chosen))
+    assert_same_rows(matching.without_keys(skewed, wanted), skewed.exceptAll(skewed.where(chosen)))
 
 
 def test_salting_refuses_joins_that_it_would_change(skewed):
