@@ -35,8 +35,7 @@ class AppendTable(Table):
         if self.has_applied(step):
             return
         self._check_types(rows)
-        rows = rows.select(*self.schema.names)
-        self._publish(rows, self.last_write() + 1, step, properties or {})
+        self._publish(rows.select(*self.schema.names), step, properties or {})
 
     def read(self) -> DataFrame:
         """All rows, as of now. Later writes do not change the returned frame."""
@@ -173,12 +172,11 @@ class KeyedTable(Table):
         step: Step | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        write = self.last_write() + 1
         # What comes first is the snapshot, which is never folded.
-        parts = [*after, (write, folds if after else None)]
+        parts = [*after, (self.last_write() + 1, folds if after else None)]
         saved = {**(properties or {}), "keys": self.keys, "parts": parts}
         # Sorted files let Parquet's statistics answer a lookup by key from a few pages.
-        self._publish(rows.sortWithinPartitions(*self.keys), write, step, saved)
+        self._publish(rows.sortWithinPartitions(*self.keys), step, saved)
 
     def _fold_changes(self) -> None:
         """Combine every 16 sets of changes of a size, so that a stream leaves few of them."""

@@ -52,6 +52,9 @@ def is_table_folder(spark: SparkSession, path: str) -> bool:
 class Table:
     """A folder of writes, numbered from 1 without gaps. The first write creates it.
 
+    An object sees the table as it was when opened, and its own writes. If another job writes
+    meanwhile, this one's next write fails instead of building on a cursor that is out of date.
+
     `base` names existing Parquet data that a new table starts from, and counts as write 0. It is
     only ever read, so a working copy of a large table costs nothing. The table remembers it.
     """
@@ -65,28 +68,27 @@ class Table:
         self.path = self._folder.path
         self._last_write = max(self._listed_writes(), default=0)
         self._own_writes: set[int] = set()
-        self.base = self.properties().get("base", base and str(base))
+        self._properties = self._read_properties() if self._last_write else {}
+        self.base = self._properties.get("base", base and str(base))
 
     def last_write(self) -> int:
         """The number of the newest write; 0 before the first."""
-        while self._folder.has(_name(self._last_write + 1)):
-            self._last_write += 1
         return self._last_write
 
     def is_new(self) -> bool:
         """Whether the table has neither a base nor a write."""
-        return self.base is None and self.last_write() == 0
+        return self.base is None and self._last_write == 0
 
-    def properties(self) -> dict[str, Any]:
+    def properties(self) -> Mapping[str, Any]:
         """The values that writers have saved together with their rows."""
-        write = self.last_write()
-        if write == 0:
-            return {}
-        return json.loads(self._folder.read_text(f"{_name(write)}/{_PROPERTIES_FILE}"))
+        return self._properties
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether this step, or a later one of the same writer, is already in the table."""
-        return step is not None and self.properties().get(f"step:{step.writer}", -1) >= step.number
+        return step is not None and self._properties.get(f"step:{step.writer}", -1) >= step.number
+
+    def _read_properties(self) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"{_name(self._last_write)}/{_PROPERTIES_FILE}"))
 
     def _listed_writes(self) -> list[int]:
         matches = [_WRITE_NAME.fullmatch(name) for name in self._folder.visible_names()]
@@ -110,24 +112,23 @@ class Table:
 
     def _check_evolution(self) -> None:
         """A table may gain columns, which are null in older files, but must keep its own."""
-        written = T.StructType.fromJson(self.properties().get("schema", {"fields": []}))
+        written = T.StructType.fromJson(self._properties.get("schema", {"fields": []}))
         declared = types_of(self.schema.toNullable())
         if changed := [f.name for f in written if declared.get(f.name) != f.dataType]:
             raise TypeError(f"{self.path} cannot drop or retype {', '.join(changed)}")
 
-    def _publish(
-        self, rows: DataFrame, write: int, step: Step | None, properties: Mapping[str, Any]
-    ) -> None:
+    def _publish(self, rows: DataFrame, step: Step | None, properties: Mapping[str, Any]) -> None:
         self._check_evolution()
-        saved = {**self.properties(), **properties}
+        saved = {**self._properties, **properties}
         saved |= {"base": self.base, "schema": self.schema.toNullable().jsonValue()}
         if step is not None:
             saved[f"step:{step.writer}"] = step.number
-        hidden = f"_writing-{uuid.uuid4().hex}"
+        write, hidden = self._last_write + 1, f"_writing-{uuid.uuid4().hex}"
         write_parquet(rows, f"{self.path}/{hidden}")
         self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
         if not self._folder.rename(hidden, _name(write)):
             raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
+        self._last_write, self._properties = write, saved
         self._own_writes.add(write)
         logger.info("published %s/%s", self.path, _name(write))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.operators.compact import latest_rows
+from pigeonhole.operators.skew import reusable
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
@@ -62,6 +63,7 @@ def add_counts(changes: DataFrame, totals: KeyedTable, step: Step) -> None:
     sums = [F.sum(name).alias(name) for name in counts]
     updated = changes.groupBy(*totals.keys).agg(*sums)
     if not totals.is_new():
+        updated = reusable(updated)
         updated = updated.unionByName(totals.lookup(updated.select(*totals.keys)))
         updated = updated.groupBy(*totals.keys).agg(*sums)
     totals.upsert(updated, delete_when=F.col(counts[0]) == 0, step=step)

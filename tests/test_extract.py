@@ -13,6 +13,7 @@ from pigeonhole.jobs.recover import redrive, redrive_scan_log, resend_missed
 from pigeonhole.operators.convert import wire_schema
 from pigeonhole.plans.mail import MAILPIECES, SCANS
 from pigeonhole.sinks.tables import AppendTable
+from pigeonhole.sinks.writes import ConcurrentWriteError
 from pigeonhole.sources.relational import IdRange, SourceTable
 from tests.sample_data import START, hours, piece, record, scan, wire, write_tables
 from tests.support import assert_same_rows, frame, plan_of, shared_tables, sql_rows, values
@@ -82,6 +83,14 @@ def test_polls_resume_and_never_look_below_their_cursor(scan_table, scan_log, de
     assert scan_log().path.endswith("/source-delivery_scans")
 
 
+def test_a_second_poller_on_one_log_fails_instead_of_doubling_rows(scan_table, scan_log):
+    source, first, second = scan_table(scan(1, "a")), scan_log(), scan_log()
+    extract.poll(source, first)
+    with pytest.raises(ConcurrentWriteError):
+        extract.poll(source, second)
+    assert logged_ids(scan_log()) == [1]
+
+
 def test_a_long_poll_lands_in_parts_and_skips_gaps(scan_table, scan_log, despite_crashes):
     ids = [1, 2, 3, 4, 10**12, 10**12 + 2, 10**15]
     source = replace(scan_table(*(scan(row_id, "a") for row_id in ids)), ids_per_write=3)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.plans.types import LONG, TEXT, struct
 from pigeonhole.scratch import discarding_intermediates, materialize, shared_folder
-from pigeonhole.sinks import tables, writes
+from pigeonhole.sinks import tables
 from pigeonhole.sinks.external import CatalogTarget, ConnectorTarget
 from pigeonhole.sinks.tables import AppendTable, KeyedTable, open_table, read_rows
 from pigeonhole.sinks.writes import ConcurrentWriteError, Step
@@ -60,18 +60,11 @@ def test_a_step_is_applied_once_per_writer(growing, rows):
     assert values(growing.read(), "value") == [0, 1]
 
 
-def test_of_two_simultaneous_writers_the_slower_fails(spark, growing, rows, monkeypatch):
-    write = writes.write_parquet
-
-    def overtaken(*arguments):
-        monkeypatch.undo()
-        AppendTable(spark, growing.path, SCHEMA).append(rows(fast=1))
-        write(*arguments)
-
-    monkeypatch.setattr(writes, "write_parquet", overtaken)
+def test_a_writer_that_was_overtaken_fails_and_changes_nothing(spark, growing, rows):
+    AppendTable(spark, growing.path, SCHEMA).append(rows(fast=1))
     with pytest.raises(ConcurrentWriteError):
         growing.append(rows(slow=1))
-    assert values(growing.read(), "key") == ["fast"]
+    assert values(read_rows(spark, growing.path), "key") == ["fast"]
 
 
 def test_tables_refuse_what_does_not_belong_in_them(spark, keyed, rows, tmp_path):
@@ -90,7 +83,7 @@ def test_a_table_can_gain_a_column_but_not_lose_it(spark, keyed, rows):
     wider.upsert(rows(b=2).withColumn("note", F.lit("new")))
     assert values(wider.read()) == [("a", 1, None), ("b", 2, "new")]
     with pytest.raises(TypeError, match="cannot drop or retype note"):
-        keyed.rewrite()
+        KeyedTable(spark, keyed.path, SCHEMA, ["key"]).rewrite()
 
 
 def test_an_upsert_replaces_inserts_and_deletes_whole_rows(keyed, rows):
