@@ -1,4 +1,4 @@
-"""Commands that only read: checks of the flow, and looks at tables and results."""
+"""Commands that check the flow, and that look at tables and results."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from pigeonhole.cli.options import (
     option,
 )
 from pigeonhole.functions.nesting import compact_json
+from pigeonhole.jobs.repair import resync_days
 from pigeonhole.quality import migration
 from pigeonhole.quality.capture import polling_status
 from pigeonhole.quality.checksums import daily_checksums
@@ -56,14 +57,25 @@ def validate(spark: SparkSession, args: Namespace) -> int:
     return 0 if agree else 1
 
 
-@command(SOURCES, EXAMINED, EXPIRY, ROWS)
+@command(
+    SOURCES,
+    EXAMINED,
+    EXPIRY,
+    ROWS,
+    option("--repair", action="store_true", help="also resync the documents of those days"),
+)
 def checksum(spark: SparkSession, args: Namespace) -> int:
     """List the statement days on which any value differs. Exits with 1 if there is one."""
-    documents = opening.examined_documents(spark, args).read()
-    days = daily_checksums(*opening.source_rows(spark, args), documents, opening.live(args))
+    pieces, scans = opening.source_rows(spark, args)
+    target = (opening.documents if args.repair else opening.examined_documents)(spark, args)
+    days = daily_checksums(pieces, scans, target.read(), opening.live(args))
     differing = materialize(days.where("NOT agree"))
     differing.orderBy("day").show(args.rows)
-    return 0 if differing.isEmpty() else 1
+    if differing.isEmpty():
+        return 0
+    if args.repair:
+        print("repaired:", resync_days(pieces, scans, target, differing).count())
+    return 1
 
 
 @command(option("imb"), EXAMINED, option("--page", type=int, default=0))

@@ -11,6 +11,12 @@ from pigeonhole.cli import checking, extracting, migrating, streaming
 from pigeonhole.cli.options import Options, option, settings
 from pigeonhole.scratch import discarding_intermediates
 from pigeonhole.session import build_session
+from pigeonhole.sinks.writes import ConcurrentWriteError
+
+logger = logging.getLogger("pigeonhole")
+
+# The exit status of a command that could not finish; 1 is for a check that found a difference.
+FAILED = 2
 
 SESSION = (
     option("--master", help="for example local[8]; leave it out under spark-submit")
@@ -45,7 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("pigeonhole").setLevel(logging.WARNING if args.quiet else logging.INFO)
+    logger.setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = build_session(args.master, dict(args.conf))
-    with discarding_intermediates(spark):
-        return args.run(spark, args) or 0
+    try:
+        with discarding_intermediates(spark):
+            return args.run(spark, args) or 0
+    except (FileNotFoundError, FileExistsError, ConcurrentWriteError) as error:
+        logger.error("%s", error)
+    except Exception:
+        logger.exception("the command failed")
+    return FAILED

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pigeonhole.folder import Folder
 from pigeonhole.functions.times import as_utc, utc_now
 from pigeonhole.jobs.extract import Feed, table_log
 from pigeonhole.plans import mail
@@ -49,6 +50,8 @@ def feeds(spark: SparkSession, args: Namespace) -> list[Feed]:
 
 def _for_reading(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """The folder and the base under which a table, or plain Parquet, can be read."""
+    if not Folder(spark, path).visible_names():
+        raise FileNotFoundError(f"there is no table at {path}")
     return (path, None) if is_table_folder(spark, path) else (scratch_folder(spark, "view"), path)
 
 
@@ -73,18 +76,16 @@ def changelog(spark: SparkSession, args: Namespace) -> Log:
 
 def documents(spark: SparkSession, args: Namespace) -> KeyedTable:
     """The table of mail documents that a command writes."""
+    base = getattr(args, "target_base", None)
     if getattr(args, "page_size", None):
-        return KeyedTable(spark, args.target, mail.PAGE_SCHEMA, ["imb", "page"], args.target_base)
-    return KeyedTable(spark, args.target, mail.DOCUMENT_SCHEMA, ["imb"], args.target_base)
+        return KeyedTable(spark, args.target, mail.PAGE_SCHEMA, ["imb", "page"], base)
+    return KeyedTable(spark, args.target, mail.DOCUMENT_SCHEMA, ["imb"], base)
 
 
 def examined_documents(spark: SparkSession, args: Namespace) -> KeyedTable:
     """The table of mail documents, or the plain Parquet, that a command only reads."""
     folder, base = _for_reading(spark, args.target)
-    table = KeyedTable(spark, folder, mail.DOCUMENT_SCHEMA, ["imb"], base)
-    if table.is_new():
-        raise FileNotFoundError(f"there is no table at {args.target}")
-    return table
+    return KeyedTable(spark, folder, mail.DOCUMENT_SCHEMA, ["imb"], base)
 
 
 def any_target(

@@ -36,7 +36,7 @@ from pigeonhole.streaming.throughput import keep_throughput
 BOUNDED = PAGES + option(
     "--bounded",
     action="store_true",
-    help="forget expired barcodes, by the clock of the logs; implied by --page-size",
+    help="forget barcodes by the clock of the logs, and keep no changelog; implied by --page-size",
 )
 
 SET = option(

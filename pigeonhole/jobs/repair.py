@@ -7,8 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.functions.times import day_of
 from pigeonhole.operators.compare import differences
-from pigeonhole.operators.documents import documents_from_tables
+from pigeonhole.operators.documents import documents_from_tables, one_per_key
+from pigeonhole.operators.matching import groups_with_keys, with_keys
+from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT, RETENTION, scans_as_json
 from pigeonhole.plans.spec import Retention
 from pigeonhole.scratch import materialize
@@ -32,14 +35,37 @@ def sweep_if_due(target: KeyedTable, retention: Retention, as_of: datetime) -> N
         sweep(target, retention, as_of)
 
 
+def _merge_differences(wanted: DataFrame, stored: DataFrame, target: KeyedTable) -> DataFrame:
+    changes = materialize(differences(wanted, stored, target.keys))
+    target.upsert(changes, delete_when=F.col("action") == "delete")
+    return changes
+
+
 def resync(wanted: DataFrame, target: KeyedTable) -> DataFrame:
     """Make the target equal to `wanted` in one atomic write of only the rows that differ.
 
     Returns the changes. A second run finds none.
     """
-    changes = materialize(differences(wanted, target.read(), target.keys))
-    target.upsert(changes, delete_when=F.col("action") == "delete")
-    return changes
+    return _merge_differences(wanted, target.read(), target)
+
+
+def resync_days(
+    pieces: DataFrame, scans: DataFrame, target: KeyedTable, days: DataFrame
+) -> DataFrame:
+    """Like `resync`, for only the mail documents whose statement date is a `day` of `days`.
+
+    Given the days whose checksums differ, this repairs the target without nesting, shuffling or
+    comparing the documents of any other day.
+    """
+    days = materialize(days.select("day"))
+
+    def of_days(rows: DataFrame) -> DataFrame:
+        return with_keys(rows.withColumn("day", day_of("statement_gen_date")), days).drop("day")
+
+    pieces = reusable(of_days(one_per_key(pieces, MAIL_DOCUMENT)))
+    scans = groups_with_keys(scans, materialize(pieces.select("imb")), "delivery_scan_id")
+    wanted = documents_from_tables(pieces, reusable(scans), MAIL_DOCUMENT)
+    return _merge_differences(wanted, of_days(target.read()), target)
 
 
 def sink_expire(

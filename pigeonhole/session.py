@@ -28,7 +28,21 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("pigeonhole").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in local_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a local session, in which Spark's 200 partitions would be mostly overhead."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
 
 
 @contextmanager

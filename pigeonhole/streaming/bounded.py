@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import latest
-from pigeonhole.functions.times import date_of_millis, duration, instant
+from pigeonhole.functions.times import date_of_millis, duration, instant, utc_now
 from pigeonhole.jobs.repair import sweep_if_due
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import documents_from_records
@@ -67,8 +67,10 @@ class BoundedMigration:
 
         def apply(new: DataFrame, step: Step) -> None:
             saved = held.properties()
-            clock = advance_clock(saved.get("clock"), new)
-            parent_clock = advance_clock(saved.get("parent_clock"), new.where("side = 'parent'"))
+            # One record from a sender whose clock runs years ahead must not expire everything.
+            sent = new.where(F.col("appended_at") <= instant(utc_now()))
+            clock = advance_clock(saved.get("clock"), sent)
+            parent_clock = advance_clock(saved.get("parent_clock"), sent.where("side = 'parent'"))
             clocks = {"clock": clock.isoformat(), "parent_clock": parent_clock.isoformat()}
             # The target goes first: once the batch is held, a repeat would find its records twice.
             self._rebuild(stack([new, held.lookup(new.select("key").distinct())]), clock, step)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pigeonhole.folder import Folder
 from pigeonhole.scratch import discarding_intermediates, materialize, scratch_folder
-from pigeonhole.session import default_settings
+from pigeonhole.session import default_settings, local_settings
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
@@ -158,7 +158,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{pause} milliseconds")
         writer = writer.option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
         mounted = MOUNTED_STATE_SETTINGS if Folder(self.spark, self.state_dir).is_mounted() else {}
-        with default_settings(self.spark, STATE_SETTINGS | mounted):
+        with default_settings(self.spark, STATE_SETTINGS | mounted | local_settings(self.spark)):
             self._queries.append(writer.start())
 
     def _quarantine_path(self, log: LogSource) -> str:

@@ -55,9 +55,10 @@ def test_expired_and_parentless_barcodes_are_forgotten(spark, tmp_path, advance,
     assert set(values(held.read(), "key")) == {"old", "early"}
     assert values(abandoned.read(), "key") == ["orphan"]
 
-    held, _ = advance(migration, scan_log=[record(5, scan(5, "early"), days(90))])
+    wrong_clock = record(6, scan(6, "early"), days(100_000))
+    held, _ = advance(migration, scan_log=[record(5, scan(5, "early"), days(90)), wrong_clock])
     assert set(values(held.read(), "key")) == {"early"}
-    assert values(target.read(), "imb", "scans.delivery_scan_id") == [("early", [1, 5])]
+    assert values(target.read(), "imb", "scans.delivery_scan_id") == [("early", [1, 5, 6])]
 
 
 def test_a_growing_history_continues_on_further_pages(spark, tmp_path, advance):

@@ -106,6 +106,20 @@ def test_checks_fail_until_the_target_is_repaired(run, tmp_path):
     assert sorted(lines.split("\n")) == sorted(run("show {out}/documents --rows 99").split("\n"))
 
 
+def test_a_checksum_can_repair_the_days_that_it_finds(run):
+    run(f"expire {TARGET} {STORED}")
+    assert "repaired: " in run(f"checksum {SOURCES} {TARGET} --repair", status=1)
+    assert "repaired: " not in run(f"checksum {SOURCES} {TARGET} --repair")
+
+
+def test_a_new_state_folder_replaces_every_document_again(spark, run, tmp_path):
+    run(f"migrate {LOGS} {TARGET} --state {{out}}/lost")
+    migrated = read_rows(spark, tmp_path / "documents")
+    run("expire --target {out}/documents --as-of 2030-01-01")
+    run(f"migrate {LOGS} {TARGET} --state {{out}}/new")
+    assert_same_rows(read_rows(spark, tmp_path / "documents"), migrated)
+
+
 def test_polled_logs_feed_a_changelog_and_a_separate_sink(spark, run, tmp_path):
     feeds = f"{SOURCES} --logs {{out}} --prefix db-"
     run(f"poll {feeds}")
@@ -133,10 +147,19 @@ def test_several_live_tables_share_one_run(spark, run, awkward_dir):
         assert_same_rows(read_rows(spark, path), defined_rows(awkward_dir, name))
 
 
-def test_a_missing_table_is_an_error_and_not_an_empty_one(run):
-    for line in (f"validate {SOURCES} {TARGET}", f"expire {TARGET}", "show {out}/documents"):
-        with pytest.raises(FileNotFoundError):
-            run(line)
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"validate {SOURCES} {TARGET}",
+        f"expire {TARGET}",
+        "show {out}/documents",
+        "sink --log {out}/mistyped --target {out}/documents --state {out}/state",
+    ],
+)
+def test_a_missing_table_is_an_error_and_not_an_empty_one(run, caplog, tmp_path, line):
+    run(line, status=2)
+    assert "there is no table at" in caplog.text
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_sink_sets_fields_in_the_order_given(spark, run, tmp_path):

@@ -120,6 +120,12 @@ def test_checksums_find_each_damaged_day_and_a_resync_repairs_it(
     target.upsert(frame(spark, DOCUMENT_SCHEMA, damaged + DOCUMENTS[6:]))
     assert differing_days() == sorted(row["statement_gen_date"] for row in DOCUMENTS[:6])
 
+    *earlier, yesterday = differing_days()
+    days = frame(spark, "day date", [(earlier[0],), (yesterday,)])
+    changes = repair.resync_days(*mailing, target, days)
+    assert values(changes, "action") == ["delete", "insert", "insert"]
+    assert differing_days() == earlier[1:]
+
     wanted = documents_from_tables(*mailing, MAIL_DOCUMENT).where(live)
     assert despite_crashes(lambda: repair.resync(wanted, target)).isEmpty()
     assert_same_rows(target.read(), wanted)
