@@ -39,3 +39,11 @@ def length_of(array: Column | str) -> Column:
 def compact_json(value: Column | str) -> Column:
     """A struct or array as JSON without white space, with its nulls written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, as a column that later filters refer to instead of computing it again.
+
+    Spark pushes a filter below a projection by copying its expressions, but not below a generator.
+    """
+    return F.explode(F.array(costly))

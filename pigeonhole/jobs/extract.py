@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 # A source table and the log that it is polled into.
 Feed = tuple[SourceTable, Log]
 
+# What a log's name starts with, and how long polling pauses, unless other values are given.
 LOG_PREFIX = "source-"
 POLL_INTERVAL = timedelta(seconds=5)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pigeonhole.functions.nesting import last_element
+from pigeonhole.functions.nesting import computed_once, last_element
 from pigeonhole.functions.rules import all_of
 from pigeonhole.functions.times import epoch_millis
 from pigeonhole.jobs.extract import as_records, current_cursor, open_feed
@@ -57,8 +57,9 @@ def mend(rejects: DataFrame, table: TableSpec) -> DataFrame:
     values = {f.name: _wire_value(F.col(f.name), f.dataType) for f in table.schema}
     return (
         rejects.where(F.col("reason").isin("wrong_type", "null_key"))
-        .select("log_offset", F.explode(F.array(entries)).alias("entries"))
-        .select("log_offset", *map(sent, values))
+        .withColumn("entries", entries)
+        .select("log_offset", computed_once(F.struct(*map(sent, values))).alias("sent"))
+        .select("log_offset", "sent.*")
         .where(all_of(F.col(name).isNull() | value.isNotNull() for name, value in values.items()))
         .withColumns(values)
         .where(F.col(table.id_column).isNotNull() & first_violation(table).isNull())

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pigeonhole.functions.nesting import computed_once
 from pigeonhole.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -119,9 +120,8 @@ def slice_hot_groups(
         further = found + 2**bit
         passed = F.get(_CUTS, further - 1) < position
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(found))
-    # A filter on the slice would be pushed down through all these projections, tripling in size
-    # at each. It cannot pass a generator.
-    return sliced.drop(_CUTS).withColumn(SLICE, F.explode(F.array(found)))
+    # A filter that was pushed down through these projections would triple in size at each.
+    return sliced.drop(_CUTS).withColumn(SLICE, computed_once(found))
 
 
 def salted_join(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pigeonhole.functions.nesting import computed_once
 from pigeonhole.functions.rules import any_of, first_match
 from pigeonhole.plans.types import BOOLEAN, INT, LONG, TEXT, struct
 
@@ -39,8 +40,7 @@ def decode(records: DataFrame, schema: T.StructType, name: str = "record") -> Da
     # envelope, trailing text breaks the syntax, lengthens the list or hides the closing field.
     envelope = F.concat(F.lit('{"enclosed":['), F.col("payload"), F.lit('],"closed":true}'))
     layout = struct(enclosed=T.ArrayType(schema), closed=BOOLEAN, malformed=TEXT)
-    # Filters cannot move below a generator, so each payload is parsed once and not once per use.
-    parse_once = F.explode(F.array(F.from_json(envelope, layout, _STRICT_JSON)))
+    parse_once = computed_once(F.from_json(envelope, layout, _STRICT_JSON))
     parsed = F.col(name)
     intact = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["enclosed"]) == 1)
     return records.withColumn(name, parse_once).withColumn(
