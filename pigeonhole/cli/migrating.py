@@ -12,6 +12,7 @@ from pigeonhole.cli.options import (
     ANY_TARGET,
     EXPIRY,
     FEEDS,
+    LOG,
     LOGS,
     PAGES,
     SOURCES,
@@ -21,10 +22,15 @@ from pigeonhole.cli.options import (
 )
 from pigeonhole.jobs import migrate, repair
 from pigeonhole.jobs.export import export_json
+from pigeonhole.jobs.reshape import write_flat_tables
+from pigeonhole.jobs.versions import compact_log
 from pigeonhole.operators.documents import documents_from_tables
 from pigeonhole.plans.mail import MAIL_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.sinks.tables import KeyedTable, open_table, read_rows
+from pigeonhole.sources.datasets import open_changelog
+
+OUTPUT = option("--output", required=True, help="a new folder")
 
 
 def _source_documents(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,7 +109,20 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*table.superseded_paths(), sep="\n")
 
 
-@command(option("folder", help="a table"), option("--output", required=True, help="a new folder"))
+@command(LOG, OUTPUT)
+def compact_changelog(spark: SparkSession, args: Namespace) -> None:
+    """Copy the last version of each document to a new changelog, for new sinks to start from."""
+    log = opening.log(spark, args, args.log, "document_log")
+    compact_log(log, MAIL_DOCUMENT.key, open_changelog(spark, args.output))
+
+
+@command(option("folder", help="a table of documents"), OUTPUT)
+def flatten(spark: SparkSession, args: Namespace) -> None:
+    """Turn documents back into a flat table of mailpieces and one of scans."""
+    write_flat_tables(read_rows(spark, args.folder), args.output)
+
+
+@command(option("folder", help="a table"), OUTPUT)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a table's rows as gzipped JSON lines, for a bulk loader or an archive."""
     export_json(read_rows(spark, args.folder), args.output)

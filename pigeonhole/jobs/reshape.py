@@ -12,8 +12,9 @@ from pigeonhole.functions.times import day_of, time_of_millis
 from pigeonhole.operators.convert import to_wire
 from pigeonhole.operators.nest import child_element, flat_parent_columns, greatest, roll_up, unnest
 from pigeonhole.operators.skew import reusable
-from pigeonhole.plans.mail import MAIL_DOCUMENT, SCANS, scans_as_json
-from pigeonhole.sources.datasets import read_documents, read_pieces, read_scans, save_as_table
+from pigeonhole.plans.mail import MAIL_DOCUMENT, MAILPIECES, SCANS, scans_as_json
+from pigeonhole.scratch import scratch_folder
+from pigeonhole.sources.datasets import read_documents, read_pieces, read_scans
 
 SCAN_SUMMARIES = {
     "delivery_status": latest,
@@ -38,6 +39,19 @@ def with_latest_scan(documents: DataFrame) -> DataFrame:
     )
 
 
+def write_flat_tables(documents: DataFrame, folder: str) -> DataFrame:
+    """Write `mailpieces` and `delivery_scans` as new Parquet in `folder`; return both side by side.
+
+    The result is unnested from the documents, which saves joining the two tables again.
+    """
+    rows = unnest(documents, MAIL_DOCUMENT).withColumns({n: time_of_millis(n) for n in SCANS.times})
+    pieces = documents.select(*flat_parent_columns(MAIL_DOCUMENT))
+    scans = rows.where(F.col("position") > 0).select(*SCANS.schema.names, "position")
+    pieces.write.parquet(f"{folder}/{MAILPIECES.name}")
+    scans.write.parquet(f"{folder}/{SCANS.name}")
+    return rows
+
+
 def rollup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the scan table per barcode: latest status, detours and the whole history.
 
@@ -56,16 +70,11 @@ def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored documents back to a mailpiece and a scan table; return both side by side.
+    """Write the stored documents back to two flat tables, for a rollback or for reporting.
 
-    The result is unnested from the documents, which saves joining the two tables again.
+    Returns one row per scan with its piece's columns, and one at position 0 for a piece without.
     """
-    documents = read_documents(spark, data_dir)
-    rows = unnest(documents, MAIL_DOCUMENT).withColumns({n: time_of_millis(n) for n in SCANS.times})
-    save_as_table(documents.select(*flat_parent_columns(MAIL_DOCUMENT)), "flat_mailpieces")
-    scans = rows.where(F.col("position") > 0).select(*SCANS.schema.names, "position")
-    save_as_table(scans, "flat_scans")
-    return rows
+    return write_flat_tables(read_documents(spark, data_dir), scratch_folder(spark, "flat"))
 
 
 def customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:

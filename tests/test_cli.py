@@ -10,8 +10,9 @@ import pytest
 
 from pigeonhole.catalog import ready_made_queries
 from pigeonhole.cli.main import build_parser, main
-from pigeonhole.plans.mail import scans_as_json
+from pigeonhole.plans.mail import TABLES, scans_as_json
 from pigeonhole.sinks.tables import read_rows
+from pigeonhole.sources.datasets import read_scans
 from tests.sample_data import piece, request, scan, write_tables
 from tests.support import assert_same_rows, defined_rows, values
 
@@ -131,6 +132,22 @@ def test_polled_logs_feed_a_changelog_and_a_separate_sink(spark, run, tmp_path):
     assert read_rows(spark, tmp_path / "documents").count() == 36
 
 
+def test_a_compacted_changelog_gives_a_sink_the_same_documents(spark, run, awkward_dir, tmp_path):
+    run("compact-changelog --log {data}/document_log.parquet --output {out}/log")
+    run(f"sink --log {{out}}/log --state {{out}}/state --target {{out}}/documents {STORED}")
+    documents = scans_as_json(read_rows(spark, tmp_path / "documents"))
+    assert_same_rows(documents, defined_rows(awkward_dir, "sink_upsert_documents"))
+
+
+def test_flattening_gives_back_the_scans_of_the_stored_pieces(spark, run, awkward_dir, tmp_path):
+    run(f"backfill {SOURCES} {TARGET}")
+    run("flatten {out}/documents --output {out}")
+    pieces, scans = (read_rows(spark, tmp_path / name) for name in TABLES)
+    in_source = read_scans(spark, awkward_dir)
+    nested = in_source.join(pieces, "imb", "left_semi").select(*in_source.columns)
+    assert_same_rows(scans.drop("position"), nested)
+
+
 def test_a_second_pull_finds_nothing_new(run):
     line = "pull --table mailpieces --source {data}/mailpieces.parquet --landing {out}/landing"
     line += " --time-column statement_gen_date"
