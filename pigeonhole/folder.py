@@ -19,6 +19,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def full_path(self) -> str:
+        """The path in a form that means the same to a job that runs anywhere else."""
+        return self._files.makeQualified(self._root).toString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, like a disk or NFS share."""
         return self._files.getUri().getScheme() == "file"

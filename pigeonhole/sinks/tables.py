@@ -105,7 +105,7 @@ class KeyedTable(Table):
             F.lit(delete_when).cast("boolean").alias("_deleted"),
         )
         if delete_when is not None:
-            # Of a deleted row only the key is written, so that expired data never reaches a file.
+            # Of a deleted row only the key is written, so the table stores no expired content.
             content = [name for name in self.schema.names if name not in self.keys]
             stored = stored.withColumns({name: F.when(_is_kept(), F.col(name)) for name in content})
         saved = {**(properties or {}), "epoch": epoch}

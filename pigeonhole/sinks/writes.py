@@ -69,7 +69,7 @@ class Table:
         self._last_write = max(self._listed_writes(), default=0)
         self._own_writes: set[int] = set()
         self._properties = self._read_properties() if self._last_write else {}
-        self.base = self._properties.get("base", base and str(base))
+        self.base = self._properties.get("base", base and Folder(spark, base).full_path())
 
     def last_write(self) -> int:
         """The number of the newest write; 0 before the first."""

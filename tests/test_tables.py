@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -106,10 +107,11 @@ def test_versions_decide_until_a_write_without_them_overrides(spark, keyed, rows
 
 
 def test_a_working_copy_leaves_its_base_alone(spark, rows, tmp_path):
-    base = str(tmp_path / "base")
+    base = str(tmp_path / "the base")
     rows(a=1, b=2, c=3).write.parquet(base)
-    copy = KeyedTable(spark, tmp_path / "copy", SCHEMA, ["key"], base)
+    copy = KeyedTable(spark, tmp_path / "copy", SCHEMA, ["key"], os.path.relpath(base))
     copy.upsert(rows(a=10))
+    assert open_table(spark, copy.path).base == f"file:{base}"
     assert values(read_rows(spark, copy.path), "value") == [2, 3, 10]
     copy.rewrite(lambda kept: kept.where("key <> 'b'"))
     copy.discard_superseded()
