@@ -25,6 +25,9 @@ _FIRST_METADATA = 1 + len(FEATURES)
 _METADATA_BUCKETS = 1024
 _FIRST_WORD = _FIRST_METADATA + _METADATA_BUCKETS
 
+# With larger values, the many words would learn a few examples by heart before the structure could.
+_WORD_VECTOR_LENGTH = 0.25
+
 _EXAMPLES_PER_STEP = 64
 _EXAMPLES_PER_TASK = 2500
 # A task with few examples goes through them several times, to take at least so many steps.
@@ -103,7 +106,7 @@ def _categories(metadata: Sequence[str]) -> Column:
 
 
 def _features(machine: Machine, texts: list[bytes], categories: pa.Array) -> SparseRows:
-    """Words weigh the root of their share, so that texts of any length have vectors of length 1."""
+    """Words weigh the root of their share, so that texts of any length weigh the same."""
     row_starts = np.arange(len(texts) + 1) * machine.features
     words = Words.of([text.lower() for text in texts])
     buckets = (words.hashes() % (machine.features - _FIRST_WORD)).view(np.int64)
@@ -118,7 +121,8 @@ def _features(machine: Machine, texts: list[bytes], categories: pa.Array) -> Spa
         ]
     )
     shares = counts / words.counts[word_cells // machine.features]
-    values = np.concatenate([structure.ravel(), np.ones(category_cells.size), np.sqrt(shares)])
+    word_values = _WORD_VECTOR_LENGTH * np.sqrt(shares)
+    values = np.concatenate([structure.ravel(), np.ones(category_cells.size), word_values])
     order = np.argsort(cells, kind="stable")
     cells, values = cells[order], values[order].astype(np.float32)
     return SparseRows(cells % machine.features, values, np.searchsorted(cells, row_starts))
