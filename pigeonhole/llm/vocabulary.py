@@ -26,17 +26,16 @@ def cluster(preceded_by: np.ndarray, classes: int) -> np.ndarray:
 
     Tokens that follow the same tokens end up together, which makes their class predictable. This is
     k-means with relative entropy, from the most frequent rows. A class that falls empty takes the
-    row which fits its own class worst.
+    most frequent row that shares a class.
     """
     counts = preceded_by + 0.01
-    own_fit = (counts * np.log(counts / counts.sum(axis=1, keepdims=True))).sum(axis=1)
     centres = counts[:classes]
     for _ in range(_CLUSTERING_STEPS):
         fit = counts @ np.log(centres / centres.sum(axis=1, keepdims=True)).T
-        found, loss = fit.argmax(axis=1), own_fit - fit.max(axis=1)
+        found = fit.argmax(axis=1)
         for empty in np.setdiff1d(np.arange(classes), found):
             has_company = np.bincount(found)[found] > 1
-            found[np.where(has_company, loss, -np.inf).argmax()] = empty
+            found[has_company.argmax()] = empty
         centres = np.eye(classes)[found].T @ counts
     return found
 
