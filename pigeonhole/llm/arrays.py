@@ -1,4 +1,4 @@
-"""NumPy idioms for many short runs in one flat array, where run `i` is `bounds[i]:bounds[i + 1]`."""
+"""NumPy idioms for many short runs in one flat array. Run `i` is `bounds[i]:bounds[i + 1]`."""
 
 from __future__ import annotations
 

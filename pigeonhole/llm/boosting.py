@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no label, with features that may act in one direction only."""
+"""Gradient-boosted trees for a yes-or-no label, with monotonic constraints on chosen features."""
 
 from __future__ import annotations
 

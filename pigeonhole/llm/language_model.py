@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -139,7 +138,8 @@ def train(
 
 def _fit_vocabulary(encoded: DataFrame, size: int, network: Network) -> Vocabulary:
     def count_ids(batches: Batches) -> np.ndarray:
-        return sum((np.bincount(ids, minlength=size) for ids, _ in _chunks(batches)), np.zeros(size))
+        by_chunk = (np.bincount(ids, minlength=size) for ids, _ in _chunks(batches))
+        return sum(by_chunk, np.zeros(size))
 
     counts = sum_over_tasks(encoded, count_ids, size)
     rows = embedding_rows(counts, network.inputs)

@@ -81,7 +81,8 @@ def pairs_with_leaders(entries: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.min(F.struct("rarity", "id", "size", "reach", "votes")).alias("seeker")
     leaders = materialize(entries.where("votes > 0").groupBy("bucket").agg(leader))
     led = salted_join(entries, leaders, ["bucket"], "id").where("id != seeker.id")
-    return _elected(led.select("seeker", F.struct("id", "size", "reach").alias("found")), similarity)
+    met = led.select("seeker", F.struct("id", "size", "reach").alias("found"))
+    return _elected(met, similarity)
 
 
 def pairs_across_groups(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

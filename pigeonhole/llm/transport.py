@@ -29,7 +29,7 @@ def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) ->
 def _shortest_path(
     supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray, flow: np.ndarray
 ) -> tuple[list[int], list[int]]:
-    """The senders and receivers, in turns, on the cheapest way from supply to room: Bellman-Ford."""
+    """The senders and receivers on the cheapest way from supply to room, by Bellman-Ford."""
     to_sender, to_receiver = np.where(supply > 0, 0, np.inf), np.full(len(capacity), np.inf)
     via_receiver, via_sender = np.full(len(supply), -1), np.full(len(capacity), -1)
     while _relax(to_receiver, via_sender, to_sender + cost.T):
