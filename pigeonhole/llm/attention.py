@@ -71,9 +71,13 @@ class Network:
         return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in parts})
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Random weights, with which all classes are equally likely."""
+        """Random weights, with which attention is even and all classes are equally likely.
+
+        Attention that starts out sharp tends to stay with whatever it happened to look at.
+        """
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, self._bounds[-1])
-        self._layers(weights).output[:] = 0
+        layers = self._layers(weights)
+        layers.places[:] = layers.match[:] = layers.output[:] = 0
         return weights.astype(np.float32)
 
     def _forward(self, layers: SimpleNamespace, windows: np.ndarray) -> SimpleNamespace:
@@ -81,7 +85,7 @@ class Network:
         seen = layers.tokens.take(windows, axis=0)
         seen += layers.places
         own = seen[:, -self.stride :].reshape(-1, self.width)
-        queries = self._by_window(own @ layers.match)
+        queries = self._by_window(own @ (layers.match * self.width**-0.5))
         across = np.ascontiguousarray(seen.swapaxes(1, 2))
         focus = queries @ across
         np.exp(np.minimum(focus, self._ceiling, out=focus), out=focus)
@@ -143,11 +147,11 @@ class Network:
         at_scores -= _row_sums(at_attended * state.attended).reshape(-1, self.stride, 1)
         at_scores *= state.focus
         at_queries = (at_scores @ state.seen).reshape(state.own.shape)
-        slopes.match[:] = state.own.T @ at_queries
+        slopes.match[:] = state.own.T @ at_queries * self.width**-0.5
 
         at_seen = state.focus.swapaxes(1, 2) @ self._by_window(at_attended)
         at_seen += at_scores.swapaxes(1, 2) @ state.queries
-        at_own = at_hidden @ layers.own.T + at_queries @ layers.match.T
+        at_own = at_hidden @ layers.own.T + at_queries @ (layers.match.T * self.width**-0.5)
         at_seen[:, -self.stride :] += self._by_window(at_own)
         slopes.places[:] = at_seen.sum(axis=0)
         np.add.at(gradient, self._token_places.take(windows, axis=0).ravel(), at_seen.ravel())

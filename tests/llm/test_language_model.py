@@ -43,7 +43,7 @@ def token_by_token(model: LanguageModel, ids: list[int]) -> float:
         visible = network.context - network.stride + place % network.stride + 1
         before = ([END] * network.context + ids[:place])[-visible:]
         seen = layers.tokens[vocabulary.rows[before]] + layers.places[:visible]
-        focus = np.exp(seen @ (seen[-1] @ layers.match))
+        focus = np.exp(seen @ (seen[-1] @ layers.match) / math.sqrt(network.width))
         hidden = np.tanh(seen[-1] @ layers.own + (focus / focus.sum()) @ seen @ layers.attended)
         odds = np.exp(hidden @ layers.output)
         total += math.log(odds[vocabulary.classes[token]] / odds.sum())
@@ -84,7 +84,7 @@ def test_attention_learns_what_only_an_earlier_word_tells(spark):
     consistent = [text([("cat", "dog", "fish", "bird")[n % 4]]) for n in range(400)]
     held_out = [text(["cat"]), text(["cat", "dog", "fish", "bird"]), *ODD_TEXTS]
     rows = with_clashing_columns(documents(spark, enumerate(held_out + consistent)))
-    scored = attention_scores(rows, F.col("doc_id") >= len(held_out), parts=2, epochs=2)
+    scored = attention_scores(rows, F.col("doc_id") >= len(held_out), parts=1, epochs=5)
     scores = [score for _, score in values(scored, "doc_id", "score")]
     # From the word before alone, each animal would have a probability of a quarter.
     assert scores[1] < 300 * math.log10(1 / 4) < 5 * scores[0]
