@@ -22,7 +22,6 @@ _REPEAT_WIDTH = 3
 # Each ratio as its numerator and its denominator.
 _RATIOS = {
     "word_length": ("word_chars", "n_words"),
-    "line_length": ("n_words", "n_lines"),
     "symbols": ("n_symbols", "n_words"),
     "marks": ("n_marks", "n_words"),
     "capitals": ("n_capitals", "word_chars"),
