@@ -5,7 +5,7 @@ WITH gaps AS (
     WHERE time >= TIMESTAMP '2025-01-01' AND time < TIMESTAMP '2025-05-01'
 )
 SELECT site,
-    (row_number() OVER (PARTITION BY site ORDER BY gap_seconds DESC, gap_start))::INTEGER
+    (row_number() OVER (PARTITION BY site ORDER BY gap_end - gap_start DESC, gap_start))::INTEGER
         AS gap_rank,
     gap_start, gap_end, gap_seconds
 FROM gaps

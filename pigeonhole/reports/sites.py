@@ -85,7 +85,8 @@ def site_quiet_gaps(
         .where(F.col("gap_start") < F.col("gap_end"))
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
-    longest = top_per_group(gaps, ["site"], [F.desc("gap_seconds"), "gap_start"], count, "gap_rank")
+    length = F.col("gap_end") - F.col("gap_start")
+    longest = top_per_group(gaps, ["site"], [length.desc(), "gap_start"], count, "gap_rank")
     return longest.select("site", "gap_rank", "gap_start", "gap_end", "gap_seconds")
 
 
