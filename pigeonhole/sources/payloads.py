@@ -8,15 +8,16 @@ has a key. Field names are case-sensitive, and undeclared fields are ignored.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pigeonhole.functions.nesting import computed_once
 from pigeonhole.functions.rules import any_of, first_match
-from pigeonhole.plans.types import BOOLEAN, INT, LONG, TEXT, struct
+from pigeonhole.plans.types import BOOLEAN, INT, LONG, TEXT, struct, types_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -33,26 +34,59 @@ _PLAIN_VALUES = {
 }
 _NOTHING = "(?!)"
 
+# A field name that no producer can know.
+_MARKER = f"m{secrets.token_hex(8)}"
 
-def decode(records: DataFrame, schema: T.StructType, name: str = "record") -> DataFrame:
-    """Add column `name`: the payload as a struct of `schema`, or null if it is not readable."""
+# What `peek` gives for a payload that has to be parsed.
+UNKNOWN = ""
+
+
+def _parse(records: DataFrame, schema: T.StructType, name: str) -> tuple[DataFrame, Column, Column]:
+    """The records with a parsed column `name`, whether a payload is readable, and its fields."""
     # `from_json` stops at the end of the first value and would accept anything after it. Inside an
-    # envelope, trailing text breaks the syntax, lengthens the list or hides the closing field.
-    envelope = F.concat(F.lit('{"enclosed":['), F.col("payload"), F.lit('],"closed":true}'))
-    layout = struct(enclosed=T.ArrayType(schema), closed=BOOLEAN, malformed=TEXT)
+    # envelope, trailing text breaks the syntax or keeps the marker from coming second in the list.
+    opening, closing = f'{{"{_MARKER}":[', f',{{"{_MARKER}":true}}]}}'
+    envelope = F.concat(F.lit(opening), F.col("payload"), F.lit(closing))
+    element = struct(**types_of(schema), **{_MARKER: BOOLEAN})
+    layout = struct(**{_MARKER: T.ArrayType(element)}, malformed=TEXT)
     parse_once = computed_once(F.from_json(envelope, layout, _STRICT_JSON))
-    parsed = F.col(name)
-    intact = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["enclosed"]) == 1)
-    return records.withColumn(name, parse_once).withColumn(
-        name, F.when(intact, F.get(parsed["enclosed"], 0))
-    )
+    first, second = (F.get(F.col(name)[_MARKER], place) for place in (0, 1))
+    intact = F.col(name)["malformed"].isNull() & first.isNotNull() & second[_MARKER]
+    return records.withColumn(name, parse_once), intact, first
+
 
+def decode(records: DataFrame, schema: T.StructType, name: str = "record") -> DataFrame:
+    """Add column `name`: the payload as a struct of `schema`, or null if it is not readable."""
+    parsed, intact, fields = _parse(records, schema, name)
+    record = fields.dropFields(_MARKER) if schema.names else F.struct()
+    return parsed.withColumn(name, F.when(intact, record))
 
-def usable(records: DataFrame, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
+
+def lacks_key(keys: Sequence[str]) -> Column:
+    """Whether one of the columns `keys` is null."""
+    return any_of(F.col(key).isNull() for key in keys)
+
+
+def usable(
+    records: DataFrame, schema: T.StructType, keys: Sequence[str] = (), keep_payload: bool = False
+) -> DataFrame:
     """The readable records that have all `keys`, as `log_offset`, `appended_at` and the fields."""
-    rows = decode(records, schema).where(F.col("record").isNotNull())
-    rows = rows.select("log_offset", "appended_at", "record.*")
-    return rows.where(~any_of(F.col(key).isNull() for key in keys))
+    parsed, intact, fields = _parse(records, schema, "record")
+    own = ["log_offset", "appended_at", *(["payload"] if keep_payload else [])]
+    rows = parsed.where(intact).select(*own, fields.alias("record"))
+    return rows.select(*own, "record.*").drop(_MARKER).where(~lacks_key(keys))
+
+
+def peek(field: str) -> Column:
+    """The value of a text field without parsing, or `UNKNOWN` unless the payload states it plainly.
+
+    For every usable record this is its value or `UNKNOWN`, so a filter on it may come first.
+    """
+    name, payload = f'"{field}"', F.col("payload")
+    # With an escape in a name, or the name twice, a search could find another value than a parser.
+    is_plain = ~payload.contains("\\") & (F.substring_index(payload, name, 2) == payload)
+    value = F.substring_index(F.substring_index(payload, f'{name}:"', -1), '"', 1)
+    return F.when(is_plain & payload.contains(f'{name}:"'), value).otherwise(UNKNOWN)
 
 
 def _plain_pattern(kind: T.DataType, keys: Sequence[str] = ()) -> str:

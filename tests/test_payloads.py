@@ -31,6 +31,9 @@ FAULTS = {
         '{"imb":"a"',
         '{"imb":"a"}}',
         '{"imb":"a"}]}',
+        '{"imb":"a"}],"x":[1',
+        '{"imb":"a"},{}],"x":[1',
+        '{"imb":"b"}],"closed":true} junk',
         '{"imb":"a"},{"imb":"b"}',
         '{"imb":"a"} {"imb":"b"}',
         '{"imb":"a",}',
@@ -104,6 +107,23 @@ def test_every_damaged_record_is_either_usable_or_rejected(spark, name):
     assert sorted(usable + rejected) == list(range(len(texts)))
     assert 0 not in values(payloads.irregular(log, schema, ["imb"]), "log_offset")
 
+    rows = payloads.usable(log, schema, ["imb"], keep_payload=True)
+    peeked = values(rows.select("imb", payloads.peek("imb")))
+    assert ("a", "a") in peeked and all(seen in (imb, payloads.UNKNOWN) for imb, seen in peeked)
+
+
+def test_a_peek_gives_up_where_a_parser_might_read_another_value(spark):
+    texts = [
+        '{"imb":"a","imb":"b"}',
+        '{"address":{"imb":"a"},"imb":"b"}',
+        '{"imb":"a","\\u0069mb":"b"}',
+        '{"imb":"a\\"b"}',
+        '{"imb" : "b"}',
+        '{"imb":12}',
+        None,
+    ]
+    assert set(values(records(spark, texts).select(payloads.peek("imb")))) == {(payloads.UNKNOWN,)}
+
 
 def test_a_very_long_history_is_recognized_and_read_whole(spark):
     scans = [scan(number, "a") for number in range(20_000)]
