@@ -90,7 +90,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     """Follow a changelog, and print the first changes of one barcode."""
     log = opening.log(spark, args, args.log, "document_log")
     with opening.stream_run(spark, args) as run:
-        found = sinks.watch(run, log, F.col("imb") == args.imb, args.count)
+        found = sinks.watch(run, log, "imb", args.imb, args.count)
     _print_json(found.read().orderBy("log_offset"), args.count)
 
 

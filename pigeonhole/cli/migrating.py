@@ -23,11 +23,14 @@ from pigeonhole.cli.options import (
 from pigeonhole.jobs import migrate, repair
 from pigeonhole.jobs.export import export_json
 from pigeonhole.jobs.reshape import write_flat_tables
+from pigeonhole.jobs.trim import trim_expired
 from pigeonhole.jobs.versions import compact_log
 from pigeonhole.operators.documents import documents_from_tables
 from pigeonhole.plans.mail import MAIL_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
+from pigeonhole.plans.types import struct
 from pigeonhole.sinks.tables import KeyedTable, open_table, read_rows
+from pigeonhole.sinks.writes import Table
 from pigeonhole.sources.datasets import open_changelog
 
 OUTPUT = option("--output", required=True, help="a new folder")
@@ -37,16 +40,12 @@ def _source_documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return documents_from_tables(*opening.source_rows(spark, args), MAIL_DOCUMENT, args.page_size)
 
 
-def _keys(spec: DocumentSpec, args: Namespace) -> list[str]:
-    return [spec.key, "page"] if args.page_size else [spec.key]
-
-
 @command(SOURCES, ANY_TARGET, PAGES, EXPIRY)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Migrate both source tables into the document table in one run."""
-    documents = _source_documents(spark, args)
-    target = opening.any_target(spark, args, documents.schema, _keys(MAIL_DOCUMENT, args))
-    migrate.store(documents, target, opening.live(args))
+    target = opening.documents(spark, args)
+    migrate.store(_source_documents(spark, args), target, opening.live(args))
+    repair.sweep(target, opening.retention(args), opening.as_of(args))
 
 
 @command(
@@ -61,14 +60,19 @@ def nest(spark: SparkSession, args: Namespace) -> None:
     spec = DocumentSpec.from_toml(args.spec.read_text())
     parents, children = read_rows(spark, args.parents), read_rows(spark, args.children)
     documents = documents_from_tables(parents, children, spec, args.page_size)
-    migrate.store(documents, opening.any_target(spark, args, documents.schema, _keys(spec, args)))
+    keys = [spec.key, "page"] if args.page_size else [spec.key]
+    migrate.store(documents, opening.any_target(spark, args, documents.schema, keys))
 
 
-@command(FEEDS, TARGET, EXPIRY)
+@command(FEEDS, ANY_TARGET, option("--state", help="folder for the progress"), EXPIRY)
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Poll both sources after an outage, and rebuild only the documents that changed."""
     feeds, target = opening.feeds(spark, args), opening.documents(spark, args)
-    print("rebuilt:", migrate.catch_up(*feeds, target, MAIL_DOCUMENT, opening.live(args)).count())
+    if not args.state and not isinstance(target, KeyedTable):
+        raise ValueError("this kind of target cannot hold the progress; give --state")
+    progress = args.state and Table(spark, args.state, struct())
+    rebuilt = migrate.catch_up(*feeds, target, MAIL_DOCUMENT, opening.live(args), progress)
+    print("rebuilt:", rebuilt.count())
 
 
 @command(LOGS, TARGET, EXPIRY)
@@ -89,23 +93,33 @@ def resync(spark: SparkSession, args: Namespace) -> None:
     changes.groupBy("action").count().orderBy("action").show()
 
 
-@command(TARGET, PAGES, EXPIRY)
+@command(ANY_TARGET, PAGES, EXPIRY)
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Remove expired documents, and list the folders that the table no longer needs."""
     target = opening.documents(spark, args)
-    if target.is_new():
+    is_folder = isinstance(target, KeyedTable)
+    if is_folder and target.is_new():
         raise FileNotFoundError(f"there is no table at {args.target}")
     repair.sweep(target, opening.retention(args), opening.as_of(args))
-    print(*target.superseded_paths(), sep="\n")
+    if is_folder:
+        print(*target.superseded_paths(), sep="\n")
+
+
+@command(FEEDS, EXPIRY)
+def trim(spark: SparkSession, args: Namespace) -> None:
+    """Remove the records of expired pieces from both logs, and list the folders they replace."""
+    logs = [log for _, log in opening.feeds(spark, args)]
+    trim_expired(*logs, opening.retention(args), opening.as_of(args))
+    print(*(path for log in logs for path in log.superseded_paths()), sep="\n")
 
 
 @command(option("folder", help="a keyed table that no job is writing"))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite any keyed table as one snapshot, and list the folders that it no longer needs."""
+    """Merge a keyed table's changes into its snapshot, and list the folders that this frees."""
     table = open_table(spark, args.folder)
     if not isinstance(table, KeyedTable):
         raise TypeError(f"{args.folder} only grows, so there is nothing to compact")
-    table.rewrite()
+    table.compact()
     print(*table.superseded_paths(), sep="\n")
 
 

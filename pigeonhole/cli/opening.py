@@ -14,7 +14,7 @@ from pigeonhole.jobs.extract import Feed, table_log
 from pigeonhole.plans import mail
 from pigeonhole.plans.spec import Retention, TableSpec
 from pigeonhole.scratch import scratch_folder
-from pigeonhole.sinks.external import CatalogTarget, ConnectorTarget, Target
+from pigeonhole.sinks.external import Target, open_target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import is_table_folder
 from pigeonhole.sources.datasets import open_changelog
@@ -74,12 +74,11 @@ def changelog(spark: SparkSession, args: Namespace) -> Log:
     return open_changelog(spark, args.changelog or f"{args.state}/changelog")
 
 
-def documents(spark: SparkSession, args: Namespace) -> KeyedTable:
-    """The table of mail documents that a command writes."""
-    base = getattr(args, "target_base", None)
+def documents(spark: SparkSession, args: Namespace) -> Target:
+    """The target of mail documents that a command writes."""
     if getattr(args, "page_size", None):
-        return KeyedTable(spark, args.target, mail.PAGE_SCHEMA, ["imb", "page"], base)
-    return KeyedTable(spark, args.target, mail.DOCUMENT_SCHEMA, ["imb"], base)
+        return any_target(spark, args, mail.PAGE_SCHEMA, ["imb", "page"], mail.RETENTION)
+    return any_target(spark, args, mail.DOCUMENT_SCHEMA, ["imb"], mail.RETENTION)
 
 
 def examined_documents(spark: SparkSession, args: Namespace) -> KeyedTable:
@@ -89,14 +88,17 @@ def examined_documents(spark: SparkSession, args: Namespace) -> KeyedTable:
 
 
 def any_target(
-    spark: SparkSession, args: Namespace, schema: T.StructType, keys: list[str]
+    spark: SparkSession,
+    args: Namespace,
+    schema: T.StructType,
+    keys: list[str],
+    expiring: Retention | None = None,
 ) -> Target:
-    """A table folder, a catalog table or a store behind a connector."""
-    if args.target_kind == "folder":
-        return KeyedTable(spark, args.target, schema, keys, args.target_base)
-    if args.target_kind == "catalog":
-        return CatalogTarget(args.target, keys)
-    return ConnectorTarget(args.target_kind, keys, {"path": args.target} | dict(args.target_option))
+    """A target of the given kind. It is a table folder for commands that offer no choice."""
+    kind = getattr(args, "target_kind", "folder")
+    options = {"path": args.target} | dict(getattr(args, "target_option", []))
+    base, day_column = getattr(args, "target_base", None), expiring and expiring.date_column
+    return open_target(spark, kind, options, schema, keys, base, day_column)
 
 
 def as_of(args: Namespace) -> datetime:

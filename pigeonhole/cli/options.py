@@ -70,10 +70,11 @@ SOURCES = (
     + option("--scans", required=True, help="path or JDBC URL of the delivery scans")
     + SOURCE_KIND
 )
+PREFIX = option("--prefix", default=LOG_PREFIX, help="put before a table's name to name its log")
 FEEDS = (
     SOURCES
     + option("--logs", required=True, help="folder that holds one log per table")
-    + option("--prefix", default=LOG_PREFIX, help="put before a table's name to name its log")
+    + PREFIX
     + option("--piece-log-base", help="existing Parquet that a new mailpiece log continues")
     + option("--scan-log-base", help="existing Parquet that a new scan log continues")
 )
@@ -87,7 +88,7 @@ TARGET = option("--target", required=True, help="folder of the table") + option(
 )
 ANY_TARGET = (
     TARGET
-    + option("--target-kind", default="folder", help="folder, catalog, or a connector's format")
+    + option("--target-kind", default="folder", help="folder, plain, catalog, or a connector")
     + settings("--target-option", "an option of the connector")
 )
 

@@ -17,26 +17,28 @@ from pigeonhole.cli.options import (
     LOG,
     LOGS,
     PAGES,
+    PREFIX,
     SOURCE_KIND,
+    SOURCES,
     STREAM,
     TABLE,
-    TARGET,
     command,
     option,
+    settings,
 )
 from pigeonhole.jobs.extract import poll_all
 from pigeonhole.operators.convert import Transform, set_field
-from pigeonhole.plans.mail import DOCUMENT_SCHEMA, LOG_NAMES, MAILPIECES, TABLES
+from pigeonhole.plans.mail import DOCUMENT_SCHEMA, LOG_NAMES, MAILPIECES, RETENTION, TABLES
+from pigeonhole.sinks.topics import FILES, Transport
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming import migration, pieces, sinks, sites
 from pigeonhole.streaming.bounded import BoundedMigration
+from pigeonhole.streaming.relay import DOCUMENT_TOPIC, keep_relaying
 from pigeonhole.streaming.run import StreamRun
 from pigeonhole.streaming.throughput import keep_throughput
 
 BOUNDED = PAGES + option(
-    "--bounded",
-    action="store_true",
-    help="forget barcodes by the clock of the logs, and keep no changelog; implied by --page-size",
+    "--bounded", action="store_true", help="forget expired barcodes, and keep no changelog"
 )
 
 SET = option(
@@ -66,24 +68,25 @@ def _transforms(args: Namespace) -> list[Transform]:
 
 
 def _start_migration(run: StreamRun, args: Namespace, logs: list[LogSource]) -> None:
-    target, retention = opening.documents(run.spark, args), opening.retention(args)
-    if args.bounded or args.page_size:
-        BoundedMigration(target, retention=retention, page_size=args.page_size).start(run, *logs)
+    target, clock = opening.documents(run.spark, args), partial(opening.as_of, args)
+    rules = {"retention": opening.retention(args), "page_size": args.page_size}
+    if args.bounded:
+        BoundedMigration(target, clock, **rules).start(run, *logs)
     else:
-        changelog, clock = opening.changelog(run.spark, args), partial(opening.as_of, args)
-        migration.keep_migrating(run, *logs, changelog, target, clock, retention=retention)
+        changelog = opening.changelog(run.spark, args)
+        migration.keep_migrating(run, *logs, changelog, target, clock, **rules)
 
 
-@command(FEEDS, CHANGELOG, TARGET, BOUNDED, EXPIRY, STREAM)
+@command(FEEDS, CHANGELOG, ANY_TARGET, BOUNDED, EXPIRY, STREAM)
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Run everything in one job: poll both source tables and keep the documents current."""
     feeds = opening.feeds(spark, args)
     with opening.stream_run(spark, args) as run:
-        run.between_batches(partial(poll_all, feeds))
+        run.alongside(partial(poll_all, feeds), wait=True)
         _start_migration(run, args, [log for _, log in feeds])
 
 
-@command(LOGS, BROKER, CHANGELOG, TARGET, BOUNDED, EXPIRY, STREAM)
+@command(LOGS, BROKER, CHANGELOG, ANY_TARGET, BOUNDED, EXPIRY, STREAM)
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Keep the document table current from both logs."""
     with opening.stream_run(spark, args) as run:
@@ -97,6 +100,24 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         migration.keep_publishing(run, *opening.logs(spark, args), opening.changelog(spark, args))
 
 
+@command(
+    SOURCES,
+    PREFIX,
+    option("--topic", default=DOCUMENT_TOPIC, help="the topic of the documents"),
+    option("--topics", required=True, help="folder for the topics, or for a broker's cursors"),
+    option("--transport", default=FILES, help="files, or the format of a broker's connector"),
+    settings("--transport-option", "an option of the connector"),
+    option("--partitions", type=int, default=Transport.partitions, help="of each topic"),
+    STREAM,
+)
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Publish both source tables to topics, and from those the documents to a third."""
+    options = dict(args.transport_option)
+    transport = Transport(spark, args.topics, args.transport, options, args.partitions)
+    with opening.stream_run(spark, args) as run:
+        keep_relaying(run, *opening.sources(spark, args), transport, args.prefix, args.topic)
+
+
 @command(
     LOG,
     BROKER,
@@ -108,7 +129,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def sink(spark: SparkSession, args: Namespace) -> None:
     """Apply a changelog of documents to a target, replacing or inserting by key."""
     log = opening.log(spark, args, args.log, "document_log")
-    target = opening.any_target(spark, args, DOCUMENT_SCHEMA, args.key)
+    target = opening.any_target(spark, args, DOCUMENT_SCHEMA, args.key, RETENTION)
     with opening.stream_run(spark, args) as run:
         sinks.keep_upserting(run, log, target, [*sinks.DOCUMENT_TRANSFORMS, *_transforms(args)])
 

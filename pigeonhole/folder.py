@@ -38,6 +38,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:

@@ -18,8 +18,9 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 
-# The first and last epoch millisecond of the years 1 to 9999.
-CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+# Spark holds a time as 64 bits of microseconds, some 292,000 years, and a date as 32 bits of days.
+_MOST_TIME_MILLIS = (2**63 - 1) // 1_000
+_MOST_DATE_MILLIS = (2**31 - 1) * MILLIS_PER_DAY
 
 
 def _column(value: Column | str) -> Column:
@@ -65,24 +66,42 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / MICROS_PER_HOUR
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """A time as epoch microseconds. Unlike a `datetime`, these can hold every time of Spark's."""
+    return micros_between(_epoch(), time)
+
+
 def epoch_millis(time: Column | str) -> Column:
     """A time as epoch milliseconds, rounded down."""
-    return floor_div(micros_between(_epoch(), time), 1_000)
+    return floor_div(epoch_micros(time), 1_000)
+
+
+def time_of_micros(micros: int) -> Column:
+    """A literal time, from epoch microseconds."""
+    return F.timestamp_add("MICROSECOND", F.lit(micros), _epoch())
 
 
-def _within_calendar(millis: Column | str) -> Column:
+def _clamped(millis: Column | str, most: int) -> Column:
     millis = _column(millis)
-    return F.when(millis.between(*CALENDAR_MILLIS), millis)
+    return F.when(millis > most, most).when(millis < -most, -most).otherwise(millis)
 
 
 def time_of_millis(millis: Column | str) -> Column:
-    """Epoch milliseconds as a time. A value outside the calendar gives null, not a failed job."""
-    return F.timestamp_add("MILLISECOND", _within_calendar(millis), _epoch())
+    """Epoch milliseconds as a time; null if Spark cannot hold it."""
+    millis = _column(millis)
+    held = F.when(millis.between(-_MOST_TIME_MILLIS, _MOST_TIME_MILLIS), millis)
+    return F.timestamp_add("MILLISECOND", held, _epoch())
+
+
+def nearest_time(millis: Column | str) -> Column:
+    """Epoch milliseconds as the nearest time that Spark can hold, so that they still compare."""
+    return F.timestamp_add("MILLISECOND", _clamped(millis, _MOST_TIME_MILLIS), _epoch())
 
 
 def date_of_millis(millis: Column | str) -> Column:
-    """The UTC day of epoch milliseconds; null outside the calendar."""
-    return F.date_from_unix_date(floor_div(_within_calendar(millis), MILLIS_PER_DAY).cast("int"))
+    """The UTC day of epoch milliseconds, or the nearest that Spark can hold."""
+    days = floor_div(_clamped(millis, _MOST_DATE_MILLIS), MILLIS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def day_of(time: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import compact_json
-from pigeonhole.functions.times import CALENDAR_MILLIS, instant, time_of_millis, utc_now
+from pigeonhole.functions.times import epoch_micros, instant, nearest_time, time_of_micros, utc_now
 from pigeonhole.operators.convert import to_wire, wire_schema
 from pigeonhole.operators.ordered import number_rows
 from pigeonhole.plans.mail import DEFAULT_AS_OF, LOG_NAMES, MAILPIECES, SCANS
@@ -25,7 +25,7 @@ from pigeonhole.plans.spec import TableSpec
 from pigeonhole.scratch import discarding_intermediates, materialize, scratch_folder
 from pigeonhole.sinks.tables import AppendTable
 from pigeonhole.sources.datasets import new_append_table, open_log, open_source, table_path
-from pigeonhole.sources.logs import Log
+from pigeonhole.sources.logs import Log, LogSink
 from pigeonhole.sources.relational import IdRange, SourceTable
 
 logger = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def snapshot(source: SourceTable, landing: AppendTable) -> int | None:
     return cursor
 
 
-def current_cursor(log: Log, id_column: str) -> int | None:
+def current_cursor(log: LogSink, id_column: str) -> int | None:
     """The cursor that a log has saved or, without one, the highest id of its readable records."""
     saved = log.properties()
     return saved["cursor"] if "cursor" in saved else log.usable().agg(F.max(id_column)).first()[0]
@@ -84,25 +84,31 @@ def as_records(rows: DataFrame, id_column: str, ids: IdRange, first_offset: int)
     )
 
 
-def poll(source: SourceTable, log: Log) -> DataFrame:
-    """Append the source rows above the log's cursor, and return the appended records."""
+def send_new_rows(source: SourceTable, log: LogSink) -> None:
+    """Append the source rows above the log's cursor, which moves once they are in the log."""
     id_column = source.spec.id_column
-    before, cursor = log.last_write(), current_cursor(log, id_column)
+    cursor = current_cursor(log, id_column)
     for ids in source.ranges_above(cursor):
         records = as_records(source.read_range(ids), id_column, ids, log.next_offset())
         log.append(records, properties={"cursor": ids.high})
         logger.info("polled ids %d to %d into %s", *ids, log.name)
     if "cursor" not in log.properties():
         # Keep the recovered cursor, or every idle poll would decode the log again.
-        log.append(log.read().limit(0), properties={"cursor": cursor})
+        log.save({"cursor": cursor})
+
+
+def poll(source: SourceTable, log: Log) -> DataFrame:
+    """Append the source rows above the log's cursor, and return the appended records."""
+    before = log.last_write()
+    send_new_rows(source, log)
     return log.read_since(before)
 
 
-def poll_all(feeds: Iterable[Feed]) -> None:
+def poll_all(feeds: Iterable[tuple[SourceTable, LogSink]]) -> None:
     """Poll each source into its log once."""
     for source, log in feeds:
         with discarding_intermediates(source.spark):
-            poll(source, log)
+            send_new_rows(source, log)
 
 
 def keep_polling(
@@ -118,14 +124,14 @@ def keep_polling(
 
 
 class TimeCursor(NamedTuple):
-    """A position in a table ordered by a time column and then by id."""
+    """A position in a table ordered by a time column, in epoch microseconds, and then by id."""
 
-    time: datetime
+    micros: int
     id: int
 
 
 def _greatest_pair(rows: DataFrame, time_column: str, id_column: str) -> TimeCursor | None:
-    pair = rows.agg(F.max(F.struct(time_column, id_column))).first()[0]
+    pair = rows.agg(F.max(F.struct(epoch_micros(time_column), id_column))).first()[0]
     return pair and TimeCursor(*pair)
 
 
@@ -133,8 +139,7 @@ def logged_time_cursor(
     log: Log, time_column: str, id_column: str, bound: datetime
 ) -> TimeCursor | None:
     """The greatest logged pair before `bound`, so that a clock far ahead cannot hide later rows."""
-    logged_time = time_of_millis(F.greatest(time_column, F.lit(CALENDAR_MILLIS[0])))
-    pairs = log.usable(time_column, id_column).withColumn(time_column, logged_time)
+    pairs = log.usable(time_column, id_column).withColumn(time_column, nearest_time(time_column))
     return _greatest_pair(pairs.where(F.col(time_column) < instant(bound)), time_column, id_column)
 
 
@@ -151,24 +156,26 @@ def pull_by_time(
     updates too.
     """
     saved = landing.properties().get("time_cursor")
-    cursor = TimeCursor(datetime.fromisoformat(saved[0]), saved[1]) if saved else start
+    cursor = TimeCursor(*saved) if saved else start
     row_time, row_id = F.col(time_column), F.col(source.spec.id_column)
     rows = source.read().where(row_time < instant(bound))
     if cursor is not None:
-        since = instant(cursor.time)
+        since = time_of_micros(cursor.micros)
         rows = rows.where((row_time >= since) & ((row_time > since) | (row_id > cursor.id)))
     # The source is read once, so that the cursor describes exactly the rows that land.
     rows = materialize(rows)
     before = landing.last_write()
     if last := _greatest_pair(rows, time_column, source.spec.id_column):
-        landing.append(rows, properties={"time_cursor": [last.time.isoformat(), last.id]})
+        landing.append(rows, properties={"time_cursor": last})
     return landing.read_since(before)
 
 
-def open_feed(spark: SparkSession, data_dir: str, table: TableSpec) -> Feed:
+def open_feed(
+    spark: SparkSession, data_dir: str, table: TableSpec, logs_dir: str | None = None
+) -> Feed:
     """A source table of a data folder, and a working copy of the log that it is polled into."""
     base = table_path(data_dir, LOG_NAMES[table.name])
-    log = table_log(spark, scratch_folder(spark, "logs"), table, base=base)
+    log = table_log(spark, logs_dir or scratch_folder(spark, "logs"), table, base=base)
     return open_source(spark, data_dir, table), log
 
 

@@ -26,6 +26,7 @@ from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.external import Target
 from pigeonhole.sinks.tables import KeyedTable
+from pigeonhole.sinks.writes import Step, Table
 from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import (
     new_keyed_table,
@@ -37,45 +38,70 @@ from pigeonhole.sources.datasets import (
 from pigeonhole.sources.logs import Log
 
 
-def store(documents: DataFrame, target: Target, keep: Column | None = None) -> None:
-    """Replace or insert `documents` by key, and leave only rows that meet `keep` in the target.
+def replace_documents(
+    documents: DataFrame, target: Target, keep: Column, step: Step | None = None
+) -> None:
+    """Replace or insert `documents` by key, and delete those that do not meet `keep`.
 
-    An external target is sent only those rows, and is trusted to expire its own.
+    A document in pages is replaced whole: the same write deletes the stored pages beyond its last.
     """
-    if keep is None:
-        target.upsert(documents)
-    elif not isinstance(target, KeyedTable) or target.is_new():
-        target.upsert(documents.where(keep))
+    rows, (key, *rest) = documents.withColumn("_gone", ~keep), target.keys
+    if rest == ["page"]:
+        rows = materialize(rows)
+        stored = target.lookup(rows.where("page = 0").select(key)).select(key, "page")
+        surplus = stored.join(rows, [key, "page"], "left_anti").withColumn("_gone", F.lit(True))
+        rows = stack([rows, surplus])
+    target.upsert(rows, delete_when=F.col("_gone"), step=step)
+
+
+def store(documents: DataFrame, target: Target, keep: Column | None = None) -> None:
+    """Put the `documents` that meet `keep` into the target, in place of any stored versions."""
+    keep = F.lit(True) if keep is None else keep
+    if isinstance(target, KeyedTable) and target.is_new():
+        target.load(documents.where(keep))
     else:
-        target.upsert(documents, delete_when=~keep)
-        target.rewrite(lambda rows: rows.where(keep))
+        replace_documents(documents, target, keep)
+
+
+def records_with_keys(log: Log, key: str, wanted: DataFrame) -> DataFrame:
+    """The usable records whose `key` is in the one column of `wanted`. Few others are parsed."""
+    unknown = log.spark.range(1).select(F.lit(payloads.UNKNOWN))
+    peeked = log.records().withColumn("_key", payloads.peek(key))
+    likely = groups_with_keys(peeked, wanted.union(unknown).toDF("_key"), "log_offset")
+    rows = payloads.usable(likely, log.payload, [key])
+    return groups_with_keys(rows, wanted.toDF(key), "log_offset")
 
 
 def catch_up(
-    parents: Feed, children: Feed, target: KeyedTable, spec: DocumentSpec, keep: Column
+    parents: Feed,
+    children: Feed,
+    target: Target,
+    spec: DocumentSpec,
+    keep: Column,
+    progress: Table | None = None,
 ) -> DataFrame:
     """Poll both sources, rebuild the documents that the new rows touch, and return the live ones.
 
-    The target remembers, with each write, how far it has followed each log. A run that stopped
-    after polling therefore leaves its records to the next one, and a finished run leaves nothing.
+    `progress`, by default a target that is a table folder, remembers how far each log has been
+    followed. A run that stopped after polling therefore leaves its records to the next one, and a
+    finished run leaves nothing.
     """
     poll_all([parents, children])
-    logs = [(parents[1], spec.key), (children[1], spec.child_key)]
-    followed = target.properties().get("followed", {})
+    logs, progress = [(parents[1], spec.key), (children[1], spec.child_key)], progress or target
+    followed = progress.properties().get("followed", {})
     reached = {log.name: log.last_write() for log, _ in logs}
     if reached == followed:
-        return target.read().limit(0)
+        return documents_from_records(*(log.usable(key).limit(0) for log, key in logs), spec)
 
     def new_keys(log: Log, key: str) -> DataFrame:
         records = log.read_since(followed.get(log.name, 0))
         return payloads.usable(records, log.payload, [key]).select(F.col(key).alias(spec.key))
 
     touched = materialize(stack(new_keys(log, key) for log, key in logs).distinct())
-    parent_records, child_records = (
-        groups_with_keys(log.usable(key), touched.toDF(key), "log_offset") for log, key in logs
-    )
-    rebuilt = materialize(documents_from_records(parent_records, child_records, spec))
-    target.upsert(rebuilt, delete_when=~keep, properties={"followed": reached})
+    records = (records_with_keys(log, key, touched) for log, key in logs)
+    rebuilt = materialize(documents_from_records(*records, spec))
+    replace_documents(rebuilt, target, keep)
+    progress.save({"followed": reached})
     return rebuilt.where(keep)
 
 
@@ -91,7 +117,8 @@ def replay(parent_log: Log, child_log: Log, spec: DocumentSpec, moment: datetime
 
 
 def _store_anew(documents: DataFrame, keys: list[str], keep: Column | None = None) -> DataFrame:
-    target = new_keyed_table(documents.sparkSession, "documents", documents.schema, keys)
+    day = None if keep is None else RETENTION.date_column
+    target = new_keyed_table(documents.sparkSession, "documents", documents.schema, keys, day)
     store(documents, target, keep)
     return target.read()
 

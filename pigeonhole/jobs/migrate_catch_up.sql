@@ -1,13 +1,6 @@
-WITH old_pieces AS ${logged_pieces}, old_scans AS ${logged_scans},
-new_pieces AS (
-    SELECT mailpiece_id::HUGEINT + (1::HUGEINT << 64) AS log_offset, * FROM ${snapshot_mailpieces}
-    WHERE coalesce(mailpiece_id > (SELECT max(mailpiece_id) FROM old_pieces), true)
-), new_scans AS (
-    SELECT delivery_scan_id::HUGEINT + (1::HUGEINT << 64) AS log_offset, * FROM ${snapshot_scans}
-    WHERE coalesce(delivery_scan_id > (SELECT max(delivery_scan_id) FROM old_scans), true)
-),
-piece_records AS (FROM old_pieces UNION ALL BY NAME FROM new_pieces),
-scan_records AS (FROM old_scans UNION ALL BY NAME FROM new_scans)
+WITH new_pieces AS ${polled_pieces}, new_scans AS ${polled_scans},
+piece_records AS (FROM ${logged_pieces} UNION ALL BY NAME FROM new_pieces),
+scan_records AS (FROM ${logged_scans} UNION ALL BY NAME FROM new_scans)
 SELECT * REPLACE (to_json(scans)::VARCHAR AS scans)
 FROM ${dated_documents}
 WHERE imb IN (SELECT imb FROM new_pieces UNION SELECT imb FROM new_scans)

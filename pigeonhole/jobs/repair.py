@@ -15,24 +15,21 @@ from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT, RETENTION, scans_as_json
 from pigeonhole.plans.spec import Retention
 from pigeonhole.scratch import materialize
+from pigeonhole.sinks.external import Target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sources.datasets import copy_of_documents, read_pieces, read_scans
 
 
-def sweep(target: KeyedTable, retention: Retention, as_of: datetime) -> None:
-    """Rewrite the target without the documents that have expired at `as_of`.
+def sweep(target: Target, retention: Retention, as_of: datetime) -> None:
+    """Remove the documents that have expired at `as_of`, in one step that can be repeated.
 
-    The new content takes over in one step, so a stopped sweep changes nothing. The rewrite also
-    folds all earlier upserts into one segment, which makes a daily sweep the table's compaction.
+    A table folder retires whole days and rewrites nothing. One that is not laid out by day yet,
+    such as a working copy of plain Parquet, is first given that layout, without the expired days.
     """
-    properties = {"swept_through": retention.last_expired_day(as_of).isoformat()}
-    target.rewrite(lambda rows: rows.where(retention.keeps(as_of)), properties)
-
-
-def sweep_if_due(target: KeyedTable, retention: Retention, as_of: datetime) -> None:
-    """Sweep only if another day has expired since the last sweep."""
-    if target.properties().get("swept_through", "") < retention.last_expired_day(as_of).isoformat():
-        sweep(target, retention, as_of)
+    if isinstance(target, KeyedTable) and not target.is_laid_out():
+        target.rewrite(lambda rows: rows.where(retention.keeps(as_of)), retention.date_column)
+    else:
+        target.expire(retention, as_of)
 
 
 def _merge_differences(wanted: DataFrame, stored: DataFrame, target: KeyedTable) -> DataFrame:

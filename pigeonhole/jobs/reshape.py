@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pigeonhole.functions.mail import ADDRESS_FIELDS
 from pigeonhole.functions.nesting import last_element, latest
 from pigeonhole.functions.numbers import or_zero
-from pigeonhole.functions.times import day_of, time_of_millis
+from pigeonhole.functions.times import day_of, nearest_time
 from pigeonhole.operators.convert import to_wire
 from pigeonhole.operators.nest import child_element, flat_parent_columns, greatest, roll_up, unnest
 from pigeonhole.operators.skew import reusable
@@ -27,7 +27,7 @@ SCAN_SUMMARIES = {
 
 
 def summarize_scans(scans: DataFrame, order: str) -> DataFrame:
-    """Per barcode, the `SCAN_SUMMARIES` and the whole history of a table or stream of wire rows."""
+    """Per barcode, the `SCAN_SUMMARIES` and the whole history of a table of wire rows."""
     return roll_up(scans, "imb", [order], child_element(MAIL_DOCUMENT), "scans", SCAN_SUMMARIES)
 
 
@@ -44,7 +44,7 @@ def write_flat_tables(documents: DataFrame, folder: str) -> DataFrame:
 
     The result is unnested from the documents, which saves joining the two tables again.
     """
-    rows = unnest(documents, MAIL_DOCUMENT).withColumns({n: time_of_millis(n) for n in SCANS.times})
+    rows = unnest(documents, MAIL_DOCUMENT).withColumns({n: nearest_time(n) for n in SCANS.times})
     pieces = documents.select(*flat_parent_columns(MAIL_DOCUMENT))
     scans = rows.where(F.col("position") > 0).select(*SCANS.schema.names, "position")
     pieces.write.parquet(f"{folder}/{MAILPIECES.name}")

@@ -8,12 +8,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.rules import all_of
-from pigeonhole.operators.skew import can_broadcast, reusable, salted_join
+from pigeonhole.functions.rules import all_of, any_of
+from pigeonhole.operators.skew import can_broadcast, is_small, reusable, salted_join
 
 # 16 MB of bits, which let one row in fourteen through by chance when ten million keys are wanted.
+# Spark broadcasts them as a hash table of about 100 MB at most.
 _BITMAP_WORDS = 2**21
 
+_MOST_RANGES = 64
+_PREFIX_LENGTHS = (0, 2, 4, 8, 12, 14, 16, 20, 32)
+
+
+def near_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose first key lies in one of a few ranges that cover the wanted ones.
+
+    The ranges reach the scan, which skips the files, row groups and pages of a sorted table that
+    lie outside them. Texts get a range for each prefix, at the greatest length that leaves few. So
+    barcodes get one for each mailer's recent serial numbers, and ids get one in all.
+    """
+    if is_small(rows):
+        return rows
+    (name, kind), *_ = wanted.dtypes
+    key, prefix = F.col(name), F.lit("")
+    if kind == "string":
+        prefixes = [F.substring(key, 1, length) for length in _PREFIX_LENGTHS]
+        counts = wanted.agg(*map(F.approx_count_distinct, prefixes)).first()
+        *_, prefix = (one for one, count in zip(prefixes, counts) if count <= _MOST_RANGES)
+    ranges = wanted.groupBy(key.isNull(), prefix).agg(F.min(key), F.max(key)).collect()
+    return rows.where(
+        any_of(key.isNull() if null else key.between(low, high) for null, _, low, high in ranges)
+    )
+
 
 def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that probably match and those that certainly do not, without a shuffle.

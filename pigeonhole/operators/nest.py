@@ -1,4 +1,4 @@
-"""Nest child rows under their parents, in batch and on streams, and take them apart again.
+"""Nest child rows under their parents, and take them apart again.
 
 Inputs are in wire types (see `convert.to_wire`), whether they come from tables or from logs.
 Children are reduced to one row per key before they meet their parent, so the join is one to one.
@@ -11,9 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.nesting import flag, history, latest
+from pigeonhole.functions.nesting import flag, history, length_of
 from pigeonhole.functions.numbers import floor_div, or_zero
-from pigeonhole.operators.convert import stack
 from pigeonhole.operators.ordered import in_order, sum_before
 from pigeonhole.operators.skew import SLICE, reusable, salted_join, slice_hot_groups
 from pigeonhole.plans.spec import DocumentSpec
@@ -56,9 +55,9 @@ def roll_up(
 ) -> DataFrame:
     """One row per key with its `summaries` and, as `name`, the list of all its elements in order.
 
-    In batch, a hot key's list is collected and sorted in ranges by many tasks, and the last step
-    only puts the finished ranges end to end. The list must still fit in one row; for keys that
-    outgrow that, see `nest_in_pages`.
+    A hot key's list is collected and sorted in ranges by many tasks, and the last step only puts
+    the finished ranges end to end. The list must still fit in one row; for keys that outgrow that,
+    see `nest_in_pages`.
     """
 
     def summarize(position: Column) -> list[Column]:
@@ -66,7 +65,7 @@ def roll_up(
 
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     aggregates = [*summarize(position), history(element, position).alias(name)]
-    sliced = None if rows.isStreaming else slice_hot_groups(rows, [key], order)
+    sliced = slice_hot_groups(rows, [key], order)
     if sliced is None:
         return rows.groupBy(key).agg(*aggregates)
 
@@ -116,35 +115,18 @@ def nest_in_pages(
     return first.unionByName(further).select(key, or_zero("page").alias("page"), *fields)
 
 
-def nest_streams(
-    parents: DataFrame, children: DataFrame, spec: DocumentSpec, offset: str
-) -> DataFrame:
-    """Documents that are emitted again, whole, whenever their parent or a child arrives.
-
-    Spark cannot join two streaming aggregates, and a watermark would drop late children. Both
-    sides group by the same key, so one aggregate over their union does the work of the join, with
-    one shuffle and one state row per key. Early children wait in that row for their parent.
-    """
-    order = F.col(offset)
-    parent_events = parents.select(
-        spec.key, offset, *spec.parent_columns, F.lit(True).alias("_has_parent")
-    )
-    child_events = children.select(
-        F.col(spec.child_key).alias(spec.key), offset, child_element(spec).alias("_child")
-    )
-    found = F.col(spec.children)
-    return (
-        stack([parent_events, child_events])
-        .groupBy(spec.key)
-        .agg(
-            F.max("_has_parent").alias("_has_parent"),
-            *(latest(name, order).alias(name) for name in spec.parent_columns),
-            history(F.col("_child"), order).alias(spec.children),
-        )
-        .where("_has_parent")
-        .withColumn(spec.children, F.when(F.size(found) > 0, found))
-        .select(*document_columns(spec))
+def in_pages(documents: DataFrame, spec: DocumentSpec, size: int) -> DataFrame:
+    """Whole documents, cut into the pages that `nest_in_pages` would give."""
+    if size < 1:
+        raise ValueError("a page must hold at least one child")
+    last_page = floor_div(F.greatest(length_of(spec.children) - 1, F.lit(0)), size)
+    lists = F.transform(
+        F.sequence(F.lit(0), last_page.cast("int")),
+        lambda page: F.slice(spec.children, page * size + 1, size),
     )
+    numbered = F.posexplode(lists).alias("page", spec.children)
+    pages = documents.select(spec.key, *spec.fields, numbered)
+    return pages.select(spec.key, F.col("page").cast("long"), *spec.fields, spec.children)
 
 
 def flat_parent_columns(spec: DocumentSpec) -> list[str]:

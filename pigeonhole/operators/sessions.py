@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.numbers import floor_div
-from pigeonhole.functions.times import duration, epoch_millis
+from pigeonhole.functions.times import epoch_millis
 from pigeonhole.operators.ordered import in_order, latest_before, max_before
 from pigeonhole.operators.skew import reusable
 
@@ -38,8 +38,9 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFr
         ends = F.max("last").alias("last"), F.sum("records").alias("records")
         return rows.groupBy(*keys, "first").agg(*ends)
 
-    reach = F.col("_reach")
-    opening = F.when(reach.isNull() | (F.col("first") - reach > duration(gap)), F.col("first"))
+    # Two times can be further apart than an interval can say.
+    pause = epoch_millis("first") - epoch_millis("_reach")
+    opening = F.when(pause.isNull() | (pause > gap // timedelta(milliseconds=1)), F.col("first"))
     return by_start(
         in_order(reusable(by_start(spans)), keys, ["first"])
         .with_columns(_reach=max_before(F.col("last")))

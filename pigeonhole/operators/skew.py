@@ -34,7 +34,8 @@ _BYTES_PER_ROW = 160
 _MERGE_GROUPS = 256
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
+def min_slice_rows(spark: SparkSession) -> int:
+    """How many rows one task may take of one key. A key with fewer is never hot."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -46,7 +47,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads would fit in one slice."""
-    return _input_bytes(rows) <= _min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+    return _input_bytes(rows) <= min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -85,7 +86,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return None
     spark = rows.sparkSession
     slices = min(spark._jconf.numShufflePartitions() * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(rows.count() // slices, _min_slice_rows(spark))
+    slice_rows = max(rows.count() // slices, min_slice_rows(spark))
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = materialize(
         rows.select(*keys, F.struct(*order).alias(_CUTS))

@@ -36,9 +36,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pigeonhole/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new folder. Nobody is given its path before it is complete, so it needs no marker."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by or None)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -1,58 +1,173 @@
-"""Targets that do the replacing themselves: a document store, or a table format with MERGE.
+"""Every kind of target: table folders, a table format with MERGE, or a store behind a connector.
 
-Each batch is reduced to one row per key, so parallel tasks never race for a document. These
-targets keep no versions, so the batches themselves must come in the order of the log.
+Each batch is reduced to one row per key, so parallel tasks never race for a document. Catalog
+tables and stores keep no versions, so the batches themselves must come in the order of the log. A
+batch that comes again leaves them as they were.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pigeonhole.functions.rules import all_of
 from pigeonhole.operators.compact import latest_rows
+from pigeonhole.operators.matching import near_keys, with_keys
+from pigeonhole.plans.spec import Retention
+from pigeonhole.sinks.tables import KeyedTable, PlainTable
+from pigeonhole.sinks.writes import Step
+
+# Options with this prefix say how a connector deletes, as in `delete.operation=delete`.
+DELETE_PREFIX = "delete."
 
 
 class Target(Protocol):
-    """What an upsert sink needs of its target. `KeyedTable` is one."""
+    """What a migration needs of the place that holds its documents."""
 
     keys: Sequence[str]
 
-    def upsert(self, rows: DataFrame, *, version: Column | None = None) -> None:
-        """Replace or insert `rows` by key; of several for one key, the highest `version`."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        version: Column | None = None,
+        delete_when: Column | None = None,
+        step: Step | None = None,
+    ) -> None:
+        """Replace, insert or delete `rows` by key; of several for a key, the highest `version`."""
+
+    def expire(self, retention: Retention, as_of: datetime) -> None:
+        """Delete the rows that have expired at `as_of`, but none that a concurrent write renews."""
+
+    def read(self) -> DataFrame:
+        """The current rows."""
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of `wanted`, which has the first or all key columns."""
 
-def _newest(rows: DataFrame, keys: Sequence[str], version: Column | None) -> DataFrame:
-    return rows if version is None else latest_rows(rows, keys, version).drop(version)
+
+def _changes(
+    rows: DataFrame, keys: Sequence[str], version: Column | None, delete_when: Column | None
+) -> DataFrame:
+    """One row per key with `_deleted`, and without columns that only carried these arguments."""
+    rows = rows.withColumn("_deleted", F.lit(delete_when).eqNullSafe(True))
+    if version is not None:
+        rows = latest_rows(rows, keys, version)
+    return rows.drop(*(column for column in (version, delete_when) if column is not None))
 
 
 @dataclass(frozen=True)
 class ConnectorTarget:
-    """Writes through a Spark connector whose `options` make it replace rows by `keys`."""
+    """Writes through a Spark connector whose `options` make it replace rows by `keys`.
+
+    The store expires documents by itself, by an index with a time to live. Unless the options say
+    how to delete, an expired version is therefore sent like any other, for that index to remove.
+    """
 
     format: str
     keys: Sequence[str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def upsert(self, rows: DataFrame, *, version: Column | None = None) -> None:
+    schema: T.StructType | None = None
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        version: Column | None = None,
+        delete_when: Column | None = None,
+        step: Step | None = None,
+    ) -> None:
         """Hand the newest row of each key to the connector."""
-        writer = _newest(rows, self.keys, version).write
-        writer.format(self.format).options(**self.options).save(mode="append")
+        rows = _changes(rows, self.keys, version, delete_when)
+        deleting = {
+            name.removeprefix(DELETE_PREFIX): value
+            for name, value in self.options.items()
+            if name.startswith(DELETE_PREFIX)
+        }
+        if deleting and delete_when is not None:
+            gone, rows = rows.where("_deleted").select(*self.keys), rows.where("NOT _deleted")
+            gone.write.save(format=self.format, mode="append", **self._options() | deleting)
+        rows.drop("_deleted").write.save(format=self.format, mode="append", **self._options())
+
+    def expire(self, retention: Retention, as_of: datetime) -> None:
+        """Left to the store: only it can delete a document without racing a write of it."""
+
+    def read(self) -> DataFrame:
+        """The rows that the connector reads."""
+        reader = SparkSession.active().read
+        return reader.load(format=self.format, schema=self.schema, **self._options())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the wanted keys."""
+        return with_keys(near_keys(self.read(), wanted), wanted)
+
+    def _options(self) -> dict[str, str]:
+        return {k: value for k, value in self.options.items() if not k.startswith(DELETE_PREFIX)}
 
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """An existing catalog table in a format that supports MERGE INTO."""
+    """An existing catalog table in a format that supports MERGE INTO and DELETE FROM."""
 
     name: str
     keys: Sequence[str]
 
-    def upsert(self, rows: DataFrame, *, version: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        version: Column | None = None,
+        delete_when: Column | None = None,
+        step: Step | None = None,
+    ) -> None:
         """Merge the newest row of each key into the table."""
         same_key = all_of(F.col(f"new.{key}") == F.col(f"{self.name}.{key}") for key in self.keys)
-        merge = _newest(rows, self.keys, version).alias("new").mergeInto(self.name, same_key)
-        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        changes, gone = _changes(rows, self.keys, version, delete_when), F.col("new._deleted")
+        merge = changes.alias("new").mergeInto(self.name, same_key).whenMatched(gone).delete()
+        merge.whenMatched().updateAll().whenNotMatched(~gone).insertAll().merge()
+
+    def expire(self, retention: Retention, as_of: datetime) -> None:
+        """Delete by date, which a table partitioned by that date does by dropping files."""
+        day = retention.last_expired_day(as_of)
+        SparkSession.active().sql(
+            f"DELETE FROM {self.name} WHERE `{retention.date_column}` <= DATE '{day.isoformat()}'"
+        )
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return SparkSession.active().table(self.name)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the wanted keys."""
+        return with_keys(near_keys(self.read(), wanted), wanted)
+
+
+def open_target(
+    spark: SparkSession,
+    kind: str,
+    options: Mapping[str, str],
+    schema: T.StructType,
+    keys: Sequence[str],
+    base: str | None = None,
+    day_column: str | None = None,
+) -> Target:
+    """The target that the option `path` names.
+
+    `kind` is `folder` for a `KeyedTable`, `plain` for a `PlainTable`, `catalog`, or the format of a
+    connector. Only the first two take a `base` to start from, and a `day_column`.
+    """
+    if kind == "folder":
+        return KeyedTable(spark, options["path"], schema, keys, base, day_column)
+    if kind == "plain":
+        table = PlainTable(spark, options["path"], schema, keys, base, day_column)
+        table.compact()
+        return table
+    if kind == "catalog":
+        return CatalogTarget(options["path"], keys)
+    return ConnectorTarget(kind, keys, options, schema)

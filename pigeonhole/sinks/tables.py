@@ -3,27 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from datetime import datetime
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pigeonhole.folder import Folder
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.convert import Transform, stack
-from pigeonhole.operators.matching import groups_with_keys, with_keys, without_keys
+from pigeonhole.operators.matching import groups_with_keys, near_keys, with_keys, without_keys
+from pigeonhole.plans.spec import Retention
 from pigeonhole.plans.types import BOOLEAN, LONG, struct, types_of
-from pigeonhole.sinks.writes import Step, Table, is_table_folder
+from pigeonhole.sinks.days import DAY, day_name, day_of_folder, in_sorted_files
+from pigeonhole.sinks.writes import BASE, Step, Table, is_table_folder, write_name
 
-_WRITES_PER_FOLD = 16
+_MOST_CHANGE_SETS = 16
+_MERGE_RATIO = 4
 
-# What a keyed table stores with each row. Rows of one key rank by epoch, which is the number of
+# What a set of changes stores with each row. Rows of one key rank by epoch, which is the number of
 # the last write without versions, and then by version.
 _BOOKKEEPING = {"_epoch": LONG, "_version": LONG, "_deleted": BOOLEAN}
 
 
+class Trim(NamedTuple):
+    """The `number`th trim of a log, whose `write` holds what is left of those up to `covers`.
+
+    All later records have offsets from `next_offset` on. Number 0 stands for the untrimmed log.
+    """
+
+    number: int = 0
+    write: int = 0
+    covers: int = 0
+    next_offset: int = 0
+
+
 class AppendTable(Table):
-    """A table that only grows, and that a stream can follow."""
+    """A table that only grows, unless it is a log that is trimmed, and that a stream can follow."""
 
     def append(
         self,
@@ -35,34 +53,50 @@ class AppendTable(Table):
         if self.has_applied(step):
             return
         self._check_types(rows)
-        self._publish(rows.select(*self.schema.names), step, properties or {})
+        self._publish(rows.select(*self.schema.names), step, lambda _: properties or {})
 
     def read(self) -> DataFrame:
         """All rows, as of now. Later writes do not change the returned frame."""
-        return self._scan(self._writes(), self.schema)
+        return self._rows(self._writes())
 
     def read_since(self, write: int) -> DataFrame:
-        """The rows that were appended after write number `write`."""
-        return self._scan(range(write + 1, self.last_write() + 1), self.schema)
+        """The rows appended after write number `write`; all, if a trim has covered any of them."""
+        trim = self.last_trim()
+        if write < trim.covers:
+            return self.read()
+        return self._rows([later for later in self._writes() if write < later != trim.write])
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """All rows from the start of the table, and then those of every later write."""
+        return self._stream(self.schema, max_files_per_batch)
+
+    def last_trim(self) -> Trim:
+        """The newest trim."""
+        return Trim(*self.properties().get("trim", ()))
+
+    def _writes(self) -> Sequence[int]:
+        writes, trim = range(0 if self.base else 1, self.last_write() + 1), self.last_trim()
+        if not trim.number:
+            return writes
+        return [trim.write, *(later for later in writes if trim.covers < later != trim.write)]
+
+    def _rows(self, writes: Sequence[int]) -> DataFrame:
+        return self._scan(list(map(write_name, writes)), self.schema)
+
+    def _stream(self, schema: T.StructType, max_files_per_batch: int | None) -> DataFrame:
         self._folder.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return stack(reader.parquet(path) for path in (self.base, self.path) if path)
 
-    def _writes(self) -> range:
-        return range(0 if self.base else 1, self.last_write() + 1)
-
 
 class KeyedTable(Table):
-    """A table with one row per key, in which a write replaces, inserts or deletes whole rows.
+    """One row per key: a snapshot in plain Parquet, and the sets of changes written since.
 
-    Plain Parquet has no MERGE, so the table is a snapshot followed by sets of changes. An upsert
-    writes only its own rows and costs the same however large the table is; `read` lays the changes
-    over the snapshot, and `rewrite` makes the result the next snapshot.
+    The snapshot has a folder for each day of `day_column`, if one is given, and its files hold
+    ranges of keys. So expiry drops folders and a lookup skips files. An upsert writes only its own
+    rows, and `read` lays them over the snapshot until `compact` merges them into it.
     """
 
     def __init__(
@@ -72,12 +106,16 @@ class KeyedTable(Table):
         schema: T.StructType,
         keys: Sequence[str],
         base: str | None = None,
+        day_column: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema, base)
         self.keys = list(keys)
-        if (written := self.properties().get("keys", self.keys)) != self.keys:
-            raise ValueError(f"{path} is keyed by {written}, not by {self.keys}")
         self._stored = struct(**types_of(schema), **_BOOKKEEPING)
+        # `expired` has the last expired day of each folder that holds several days.
+        empty = {"snapshot": [BASE] if base else [], "changes": [], "expired": {}, "epoch": 0}
+        self._properties = self._properties or {**empty, "keys": self.keys, "day": day_column}
+        if (written := self._properties.get("keys")) != self.keys:
+            raise ValueError(f"{path} is keyed by {written}, not by {self.keys}")
 
     def upsert(
         self,
@@ -94,117 +132,217 @@ class KeyedTable(Table):
         With it, the highest version of a key wins, also against the versioned writes just before.
         So the records of a log give the same table in whichever order and batches they come.
         """
-        if self.has_applied(step):
-            return
+        if not self.has_applied(step):
+            self._check_types(rows)
+            epoch = self.last_write() + 1 if version is None else self._properties["epoch"]
+            changes = self._as_changes(rows, epoch, version, delete_when)
+            saved = {**(properties or {}), "epoch": epoch}
+            if version is not None:
+                saved["versioned"] = True
+            self._publish(
+                changes.sortWithinPartitions(*self.keys),
+                step,
+                lambda folders: {**saved, "changes": self._properties["changes"] + folders},
+            )
+        self._compact_if_due()
+
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole content by `rows`, which hold each key once."""
         self._check_types(rows)
-        epoch = self.last_write() + 1 if version is None else self.properties().get("epoch", 0)
-        stored = rows.select(
-            *self.schema.names,
-            F.lit(epoch).cast("long").alias("_epoch"),
-            F.lit(version).cast("long").alias("_version"),
-            F.lit(delete_when).cast("boolean").alias("_deleted"),
-        )
-        if delete_when is not None:
-            # Of a deleted row only the key is written, so the table stores no expired content.
-            content = [name for name in self.schema.names if name not in self.keys]
-            stored = stored.withColumns({name: F.when(_is_kept(), F.col(name)) for name in content})
-        saved = {**(properties or {}), "epoch": epoch}
-        if version is not None:
-            stored = latest_rows(stored, self.keys, "_version")
-            saved["versioned"] = True
-        self._add_part(stored, after=self._parts(), folds=0, step=step, properties=saved)
-        self._fold_changes()
-
-    def rewrite(
-        self, keep: Transform | None = None, properties: Mapping[str, Any] | None = None
-    ) -> None:
-        """Write a new snapshot, with only the rows that pass the filter `keep`."""
-        rows = self._newest(self._writes()).where(_is_kept())
-        rows = rows if keep is None else keep(rows)
-        self._add_part(rows, after=[], folds=None, properties=properties)
+        self._write_snapshot(rows.select(*self.schema.names), self._properties["day"], [])
+
+    def rewrite(self, keep: Transform = lambda rows: rows, day_column: str | None = None) -> None:
+        """Write every day anew, with only the rows that pass the filter `keep`."""
+        rows = self._newest(self._properties["snapshot"], self._properties["changes"])
+        day = day_column or self._properties["day"]
+        self._write_snapshot(keep(rows.where(_is_kept())), day, [])
+
+    def compact(self) -> None:
+        """Merge the changes into the snapshot. Days that neither lose nor gain a row stay."""
+        snapshot, changes, day = (self._properties[name] for name in ("snapshot", "changes", "day"))
+        untouched = [folder for folder in snapshot if day_of_folder(folder)]
+        if untouched and changes:
+            changed = self._stored_rows(changes)
+            replaced = self._matching(self._stored_rows(untouched), changed.select(*self.keys))
+            both = replaced.unionByName(changed.where(_is_kept()))
+            days = {name for (name,) in both.select(day_name(day)).distinct().collect()}
+            untouched = [folder for folder in untouched if day_of_folder(folder) not in days]
+        if changes or untouched != snapshot:
+            rows = self._newest([f for f in snapshot if f not in untouched], changes)
+            self._write_snapshot(rows.where(_is_kept()), day, untouched)
+
+    def expire(self, retention: Retention, as_of: datetime) -> None:
+        """Delete the rows that have expired at `as_of`, without reading or writing any.
+
+        It is safe to call while another thread writes to this object.
+        """
+        if self._properties["day"] not in (None, retention.date_column):
+            raise ValueError(f"{self.path} is not laid out by {retention.date_column}")
+        last_day = retention.last_expired_day(as_of).isoformat()
+
+        def describe(_: object = None) -> dict[str, Any]:
+            saved = self._properties
+            snapshot = _after(saved["snapshot"], last_day)
+            mixed = [folder for folder in snapshot + saved["changes"] if not day_of_folder(folder)]
+            expired = {folder: max(saved["expired"].get(folder, ""), last_day) for folder in mixed}
+            return {"snapshot": snapshot, "expired": expired, "day": retention.date_column}
+
+        if self._properties | describe() != self._properties:
+            self._publish(None, None, describe)
+
+    def is_laid_out(self) -> bool:
+        """Whether the snapshot has a folder for each day."""
+        return any(map(day_of_folder, self._properties["snapshot"]))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._newest(self._writes()).where(_is_kept()).select(*self.schema.names)
+        saved = self._properties
+        rows = self._newest(saved["snapshot"], saved["changes"])
+        return rows.where(_is_kept()).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame | None = None, within: Column | None = None) -> DataFrame:
-        """The current rows that match a row of `wanted`, which has some or all key columns.
+        """The current rows that match a row of `wanted`, which has the first or all key columns.
 
-        `within`, a condition on key columns, lets the scan skip files. Both filters apply before
-        versions are compared, so only the matching rows are regrouped.
+        `within` is a condition on key columns. Both reach the scan, and apply before versions are
+        compared, so only the matching rows are regrouped.
         """
-        writes = self._writes()
-        rows = self._scan(writes, self._stored)
+        saved = self._properties
+        rows = self._stored_rows(saved["snapshot"] + saved["changes"])
         if within is not None:
             rows = rows.where(within)
-        if wanted is not None and writes:
-            rest = [key for key in self.keys if key not in wanted.columns]
-            rows = groups_with_keys(rows, wanted, rest[-1]) if rest else with_keys(rows, wanted)
-        if len(writes) > 1:
+        if wanted is not None and not self.is_new():
+            rows = self._matching(rows, wanted)
+        if len(saved["changes"]) + bool(saved["snapshot"]) > 1:
             rows = self._winners(rows)
         return rows.where(_is_kept()).select(*self.schema.names)
 
+    def folders(self) -> list[str]:
+        """The paths of the snapshot's folders, followed by those of the changes."""
+        return self._paths(self._current())
+
     def written_schema(self) -> T.StructType:
         """The columns and types that the table's files really have."""
-        files = self.spark.read.option("mergeSchema", True).parquet(*self._paths(self._writes()))
+        if not self.folders():
+            return self.schema
+        files = self.spark.read.option("mergeSchema", True).parquet(*self.folders())
         return files.drop(*_BOOKKEEPING).schema
 
     def superseded_paths(self) -> list[str]:
-        """The writes that later ones have absorbed, for the storage owner to remove when idle."""
-        return self._paths(sorted({*self._listed_writes()} - {*self._writes()}))
+        """The folders that have expired or been merged, for the storage owner to remove."""
+        return self._paths(self._superseded(self._current()))
 
     def discard_superseded(self) -> None:
         """Remove the superseded writes that this object made. Only for tables without readers."""
-        self._discard_own_writes(keep=self._writes())
-
-    def _parts(self) -> list[tuple[int, int | None]]:
-        """The writes that make up the table, oldest first, each with how often it was folded."""
-        return self.properties().get("parts", [(0, None)] if self.base else [])
+        for name in self._own_writes.intersection(self._superseded(self._current())):
+            self._folder.remove(name)
+            self._own_writes.remove(name)
+
+    def _current(self) -> list[str]:
+        saved = self._properties
+        return saved["snapshot"] + saved["changes"]
+
+    def _as_changes(
+        self, rows: DataFrame, epoch: int, version: Column | None, delete_when: Column | None
+    ) -> DataFrame:
+        rows = rows.select(
+            *self.schema.names,
+            F.lit(epoch).cast("long").alias("_epoch"),
+            F.lit(version).cast("long").alias("_version"),
+            F.lit(delete_when).cast("boolean").alias("_deleted"),
+        )
+        if delete_when is not None:
+            # Of a deleted row only the key is written, so the table stores no expired content.
+            content = [name for name in self.schema.names if name not in self.keys]
+            rows = rows.withColumns({name: F.when(_is_kept(), F.col(name)) for name in content})
+        return rows if version is None else latest_rows(rows, self.keys, "_version")
 
-    def _writes(self) -> list[int]:
-        return [write for write, _ in self._parts()]
+    def _compact_if_due(self) -> None:
+        """With too many sets of changes, merge all but the oldest parts that dwarf the rest."""
+        snapshot, changes = self._properties["snapshot"], self._properties["changes"]
+        if len(changes) <= _MOST_CHANGE_SETS:
+            return
+        parts = map(self._paths, [snapshot, *([folder] for folder in changes)])
+        sizes = [sum(Folder(self.spark, path).size() for path in part) for part in parts]
+        while len(sizes) > 2 and sizes[0] > _MERGE_RATIO * sum(sizes[1:]):
+            del sizes[0]
+        if (kept := len(changes) - len(sizes)) < 0:
+            self.compact()
+            return
 
-    def _add_part(
-        self,
-        rows: DataFrame,
-        after: Sequence[tuple[int, int | None]],
-        folds: int | None,
-        step: Step | None = None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> None:
-        # What comes first is the snapshot, which is never folded.
-        parts = [*after, (self.last_write() + 1, folds if after else None)]
-        saved = {**(properties or {}), "keys": self.keys, "parts": parts}
-        # Sorted files let Parquet's statistics answer a lookup by key from a few pages.
-        self._publish(rows.sortWithinPartitions(*self.keys), step, saved)
-
-    def _fold_changes(self) -> None:
-        """Combine every 16 sets of changes of a size, so that a stream leaves few of them."""
-        while len(parts := self._parts()) > _WRITES_PER_FOLD:
-            writes, folds = zip(*parts[-_WRITES_PER_FOLD:])
-            if folds[0] != folds[-1]:
-                return
-            folded = self._newest(writes).hint("rebalance", *self.keys)
-            self._add_part(folded, after=parts[:-_WRITES_PER_FOLD], folds=folds[0] + 1)
+        def describe(folders: list[str]) -> dict[str, Any]:
+            expired = dict.fromkeys(folders, self._expired_meanwhile())
+            expired |= self._properties["expired"]
+            return {"changes": changes[:kept] + folders, "expired": expired}
+
+        self._publish(in_sorted_files(self._newest([], changes[kept:]), self.keys), None, describe)
+
+    def _write_snapshot(self, rows: DataFrame, day: str | None, untouched: list[str]) -> None:
+        if not self._properties.get("versioned"):
+            rows = rows.drop(*_BOOKKEEPING)
+        by_day = [DAY] if day else []
+        rows = rows.withColumn(DAY, day_name(day)) if day else rows
+
+        def describe(folders: list[str]) -> dict[str, Any]:
+            left = [folder for folder in untouched if folder in self._properties["snapshot"]]
+            snapshot = left + _after(folders, self._expired_meanwhile())
+            return {"snapshot": snapshot, "changes": [], "expired": {}, "day": day}
+
+        self._publish(in_sorted_files(rows, by_day + self.keys), None, describe, *by_day)
+
+    def _expired_meanwhile(self) -> str:
+        """The last day that has expired since the newest change, which a merge must carry on."""
+        newest = "".join(self._properties["changes"][-1:])
+        return self._properties["expired"].get(newest, "")
+
+    def _stored_rows(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, in which those that have expired count as deletions."""
+        scans = []
+        for last_day, alike in groupby(folders, self._properties["expired"].get):
+            scans.append(self._scan(list(alike), self._stored))
+            if last_day:
+                gone = day_name(self._properties["day"]) <= last_day
+                scans[-1] = scans[-1].withColumn("_deleted", F.col("_deleted") | gone)
+        return stack(scans or [self._scan([], self._stored)])
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        rows, rest = near_keys(rows, wanted), [k for k in self.keys if k not in wanted.columns]
+        return groups_with_keys(rows, wanted, rest[-1]) if rest else with_keys(rows, wanted)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, F.struct("_epoch", "_version"))
 
-    def _newest(self, writes: Sequence[int]) -> DataFrame:
-        """The winning stored row of each key in `writes`, deletions included."""
-        oldest = self._scan(writes[:1], self._stored)
-        if len(writes) < 2:
+    def _newest(self, snapshot: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        """The winning stored row of each key, deletions included."""
+        if not snapshot:
+            snapshot, changes = changes[:1], changes[1:]
+        oldest = self._stored_rows(snapshot)
+        if not changes:
             return oldest
-        # The oldest write is usually most of the table; its untouched rows only pass through.
-        newer = self._scan(writes[1:], self._stored)
+        # The oldest part is usually most of the table; its untouched rows only pass through.
+        newer = self._stored_rows(changes)
         touched = newer.select(*self.keys)
-        if writes[0] > 0 and self.properties().get("versioned"):
+        if snapshot != [BASE] and self._properties.get("versioned"):
             newer = self._winners(newer.unionByName(with_keys(oldest, touched)))
-        elif len(writes) > 2:
+        elif len(changes) > 1:
             newer = self._winners(newer)
         return without_keys(oldest, touched).unionByName(newer)
 
 
+class PlainTable(KeyedTable):
+    """A keyed table that merges each write at once, at the cost of rewriting the days it touches.
+
+    Any Parquet reader that is given `folders()`, which `_properties.json` lists as the snapshot,
+    sees exactly the current rows.
+    """
+
+    def _compact_if_due(self) -> None:
+        self.compact()
+
+
+def _after(folders: Sequence[str], last_day: str) -> list[str]:
+    return [f for f in folders if not day_of_folder(f) or day_of_folder(f) > last_day]
+
+
 def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
     """A table that some job has written, with the schema and the keys that it saved."""
     saved = Table(spark, path, struct()).properties()

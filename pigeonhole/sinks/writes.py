@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,16 @@ from pyspark.sql import types as T
 from pigeonhole.folder import Folder
 from pigeonhole.plans.types import types_of
 from pigeonhole.scratch import write_parquet
+from pigeonhole.session import default_settings
 
 logger = logging.getLogger(__name__)
 
+BASE = "base"
+
 _WRITE_NAME = re.compile(r"write=(\d{10})")
 _PROPERTIES_FILE = "_properties.json"
+# Spark would start a job to list more than 32 folders, which for a year of days takes far longer.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -40,8 +46,9 @@ class Step(NamedTuple):
     number: int
 
 
-def _name(write: int) -> str:
-    return f"write={write:010d}"
+def write_name(write: int) -> str:
+    """The folder of a write within its table."""
+    return f"write={write:010d}" if write else BASE
 
 
 def is_table_folder(spark: SparkSession, path: str) -> bool:
@@ -67,7 +74,8 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._last_write = max(self._listed_writes(), default=0)
-        self._own_writes: set[int] = set()
+        self._own_writes: set[str] = set()
+        self._publishing = threading.Lock()
         self._properties = self._read_properties() if self._last_write else {}
         self.base = self._properties.get("base", base and Folder(spark, base).full_path())
 
@@ -83,12 +91,17 @@ class Table:
         """The values that writers have saved together with their rows."""
         return self._properties
 
+    def save(self, properties: Mapping[str, Any], step: Step | None = None) -> None:
+        """Save values, or that a step is done, without any rows."""
+        self._publish(None, step, lambda _: properties)
+
     def has_applied(self, step: Step | None) -> bool:
         """Whether this step, or a later one of the same writer, is already in the table."""
         return step is not None and self._properties.get(f"step:{step.writer}", -1) >= step.number
 
     def _read_properties(self) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{_name(self._last_write)}/{_PROPERTIES_FILE}"))
+        newest = write_name(self._last_write)
+        return json.loads(self._folder.read_text(f"{newest}/{_PROPERTIES_FILE}"))
 
     def _listed_writes(self) -> list[int]:
         matches = [_WRITE_NAME.fullmatch(name) for name in self._folder.visible_names()]
@@ -96,14 +109,26 @@ class Table:
             raise ValueError(f"{self.path} holds other data; give it as the base of a new table")
         return sorted(int(match[1]) for match in matches)
 
-    def _paths(self, writes: Sequence[int]) -> list[str]:
-        return [f"{self.path}/{_name(write)}" if write else self.base for write in writes]
-
-    def _scan(self, writes: Sequence[int], schema: T.StructType) -> DataFrame:
-        if not writes:
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [self.base if name == BASE else f"{self.path}/{name}" for name in folders]
+
+    def _superseded(self, current: Sequence[str]) -> list[str]:
+        """The writes, and partitions of writes, that hold neither current rows nor properties."""
+        names = list(map(write_name, self._listed_writes()))
+        needed = {folder.partition("/")[0] for folder in current} | {*names[-1:]}
+        partitions = (
+            f"{name}/{part}"
+            for name in needed - {*current}
+            for part in Folder(self.spark, f"{self.path}/{name}").visible_names()
+        )
+        return sorted(({*names} - needed) | ({*partitions} - {*current}))
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable()]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*self._paths(writes))
+        with default_settings(self.spark, _LISTING):
+            return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _check_types(self, rows: DataFrame) -> None:
         given = rows.select(*self.schema.names).schema.simpleString()
@@ -117,22 +142,31 @@ class Table:
         if changed := [f.name for f in written if declared.get(f.name) != f.dataType]:
             raise TypeError(f"{self.path} cannot drop or retype {', '.join(changed)}")
 
-    def _publish(self, rows: DataFrame, step: Step | None, properties: Mapping[str, Any]) -> None:
+    def _publish(
+        self,
+        rows: DataFrame | None,
+        step: Step | None,
+        describe: Callable[[list[str]], Mapping[str, Any]],
+        *partition_by: str,
+    ) -> None:
+        """Add a write, with the properties that `describe` makes of the folders of its rows."""
         self._check_evolution()
-        saved = {**self._properties, **properties}
-        saved |= {"base": self.base, "schema": self.schema.toNullable().jsonValue()}
-        if step is not None:
-            saved[f"step:{step.writer}"] = step.number
-        write, hidden = self._last_write + 1, f"_writing-{uuid.uuid4().hex}"
-        write_parquet(rows, f"{self.path}/{hidden}")
-        self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
-        if not self._folder.rename(hidden, _name(write)):
-            raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
-        self._last_write, self._properties = write, saved
-        self._own_writes.add(write)
-        logger.info("published %s/%s", self.path, _name(write))
-
-    def _discard_own_writes(self, keep: Collection[int]) -> None:
-        for write in self._own_writes - {*keep}:
-            self._folder.remove(_name(write))
-        self._own_writes &= {*keep}
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        if rows is not None:
+            write_parquet(rows, f"{self.path}/{hidden}", *partition_by)
+        with self._publishing:
+            name = write_name(self._last_write + 1)
+            folders = [name]
+            if partition_by:
+                parts = Folder(self.spark, f"{self.path}/{hidden}").visible_names()
+                folders = [f"{name}/{part}" for part in sorted(parts)]
+            saved = {**self._properties, **describe(folders)}
+            saved |= {"base": self.base, "schema": self.schema.toNullable().jsonValue()}
+            if step is not None:
+                saved[f"step:{step.writer}"] = step.number
+            self._folder.write_text(f"{hidden}/{_PROPERTIES_FILE}", json.dumps(saved))
+            if not self._folder.rename(hidden, name):
+                raise ConcurrentWriteError(f"another job wrote to {self.path}; nothing was changed")
+            self._properties, self._last_write = saved, self._last_write + 1
+            self._own_writes.add(name)
+        logger.info("published %s/%s", self.path, name)

@@ -77,14 +77,18 @@ def copy_of_documents(spark: SparkSession, data_dir: str, within: str | None = N
     """A working copy of the stored documents: a new one, or the one in the folder `within`."""
     path = f"{within}/documents" if within else scratch_folder(spark, "documents")
     base = table_path(data_dir, "stored_documents")
-    return KeyedTable(spark, path, mail.DOCUMENT_SCHEMA, ["imb"], base)
+    return KeyedTable(spark, path, mail.DOCUMENT_SCHEMA, ["imb"], base, mail.RETENTION.date_column)
 
 
 def new_keyed_table(
-    spark: SparkSession, purpose: str, schema: T.StructType, keys: Sequence[str]
+    spark: SparkSession,
+    purpose: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    day_column: str | None = None,
 ) -> KeyedTable:
     """An empty keyed table in a new scratch folder."""
-    return KeyedTable(spark, scratch_folder(spark, purpose), schema, keys)
+    return KeyedTable(spark, scratch_folder(spark, purpose), schema, keys, day_column=day_column)
 
 
 def new_append_table(spark: SparkSession, purpose: str, schema: T.StructType) -> AppendTable:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pigeonhole.functions.times import time_of_millis
+from pigeonhole.operators.convert import Transform
 from pigeonhole.operators.skew import is_small
-from pigeonhole.plans.types import LONG, TEXT, TIME, struct
-from pigeonhole.sinks.tables import AppendTable
+from pigeonhole.plans.types import INT, LONG, TEXT, TIME, struct, types_of
+from pigeonhole.sinks.tables import AppendTable, Trim
+from pigeonhole.sinks.writes import Step, write_name
 from pigeonhole.sources import payloads
 
 
@@ -27,6 +29,33 @@ class LogSource(Protocol):
         """`log_offset`, `appended_at` and `payload` of every record, from the start."""
 
 
+class LogSink(Protocol):
+    """What a poll or a publisher needs of the log that it writes."""
+
+    name: str
+    key_column: str | None
+
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Add records in the order of their offsets, and then save `properties`; once per step."""
+
+    def save(self, properties: Mapping[str, Any]) -> None:
+        """Save values without adding a record."""
+
+    def properties(self) -> Mapping[str, Any]:
+        """The saved values."""
+
+    def next_offset(self) -> int:
+        """The offset from which new records are numbered."""
+
+    def usable(self, *keys: str) -> DataFrame:
+        """The decoded records that are readable and have a value for each of `keys`."""
+
+
 class Log(AppendTable):
     """A log kept as Parquet files. `key_column` names the record key of a log that has one."""
 
@@ -48,30 +77,60 @@ class Log(AppendTable):
 
     def records(self) -> DataFrame:
         """All records, for a job that is going to parse them."""
-        return self._on_all_cores(self.read())
-
-    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """All records from the start of the log, and then those of every later write."""
-        return self._on_all_cores(super().read_stream(max_files_per_batch))
+        return self.on_all_cores(self.read())
+
+    def read_stream(
+        self, max_files_per_batch: int | None = None, trim: Trim | None = None
+    ) -> DataFrame:
+        """The records that were left by `trim`, by default the last, and then all appended since.
+
+        A stream that always names the trim at which it began passes over what later trims write.
+        """
+        trim = trim or self.last_trim()
+        records = self._stream(struct(**types_of(self.schema), _trim=INT), max_files_per_batch)
+        wanted = "_trim IS NULL"
+        if trim.number:
+            wanted = f"_trim = {trim.number} OR {wanted} AND log_offset >= {trim.next_offset}"
+        return records.where(wanted).drop("_trim")
 
     def usable(self, *keys: str) -> DataFrame:
         """The decoded records that are readable and have a value for each of `keys`."""
         return payloads.usable(self.records(), self.payload, keys)
 
     def next_offset(self) -> int:
-        """An offset above all in the log. Only the newest write that holds records is read."""
-        for write in reversed(self._writes()):
-            highest = self._scan([write], self.schema).agg(F.max("log_offset")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
+        """An offset above all that the log has ever held."""
+        return self._offset_after(self._writes())
+
+    def trim(self, keep: Transform) -> None:
+        """Replace all records so far, in one write, by those that pass the filter `keep`."""
+        writes, number = self._writes(), self.last_trim().number + 1
+        covers, next_offset = max(writes, default=0), self._offset_after(writes)
+        kept = keep(self._rows(writes)).withColumn("_trim", F.lit(number))
+        self._publish(
+            kept.sortWithinPartitions("log_offset"),
+            None,
+            lambda _: {"trim": Trim(number, self.last_write() + 1, covers, next_offset)},
+        )
+
+    def superseded_paths(self) -> list[str]:
+        """The writes that a trim has replaced, to remove once running streams have read them."""
+        return self._paths(self._superseded(list(map(write_name, self._writes()))))
 
-    def _on_all_cores(self, records: DataFrame) -> DataFrame:
+    def on_all_cores(self, records: DataFrame) -> DataFrame:
         """Parsing costs ten times as much as reading, and Spark gives a small file to one task."""
         if not is_small(self.read()):
             return records
         return records.repartition(self.spark.sparkContext.defaultParallelism, "log_offset")
 
+    def _offset_after(self, writes: Sequence[int]) -> int:
+        """Only the newest write that holds records is read."""
+        trim = self.last_trim()
+        for write in reversed(writes[1:] if trim.number else writes):
+            highest = self._rows([write]).agg(F.max("log_offset")).first()[0]
+            if highest is not None:
+                return highest + 1
+        return trim.next_offset
+
 
 @dataclass(frozen=True)
 class TopicLog:
@@ -89,9 +148,19 @@ class TopicLog:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The topic from its earliest offset. Batches are sized by the connector's `options`."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
-        return self.spark.readStream.load(format=self.format, **options).select(
-            F.col("offset").alias("log_offset"),
-            time_of_millis(F.unix_millis("timestamp")).alias("appended_at"),
-            F.col("value").cast("string").alias("payload"),
-        )
+        return records_of_messages(self.spark.readStream.load(**self.reader_options()))
+
+    def reader_options(self) -> dict[str, str]:
+        """What Spark needs to read the whole topic."""
+        whole_topic = {"subscribe": self.name, "startingOffsets": "earliest"}
+        return {"format": self.format, **whole_topic, **self.options}
+
+
+def records_of_messages(messages: DataFrame, *further: Column | str) -> DataFrame:
+    """Rows in the columns of a broker's connector, as the records of a log."""
+    return messages.select(
+        F.col("offset").alias("log_offset"),
+        time_of_millis(F.unix_millis("timestamp")).alias("appended_at"),
+        F.col("value").cast("string").alias("payload"),
+        *further,
+    )

@@ -1,8 +1,9 @@
 """A continuous migration whose state does not grow for ever.
 
-A key is forgotten when its document expires, or when its children have waited too long for their
-parent. Time is the clock of the logs, so a replay forgets like the original run. The price is that
-a key which comes back starts afresh; `streaming.migration` remembers everything instead.
+Once a day, a key is forgotten if its document has expired, or if its children have waited too long
+for their parent. The day is that of a clock which the caller gives. No record can move it, and
+within a day nothing is forgotten, so batch boundaries change no result. The price is that a key
+which comes back later starts afresh; `streaming.migration` remembers everything instead.
 
 The state is a table with one row per record. Spark's aggregates can only forget by a time that is
 part of their key, and a Python state function would hold each key's whole history in one process.
@@ -10,6 +11,7 @@ part of their key, and a Python state function would hold each key's whole histo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -17,19 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.nesting import latest
-from pigeonhole.functions.times import date_of_millis, duration, instant, utc_now
-from pigeonhole.jobs.repair import sweep_if_due
+from pigeonhole.functions.times import date_of_millis, instant, utc_now
+from pigeonhole.jobs.migrate import replace_documents
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import documents_from_records
 from pigeonhole.operators.skew import salted_join
-from pigeonhole.plans.mail import DOCUMENT_SCHEMA, MAIL_DOCUMENT, RETENTION, scans_as_json
+from pigeonhole.plans.mail import (
+    DEFAULT_AS_OF,
+    DOCUMENT_SCHEMA,
+    MAIL_DOCUMENT,
+    RETENTION,
+    scans_as_json,
+)
 from pigeonhole.plans.spec import DocumentSpec, Retention
-from pigeonhole.scratch import materialize
+from pigeonhole.scratch import discarding_intermediates, materialize
+from pigeonhole.sinks.external import Target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 from pigeonhole.sources.datasets import open_source_logs
 from pigeonhole.sources.logs import LogSource
-from pigeonhole.streaming.incremental import advance_clock
+from pigeonhole.streaming.migration import keep_expiring
 from pigeonhole.streaming.run import StreamRun
 
 
@@ -38,79 +47,75 @@ class BoundedMigration:
     """Keeps `target` current and expires it, holding only the records of live keys.
 
     Attributes:
-        patience: How far the parent log may advance past a key's first child before the key's
-            children are given up on. They then move to a table of abandoned records.
+        patience: How long after the last of them was sent a key's children still wait for their
+            parent. By default it is the retention period, after which the document of a parent
+            that is older than its children would have expired anyway.
         page_size: If set, documents are stored in pages of this many children, and `target` is
             keyed by the spec's key and `page`. Then no row grows with a key's history either.
     """
 
-    target: KeyedTable
+    target: Target
+    clock: Callable[[], datetime] = utc_now
     spec: DocumentSpec = MAIL_DOCUMENT
     retention: Retention = RETENTION
-    patience: timedelta = timedelta(days=14)
+    patience: timedelta | None = None
     page_size: int | None = None
 
-    def start(
-        self, run: StreamRun, parent_log: LogSource, child_log: LogSource
-    ) -> tuple[KeyedTable, KeyedTable]:
-        """Start the migration. Returns the tables of held and of abandoned records."""
+    def start(self, run: StreamRun, parent_log: LogSource, child_log: LogSource) -> KeyedTable:
+        """Start the migration. Returns the table of held records."""
         records = stack(
             [
                 _enclosed(run, parent_log, self.spec.key, "parent"),
                 _enclosed(run, child_log, self.spec.child_key, "child"),
             ]
         )
-        held, abandoned = (
-            run.table(name, records.schema, ["key", "side", "log_offset"])
-            for name in ("held_records", "abandoned_records")
-        )
+        held = run.table("held_records", records.schema, ["key", "side", "log_offset"])
 
         def apply(new: DataFrame, step: Step) -> None:
-            saved = held.properties()
-            # One record from a sender whose clock runs years ahead must not expire everything.
-            sent = new.where(F.col("appended_at") <= instant(utc_now()))
-            clock = advance_clock(saved.get("clock"), sent)
-            parent_clock = advance_clock(saved.get("parent_clock"), sent.where("side = 'parent'"))
-            clocks = {"clock": clock.isoformat(), "parent_clock": parent_clock.isoformat()}
             # The target goes first: once the batch is held, a repeat would find its records twice.
-            self._rebuild(stack([new, held.lookup(new.select("key").distinct())]), clock, step)
-            held.upsert(new, step=step, properties=clocks)
-            if saved.get("forgotten_on") != clock.date().isoformat():
-                sweep_if_due(self.target, self.retention, clock)
-                self._forget(held, abandoned, clock, parent_clock)
-
+            if held.has_applied(step):
+                return
+            now = self.clock()
+            self._rebuild(stack([new, held.lookup(new.select("key").distinct())]), now, step)
+            # A sender whose clock runs years ahead must not have its children wait for years.
+            sent = F.least("appended_at", instant(now))
+            held.upsert(new.withColumn("appended_at", sent), step=step)
+
+        keep_expiring(run, self.target, self.retention, self.clock)
+        run.between_batches(lambda: self._forget_if_due(held, self.clock()))
         run.each_batch("migrate_bounded", records, apply, reused=True)
-        return held, abandoned
+        return held
 
-    def _rebuild(self, records: DataFrame, clock: datetime, step: Step) -> None:
+    def _rebuild(self, records: DataFrame, now: datetime, step: Step) -> None:
         parents, children = (
             records.where(F.col("side") == side).select("log_offset", f"{side}.*")
             for side in ("parent", "child")
         )
         documents = documents_from_records(parents, children, self.spec, self.page_size)
-        self.target.upsert(documents, delete_when=~self.retention.keeps(clock), step=step)
+        replace_documents(documents, self.target, self.retention.keeps(now), step)
+
+    def _forget_if_due(self, held: KeyedTable, now: datetime) -> None:
+        today = now.date().isoformat()
+        if held.properties().get("forgotten_on", "") >= today:
+            return
+        if not held.is_new():
+            with discarding_intermediates(held.spark):
+                over = materialize(self._finished_keys(held.read(), now))
+                held.load(salted_join(held.read(), over, ["key"], "log_offset", "left_anti"))
+        held.save({"forgotten_on": today})
+        held.discard_superseded()
 
-    def _forget(
-        self, held: KeyedTable, abandoned: KeyedTable, clock: datetime, parent_clock: datetime
-    ) -> None:
+    def _finished_keys(self, records: DataFrame, now: datetime) -> DataFrame:
         date_column = self.retention.date_column
         date = date_of_millis(latest(f"parent.{date_column}", F.col("log_offset")))
-        waited_too_long = F.min("appended_at") + duration(self.patience) < instant(parent_clock)
-        finished = materialize(
-            held.read()
-            .groupBy("key")
-            .agg(
-                date.alias(date_column),
-                (F.bool_and(F.col("side") == "child") & waited_too_long).alias("given_up"),
-            )
-            .where(F.col("given_up") | ~self.retention.keeps(clock))
-        )
-        abandoned.upsert(held.lookup(finished.where("given_up").select("key")))
-        held.rewrite(
-            lambda rows: salted_join(rows, finished, ["key"], "log_offset", "left_anti"),
-            {"forgotten_on": clock.date().isoformat()},
+        patience = self.retention.period if self.patience is None else self.patience
+        waited = (F.col("side") == "child") & (F.col("appended_at") <= instant(now - patience))
+        return (
+            records.groupBy("key")
+            .agg(date.alias(date_column), F.bool_and(waited).alias("given_up"))
+            .where(F.col("given_up") | ~self.retention.keeps(now))
+            .select("key")
         )
-        held.discard_superseded()
 
 
 def _enclosed(run: StreamRun, log: LogSource, key: str, side: str) -> DataFrame:
@@ -125,10 +130,16 @@ def _enclosed(run: StreamRun, log: LogSource, key: str, side: str) -> DataFrame:
 
 
 def stream_migrate_bounded_state(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Migrate both logs with bounded state; return the documents that are live at their end."""
+    """Migrate both logs with bounded state; return the documents that are live at `as_of`.
+
+    A run on the same state folder as of a later day first forgets what has run out by then.
+    """
     with StreamRun(spark, state_dir) as run:
-        target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
-        BoundedMigration(target).start(run, *open_source_logs(spark, data_dir))
+        target = run.table("documents", DOCUMENT_SCHEMA, ["imb"], RETENTION.date_column)
+        BoundedMigration(target, lambda: as_of).start(run, *open_source_logs(spark, data_dir))
     return scans_as_json(target.read())

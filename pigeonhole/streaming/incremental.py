@@ -6,28 +6,20 @@ whichever record it meets first. These jobs therefore compare each batch with a
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pigeonhole.functions.times import epoch_micros
 from pigeonhole.operators.compact import latest_rows
 from pigeonhole.operators.skew import reusable
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 
-CLOCK_START = datetime(1970, 1, 1)
-
-
-def saved_clock(saved: str | None) -> datetime:
-    """The clock that a table's properties hold as text, or its start if they hold none."""
-    return datetime.fromisoformat(saved) if saved else CLOCK_START
-
 
-def advance_clock(saved: str | None, records: DataFrame) -> datetime:
-    """The clock of the logs: the latest `appended_at` so far. It never runs backward."""
-    return max(saved_clock(saved), records.agg(F.max("appended_at")).first()[0] or CLOCK_START)
+def advance_clock(clock: int | None, records: DataFrame) -> int | None:
+    """The clock of the logs: the latest `appended_at` so far, in epoch microseconds."""
+    return records.agg(F.greatest(epoch_micros(F.max("appended_at")), F.lit(clock))).first()[0]
 
 
 def earliest_first() -> Column:
@@ -45,10 +37,7 @@ def first_arrivals(batch: DataFrame, seen: KeyedTable) -> DataFrame:
     if seen.is_new():
         return earliest.withColumn("displaced", F.lit(None).cast(seen.schema.toNullable()))
     earliest = materialize(earliest)
-    # Where keys rise over time, as ids do, their range spares the lookup all older files.
-    leading = F.col(seen.keys[0])
-    low, high = earliest.agg(F.min(leading), F.max(leading)).first()
-    known = seen.lookup(earliest.select(*seen.keys), within=leading.between(low, high))
+    known = seen.lookup(earliest.select(*seen.keys))
     return earliest.join(
         known.select(*seen.keys, F.struct(*known.columns).alias("displaced")), seen.keys, "left"
     ).where("displaced IS NULL OR log_offset < displaced.log_offset")

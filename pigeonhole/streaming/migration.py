@@ -6,20 +6,20 @@ Every aggregate orders by offset, so neither batch boundaries nor file order cha
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.nesting import compact_json
+from pigeonhole.functions.nesting import compact_json, latest
 from pigeonhole.functions.times import instant, utc_now
-from pigeonhole.jobs.extract import poll_all, table_log
-from pigeonhole.jobs.repair import sweep_if_due
-from pigeonhole.jobs.reshape import summarize_scans
+from pigeonhole.jobs.extract import open_feed, poll_all, table_log
+from pigeonhole.jobs.migrate import replace_documents
+from pigeonhole.jobs.reshape import SCAN_SUMMARIES
 from pigeonhole.operators.compact import latest_rows, latest_values
-from pigeonhole.operators.convert import millis_to_dates
-from pigeonhole.operators.nest import nest_streams
+from pigeonhole.operators.convert import millis_to_dates, stack
+from pigeonhole.operators.nest import child_element, document_columns, greatest, in_pages
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
     DOCUMENT_SCHEMA,
@@ -30,6 +30,7 @@ from pigeonhole.plans.mail import (
     scans_as_json,
 )
 from pigeonhole.plans.spec import DocumentSpec, Retention
+from pigeonhole.sinks.external import Target, open_target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
 from pigeonhole.sources import payloads
@@ -39,15 +40,17 @@ from pigeonhole.sources.datasets import (
     open_log,
     open_source,
     open_source_logs,
+    table_path,
 )
-from pigeonhole.sources.logs import Log, LogSource
-from pigeonhole.streaming.run import StreamRun
+from pigeonhole.sources.logs import LogSink, LogSource
+from pigeonhole.streaming.histories import Histories
+from pigeonhole.streaming.run import BatchHandler, StreamRun
 
 _ROW_BITS = 33
 _MAX_PARTITIONS = 2**20
 
 
-def publish(documents: DataFrame, changelog: Log, key: str, step: Step) -> None:
+def publish(documents: DataFrame, changelog: LogSink, key: str, step: Step) -> None:
     """Append one version of each document, after everything that the changelog holds."""
     # A batch has one version per key, so its offsets need only differ. Interleaving the row
     # numbers of all partitions does that without a shuffle.
@@ -73,61 +76,106 @@ def keep_compacted(
 
 def keep_scan_summaries(run: StreamRun, scan_log: LogSource) -> KeyedTable:
     """Keep a table of each barcode's latest status, detours and whole scan history."""
-    summaries = summarize_scans(run.screened(scan_log, ["imb"]), "log_offset")
-    return run.keep_table("scan_summaries", summaries, ["imb"])
+    scans = run.screened(scan_log, ["imb"]).withColumn("scans", child_element(MAIL_DOCUMENT))
+    schema = scans.select("imb", *SCAN_SUMMARIES, F.array("scans").alias("scans")).schema
+    table = run.table("scan_summaries", schema, ["imb"])
+    histories = Histories(run, "scan_summaries", scans, "imb", "scans", SCAN_SUMMARIES)
+    histories.expect_hot_keys_of(scan_log, "imb")
+    histories.each_change(lambda changed, step: table.upsert(changed, step=step))
+    return table
 
 
-def changed_documents(
-    run: StreamRun, parent_log: LogSource, child_log: LogSource, spec: DocumentSpec
-) -> DataFrame:
-    """The stream of whole documents, in wire types, whose parent or children have changed."""
-    parents = run.screened(parent_log, [spec.key])
-    children = run.screened(child_log, [spec.child_key])
-    return nest_streams(parents, children, spec, "log_offset")
+def each_changed_document(
+    run: StreamRun,
+    name: str,
+    parent_log: LogSource,
+    child_log: LogSource,
+    spec: DocumentSpec,
+    handler: BatchHandler,
+) -> None:
+    """Call `handler` with the whole documents, in wire types, whose parent or children changed.
+
+    Spark cannot join two streaming aggregates, and a watermark would drop late children. Both
+    sides group by the same key, so one aggregate over their union does the work of the join. Early
+    children wait in its state for their parent.
+    """
+    parents = run.screened(parent_log, [spec.key]).select(
+        spec.key, "log_offset", *spec.parent_columns, F.lit(True).alias("_has_parent")
+    )
+    children = run.screened(child_log, [spec.child_key]).select(
+        F.col(spec.child_key).alias(spec.key),
+        "log_offset",
+        child_element(spec).alias(spec.children),
+    )
+    summaries = {"_has_parent": greatest} | dict.fromkeys(spec.parent_columns, latest)
+    histories = Histories(run, name, stack([parents, children]), spec.key, spec.children, summaries)
+    histories.expect_hot_keys_of(child_log, spec.child_key)
+
+    def as_documents(changed: DataFrame, step: Step) -> None:
+        listed = F.when(F.size(spec.children) > 0, F.col(spec.children))
+        with_parent = changed.where("_has_parent").withColumn(spec.children, listed)
+        handler(with_parent.select(*document_columns(spec)), step)
+
+    histories.each_change(as_documents)
 
 
 def keep_publishing(
     run: StreamRun,
     parent_log: LogSource,
     child_log: LogSource,
-    changelog: Log,
+    changelog: LogSink,
     spec: DocumentSpec = MAIL_DOCUMENT,
 ) -> None:
     """Publish a key's whole document to the changelog whenever either side changes."""
 
-    def apply(batch: DataFrame, step: Step) -> None:
-        if changelog.has_applied(step):
-            # Spark saves the aggregate's state only if the batch is computed.
-            batch.write.save(format="noop", mode="append")
-        else:
-            publish(batch, changelog, spec.key, step)
+    def apply(documents: DataFrame, step: Step) -> None:
+        publish(documents, changelog, spec.key, step)
+
+    each_changed_document(run, "publish", parent_log, child_log, spec, apply)
+
 
-    run.each_batch("publish", changed_documents(run, parent_log, child_log, spec), apply)
+def keep_expiring(
+    run: StreamRun, target: Target, retention: Retention, clock: Callable[[], datetime]
+) -> None:
+    """Expire the target now and whenever another day runs out, while the run's work goes on."""
+    swept_through = None
+
+    def expire_if_due() -> None:
+        nonlocal swept_through
+        now = clock()
+        if swept_through != retention.last_expired_day(now):
+            target.expire(retention, now)
+            swept_through = retention.last_expired_day(now)
+
+    run.alongside(expire_if_due)
 
 
 def keep_migrating(
     run: StreamRun,
     parent_log: LogSource,
     child_log: LogSource,
-    changelog: Log,
-    target: KeyedTable,
+    changelog: LogSink,
+    target: Target,
     clock: Callable[[], datetime] = utc_now,
     spec: DocumentSpec = MAIL_DOCUMENT,
     retention: Retention = RETENTION,
+    page_size: int | None = None,
 ) -> None:
     """Run the whole flow: publish each changed document, store it, and expire the old ones.
 
-    Only the target expires. A document whose new version is already too old is deleted there.
+    Only the target expires. A document whose new version is already too old is deleted there. With
+    `page_size` the target gets pages, while the changelog still carries whole documents.
     """
 
     def apply(documents: DataFrame, step: Step) -> None:
         publish(documents, changelog, spec.key, step)
-        dated = documents.transform(millis_to_dates(*spec.dates))
-        target.upsert(dated, delete_when=~retention.keeps(clock()), step=step)
+        stored = documents.transform(millis_to_dates(*spec.dates))
+        if page_size is not None:
+            stored = in_pages(stored, spec, page_size)
+        replace_documents(stored, target, retention.keeps(clock()), step)
 
-    changes = changed_documents(run, parent_log, child_log, spec)
-    run.between_batches(lambda: sweep_if_due(target, retention, clock()))
-    run.each_batch("migrate", changes, apply, reused=True)
+    keep_expiring(run, target, retention, clock)
+    each_changed_document(run, "migrate", parent_log, child_log, spec, apply)
 
 
 def stream_compact_mailpieces(
@@ -198,8 +246,34 @@ def migrate_end_to_end(
     sources = [open_source(spark, data_dir, table) for table in (MAILPIECES, SCANS)]
     with StreamRun(spark, state_dir) as run:
         logs = [table_log(spark, f"{run.state_dir}/logs", source.spec) for source in sources]
-        run.between_batches(lambda: poll_all(zip(sources, logs)))
+        run.alongside(lambda: poll_all(zip(sources, logs)), wait=True)
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
         changelog = open_changelog(spark, f"{run.state_dir}/changelog")
         keep_migrating(run, *logs, changelog, target, lambda: as_of)
     return scans_as_json(target.read())
+
+
+def migrate_to_external_target(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    state_dir: str | None = None,
+    target_kind: str = "plain",
+    target_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Poll both tables and stream their logs into a store that others read; return what they see.
+
+    By default that is plain Parquet, one folder per statement day, which starts as the stored
+    documents. See `open_target` for the other kinds; the option `path` says where one is. Expired
+    documents are deleted from the store while polling and writing go on.
+    """
+    with StreamRun(spark, state_dir) as run:
+        options = {"path": f"{run.state_dir}/documents", **(target_options or {})}
+        base, day = table_path(data_dir, "stored_documents"), RETENTION.date_column
+        target = open_target(spark, target_kind, options, DOCUMENT_SCHEMA, ["imb"], base, day)
+        logs_dir = f"{run.state_dir}/logs"
+        feeds = [open_feed(spark, data_dir, table, logs_dir) for table in (MAILPIECES, SCANS)]
+        run.alongside(lambda: poll_all(feeds), wait=True)
+        changelog = open_changelog(spark, f"{run.state_dir}/changelog")
+        keep_migrating(run, *(log for _, log in feeds), changelog, target, lambda: as_of)
+    return scans_as_json(target.read())

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pigeonhole.functions.mail import ADDRESS_FIELDS, FINAL_STATUSES, outcome, status_in
 from pigeonhole.functions.nesting import flag, latest
 from pigeonhole.functions.numbers import floor_div, share_of_total
-from pigeonhole.functions.times import instant, time_of_millis
+from pigeonhole.functions.times import nearest_time
 from pigeonhole.operators.convert import stack
 from pigeonhole.operators.documents import one_per_key
-from pigeonhole.operators.matching import with_keys
+from pigeonhole.operators.matching import near_keys, with_keys
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import ADDRESS, MAIL_DOCUMENT, MAILPIECES
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct, types_of
@@ -27,7 +27,6 @@ from pigeonhole.streaming.incremental import (
     advance_clock,
     earliest_first,
     first_arrivals,
-    saved_clock,
 )
 from pigeonhole.streaming.run import StreamRun
 
@@ -69,7 +68,7 @@ def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: SourceTable
     returns = (
         run.usable(scan_log, "imb")
         .where(flag("is_returned"))
-        .withColumn("returned_at", time_of_millis("scan_datetime"))
+        .withColumn("returned_at", nearest_time("scan_datetime"))
         .select("imb", "log_offset", "returned_at", "scan_zipcode")
     )
     schema = struct(**types_of(returns.schema), cust_id=LONG, name=TEXT, address=ADDRESS)
@@ -78,7 +77,8 @@ def keep_return_notices(run: StreamRun, scan_log: LogSource, pieces: SourceTable
 
     def raise_notices(batch: DataFrame, step: Step) -> None:
         new = materialize(first_arrivals(batch, notices).drop("displaced"))
-        returned = with_keys(pieces.read().select(*recipient), new.select("imb"))
+        barcodes = new.select("imb")
+        returned = with_keys(near_keys(pieces.read(), barcodes).select(*recipient), barcodes)
         notices.upsert(new.join(one_per_key(returned, MAIL_DOCUMENT), "imb", "left"), step=step)
 
     run.each_batch("return_notices", returns, raise_notices)
@@ -138,7 +138,7 @@ def _confirming_scans(windows: DataFrame, scans: DataFrame) -> DataFrame:
     )
     return windows.join(first_inside, "imb", "left").select(
         "imb",
-        time_of_millis("scan.scan_datetime").alias("confirmed_at"),
+        nearest_time("scan.scan_datetime").alias("confirmed_at"),
         F.col("scan.log_offset").alias("scan_offset"),
         "scan.scan_zipcode",
         floor_div(F.try_subtract(closes, "scan.scan_datetime"), 1_000).alias("seconds_to_spare"),
@@ -148,7 +148,8 @@ def _confirming_scans(windows: DataFrame, scans: DataFrame) -> DataFrame:
 def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSource) -> KeyedTable:
     """Keep a table of the undelivered pieces whose deadline the clock of the logs has passed.
 
-    The clock is the latest `appended_at` of any record, so a replay raises the same alerts.
+    The clock is the latest `appended_at` of any record, so a replay raises the same alerts. Awaited
+    pieces are stored by the day of their deadline, and a batch reads only the days that it passes.
     """
 
     def with_send_time(log: LogSource) -> DataFrame:
@@ -163,37 +164,40 @@ def keep_overdue_alerts(run: StreamRun, piece_log: LogSource, scan_log: LogSourc
         .groupBy("imb")
         .agg(
             latest("cust_id", offset).alias("cust_id"),
-            time_of_millis(latest("delivery_sla_date", offset)).alias("delivery_sla_date"),
+            latest("delivery_sla_date", offset).alias("deadline"),
             F.count("is_scan").alias("scan_records"),
             F.count_if(status_in(*FINAL_STATUSES)).alias("arrivals"),
             F.max("appended_at").alias("appended_at"),
         )
+        .withColumn("delivery_sla_date", nearest_time("deadline"))
     )
-    schema = changes.drop("arrivals", "appended_at").schema
-    awaited = run.table("awaited_pieces", schema, ["imb"])
-    alerts = run.table("overdue_alerts", schema, ["imb"])
-    deadline = F.col("delivery_sla_date")
+    alert = {"imb": TEXT, "cust_id": LONG, "delivery_sla_date": TIME, "scan_records": LONG}
+    alerts = run.table("overdue_alerts", struct(**alert), ["imb"])
+    schema = struct(**alert, deadline=LONG)
+    awaited = run.table("awaited_pieces", schema, ["imb"], day_column="delivery_sla_date")
+    deadline = F.col("deadline")
     settled = deadline.isNull() | (F.col("arrivals") > 0)
 
+    def is_due_at(micros: int) -> Column:
+        return deadline <= (micros - 1) // 1_000
+
     def update_alerts(changed: DataFrame, step: Step) -> None:
-        saved = alerts.properties().get("clock")
-        before, clock = saved_clock(saved), advance_clock(saved, changed)
+        before = alerts.properties().get("clock")
+        if (clock := advance_clock(before, changed)) is None:
+            return
         pieces = changed.where(F.col("imb").isNotNull())
         fallen_due = (
             awaited.read()
-            .where((deadline >= instant(before)) & (deadline < instant(clock)))
+            .where(is_due_at(clock) & ~is_due_at(clock if before is None else before))
             .join(pieces, "imb", "left_anti")
         )
         awaited.upsert(pieces, delete_when=settled, step=step)
         alerts.upsert(
             stack([pieces, fallen_due]),
-            delete_when=settled | (deadline >= instant(clock)),
+            delete_when=settled | ~is_due_at(clock),
             step=step,
-            properties={"clock": clock.isoformat()},
+            properties={"clock": clock},
         )
-        if saved and before.date() < clock.date():
-            # Shedding the settled pieces daily keeps the table as small as the mail under way.
-            awaited.rewrite()
 
     run.each_batch("overdue_alerts", changes, update_alerts, reused=True)
     return alerts

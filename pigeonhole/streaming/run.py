@@ -6,19 +6,23 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pigeonhole.folder import Folder
+from pigeonhole.operators.convert import Transform, apply_transforms, stack
 from pigeonhole.scratch import discarding_intermediates, materialize, scratch_folder
 from pigeonhole.session import default_settings, local_settings
 from pigeonhole.sinks.tables import KeyedTable
-from pigeonhole.sinks.writes import Step
+from pigeonhole.sinks.writes import Step, Table
 from pigeonhole.sources import payloads
-from pigeonhole.sources.logs import LogSource
+from pigeonhole.sources.logs import Log, LogSource, Trim
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +42,11 @@ MOUNTED_STATE_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+# A query that was stopped while it planned its first batch may have left a temporary file behind.
+RESUME_SETTINGS = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
 
 _CHECK_SECONDS = 0.2
+_MOST_THREADS = 32
 
 
 class StreamRun:
@@ -64,32 +71,59 @@ class StreamRun:
         self.max_files_per_batch = max_files_per_batch
         self._queries: list[StreamingQuery] = []
         self._chores: list[Callable[[], None]] = []
+        self._threads = ThreadPoolExecutor(_MOST_THREADS)
+        self._alongside: list[Future] = []
+        self._settings = ExitStack()
         self._writing = threading.Lock()
         self._finished = threading.Event()
 
     def records(self, log: LogSource) -> DataFrame:
         """A log's raw records, from its start."""
-        return log.read_stream(self.max_files_per_batch)
+        if not isinstance(log, Log):
+            return log.read_stream(self.max_files_per_batch)
+        start = Table(self.spark, f"{self.state_dir}/starts/{log.name}", T.StructType())
+        if start.is_new():
+            start.save({"trim": log.last_trim()})
+        records = log.read_stream(self.max_files_per_batch, Trim(*start.properties()["trim"]))
+        # An endless run must not count on its log staying small.
+        return log.on_all_cores(records) if self.interval is None else records
 
     def usable(self, log: LogSource, *keys: str) -> DataFrame:
         """A log's decoded records that are readable and have a value for each of `keys`."""
         return payloads.usable(self.records(log), log.payload, keys)
 
-    def screened(self, log: LogSource, keys: Sequence[str]) -> DataFrame:
-        """Like `usable`, and the other records go to the quarantine, each exactly once."""
-        rejects = payloads.rejected(self.records(log), log.payload, keys)
-        writer = rejects.writeStream.format("parquet").option("path", self._quarantine_path(log))
-        self._start(f"quarantine-{log.name}", writer)
-        return self.usable(log, *keys)
+    def screened(
+        self, log: LogSource, keys: Sequence[str], transforms: Sequence[Transform] = ()
+    ) -> DataFrame:
+        """The readable records that have all `keys` after `transforms`. Others are quarantined."""
+        records = self.records(log)
+        decoded = payloads.usable(records, log.payload, keep_payload=True)
+        rows = apply_transforms(decoded, transforms)
+        if all(_is_same_column(key, decoded, rows) for key in keys):
+            # Then the layout of a payload shows that it is fine, and few are parsed twice.
+            rejects = payloads.rejected(records, log.payload, keys)
+        else:
+            keyless = rows.where(payloads.lacks_key(keys)).withColumn("reason", F.lit("null_key"))
+            rejects = stack([payloads.rejected(records, log.payload), keyless])
+        self.quarantine(log.name, rejects)
+        return rows.where(~payloads.lacks_key(keys)).drop("payload")
+
+    def quarantine(self, name: str, rejects: DataFrame) -> None:
+        """Keep the `log_offset`, `reason` and `payload` of a stream's rows, each exactly once."""
+        writer = rejects.select("log_offset", "reason", "payload").writeStream.format("parquet")
+        self._start(f"quarantine-{name}", writer.option("path", self._quarantine_path(name)))
 
     def quarantined(self, log: LogSource) -> DataFrame:
         """The records that `screened` has set aside, as `log_offset`, `reason` and `payload`."""
         reader = self.spark.read.schema("log_offset bigint, reason string, payload string")
-        return reader.parquet(self._quarantine_path(log))
+        return reader.parquet(self._quarantine_path(log.name))
 
-    def table(self, name: str, schema: T.StructType, keys: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: T.StructType, keys: Sequence[str], day_column: str | None = None
+    ) -> KeyedTable:
         """A table that belongs to the job, kept beside the checkpoints that describe it."""
-        return KeyedTable(self.spark, f"{self.state_dir}/tables/{name}", schema, keys)
+        path = f"{self.state_dir}/tables/{name}"
+        return KeyedTable(self.spark, path, schema, keys, day_column=day_column)
 
     def each_batch(
         self, name: str, changes: DataFrame, handler: BatchHandler, *, reused: bool = False
@@ -124,11 +158,28 @@ class StreamRun:
         if self.interval is not None:
             self._chores.append(chore)
 
+    def alongside(self, chore: Callable[[], None], *, wait: bool = False) -> None:
+        """Like `between_batches`, but in a thread of its own, while batches and chores go on.
+
+        With `wait`, the chore has been done once when this returns.
+        """
+
+        def keep_doing() -> None:
+            if not wait:
+                chore()
+            while self.interval is not None and not self._finished.wait(self._pause()):
+                chore()
+
+        if wait:
+            chore()
+        self._alongside.append(self._threads.submit(keep_doing))
+
     def finish(self) -> None:
         """Ask the run to end. It is safe to call from a handler or from another thread."""
         self._finished.set()
 
     def __enter__(self) -> StreamRun:
+        self._settings.enter_context(default_settings(self.spark, RESUME_SETTINGS))
         return self
 
     def __exit__(self, error_type, *_) -> None:
@@ -136,8 +187,21 @@ class StreamRun:
             if error_type is None:
                 self._wait()
         finally:
+            self.finish()
             for query in self._queries:
                 query.stop()
+            self._threads.shutdown()
+            self._settings.close()
+        if error_type is None:
+            self._raise_failed_chore()
+
+    def _pause(self) -> float:
+        return self.interval.total_seconds()
+
+    def _raise_failed_chore(self) -> None:
+        for chore in self._alongside:
+            if chore.done():
+                chore.result()
 
     def _wait(self) -> None:
         """Return when all queries have ended, and raise as soon as one of them fails."""
@@ -147,8 +211,9 @@ class StreamRun:
             for chore in self._chores:
                 with self._writing:
                     chore()
+            self._raise_failed_chore()
             if self.interval is not None:
-                self._finished.wait(self.interval.total_seconds())
+                self._finished.wait(self._pause())
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.interval is None:
@@ -161,5 +226,10 @@ class StreamRun:
         with default_settings(self.spark, STATE_SETTINGS | mounted | local_settings(self.spark)):
             self._queries.append(writer.start())
 
-    def _quarantine_path(self, log: LogSource) -> str:
-        return f"{self.state_dir}/quarantine/{log.name}"
+    def _quarantine_path(self, name: str) -> str:
+        return f"{self.state_dir}/quarantine/{name}"
+
+
+def _is_same_column(name: str, before: DataFrame, after: DataFrame) -> bool:
+    """Whether `after` has a column of `before` untouched, by the id that Spark gives each."""
+    return name in before.columns and before._jdf.resolve(name).equals(after._jdf.resolve(name))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.operators.convert import Transform, apply_transforms, millis_to_dates
+from pigeonhole.operators.convert import Transform, millis_to_dates
 from pigeonhole.plans.mail import DEFAULT_BARCODE, MAIL_DOCUMENT, MAILPIECES, SCANS, scans_as_json
 from pigeonhole.sinks.external import Target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
+from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import copy_of_documents, open_log
-from pigeonhole.sources.logs import LogSource
+from pigeonhole.sources.logs import Log, LogSource
 from pigeonhole.streaming.incremental import earliest_first
 from pigeonhole.streaming.run import StreamRun
 
@@ -25,9 +26,10 @@ def keep_upserting(
 ) -> None:
     """Pass each record through `transforms`, then replace or insert it by the target's keys.
 
-    A record replaces the whole row, nulls included. Records without a key are quarantined.
+    A record replaces the whole row, nulls included. The transforms may make or change its key,
+    and a record that has none after them is quarantined.
     """
-    rows = apply_transforms(run.screened(log, target.keys).drop("appended_at"), transforms)
+    rows = run.screened(log, target.keys, transforms).drop("appended_at")
     name, offset = f"upsert-{log.name}", F.col("log_offset")
     run.each_batch(name, rows, lambda batch, _: target.upsert(batch, version=offset))
 
@@ -52,17 +54,32 @@ def keep_distinct_scans(run: StreamRun, scan_log: LogSource) -> KeyedTable:
     return table
 
 
-def watch(run: StreamRun, log: LogSource, condition: Column, count: int) -> KeyedTable:
-    """Follow a log from its start, keep the first `count` matching records, and end the run."""
-    if run.max_files_per_batch:
-        raise ValueError("a batch that stops amid a write could hold later offsets than the next")
-    matching = run.usable(log).drop("appended_at").where(condition)
+def records_of(records: DataFrame, log: LogSource, key: str, value: str) -> DataFrame:
+    """The readable records whose `key` has one value. Few others are parsed."""
+    likely = records.where(payloads.peek(key).isin(value, payloads.UNKNOWN))
+    return payloads.usable(likely, log.payload).where(F.col(key) == value).drop("appended_at")
+
+
+def watch(run: StreamRun, log: LogSource, key: str, value: str, count: int) -> KeyedTable:
+    """Follow a log from its start, keep the first `count` records of one key, and end the run."""
+    matching = records_of(run.records(log), log, key, value)
     found = run.table("matches", matching.schema, ["log_offset"])
 
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.orderBy("log_offset").limit(count)
+
     def keep_first(batch: DataFrame, step: Step) -> None:
-        found.upsert(batch.orderBy("log_offset").limit(count - found.read().count()), step=step)
-        if found.read().count() >= count:
-            run.finish()
+        found.upsert(first(batch), step=step)
+        total, last = found.read().agg(F.count("*"), F.max("log_offset")).first()
+        if total < count:
+            return
+        if run.max_files_per_batch and isinstance(log, Log):
+            # A batch that stops amid a write may have passed over lower offsets.
+            earlier = log.read().where(F.col("log_offset") <= last)
+            found.load(first(records_of(earlier, log, key, value)))
+        elif total > count:
+            found.rewrite(first)
+        run.finish()
 
     run.each_batch("watch", matching, keep_first)
     return found
@@ -120,5 +137,5 @@ def stream_watch_key(
 ) -> DataFrame:
     """Follow the changelog until one barcode has changed `count` times; return those versions."""
     with StreamRun(spark) as run:
-        found = watch(run, open_log(spark, data_dir, "document_log"), F.col("imb") == imb, count)
+        found = watch(run, open_log(spark, data_dir, "document_log"), "imb", imb, count)
     return scans_as_json(found.read())

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.mail import site
 from pigeonhole.functions.nesting import flag
-from pigeonhole.functions.times import MILLIS_PER_HOUR, duration, instant, time_of_millis
+from pigeonhole.functions.times import MILLIS_PER_HOUR, epoch_millis, nearest_time, time_of_millis
 from pigeonhole.operators.compare import differences
 from pigeonhole.operators.sessions import merge_spans, spans_of
 from pigeonhole.plans.types import LONG, TEXT, TIME, struct
 from pigeonhole.scratch import materialize
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step
+from pigeonhole.sources import payloads
 from pigeonhole.sources.datasets import open_log
 from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.incremental import add_counts, first_arrivals
@@ -24,6 +25,17 @@ from pigeonhole.streaming.run import StreamRun
 SESSION_GAP = timedelta(minutes=30)
 
 
+def _timed_scans(
+    run: StreamRun, job: str, scan_log: LogSource, millis: Column, *keys: str
+) -> DataFrame:
+    """The usable scans with `millis` as their `time`; one that Spark cannot hold is quarantined."""
+    keys, time = ("imb", "scan_datetime", "scan_zipcode", *keys), time_of_millis(millis)
+    long_numbers = run.records(scan_log).where(F.col("payload").rlike(r":\s*-?\d{16}"))
+    far = payloads.usable(long_numbers, scan_log.payload, keys, keep_payload=True)
+    run.quarantine(job, far.where(time.isNull()).withColumn("reason", F.lit("time_out_of_range")))
+    return run.usable(scan_log, *keys).withColumn("time", time).where("time IS NOT NULL")
+
+
 def keep_hourly_counts(run: StreamRun, scan_log: LogSource) -> KeyedTable:
     """Keep a table of scans per site and hour, in which each scan id counts once."""
     counts = {
@@ -32,16 +44,12 @@ def keep_hourly_counts(run: StreamRun, scan_log: LogSource) -> KeyedTable:
         "forwarded_scans": flag("is_forwarded").cast("int"),
     }
     hour_start = F.try_subtract("scan_datetime", F.pmod("scan_datetime", F.lit(MILLIS_PER_HOUR)))
-    scans = (
-        run.usable(scan_log, "imb", "delivery_scan_id", "scan_zipcode")
-        .select(
-            "delivery_scan_id",
-            "log_offset",
-            site().alias("site"),
-            time_of_millis(hour_start).alias("hour_start"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-        .where(F.col("hour_start").isNotNull())
+    scans = _timed_scans(run, "site_hours", scan_log, hour_start, "delivery_scan_id").select(
+        "delivery_scan_id",
+        "log_offset",
+        site().alias("site"),
+        F.col("time").alias("hour_start"),
+        *(count.alias(name) for name, count in counts.items()),
     )
     counted = run.table("counted_scans", scans.schema, ["delivery_scan_id"])
     schema = struct(site=TEXT, hour_start=TIME, **dict.fromkeys(counts, LONG))
@@ -68,21 +76,18 @@ def keep_sessions(run: StreamRun, scan_log: LogSource, gap: timedelta = SESSION_
     Spark's session windows would need a watermark, which drops late scans, or would emit every
     session with every batch. Here a batch writes only the sessions that it changes or absorbs.
     """
-    scans = (
-        run.usable(scan_log, "imb", "scan_zipcode")
-        .select(site().alias("site"), time_of_millis("scan_datetime").alias("time"))
-        .where(F.col("time").isNotNull())
-    )
+    scans = _timed_scans(run, "site_sessions", scan_log, F.col("scan_datetime"))
+    scans = scans.select(site().alias("site"), "time")
     # Keyed by their end, sessions that are over before a batch begins are not even read.
     schema = struct(site=TEXT, first=TIME, last=TIME, records=LONG)
     sessions = run.table("site_sessions", schema, ["site", "last"])
 
     def extend_sessions(batch: DataFrame, step: Step) -> None:
         spans = materialize(spans_of(batch, ["site"], "time", gap))
-        begins = spans.agg(F.min("first")).first()[0]
+        begins = spans.agg(epoch_millis(F.min("first"))).first()[0]
         if begins is None:
             return
-        reachable = F.col("last") >= instant(begins) - duration(gap)
+        reachable = F.col("last") >= nearest_time(F.lit(begins - gap // timedelta(milliseconds=1)))
         stored = sessions.lookup(spans.select("site").distinct(), within=reachable)
         merged = merge_spans(spans.unionByName(stored), ["site"], gap)
         changes = differences(merged, stored, sessions.keys)

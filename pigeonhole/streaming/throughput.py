@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.times import epoch_millis, time_of_millis
+from pigeonhole.functions.times import MILLIS_PER_HOUR, epoch_millis, nearest_time
 from pigeonhole.operators.convert import stack_named
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sources import payloads
@@ -17,37 +16,28 @@ from pigeonhole.sources.logs import LogSource
 from pigeonhole.streaming.run import StreamRun
 
 
-def keep_throughput(
-    run: StreamRun, logs: Sequence[LogSource], key: str, lateness: timedelta = timedelta(days=7)
-) -> KeyedTable:
+def keep_throughput(run: StreamRun, logs: Sequence[LogSource], key: str) -> KeyedTable:
     """Keep a table of records, unusable records and bytes per log and hour of sending.
 
-    Send times follow the log closely, unlike scan times. So an hour's state is dropped, and its
-    counts are final, once every log has moved on by `lateness`.
+    The state is one row per log and hour, so it needs no watermark, and no record is too late.
     """
 
     def stamped(log: LogSource) -> DataFrame:
-        return (
-            payloads.decode(run.records(log), log.payload)
-            .select(
-                F.timestamp_millis(epoch_millis("appended_at")).alias("sent"),
-                F.col("record")[key].isNull().alias("unusable"),
-                F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes"),
-            )
-            .withWatermark("sent", f"{lateness // timedelta(seconds=1)} seconds")
+        sent = epoch_millis("appended_at")
+        return payloads.decode(run.records(log), log.payload).select(
+            nearest_time(sent - F.pmod(sent, F.lit(MILLIS_PER_HOUR))).alias("hour_start"),
+            F.col("record")[key].isNull().alias("unusable"),
+            F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes"),
         )
 
-    counts = {
-        "records": F.count("*"),
-        "unusable_records": F.count_if("unusable"),
-        "payload_bytes": F.sum("bytes"),
-    }
-    hour_start = time_of_millis(F.unix_millis("window.start"))
     hours = (
         stack_named({log.name: stamped(log) for log in logs}, "log_name")
-        .groupBy("log_name", F.window("sent", "1 hour"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select("log_name", hour_start.alias("hour_start"), *counts)
+        .groupBy("log_name", "hour_start")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("unusable").alias("unusable_records"),
+            F.sum("bytes").alias("payload_bytes"),
+        )
     )
     return run.keep_table("throughput", hours, ["log_name", "hour_start"])
 

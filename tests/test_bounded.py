@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from pigeonhole.plans.mail import DOCUMENT_SCHEMA, PAGE_SCHEMA
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sources.datasets import open_source_logs
-from pigeonhole.streaming.bounded import BoundedMigration, stream_migrate_bounded_state
+from pigeonhole.streaming.bounded import BoundedMigration
 from pigeonhole.streaming.run import StreamRun
 from tests.sample_data import hours, piece, record, scan, write_tables
-from tests.support import assert_same_rows, shared_tables, sql_rows, values
-
-LIVE_AT_THE_END = """
-    WITH piece_records AS ${logged_pieces}, scan_records AS ${logged_scans}
-    SELECT * REPLACE (to_json(scans)::VARCHAR AS scans) FROM ${dated_documents}
-    WHERE statement_gen_date IS NULL OR statement_gen_date + 90 > (
-        SELECT max(appended_at) FROM (FROM piece_records UNION ALL BY NAME FROM scan_records)
-        WHERE imb IS NOT NULL)
-"""
+from tests.support import values
 
 
 def days(count: int):
@@ -27,7 +21,7 @@ def days(count: int):
 
 @pytest.fixture
 def advance(spark, tmp_path):
-    """Add records to the logs and run a migration on. Returns its held and abandoned records."""
+    """Add records to the logs and run a migration on. Returns its held records."""
 
     def run_on(migration: BoundedMigration, **logs):
         data_dir = write_tables(tmp_path / "data", **logs)
@@ -37,33 +31,50 @@ def advance(spark, tmp_path):
     return run_on
 
 
-def test_it_holds_the_documents_that_are_live_when_the_logs_end(spark, awkward_dir):
-    for data_dir in (awkward_dir, shared_tables("sf0.01")):
-        documents = stream_migrate_bounded_state(spark, data_dir)
-        assert_same_rows(documents, sql_rows(data_dir, LIVE_AT_THE_END))
+@pytest.fixture
+def target(spark, tmp_path):
+    return KeyedTable(spark, tmp_path / "documents", DOCUMENT_SCHEMA, ["imb"])
+
+
+def on_day(day: int, target: KeyedTable, **settings) -> BoundedMigration:
+    return BoundedMigration(target, lambda: days(day), **settings)
 
 
-def test_expired_and_parentless_barcodes_are_forgotten(spark, tmp_path, advance, despite_crashes):
-    target = KeyedTable(spark, tmp_path / "documents", DOCUMENT_SCHEMA, ["imb"])
-    migration = BoundedMigration(target)
+def test_a_misdated_record_expires_nothing(target, advance):
+    advance(on_day(1, target), mailpiece_log=[record(0, piece(1, "a"))])
+    misdated = [record(0, scan(1, "a"), days(365)), record(1, scan(2, "a"), days(-365))]
+    advance(on_day(1, target), scan_log=misdated)
+    advance(on_day(2, target), scan_log=[record(2, scan(3, "a"))])
+    assert values(target.read(), "scans.delivery_scan_id") == [[1, 2, 3]]
+
+
+def test_expired_and_parentless_barcodes_are_forgotten(tmp_path, target, advance, despite_crashes):
     scans = [record(n, scan(n, imb)) for n, imb in enumerate(["old", "early", "orphan"])]
-    held, _ = advance(migration, mailpiece_log=[record(0, piece(1, "old"))], scan_log=scans)
-    assert set(values(held.read(), "key")) == {"old", "early", "orphan"}
+    scans.append(record(3, scan(3, "from a wrong clock"), days(100_000)))
+    held = advance(on_day(0, target), mailpiece_log=[record(0, piece(1, "old"))], scan_log=scans)
+    everyone = {"old", "early", "orphan", "from a wrong clock"}
+    assert set(values(held.read(), "key")) == everyone
 
-    write_tables(tmp_path / "data", mailpiece_log=[record(1, piece(2, "early", days(9)), days(15))])
-    held, abandoned = despite_crashes(lambda: advance(migration))
-    assert set(values(held.read(), "key")) == {"old", "early"}
-    assert values(abandoned.read(), "key") == ["orphan"]
+    write_tables(tmp_path / "data", mailpiece_log=[record(1, piece(2, "early", days(9)), days(60))])
+    held = despite_crashes(lambda: advance(on_day(89, target)))
+    assert set(values(held.read(), "key")) == everyone
 
-    wrong_clock = record(6, scan(6, "early"), days(100_000))
-    held, _ = advance(migration, scan_log=[record(5, scan(5, "early"), days(90)), wrong_clock])
+    held = advance(on_day(90, target), scan_log=[record(5, scan(5, "early"), days(90))])
     assert set(values(held.read(), "key")) == {"early"}
-    assert values(target.read(), "imb", "scans.delivery_scan_id") == [("early", [1, 5, 6])]
+    assert values(target.read(), "imb", "scans.delivery_scan_id") == [("early", [1, 5])]
+
+
+def test_children_wait_from_the_last_of_them(target, advance):
+    sent = [("given up", 0), ("waiting", 0), ("waiting", 2)]
+    scans = [record(n, scan(n, imb), days(day)) for n, (imb, day) in enumerate(sent)]
+    advance(on_day(2, target), scan_log=scans)
+    held = advance(on_day(14, target, patience=timedelta(days=14)))
+    assert values(held.read(), "key") == ["waiting", "waiting"]
 
 
 def test_a_growing_history_continues_on_further_pages(spark, tmp_path, advance):
     target = KeyedTable(spark, tmp_path / "pages", PAGE_SCHEMA, ["imb", "page"])
-    migration = BoundedMigration(target, page_size=2)
+    migration = on_day(0, target, page_size=2)
     scans = [record(n, scan(n, "a")) for n in range(5)]
     advance(migration, mailpiece_log=[record(0, piece(1, "a"))], scan_log=scans[1:4])
     advance(migration, scan_log=[scans[4], scans[0]])

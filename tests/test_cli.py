@@ -65,6 +65,9 @@ def test_one_piece_travels_from_its_insert_to_its_document(run, tmp_path):
         "migrate_in_pages": f"backfill {SOURCES} {TARGET} --page-size 100",
         "migrate_catch_up": f"catch-up {FEEDS} {TARGET}",
         "migrate_continuous": f"migrate {LOGS} {TARGET} {STORED} --state {{out}}/state",
+        "migrate_to_external_target": f"flow {FEEDS} {TARGET} {STORED} --state {{out}}/state"
+        " --target-kind plain",
+        "stream_migrate_bounded_state": f"migrate {LOGS} {TARGET} --state {{out}}/state --bounded",
         "documents_as_of": f"replay {LOGS} --target {{out}}/documents --as-of 2025-04-10",
         "sink_upsert_documents": "sink --log {data}/document_log.parquet --state {out}/state"
         f" --target {{out}}/documents {STORED}",
@@ -132,6 +135,35 @@ def test_polled_logs_feed_a_changelog_and_a_separate_sink(spark, run, tmp_path):
     assert read_rows(spark, tmp_path / "documents").count() == 36
 
 
+def test_pages_alone_forget_nothing_and_keep_the_changelog(spark, run, tmp_path):
+    run(f"migrate {LOGS} {TARGET} --state {{out}}/state --page-size 2")
+    run("sink --log {out}/state/changelog --target {out}/whole --state {out}/sink")
+    run("expire --target {out}/whole --as-of 2025-05-01")
+    pages, whole = (read_rows(spark, tmp_path / name) for name in ("documents", "whole"))
+    assert pages.selectExpr("max(size(scans))").first()[0] == 2
+    scans = pages.selectExpr("imb", "page", "posexplode_outer(scans)")
+    assert_same_rows(
+        scans.selectExpr("imb", "2 * page + pos AS pos", "col"),
+        whole.selectExpr("imb", "posexplode_outer(scans)"),
+    )
+
+
+def test_trimmed_logs_replay_to_the_same_documents(spark, run, awkward_dir, tmp_path):
+    run(f"trim {FEEDS} --as-of 2025-05-01")
+    logs = "--piece-log {out}/logs/source-mailpieces --scan-log {out}/logs/source-delivery_scans"
+    run(f"migrate {logs} {TARGET} --state {{out}}/state")
+    documents = scans_as_json(read_rows(spark, tmp_path / "documents"))
+    assert_same_rows(documents, defined_rows(awkward_dir, "stream_migrate_bounded_state"))
+    left = [read_rows(spark, path.format(out=tmp_path)).count() for path in logs.split()[1::2]]
+    assert sum(left) == defined_rows(awkward_dir, "trim_logs").num_rows
+
+
+def test_a_relayed_topic_feeds_a_sink(spark, run, tmp_path):
+    run(f"relay {SOURCES} --topics {{out}}/topics --topic mail --state {{out}}/a")
+    run("sink --log {out}/topics/mail --target {out}/documents --state {out}/b")
+    assert read_rows(spark, tmp_path / "documents").count() == 36
+
+
 def test_a_compacted_changelog_gives_a_sink_the_same_documents(spark, run, awkward_dir, tmp_path):
     run("compact-changelog --log {data}/document_log.parquet --output {out}/log")
     run(f"sink --log {{out}}/log --state {{out}}/state --target {{out}}/documents {STORED}")

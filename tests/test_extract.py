@@ -15,7 +15,7 @@ from pigeonhole.plans.mail import MAILPIECES, SCANS
 from pigeonhole.sinks.tables import AppendTable
 from pigeonhole.sinks.writes import ConcurrentWriteError
 from pigeonhole.sources.relational import IdRange, SourceTable
-from tests.sample_data import START, hours, piece, record, scan, wire, write_tables
+from tests.sample_data import START, hours, millis, piece, record, scan, wire, write_tables
 from tests.support import assert_same_rows, frame, plan_of, shared_tables, sql_rows, values
 
 
@@ -148,7 +148,7 @@ def test_a_database_is_read_in_ranges_with_the_cursor_pushed_down(spark, tmp_pat
 def test_pulls_with_rising_bounds_return_each_row_once(spark, tmp_path, scan_table):
     def pull(source: SourceTable, bound: float) -> list[int]:
         landing = AppendTable(spark, tmp_path / "landing", SCANS.schema)
-        start = extract.TimeCursor(START, 5)
+        start = extract.TimeCursor(millis(START) * 1_000, 5)
         pulled = extract.pull_by_time(source, landing, "scan_datetime", hours(bound), start)
         return values(pulled, "delivery_scan_id")
 

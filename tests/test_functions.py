@@ -60,10 +60,24 @@ def test_epoch_milliseconds_are_utc_and_round_down(check):
 
 
 def test_milliseconds_become_their_utc_day(check):
-    expected = {1_700_000_000_123: date(2023, 11, 14), -1: date(1969, 12, 31), 2**63 - 1: None}
+    expected = {1_700_000_000_123: date(2023, 11, 14), -1: date(1969, 12, 31), None: None}
     check("bigint", times.date_of_millis("x"), expected)
 
 
+def test_far_milliseconds_keep_their_day_or_get_the_nearest(check):
+    day = times.MILLIS_PER_DAY
+    expected = {20_000_000 * day: 20_000_000, -800_000 * day: -800_000}
+    expected |= {2**63 - 1: 2**31 - 1, -(2**63): 1 - 2**31}
+    check("bigint", F.unix_date(times.date_of_millis("x")), expected)
+
+
+def test_far_milliseconds_keep_their_time_or_get_the_nearest(check):
+    most = (2**63 - 1) // 1_000
+    held = {millis: millis for millis in (1_740_787_200_000_000, -70_000_000_000_000, most, -most)}
+    check("bigint", times.epoch_millis(times.time_of_millis("x")), held | {most + 1: None})
+    check("bigint", times.epoch_millis(times.nearest_time("x")), held | {-(2**63): -most})
+
+
 def test_milliseconds_become_a_time_that_the_session_zone_skips(check):
     expected = {1_741_487_400_001: datetime(2025, 3, 9, 2, 30, 0, 1_000), -(2**63): None}
     check("bigint", times.time_of_millis("x"), expected)

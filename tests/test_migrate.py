@@ -17,6 +17,7 @@ from pigeonhole.plans.mail import (
     DETOURS,
     DOCUMENT_SCHEMA,
     MAIL_DOCUMENT,
+    PAGE_SCHEMA,
     RETENTION,
     TABLES,
 )
@@ -103,6 +104,19 @@ def test_pages_put_end_to_end_are_the_whole_history(mailing):
     assert values(pages, "page", "scans.delivery_scan_id") == [(0, [6, 7, 8, 9]), (1, [10, 11])]
 
 
+def test_a_backfill_in_pages_leaves_no_page_of_the_one_before(spark, mailing, tmp_path, live):
+    pieces, scans = mailing
+    target = KeyedTable(spark, tmp_path / "pages", PAGE_SCHEMA, ["imb", "page"])
+
+    def pages_after(scans, page_size: int) -> list:
+        migrate.store(documents_from_tables(pieces, scans, MAIL_DOCUMENT, page_size), target, live)
+        return values(target.read().where("mailpiece_id = 1"), "scans.delivery_scan_id")
+
+    assert pages_after(scans, 2) == [[6, 7], [8, 9], [10, 11]]
+    assert pages_after(scans.where("delivery_scan_id NOT IN (7, 8)"), 2) == [[6, 9], [10, 11]]
+    assert pages_after(scans, 9) == [[6, 7, 8, 9, 10, 11]]
+
+
 def test_checksums_find_each_damaged_day_and_a_resync_repairs_it(
     spark, mailing, target, live, despite_crashes
 ):
@@ -136,7 +150,7 @@ def test_an_earlier_or_a_stopped_sweep_changes_nothing_later(spark, target, desp
     target.upsert(frame(spark, DOCUMENT_SCHEMA, DOCUMENTS))
     repair.sweep(target, RETENTION, DEFAULT_AS_OF - timedelta(days=5))
     assert target.read().count() == 94
-    despite_crashes(lambda: repair.sweep_if_due(target, RETENTION, DEFAULT_AS_OF))
+    despite_crashes(lambda: repair.sweep(target, RETENTION, DEFAULT_AS_OF))
     assert (target.read().count(), target.last_write()) == (89, 3)
     repair.sweep(target, RETENTION, DEFAULT_AS_OF + timedelta(days=90))
     assert target.read().isEmpty()

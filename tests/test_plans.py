@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pigeonhole.catalog import ready_made_queries
-from pigeonhole.jobs.migrate import replay
+from pigeonhole.jobs.migrate import records_with_keys, replay
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT
 from pigeonhole.session import default_settings
-from pigeonhole.sinks.tables import read_rows
+from pigeonhole.sinks.tables import KeyedTable, read_rows
 from pigeonhole.sources.datasets import copy_of_documents, open_source_logs, read_documents
+from pigeonhole.streaming.sinks import records_of
 from tests.support import plan_of
 
 
@@ -84,3 +85,22 @@ def test_a_key_reaches_every_scan_of_a_table_with_changes(spark, awkward_dir):
     lookup = plan_of(read_rows(spark, target.path, within=F.col("imb") == "abc"))
     pushed = re.findall("PushedFilters: .*", lookup)
     assert pushed and all("(imb,abc)" in filters for filters in pushed)
+
+
+def test_wanted_keys_reach_the_scan_as_a_range_for_each_prefix(spark, tmp_path, tiny_slices):
+    barcodes = spark.range(20_000).selectExpr("format_string('%d%08d', id % 2, id) AS imb", "id")
+    table = KeyedTable(spark, tmp_path / "table", barcodes.schema, ["imb"])
+    table.load(barcodes)
+    found = table.lookup(barcodes.where("id >= 19000").select("imb"))
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(found))
+    assert re.findall(r"\(imb,(\d+)\)", pushed).count("000019000") == 1
+    assert min(int(bound[1:]) for bound in re.findall(r"\(imb,(\d+)\)", pushed)) == 19_000
+    assert found.count() == 1_000
+
+
+def test_records_are_picked_by_key_before_they_are_parsed(spark, awkward_dir):
+    _, log = open_source_logs(spark, awkward_dir)
+    wanted = spark.range(1).select(F.lit("abc").alias("imb"))
+    for rows in (records_with_keys(log, "imb", wanted), records_of(log.read(), log, "imb", "abc")):
+        # The operators of a plan are listed from the scan upward.
+        assert plan_of(rows).rindex("substring_index") < plan_of(rows).index("from_json")

@@ -4,21 +4,34 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pigeonhole.catalog import ready_made_queries
+from pigeonhole.functions.times import epoch_millis
 from pigeonhole.jobs.extract import poll_all, table_log
-from pigeonhole.plans.mail import DOCUMENT_SCHEMA, PAYLOADS, TABLES
+from pigeonhole.operators.convert import set_field
+from pigeonhole.plans.mail import DOCUMENT_SCHEMA, MAILPIECES, PAYLOADS, TABLES
 from pigeonhole.plans.types import LONG, TEXT, struct
+from pigeonhole.sinks.tables import read_rows
 from pigeonhole.sources.datasets import open_changelog, open_log, open_source, open_source_logs
 from pigeonhole.sources.logs import TopicLog
-from pigeonhole.streaming import migration, pieces, sinks, sites
+from pigeonhole.streaming import histories, migration, pieces, sinks, sites
 from pigeonhole.streaming.run import StreamRun
 from pigeonhole.streaming.throughput import stream_log_throughput
-from tests.sample_data import START, awkward_tables, hours, piece, record, scan, write_tables
+from tests.sample_data import (
+    START,
+    awkward_tables,
+    hours,
+    millis,
+    piece,
+    record,
+    scan,
+    write_tables,
+)
 from tests.support import assert_same_rows, defined_rows, frame, values
 
 RESUMABLE = [
@@ -36,8 +49,14 @@ RESUMABLE = [
     "stream_return_notices",
     "stream_first_scan_confirmations",
     "stream_overdue_alerts",
+    "stream_log_throughput",
+    "stream_migrate_bounded_state",
 ]
 
+# Epoch milliseconds long before the year 1, and from a producer that sends microseconds.
+FAR_PAST = -72_000_000_000_000
+IN_MICROSECONDS = millis(START) * 1_000
+
 
 @pytest.fixture
 def resume(spark, tmp_path):
@@ -119,7 +138,7 @@ def test_an_endless_run_polls_stores_and_expires_while_the_logs_are_idle(spark,
         target = run.table("documents", DOCUMENT_SCHEMA, ["imb"])
         changelog = open_changelog(spark, tmp_path / "changelog")
         run.between_batches(act_on_what_is_stored)
-        run.between_batches(lambda: poll_all(zip(sources, logs)))
+        run.alongside(lambda: poll_all(zip(sources, logs)), wait=True)
         migration.keep_migrating(run, *logs, changelog, target, lambda: now[0])
     assert seen == [[], [None], [[7]], []]
     assert not spark.streams.active
@@ -171,7 +190,7 @@ def test_a_watch_ends_an_endless_run_with_the_first_matches(spark, tmp_path):
     versions = [record(offset, {"imb": imb}) for offset, imb in enumerate("babaa")]
     log = open_log(spark, write_tables(tmp_path, document_log=versions[::-1]), "document_log")
     with StreamRun(spark, interval=timedelta(milliseconds=100)) as run:
-        found = sinks.watch(run, log, F.col("imb") == "a", 2)
+        found = sinks.watch(run, log, "imb", "a", 2)
     assert values(found.read(), "log_offset") == [1, 3]
 
 
@@ -209,12 +228,107 @@ def test_a_corrected_piece_moves_or_withdraws_its_confirmation(resume):
     assert confirming_offsets(2, 2) == []
 
 
-def test_an_hour_of_throughput_is_final_once_both_logs_are_a_week_on(resume):
-    ahead = [record(0, None, hours(200))]
+def test_a_record_stamped_far_ahead_hides_no_later_one_from_the_throughput(resume):
+    ahead = [record(0, None, hours(400))]
     resume(stream_log_throughput, mailpiece_log=ahead, scan_log=ahead)
-    late = [record(n, scan(n, "a"), hours(time)) for n, time in enumerate([200.5, 100, 1], 1)]
+    late = [record(n, scan(n, "a"), hours(time)) for n, time in enumerate([400.5, 100, 1], 1)]
     counts = resume(stream_log_throughput, scan_log=late).where("log_name = 'scan_log'")
     assert values(counts, "hour_start", "records", "unusable_records") == [
+        (hours(1), 1, 0),
         (hours(100), 1, 0),
-        (hours(200), 2, 1),
+        (hours(400), 2, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "job", "time"),
+    [
+        (sites.stream_site_hourly, "site_hours", "hour_start"),
+        (sites.stream_site_sessions, "site_sessions", "first_scan_at"),
+    ],
+)
+def test_a_far_dated_scan_counts_unless_no_time_can_hold_it(
+    spark, resume, tmp_path, query, job, time
+):
+    sent = [FAR_PAST, IN_MICROSECONDS, IN_MICROSECONDS * 1_000]
+    result = resume(query, scan_log=[record(n, scan(n, "a", t)) for n, t in enumerate(sent)])
+    assert values(result.select(epoch_millis(time).alias("millis")), "millis") == sent[:2]
+    quarantine = spark.read.parquet(f"{tmp_path}/state/quarantine/{job}")
+    assert values(quarantine, "log_offset", "reason") == [(2, "time_out_of_range")]
+
+
+def test_far_dates_expire_alert_and_confirm_like_any_other(spark, tmp_path):
+    def dated(number: int, imb: str, time: int) -> dict:
+        return record(number, piece(number, imb) | dict.fromkeys(MAILPIECES.times, time))
+
+    logged = [dated(1, "past", FAR_PAST), dated(2, "beyond", -(2**63))]
+    data_dir = write_tables(
+        tmp_path,
+        mailpiece_log=[*logged, dated(3, "ahead", IN_MICROSECONDS)],
+        scan_log=[record(0, scan(1, "ahead", IN_MICROSECONDS))],
+    )
+    live = migration.migrate_continuous(spark, data_dir)
+    assert values(live.select("imb", F.year("statement_gen_date"))) == [("ahead", 57133)]
+    assert values(pieces.stream_overdue_alerts(spark, data_dir), "imb") == ["beyond", "past"]
+    confirmed = pieces.stream_first_scan_confirmations(spark, data_dir)
+    assert values(confirmed.select(epoch_millis("confirmed_at"))) == [(IN_MICROSECONDS,)]
+
+
+@pytest.mark.parametrize(
+    ("key", "transform", "stored", "quarantined"),
+    [
+        ("code", lambda rows: rows.withColumnRenamed("imb", "code"), ["a", "b"], [2, 3]),
+        ("imb", set_field("imb", "coalesce(imb, 'filled')"), ["a", "b", "filled"], [3]),
+        ("imb", set_field("imb", "nullif(imb, 'a')"), ["b"], [0, 2, 3]),
+    ],
+)
+def test_a_sink_checks_its_key_after_the_transforms(
+    spark, tmp_path, key, transform, stored, quarantined
+):
+    sent = [piece(1, "a"), piece(2, "b"), piece(3, None), None]
+    data_dir = write_tables(tmp_path, mailpiece_log=[record(*pair) for pair in enumerate(sent)])
+    log = open_log(spark, data_dir, "mailpiece_log")
+    with StreamRun(spark) as run:
+        target = run.table("names", struct(**{key: TEXT}, name=TEXT), [key])
+        sinks.keep_upserting(run, log, target, [transform])
+    assert values(target.read(), key) == stored
+    assert values(run.quarantined(log), "log_offset") == quarantined
+
+
+def test_a_watch_in_small_batches_stops_early_with_the_lowest_offset(spark, tmp_path):
+    for offset, imb in [(5, "a"), (2, "a"), (1, "b"), (9, "a")]:
+        write_tables(tmp_path, document_log=[record(offset, {"imb": imb})])
+    with StreamRun(spark, interval=timedelta(seconds=30), max_files_per_batch=1) as run:
+        found = sinks.watch(run, open_log(spark, tmp_path, "document_log"), "imb", "a", 1)
+    assert values(found.read(), "log_offset") == [2]
+    assert not Path(run.state_dir, "checkpoints/watch/offsets/3").exists()
+
+
+def test_a_new_scan_of_a_hot_barcode_changes_one_short_state_row(
+    spark, resume, tmp_path, tiny_slices
+):
+    def lists_in_state() -> dict[int | None, int]:
+        state = spark.read.load(f"{tmp_path}/state/checkpoints/scan_summaries", "statestore")
+        stored = state.where("key.imb = 'hot'").selectExpr("key._stretch", "length(value.buf)")
+        return dict(stored.collect())
+
+    scans = [record(n, scan(n, "hot" if n % 3 == 0 else str(n))) for n in range(91)]
+    resume(migration.stream_rollup_scans, scan_log=scans[:90])
+    before = lists_in_state()
+    summaries = resume(migration.stream_rollup_scans, scan_log=scans[90:])
+    after = lists_in_state()
+    assert [stretch for stretch in after if after[stretch] != before.get(stretch)] == [30]
+    assert max(after.values()) == after[30]
+    history = json.loads(summaries.where("imb = 'hot'").first().scans)
+    assert [element["delivery_scan_id"] for element in history] == list(range(0, 91, 3))
+
+
+def test_a_barcode_that_turns_hot_is_split_while_the_stream_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "min_slice_rows", lambda _: 3)
+    for offsets in ([1, 4, 7, 10], [0, 8], [9]):
+        write_tables(tmp_path, scan_log=[record(n, scan(n, "a")) for n in offsets])
+    with StreamRun(spark, max_files_per_batch=1) as run:
+        table = migration.keep_scan_summaries(run, open_log(spark, tmp_path, "scan_log"))
+    assert values(table.read(), "scans.delivery_scan_id") == [[0, 1, 4, 7, 8, 9, 10]]
+    stretches = read_rows(spark, f"{run.state_dir}/tables/scan_summaries_stretches")
+    assert values(stretches, "_entries.log_offset") == [[0], [8], [9]]

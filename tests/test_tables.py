@@ -119,15 +119,26 @@ def test_a_working_copy_leaves_its_base_alone(spark, rows, tmp_path):
     assert values(read_rows(spark, base), "value") == [1, 2, 3]
 
 
-def test_many_writes_are_folded_without_changing_the_rows(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "_WRITES_PER_FOLD", 3)
+def test_many_writes_are_merged_without_changing_the_rows(keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_CHANGE_SETS", 3)
     chance, expected = random.Random(0), {}
     for _ in range(14):
         changes = {key: chance.randrange(4) for key in chance.sample("abcdefghijkl", 3)}
         keyed.upsert(rows(**changes), delete_when=F.col("value") == 0)
         expected |= changes
+        assert len(keyed.folders()) <= 4
     assert dict(values(keyed.read())) == {key: value for key, value in expected.items() if value}
-    assert keyed.last_write() - len(keyed.superseded_paths()) == 4
+    assert keyed.last_write() - len(keyed.superseded_paths()) == len(keyed.folders())
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_CHANGE_SETS", 2)
+    keyed.load(keyed.spark.range(20_000).selectExpr("string(id) AS key", "xxhash64(id) AS value"))
+    (snapshot,) = keyed.folders()
+    for value in range(3):
+        keyed.upsert(rows(**{str(value): value}), delete_when=F.col("value") == 0)
+    assert len(keyed.folders()) == 2 and keyed.folders()[0] == snapshot
+    assert values(keyed.read().where("key IN ('0', '1', '2')"), "value") == [1, 2]
 
 
 def test_a_table_discards_only_what_it_wrote_itself(spark, keyed, rows):
@@ -158,6 +169,14 @@ def test_a_connector_gets_the_newest_row_of_each_key(spark, tmp_path):
     assert values(spark.read.json(str(tmp_path))) == [("a", 1)]
 
 
+def test_a_connector_is_told_which_keys_to_delete(spark, rows, tmp_path):
+    options = {"path": f"{tmp_path}/replaced", "delete.path": f"{tmp_path}/deleted"}
+    target = ConnectorTarget("json", ["key"], options, SCHEMA)
+    target.upsert(rows(a=1, b=0, c=None), delete_when=F.col("value") == 0)
+    assert values(target.lookup(rows(a=0, b=0, c=0).select("key"))) == [("a", 1), ("c", None)]
+    assert values(spark.read.json(options["delete.path"])) == [("b",)]
+
+
 def test_a_merge_resolves_but_needs_a_format_that_supports_it(rows):
     rows(a=1).write.saveAsTable("plain_parquet")
     with pytest.raises(PySparkException, match="MERGE INTO"):
