@@ -1,3 +1,3 @@
 """Turn related tables into nested documents on Spark, and keep them current as rows arrive."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,7 +13,7 @@ from pigeonhole.functions.times import as_utc, utc_now
 from pigeonhole.jobs.extract import Feed, table_log
 from pigeonhole.plans import mail
 from pigeonhole.plans.spec import Retention, TableSpec
-from pigeonhole.scratch import scratch_folder
+from pigeonhole.scratch import materialize, scratch_folder
 from pigeonhole.sinks.external import Target, open_target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import is_table_folder
@@ -36,8 +36,9 @@ def sources(spark: SparkSession, args: Namespace) -> list[SourceTable]:
 
 
 def source_rows(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    """All mailpieces and all scans."""
-    return [table.read() for table in sources(spark, args)]
+    """All mailpieces and all scans. A database is read once, however often a job uses them."""
+    tables = [table.read() for table in sources(spark, args)]
+    return list(map(materialize, tables)) if args.source_kind == "jdbc" else tables
 
 
 def feeds(spark: SparkSession, args: Namespace) -> list[Feed]:

@@ -24,7 +24,7 @@ from pigeonhole.plans.mail import (
 from pigeonhole.plans.orders import ORDER_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.scratch import materialize
-from pigeonhole.sinks.external import Target
+from pigeonhole.sinks.external import ConnectorTarget, Target
 from pigeonhole.sinks.tables import KeyedTable
 from pigeonhole.sinks.writes import Step, Table
 from pigeonhole.sources import payloads
@@ -55,10 +55,15 @@ def replace_documents(
 
 
 def store(documents: DataFrame, target: Target, keep: Column | None = None) -> None:
-    """Put the `documents` that meet `keep` into the target, in place of any stored versions."""
+    """Put the `documents` that meet `keep` into the target, in place of any stored versions.
+
+    A store that cannot be told to delete is trusted to expire its own documents.
+    """
     keep = F.lit(True) if keep is None else keep
     if isinstance(target, KeyedTable) and target.is_new():
         target.load(documents.where(keep))
+    elif isinstance(target, ConnectorTarget) and not target.delete_options():
+        target.upsert(documents.where(keep))
     else:
         replace_documents(documents, target, keep)
 

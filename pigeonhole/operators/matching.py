@@ -26,9 +26,9 @@ def near_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     lie outside them. Texts get a range for each prefix, at the greatest length that leaves few. So
     barcodes get one for each mailer's recent serial numbers, and ids get one in all.
     """
-    if is_small(rows):
-        return rows
     (name, kind), *_ = wanted.dtypes
+    if kind not in ("string", "int", "bigint") or is_small(rows):
+        return rows
     key, prefix = F.col(name), F.lit("")
     if kind == "string":
         prefixes = [F.substring(key, 1, length) for length in _PREFIX_LENGTHS]

@@ -85,12 +85,7 @@ class ConnectorTarget:
     ) -> None:
         """Hand the newest row of each key to the connector."""
         rows = _changes(rows, self.keys, version, delete_when)
-        deleting = {
-            name.removeprefix(DELETE_PREFIX): value
-            for name, value in self.options.items()
-            if name.startswith(DELETE_PREFIX)
-        }
-        if deleting and delete_when is not None:
+        if (deleting := self.delete_options()) and delete_when is not None:
             gone, rows = rows.where("_deleted").select(*self.keys), rows.where("NOT _deleted")
             gone.write.save(format=self.format, mode="append", **self._options() | deleting)
         rows.drop("_deleted").write.save(format=self.format, mode="append", **self._options())
@@ -107,6 +102,11 @@ class ConnectorTarget:
         """The rows with the wanted keys."""
         return with_keys(near_keys(self.read(), wanted), wanted)
 
+    def delete_options(self) -> dict[str, str]:
+        """The further options with which the connector deletes; none if it cannot."""
+        names = self.options.keys() - self._options().keys()
+        return {name.removeprefix(DELETE_PREFIX): self.options[name] for name in names}
+
     def _options(self) -> dict[str, str]:
         return {k: value for k, value in self.options.items() if not k.startswith(DELETE_PREFIX)}
 

@@ -284,8 +284,9 @@ class KeyedTable(Table):
 
         def describe(folders: list[str]) -> dict[str, Any]:
             left = [folder for folder in untouched if folder in self._properties["snapshot"]]
-            snapshot = left + _after(folders, self._expired_meanwhile())
-            return {"snapshot": snapshot, "changes": [], "expired": {}, "day": day}
+            last_day = self._expired_meanwhile()
+            layout = {"snapshot": left + _after(folders, last_day), "changes": [], "expired": {}}
+            return layout | ({"day": day} if day else {"expired": dict.fromkeys(folders, last_day)})
 
         self._publish(in_sorted_files(rows, by_day + self.keys), None, describe, *by_day)
 
