@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pigeonhole.llm.arrays import bounds_of, ranges, runs
 from pigeonhole.llm.frames import share
@@ -20,7 +22,6 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _SLOT_BITS = 22
 _MOST_CACHED_IDS = 1 << 23
-_WORDS_PER_CALL = 128
 _SEPARATOR = b"\x01"
 _MARKS = b".,;:!?"
 _PROBE = b"Plain words,  spaced\noddly; it's fine. Is it? Yes: quite! "
@@ -91,6 +92,19 @@ class Subwords:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Whether each id is marked as the last of a word. Some tokenizers mark none."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self.size))
+        return np.array([token.endswith(suffix) for token in tokens])
+
     @cached_property
     def _cache(self) -> _WordCache:
         return _WordCache()
@@ -120,9 +134,7 @@ class Subwords:
         return self._by_words(texts) if self._goes_by_words else list(map(self._whole, texts))
 
     def _whole(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoded,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32)
+        return _ids(self._tokenizer, text)
 
     def _by_words(self, texts: list[bytes]) -> list[np.ndarray]:
         words = Words.of(texts)
@@ -139,14 +151,21 @@ class Subwords:
         """Where the cache has the ids of each word, after the missing ones have been added."""
         hashes = words.hashes()
         places, missing = self._cache.look_up(hashes)
-        if len(missing):
-            new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            spelled = words.spelled(missing[first])
-            calls = range(0, len(spelled), _WORDS_PER_CALL)
-            parts = [self._each(spelled[start : start + _WORDS_PER_CALL]) for start in calls]
-            places[missing] = self._cache.add(new, *map(np.concatenate, zip(*parts)))[inverse]
+        new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        spelled, added = words.spelled(missing[first]), np.empty((len(new), 2), np.int32)
+        is_plain = np.array([word.isalpha() for word in spelled], bool) & self._ends_word.any()
+        for chosen, encode in ((is_plain, self._each_plain), (~is_plain, self._each)):
+            if chosen.any():
+                ids, lengths = encode(list(compress(spelled, chosen)))
+                added[chosen] = self._cache.add(new[chosen], ids, lengths)
+        places[missing] = added[inverse]
         return places
 
+    def _each_plain(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_each`, for words of ASCII letters, which need no normalising or splitting."""
+        ids = _ids(self._bare_model, b" ".join(words).lower())
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
     def _each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of several words and how many each has. One call costs half as much as many."""
         ids = self._whole((b" " + _SEPARATOR + b" ").join(words))
@@ -155,3 +174,8 @@ class Subwords:
             return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
         apart = list(map(self._whole, words))
         return np.concatenate(apart), np.array([len(ids) for ids in apart])
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    texts = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, np.uint32)
