@@ -68,8 +68,10 @@ def receive(messages: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarra
         for body in messages["body"].to_pylist()
     ]
     senders = np.repeat(messages["sender"].to_numpy(), [part.shape[1] for part in parts])
-    planes = np.concatenate([np.empty((record.itemsize, 0), np.uint8), *parts], axis=1)
-    return senders, planes.T.ravel().view(record)
+    records = np.empty((len(senders), record.itemsize), np.uint8)
+    if parts:
+        np.concatenate(parts, axis=1, out=records.T)
+    return senders, records.ravel().view(record)
 
 
 def own_number(table: pa.Table) -> int:

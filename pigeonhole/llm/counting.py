@@ -32,35 +32,46 @@ def tally(
     keys_per_shard = -(-key_space // max(blocks.count, 2))
     last_shard = blocks.count - 1
 
-    def report(block: pa.Table) -> pa.Table:
-        keys, counts = count(block)
+    def records_of(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shards = np.minimum(keys // keys_per_shard, last_shard).astype(np.int32)
-        records = np.empty(len(keys), _COUNT)
-        records["gap"] = np.where(is_first(shards), keys, keys - np.roll(keys, 1))
+        records, opens_message = np.empty(len(keys), _COUNT), is_first(shards)
+        records["gap"][1:] = np.diff(keys)
+        records["gap"][opens_message] = keys[opens_message]
         records["count"] = counts
-        return send(own_number(block), shards, records)
+        return shards, records
 
-    return blocks.answer(blocks.ask(report), _add_up)
+    reports = blocks.ask(lambda block: send(own_number(block), *records_of(*count(block))))
+    return blocks.answer(reports, _add_up)
+
+
+def _keys(senders: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    keys, firsts = np.cumsum(gaps), np.flatnonzero(is_first(senders))
+    keys -= np.repeat(keys[firsts] - gaps[firsts], np.diff(firsts, append=len(keys)))
+    return keys
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys. `np.unique` needs twice the memory for this."""
+    order = np.argsort(keys)
+    first = is_first(keys[order])
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(first, dtype=np.int32)
+    ranks -= 1
+    return ranks
 
 
 def _add_up(messages: pa.Table) -> pa.Table:
     senders, records = receive(messages, _COUNT)
-    keys, firsts = np.cumsum(records["gap"]), np.flatnonzero(is_first(senders))
-    keys -= np.repeat(keys[firsts] - records["gap"][firsts], np.diff(firsts, append=len(keys)))
-    order = np.argsort(keys)
-    starts = np.flatnonzero(is_first(keys[order]))
-    sums = np.add.reduceat(records["count"][order], starts, dtype=_TOTAL)
-    found = np.empty(len(keys), _TOTAL)
-    found[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
-    return send(own_number(messages), senders, found)
+    ranks = _ranks(_keys(senders, records["gap"]))
+    sums = np.bincount(ranks, records["count"]).astype(_TOTAL)
+    del records
+    return send(own_number(messages), senders, sums[ranks])
 
 
 def totals(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     """The total of each of `keys`: all keys that the block has counted, in any order and number."""
-    order = np.argsort(keys)
-    found = np.empty(len(keys), _TOTAL)
-    found[order] = receive(replies, _TOTAL)[1][np.cumsum(is_first(keys[order])) - 1]
-    return found
+    ranks = _ranks(keys)
+    return receive(replies, _TOTAL)[1][ranks]
 
 
 @dataclass(frozen=True)
