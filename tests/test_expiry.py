@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 import duckdb
@@ -19,10 +20,10 @@ from pigeonhole.sinks import writes
 from pigeonhole.sinks.days import day_of_folder
 from pigeonhole.sinks.tables import KeyedTable, PlainTable
 from pigeonhole.sources.datasets import open_changelog, open_source
-from pigeonhole.streaming.migration import keep_migrating
+from pigeonhole.streaming.migration import keep_migrating, migrate_to_external_target
 from pigeonhole.streaming.run import StreamRun
 from tests.sample_data import START, piece, write_tables
-from tests.support import frame, values
+from tests.support import assert_same_rows, defined_rows, frame, values
 
 SCHEMA = struct(key=TEXT, made=DATE)
 AT_ONCE = Retention("made", timedelta(0))
@@ -99,6 +100,13 @@ def test_any_parquet_reader_sees_the_current_rows_of_a_plain_table(spark, tmp_pa
     assert found == [("b", date(2025, 3, 3)), ("d", date(2025, 3, 3))]
 
 
+def test_the_flow_into_a_plain_table_survives_a_stop_after_any_write(
+    spark, awkward_dir, tmp_path, despite_crashes
+):
+    flow = partial(migrate_to_external_target, spark, awkward_dir, state_dir=tmp_path)
+    assert_same_rows(despite_crashes(flow), defined_rows(awkward_dir, "migrate_to_external_target"))
+
+
 def test_rows_are_polled_and_stored_while_a_sweep_is_under_way(spark, tmp_path):
     data_dir, stored = write_tables(tmp_path / "data"), threading.Event()
 
