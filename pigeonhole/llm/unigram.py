@@ -35,14 +35,15 @@ def unigram_scores(documents: DataFrame, training: Column, smoothing: float = 0.
 
     def look_up(block: pa.Table, replies: pa.Table) -> dict:
         keys, lengths = _tokens(block)
-        counts, bounds = totals(keys, replies), bounds_of(lengths)
+        encoded, bounds = pa.array(keys).dictionary_encode(), bounds_of(lengths)
+        counts, tokens = totals(encoded.dictionary.to_numpy(), replies), encoded.indices.to_numpy()
         return {
             CARRIED: block[CARRIED],
             "n_tokens": lengths,
-            "n_known": run_sums(counts > 0, bounds),
-            "log_counts": run_sums(np.log10(counts + smoothing), bounds, float),
+            "n_known": run_sums((counts > 0)[tokens], bounds),
+            "log_counts": run_sums(np.log10(counts + smoothing)[tokens], bounds, float),
             # Over the training texts, the occurrences of each distinct token add up to one.
-            "types": run_sums(1 / np.maximum(counts, 1), bounds, float),
+            "types": run_sums((1 / np.maximum(counts, 1))[tokens], bounds, float),
         }
 
     replies = tally(blocks, _training_counts, key_space=1 << 63)
