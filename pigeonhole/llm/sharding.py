@@ -109,16 +109,21 @@ class Shards:
         return placed.withColumn("slot", F.col("first_slot") + F.col("row"))
 
     def _blocks(self, transfers: DataFrame) -> DataFrame:
-        """The transfers with their ranges of bytes turned into ranges of slots."""
+        """The transfers as ranges of slots. Only the files in which a transfer ends are read."""
         reached = _overlaps("first_byte", "first_byte + bytes")
-        rows = self._read(self.manifest.join(transfers, reached, "left_semi"))
+        is_whole = F.expr("first_byte >= start AND first_byte + bytes <= end")
+        whole_files = self.manifest.join(transfers, reached & is_whole).selectExpr(
+            "sender", "receiver", "first_slot AS start", "first_slot + rows AS end"
+        )
         ends = F.col("first_byte") + F.sum("size").over(Window.partitionBy("file").orderBy("row"))
-        return (
-            rows.withColumn("middle", ends - F.expr("(size + 1) div 2"))
+        single_rows = (
+            self._read(self.manifest.join(transfers, reached & ~is_whole, "left_semi"))
+            .withColumn("middle", ends - F.expr("(size + 1) div 2"))
             .join(transfers, _overlaps("middle", "middle + 1"))
-            .groupBy("sender", "receiver")
-            .agg(F.min("slot").alias("start"), (F.max("slot") + 1).alias("end"))
+            .selectExpr("sender", "receiver", "slot AS start", "slot + 1 AS end")
         )
+        blocks = whole_files.union(single_rows).groupBy("sender", "receiver")
+        return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def _overlaps(start: str, end: str) -> Column:
