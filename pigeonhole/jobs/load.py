@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.times import nearest_second
 from pigeonhole.operators.constraints import first_violation
-from pigeonhole.operators.convert import stack
 from pigeonhole.operators.ordered import number_rows
 from pigeonhole.operators.skew import reusable, salted_join
 from pigeonhole.plans.mail import INTAKES, request_schema
@@ -63,11 +62,13 @@ def decide(
         checked = _check_foreign_key(reusable(checked), spec.foreign_key, parents)
     if spec.unique_key:
         checked = _check_unique_key(reusable(checked), spec.unique_key, existing)
-    checked, accepted = materialize(checked), F.col("verdict").isNull()
 
     highest = existing.agg(F.max(spec.id_column)).first()[0] or 0
-    inserted = number_rows(checked.where(accepted), ["request_id"], spec.id_column, highest + 1)
-    return stack([inserted.withColumn("verdict", F.lit(INSERTED)), checked.where(~accepted)])
+    # Accepted requests have no verdict yet, so they sort first and the others use up no id.
+    numbered = number_rows(checked, ["verdict", "request_id"], spec.id_column, highest + 1)
+    new_id = F.when(F.col("verdict").isNull(), F.col(spec.id_column))
+    verdict = F.coalesce("verdict", F.lit(INSERTED))
+    return numbered.withColumns({spec.id_column: new_id, "verdict": verdict})
 
 
 @dataclass(frozen=True)
