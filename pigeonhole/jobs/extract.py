@@ -67,7 +67,7 @@ def snapshot(source: SourceTable, landing: AppendTable) -> int | None:
 def current_cursor(log: LogSink, id_column: str) -> int | None:
     """The cursor that a log has saved or, without one, the highest id of its readable records."""
     saved = log.properties()
-    return saved["cursor"] if "cursor" in saved else log.usable().agg(F.max(id_column)).first()[0]
+    return saved["cursor"] if "cursor" in saved else log.highest(id_column)
 
 
 def as_records(rows: DataFrame, id_column: str, ids: IdRange, first_offset: int) -> DataFrame:

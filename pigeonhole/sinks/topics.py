@@ -130,5 +130,9 @@ class BrokerTopic(Table):
         """The decoded records that are readable and have a value for each of `keys`."""
         return payloads.usable(self.read(), self.payload, keys)
 
+    def highest(self, id_field: str) -> int | None:
+        """The highest value of an integer field among the readable records."""
+        return self.usable().agg(F.max(id_field)).first()[0]
+
 
 Topic = FileTopic | BrokerTopic

@@ -18,6 +18,8 @@ from pigeonhole.sinks.tables import AppendTable, Trim
 from pigeonhole.sinks.writes import Step, write_name
 from pigeonhole.sources import payloads
 
+_NEWEST_OFFSETS = 1_000
+
 
 class LogSource(Protocol):
     """What a streaming job needs of a log."""
@@ -52,8 +54,8 @@ class LogSink(Protocol):
     def next_offset(self) -> int:
         """The offset from which new records are numbered."""
 
-    def usable(self, *keys: str) -> DataFrame:
-        """The decoded records that are readable and have a value for each of `keys`."""
+    def highest(self, id_field: str) -> int | None:
+        """The highest value of an integer field among the readable records."""
 
 
 class Log(AppendTable):
@@ -97,6 +99,24 @@ class Log(AppendTable):
         """The decoded records that are readable and have a value for each of `keys`."""
         return payloads.usable(self.records(), self.payload, keys)
 
+    def highest(self, id_field: str) -> int | None:
+        """The highest value of an integer field among the readable records.
+
+        Ids mostly rise along a log. So the newest records are parsed first, and then only those of
+        all others that may hold a higher one.
+        """
+
+        def among(records: DataFrame) -> int | None:
+            return payloads.usable(records, self.payload).agg(F.max(id_field)).first()[0]
+
+        records = self.records()
+        if not is_small(records):
+            newest = records.where(F.col("log_offset") >= self.next_offset() - _NEWEST_OFFSETS)
+            if (reached := among(newest)) is not None:
+                is_lower = payloads.peek_integer(id_field) < reached
+                records = records.where(~is_lower.eqNullSafe(True))
+        return among(records)
+
     def next_offset(self) -> int:
         """An offset above all that the log has ever held."""
         return self._offset_after(self._writes())

@@ -82,11 +82,22 @@ def peek(field: str) -> Column:
 
     For every usable record this is its value or `UNKNOWN`, so a filter on it may come first.
     """
+    return F.coalesce(F.substring_index(_text_after(field, ':"'), '"', 1), F.lit(UNKNOWN))
+
+
+def peek_integer(field: str) -> Column:
+    """Like `peek`, for an integer field. It is null for a payload that has to be parsed."""
+    digits = F.substring_index(F.substring_index(_text_after(field, ":"), ",", 1), "}", 1)
+    return digits.try_cast("long")
+
+
+def _text_after(field: str, opening: str) -> Column:
+    """The rest of a payload after a field's name and `opening`, or null if that is in doubt."""
     name, payload = f'"{field}"', F.col("payload")
     # With an escape in a name, or the name twice, a search could find another value than a parser.
     is_plain = ~payload.contains("\\") & (F.substring_index(payload, name, 2) == payload)
-    value = F.substring_index(F.substring_index(payload, f'{name}:"', -1), '"', 1)
-    return F.when(is_plain & payload.contains(f'{name}:"'), value).otherwise(UNKNOWN)
+    rest = F.substring_index(payload, name + opening, -1)
+    return F.when(is_plain & payload.contains(name + opening), rest)
 
 
 def _plain_pattern(kind: T.DataType, keys: Sequence[str] = ()) -> str:

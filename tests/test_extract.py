@@ -83,6 +83,25 @@ def test_polls_resume_and_never_look_below_their_cursor(scan_table, scan_log, de
     assert scan_log().path.endswith("/source-delivery_scans")
 
 
+# The damaged payloads are made up for the test.
+@pytest.mark.parametrize(
+    ("early", "newest", "cursor"),
+    [
+        ('{"delivery_scan_id":3,"imb":"a"}', '{"delivery_scan_id":5}', 5),
+        ('{"delivery_scan_id":9,"imb":"a"}', '{"delivery_scan_id":5}', 9),
+        ('{"delivery_scan_id":9,"imb":"cut off', '{"delivery_scan_id":5}', 5),
+        ('{"delivery_scan_id" : 9}', '{"delivery_scan_id":5}', 9),
+        ('{"x":{"delivery_scan_id":1},"\\u0064elivery_scan_id":9}', '{"delivery_scan_id":5}', 9),
+        ('{"delivery_scan_id":9,"x":{"delivery_scan_id":1}}', '{"delivery_scan_id":5}', 9),
+        ('{"delivery_scan_id":3}', '{"delivery_scan_id":"5"}', 3),
+        (None, None, None),
+    ],
+)
+def test_a_lost_cursor_is_found_anywhere_in_a_log(scan_log, tiny_slices, early, newest, cursor):
+    log = scan_log(record(0, early), record(10**6, newest))
+    assert extract.current_cursor(log, SCANS.id_column) == cursor
+
+
 def test_a_second_poller_on_one_log_fails_instead_of_doubling_rows(scan_table, scan_log):
     source, first, second = scan_table(scan(1, "a")), scan_log(), scan_log()
     extract.poll(source, first)
