@@ -25,7 +25,7 @@ from pigeonhole.jobs.export import export_json
 from pigeonhole.jobs.reshape import write_flat_tables
 from pigeonhole.jobs.trim import trim_expired
 from pigeonhole.jobs.versions import compact_log
-from pigeonhole.operators.documents import documents_from_tables
+from pigeonhole.operators.documents import documents_from_tables, needed_children
 from pigeonhole.plans.mail import MAIL_DOCUMENT
 from pigeonhole.plans.spec import DocumentSpec
 from pigeonhole.plans.types import struct
@@ -37,7 +37,10 @@ OUTPUT = option("--output", required=True, help="a new folder")
 
 
 def _source_documents(spark: SparkSession, args: Namespace) -> DataFrame:
-    return documents_from_tables(*opening.source_rows(spark, args), MAIL_DOCUMENT, args.page_size)
+    """The documents of the sources. Expired ones may lack their scans, and only serve to delete."""
+    pieces, scans = opening.source_rows(spark, args)
+    scans = needed_children(pieces, scans, MAIL_DOCUMENT, opening.live(args))
+    return documents_from_tables(pieces, scans, MAIL_DOCUMENT, args.page_size)
 
 
 @command(SOURCES, ANY_TARGET, PAGES, EXPIRY)

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from pigeonhole.functions.times import instant
 from pigeonhole.jobs.extract import Feed, open_feed, poll_all
 from pigeonhole.operators.convert import stack
-from pigeonhole.operators.documents import documents_from_records, documents_from_tables
+from pigeonhole.operators.documents import (
+    documents_from_records,
+    documents_from_tables,
+    needed_children,
+)
 from pigeonhole.operators.matching import groups_with_keys
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
@@ -147,6 +151,7 @@ def migrate_backfill(
     history. Pieces whose retention has run out at `as_of` are left out, and stay in the source.
     """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
+    scans = needed_children(pieces, scans, MAIL_DOCUMENT, RETENTION.keeps(as_of))
     documents = documents_from_tables(pieces, scans, MAIL_DOCUMENT)
     return scans_as_json(_store_anew(documents, ["imb"], RETENTION.keeps(as_of)))
 
@@ -160,6 +165,7 @@ def migrate_in_pages(
     same document that `migrate_backfill` gives.
     """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
+    scans = needed_children(pieces, scans, MAIL_DOCUMENT, RETENTION.keeps(as_of))
     pages = documents_from_tables(pieces, scans, MAIL_DOCUMENT, page_size)
     return scans_as_json(_store_anew(pages, ["imb", "page"], RETENTION.keeps(as_of)))
 

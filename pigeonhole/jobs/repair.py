@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.times import day_of
 from pigeonhole.operators.compare import differences
-from pigeonhole.operators.documents import documents_from_tables, one_per_key
+from pigeonhole.operators.documents import documents_from_tables, needed_children, one_per_key
 from pigeonhole.operators.matching import groups_with_keys, with_keys
 from pigeonhole.operators.skew import reusable
 from pigeonhole.plans.mail import DEFAULT_AS_OF, MAIL_DOCUMENT, RETENTION, scans_as_json
@@ -90,5 +90,6 @@ def resync_documents(
     for. Expired documents are deleted too, and those that are already right are not rewritten.
     """
     pieces, scans = read_pieces(spark, data_dir), read_scans(spark, data_dir)
+    scans = needed_children(pieces, scans, MAIL_DOCUMENT, RETENTION.keeps(as_of))
     wanted = documents_from_tables(pieces, scans, MAIL_DOCUMENT).where(RETENTION.keeps(as_of))
     return scans_as_json(resync(wanted, copy_of_documents(spark, data_dir)))

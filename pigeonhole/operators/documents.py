@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.operators.compact import latest_rows, latest_values
 from pigeonhole.operators.convert import millis_to_dates, to_wire
+from pigeonhole.operators.matching import near_keys, sift
 from pigeonhole.operators.nest import nest, nest_in_pages, parent_fields
-from pigeonhole.operators.skew import reusable
+from pigeonhole.operators.skew import is_small, reusable
 from pigeonhole.plans.spec import DocumentSpec
+from pigeonhole.scratch import materialize
 
 
 def one_per_key(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
@@ -25,6 +27,23 @@ def document_heads(parents: DataFrame, spec: DocumentSpec) -> DataFrame:
     return dated.select(spec.key, *parent_fields(spec))
 
 
+def needed_children(
+    parents: DataFrame, children: DataFrame, spec: DocumentSpec, keep: Column
+) -> DataFrame:
+    """All children of the documents that meet `keep`, and as few others as is possible unshuffled.
+
+    A source holds years of rows, of which the target keeps months. Ranges of the kept keys reach
+    the scan, and a bitmap of them sifts what is read, so most other lists are never built.
+    """
+    same_type = parents.schema[spec.key].dataType == children.schema[spec.child_key].dataType
+    if is_small(children) or not same_type:
+        return children
+    kept = document_heads(parents, spec).where(keep)
+    keys = materialize(kept.select(F.col(spec.key).alias(spec.child_key)))
+    likely, _ = sift(near_keys(children, keys), keys)
+    return likely
+
+
 def _as_stored(
     parents: DataFrame,
     children: DataFrame,

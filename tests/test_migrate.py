@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.jobs import migrate, repair
 from pigeonhole.jobs.extract import table_log
-from pigeonhole.operators.documents import documents_from_tables
+from pigeonhole.operators.documents import documents_from_tables, needed_children
 from pigeonhole.plans.mail import (
     DEFAULT_AS_OF,
     DETOURS,
@@ -87,6 +87,16 @@ def test_a_backfill_stores_the_last_90_days_and_can_be_repeated(spark, mailing,
     assert document_findings(target.read(), *mailing).isEmpty()
 
 
+def test_a_backfill_leaves_out_expired_scans_and_still_deletes_their_documents(
+    spark, mailing, target, live, tiny_slices
+):
+    target.load(frame(spark, DOCUMENT_SCHEMA, DOCUMENTS))
+    scans = needed_children(*mailing, MAIL_DOCUMENT, live)
+    assert scans.count() == 89 * 6
+    migrate.store(documents_from_tables(mailing[0], scans, MAIL_DOCUMENT), target, live)
+    assert_same_rows(target.read(), frame(spark, DOCUMENT_SCHEMA, DOCUMENTS[:89]))
+
+
 def test_the_documents_hold_every_scan(mailing):
     nested = documents_from_tables(*mailing, MAIL_DOCUMENT).select(F.inline("scans"))
     assert dict(values(nested.groupBy("delivery_status").count())) == {
