@@ -22,13 +22,13 @@ from pigeonhole.llm.attention import Network
 from pigeonhole.llm.frames import carried, share, text_function, unpack
 from pigeonhole.llm.subwords import Subwords, broadcast_subwords
 from pigeonhole.llm.training import Batches, descend, sum_over_tasks
-from pigeonhole.llm.vocabulary import Vocabulary, cluster, embedding_rows
+from pigeonhole.llm.vocabulary import Vocabulary, embedding_rows, rows_before
 from pigeonhole.llm.words import text_chunks
 from pigeonhole.scratch import materialize
 
 _ID = np.dtype("<u2")
 _WINDOWS_PER_BATCH = 128
-_CONTEXT_ROWS = 256
+_CONTEXT_ROWS = 512
 _TOKENS_PER_TASK = 4_000_000
 
 
@@ -48,7 +48,7 @@ class LanguageModel:
             batch = slice(start, start + _WINDOWS_PER_BATCH)
             found = self.network.log_probabilities(self.weights, windows[batch], targets[batch])
             by_window[batch] = found.sum(axis=1)
-        in_class = run_sums(self.vocabulary.log_shares.take(ids), bounds, float)
+        in_class = run_sums(self.vocabulary.log_shares_of_class(ids, bounds), bounds, float)
         return (run_sums(by_window, window_bounds, float) + in_class) / math.log(10)
 
 
@@ -147,14 +147,14 @@ def _fit_vocabulary(encoded: DataFrame, size: int, network: Network) -> Vocabula
 
     def count_pairs(batches: Batches) -> np.ndarray:
         pairs = np.zeros(cells, np.int64)
-        for ids, _ in _chunks(batches):
+        for ids, bounds in _chunks(batches):
             own = rows.take(ids)
-            before = np.minimum(np.roll(own, 1), _CONTEXT_ROWS - 1)
+            before = rows_before(own, bounds, rows[-1], _CONTEXT_ROWS)
             np.add.at(pairs, own * _CONTEXT_ROWS + before, 1)
         return pairs
 
     preceded_by = sum_over_tasks(encoded, count_pairs, cells).reshape(-1, _CONTEXT_ROWS)
-    return Vocabulary.of(counts, rows, cluster(preceded_by, network.classes))
+    return Vocabulary.of(counts, rows, preceded_by, network.classes)
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """How a language model sees subword ids: as rows of an embedding, and as members of classes.
 
 A softmax over a whole vocabulary would cost a thousand times the rest of a small network. So the
-network predicts the next token's class, and the token gets its share of that class by its count in
-the training texts (Goodman, "Classes for fast maximum entropy training", 2001). The probabilities
-of all ids still add up to one.
+network predicts the next token's class (Goodman, "Classes for fast maximum entropy training",
+2001), and the token gets its share of that class by how often it follows the token before in the
+training texts. The probabilities of all ids still add up to one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _CLUSTERING_STEPS = 30
+# A class's overall shares count as so many pairs, and decide where it has seldom followed a token.
+_PRIOR_PAIRS = 20
+_UNUSED_ROW = 1e-12
 
 
 def embedding_rows(counts: np.ndarray, rows: int) -> np.ndarray:
@@ -36,24 +39,56 @@ def cluster(preceded_by: np.ndarray, classes: int) -> np.ndarray:
         for empty in np.setdiff1d(np.arange(classes), found):
             has_company = np.bincount(found)[found] > 1
             found[has_company.argmax()] = empty
-        centres = np.eye(classes)[found].T @ counts
+        centres = _by_class(counts, found, classes)
     return found
 
 
+def _by_class(counts: np.ndarray, row_classes: np.ndarray, classes: int) -> np.ndarray:
+    return np.eye(classes)[row_classes].T @ counts
+
+
+def rows_before(rows: np.ndarray, bounds: np.ndarray, start_row: int, columns: int) -> np.ndarray:
+    """The row before each token of several texts, as one of `columns`. Rare ones share the last."""
+    before = np.roll(rows, 1)
+    before[bounds[:-1]] = start_row
+    return np.minimum(before, columns - 1, out=before)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each id its embedding row, its class, and the logarithm of its share of that class.
+    """The last id is the end of a text. It also stands for what comes before the start.
 
-    The last id is the end of a text. It also stands for what comes before the start.
+    Attributes:
+        rows: Each id's embedding row.
+        classes: Each id's class.
+        log_shares: The logarithm of each id's share of its row, which only rare ids do not fill.
+        log_row_shares: That of each row's share of its class, with a column for each row before.
     """
 
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    log_row_shares: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray, rows: np.ndarray, row_classes: np.ndarray) -> Vocabulary:
-        """Share out each class by smoothed counts, so that no id is impossible."""
-        classes, smoothed = row_classes[rows], counts + 0.5
-        shares = smoothed / np.bincount(classes, smoothed)[classes]
-        return cls(rows, classes.astype(np.int32), np.log(shares))
+    def of(
+        cls, counts: np.ndarray, rows: np.ndarray, preceded_by: np.ndarray, classes: int
+    ) -> Vocabulary:
+        """Form classes and share out each by smoothed counts, so that no id is ever impossible."""
+        row_classes, smoothed = cluster(preceded_by, classes), counts + 0.5
+        by_row = np.maximum(np.bincount(rows, smoothed, len(preceded_by)), _UNUSED_ROW)
+        overall = by_row / np.bincount(row_classes, by_row)[row_classes]
+        pairs = preceded_by + _PRIOR_PAIRS * overall[:, None]
+        row_shares = pairs / _by_class(pairs, row_classes, classes)[row_classes]
+        return cls(
+            rows,
+            row_classes[rows].astype(np.int32),
+            np.log(smoothed / by_row[rows]),
+            np.log(row_shares).astype(np.float32),
+        )
+
+    def log_shares_of_class(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The logarithm of each token's probability, given its class and the token before it."""
+        own, columns = self.rows.take(ids), self.log_row_shares.shape[1]
+        cells = own * columns + rows_before(own, bounds, self.rows[-1], columns)
+        return self.log_row_shares.take(cells) + self.log_shares.take(ids)

@@ -14,7 +14,7 @@ from pigeonhole.llm.arrays import bounds_of
 from pigeonhole.llm.attention import Network
 from pigeonhole.llm.language_model import LanguageModel, attention_scores
 from pigeonhole.llm.unigram import unigram_scores
-from pigeonhole.llm.vocabulary import Vocabulary, cluster, embedding_rows
+from pigeonhole.llm.vocabulary import Vocabulary, embedding_rows
 from tests.llm.samples import ODD_TEXTS, documents, lowered, prose, with_clashing_columns, words_of
 from tests.support import values
 
@@ -26,8 +26,7 @@ def random_model(context: int = 5, stride: int = 3) -> LanguageModel:
     chance = np.random.default_rng(0)
     network = Network(inputs=8, classes=4, width=3, context=context, stride=stride)
     counts = chance.integers(0, 9, IDS)
-    classes = cluster(chance.integers(0, 9, (8, 5)), 4)
-    vocabulary = Vocabulary.of(counts, embedding_rows(counts, 8), classes)
+    vocabulary = Vocabulary.of(counts, embedding_rows(counts, 8), chance.integers(0, 9, (8, 5)), 4)
     return LanguageModel(network, chance.normal(size=len(network.initial_weights(0))), vocabulary)
 
 
@@ -47,6 +46,8 @@ def token_by_token(model: LanguageModel, ids: list[int]) -> float:
         hidden = np.tanh(seen[-1] @ layers.own + (focus / focus.sum()) @ seen @ layers.attended)
         odds = np.exp(hidden @ layers.output)
         total += math.log(odds[vocabulary.classes[token]] / odds.sum())
+        by_row_before = vocabulary.log_row_shares[vocabulary.rows[token]].tolist()
+        total += by_row_before[min(vocabulary.rows[before[-1]], len(by_row_before) - 1)]
         total += vocabulary.log_shares[token]
     return total / math.log(10)
 
@@ -91,6 +92,15 @@ def test_attention_learns_what_only_an_earlier_word_tells(spark):
     assert len(scores) == rows.count() and all(-math.inf < score < 0 for score in scores)
 
 
+def test_the_token_before_tells_the_members_of_a_class_apart(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(letters[::-1]), *[" ".join(letters)] * 400]
+    rows = documents(spark, enumerate(texts))
+    scored = attention_scores(rows, F.col("doc_id") > 1, Network(classes=1), parts=1)
+    backwards, forwards, *_ = (score for _, score in values(scored, "doc_id", "score"))
+    assert backwards < 27 * math.log10(1 / 27) and forwards > -27 * 0.05
+
+
 @pytest.mark.parametrize("training", ["doc_id % 3 > 0", "false"])
 def test_the_baseline_equals_plain_counting(spark, small_blocks, training):
     texts = [*ODD_TEXTS * 2, prose(0, 30_000), *(prose(n, 40).title() for n in range(20))]
